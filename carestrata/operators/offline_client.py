@@ -1,0 +1,54 @@
+"""A rule-based model client, for trying the whole system without a hosted service."""
+
+from __future__ import annotations
+
+import json
+import re
+
+from carestrata.operators.inference import NOTE_HEADING, GenerationSettings
+
+VERSION = "keywords-1"
+
+# The symptoms that the client knows: the department each points to, and a fixed severity.
+SYMPTOMS = {
+    "chest pain": ("Cardiology", 0.8),
+    "palpitations": ("Cardiology", 0.6),
+    "seizure": ("Neurology", 0.9),
+    "headache": ("Neurology", 0.3),
+    "joint pain": ("Orthopedics / Musculoskeletal", 0.3),
+    "back pain": ("Orthopedics / Musculoskeletal", 0.3),
+    "shortness of breath": ("Pulmonology", 0.7),
+    "cough": ("Pulmonology", 0.3),
+    "abdominal pain": ("Gastroenterology", 0.5),
+    "vomiting": ("Gastroenterology", 0.4),
+    "thirst": ("Endocrinology", 0.3),
+    "weight loss": ("Oncology", 0.7),
+    "rash": ("Dermatology", 0.2),
+    "fever": ("Infectious Diseases", 0.5),
+    "low mood": ("Psychiatry / Behavioral", 0.4),
+    "anxiety": ("Psychiatry / Behavioral", 0.4),
+    "pelvic pain": ("Obstetrics / Gynecology", 0.5),
+}
+
+_SYMPTOM = re.compile(rf"\b(?:{'|'.join(SYMPTOMS)})\b")
+_PATIENT = re.compile(r"\b([0-9]{1,3})-year-old(?: (?:(man|male|boy)|(woman|female|girl))\b)?")
+
+
+class KeywordClient:
+    """Reads age, gender and a few symptoms off the note. It is not fit for clinical decisions."""
+
+    def __call__(self, request: str, settings: GenerationSettings) -> str:
+        note = request.partition(NOTE_HEADING)[2].lower()
+        age, male, female = match.groups() if (match := _PATIENT.search(note)) else (None,) * 3
+        severities = {name: SYMPTOMS[name][1] for name in _SYMPTOM.findall(note)}
+        worst = max(severities, key=severities.get, default=None)
+        burden = sum(severities.values())
+        return json.dumps(
+            {
+                "Age": age,
+                "Gender": "Male" if male else "Female" if female else None,
+                "symptoms": severities,
+                "risk_score": round(burden / (1 + burden), 2),
+                "medical_department": SYMPTOMS[worst][0] if worst else None,
+            }
+        )
