@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -15,6 +16,8 @@ HOT_KEY_ROWS = 100_000
 # Any key beyond this many holds under 0.1% of the rows and is joined without a salt.
 MAX_SALTED_KEYS = 1_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
+# Salted keys are hashed to partitions, so an even spread takes several salts for each.
+_SALTS_PER_PARTITION = 32
 
 
 def lookup_join(
@@ -23,7 +26,7 @@ def lookup_join(
     """Join `rows`, whose keys may be hot, to a `lookup` that has at most one row per key.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. A lookup known to be small is broadcast.
-    Otherwise the rows of each hot key, null included, are spread over all shuffle partitions and
+    Otherwise the rows of each hot key, null included, are spread over many shuffle partitions and
     only that key's lookup row is repeated. Every route gives the result of a plain join.
     """
     keys = list(keys)
@@ -31,11 +34,13 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), keys, how)
     if is_small(rows):
         return rows.join(narrowed_to(lookup, rows, keys), keys, how)
-    hot = _hot_key_hashes(rows, keys)
+    hot = _salts_of_hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, keys, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1)
+    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    hashes = ", ".join(f"{hashed}L" for hashed in hot)
+    entries = ", ".join(f"{hashed}L, {count}" for hashed, count in hot.items())
+    salts = F.expr(f"IF({key} IN ({hashes}), map({entries})[{key}], 1)")
     # The partition id separates exact copies, and a retried task computes the same salts again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -76,10 +81,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys worth salting. The sample affects only the balance, never the result."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each hot key, with a number of salts in proportion to its rows.
+
+    Keys are counted on a sample, which affects only the balance of the join and never its result.
+    """
+    settings = rows.sparkSession.conf
+    hot_rows = int(settings.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
     sightings = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
     hot = sightings.groupBy("key").count().where(F.col("count") >= hot_rows * fraction)
-    return [row.key for row in hot.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()]
+    counts = dict(hot.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect())
+    salts = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    total = sum(counts.values())
+    return {hashed: math.ceil(salts * count / total) for hashed, count in counts.items()}

@@ -76,7 +76,8 @@ def top_per_group(
     """The first `limit` rows of each group, with their place from 1 in `name`.
 
     Large inputs are first reduced to a fixed number of shortlists per group, so the task that
-    ranks a group sees a number of rows that depends on `limit` and not on the group.
+    ranks a group sees a number of rows that depends on `limit` and not on the group. Shortlists
+    follow the input partitions, which lets Spark cut them to length before any shuffle.
     """
 
     def first(candidates: DataFrame, partition: Sequence[str]) -> DataFrame:
@@ -84,7 +85,7 @@ def top_per_group(
         return candidates.withColumn(name, place).where(F.col(name) <= limit)
 
     if not is_small(rows):
-        shortlist = F.pmod(F.hash(*rows.columns), F.lit(_SHORTLISTS))
+        shortlist = F.spark_partition_id() % _SHORTLISTS
         rows = first(rows.withColumn("_list", shortlist), [*groups, "_list"]).drop("_list")
     return first(rows, groups)
 

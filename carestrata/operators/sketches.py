@@ -15,7 +15,7 @@ PERCENTILES = (25, 50, 75, 95)
 
 _MERGE_GROUPS = 256
 # A frequent-items sketch that tracks m items errs by at most this over m, as a share of all rows.
-_FREQUENCY_ERROR = 3.5
+_FREQUENCY_ERROR = 7
 
 
 def risk_percentiles(scored: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -56,22 +56,29 @@ def frequent_diagnoses(features: DataFrame, share: float = 0.01) -> DataFrame:
     """The extracted diagnoses, ignoring case, that make up more than `share` of them all.
 
     None under half that share is reported, and `mentions` is off by under a quarter of it. The
-    long tail never leaves its task: only fixed-size sketches do, and they merge in two levels.
+    long tail never leaves its task. Only fixed-size sketches do; they merge into a fixed number of
+    groups, whose estimates are then added up.
     """
-    reported = math.ceil(2 / share)
     tracked = math.ceil(_FREQUENCY_ERROR / (share / 4))
-    merged = f"approx_top_k_combine(sketch, {tracked})"
-    return (
+    estimates = (
         features_for(features, "extracted_diagnosis")
         .where("feature_value IS NOT NULL")
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(
-            F.expr(f"approx_top_k_accumulate(lower(feature_value), {tracked}) AS sketch"),
-            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k(lower(feature_value), {tracked}, {tracked}) AS items"),
+            F.expr("struct(string(NULL) AS item, count(*) AS count) AS everything"),
+        )
+        .selectExpr("inline(array_append(items, everything))")
+        .groupBy(F.col("item").alias("diagnosis"))
+        .agg(F.sum("count").alias("mentions"))
+    )
+    # The row without a diagnosis counts all mentions. Only so many others can reach the share.
+    leaders = estimates.orderBy(F.desc("mentions")).limit(math.ceil(2 / share) + 1)
+    return (
+        leaders.selectExpr(
+            "collect_list(struct(*)) AS leaders", "max(IF(diagnosis IS NULL, mentions, 0)) AS total"
         )
-        .selectExpr(f"{merged} AS sketch", "sum(rows) AS rows")
-        .where("rows > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "rows")
-        .where(f"count >= {0.75 * share}D * rows")
-        .selectExpr("item AS diagnosis", "count AS mentions")
+        .selectExpr("inline(leaders)", "total")
+        .where(f"diagnosis IS NOT NULL AND mentions >= {0.75 * share}D * total")
+        .drop("total")
     )

@@ -1,4 +1,4 @@
-"""Keeping stored tables within their constraints: defaults, deletes and screened loads."""
+"""Keeping stored tables within their constraints: checks, defaults, deletes and loads."""
 
 from __future__ import annotations
 
@@ -15,10 +15,32 @@ from carestrata.plans.storage import insert_absent, relational_tables
 from carestrata.schema import CUSTOMERS, FEATURES, RECORDS, RELATIONAL, Table
 from carestrata.session import concurrently
 from carestrata.sources.scratch import materialize_counting
-from carestrata.sources.warehouse import Warehouse
+from carestrata.sources.warehouse import MissingTable, Warehouse
 
 log = logging.getLogger(__name__)
 
+_CHECKS = {
+    "primary_key_violations": constraints.primary_key_violations,
+    "foreign_key_violations": constraints.foreign_key_violations,
+    "column_violations": constraints.column_violations,
+    "check_violations": constraints.check_violations,
+}
+
+
+def validate(warehouse: Warehouse) -> dict[str, int]:
+    """Run the four kinds of check, store each one's findings under its name, and count them."""
+    tables = relational_tables(warehouse)
+    if not tables:
+        raise MissingTable(f"There are no tables to validate under {warehouse.root}")
+
+    def run(name: str) -> int:
+        return warehouse.replace(name, _CHECKS[name](tables)).count()
+
+    counts = concurrently(warehouse.spark, (partial(run, name) for name in _CHECKS))
+    findings = dict(zip(_CHECKS, counts))
+    log.info("Findings: %s", findings)
+    return findings
+
 
 def fill_defaults(
     warehouse: Warehouse,

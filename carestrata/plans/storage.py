@@ -120,5 +120,5 @@ def _section() -> Column:
 
 def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """`rows` in even, ordered ranges. A hot key, or a heap of copies, spans adjacent files."""
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    return spread.drop("_origin").sortWithinPartitions(*order)
+    tied = rows.withColumn("_tie", F.hash(F.spark_partition_id(), *rows.columns))
+    return tied.repartitionByRange(*order, "_tie").drop("_tie").sortWithinPartitions(*order)

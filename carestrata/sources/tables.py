@@ -23,6 +23,8 @@ FORMATS = {
         "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
+        # Keeps a quoted empty string apart from null; an unquoted empty field is still null.
+        "nullValue": r"\N",
     },
 }
 

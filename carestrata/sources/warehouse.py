@@ -55,10 +55,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root)
         self._schemas: dict[str, StructType | str] = {n: t.ddl for n, t in DECLARED.items()}
-        links = filesystem.join(self.root, _LINKS_FILE)
-        self._links: dict[str, str] = (
-            json.loads(filesystem.read_text(spark, links)) if filesystem.exists(spark, links) else {}
-        )
+        self._known_links: dict[str, str] | None = None
 
     @classmethod
     def working_copy(
@@ -71,8 +68,26 @@ class Warehouse:
         """
         root = root or scratch_path(spark, "warehouse")
         links = {t.name: filesystem.qualified(spark, table_path(folder, t)) for t in tables}
-        filesystem.create_text(spark, filesystem.join(root, _LINKS_FILE), json.dumps(links))
-        return cls(spark, root)
+        warehouse = cls(spark, root)
+        if warehouse._links != links:
+            if warehouse.table_names():
+                raise FileExistsError(f"{root} already holds other tables")
+            filesystem.create_text(spark, filesystem.join(root, _LINKS_FILE), json.dumps(links))
+        return warehouse
+
+    def table_names(self) -> list[str]:
+        markers = filesystem.glob(self.spark, self.root, "*/*/_SUCCESS")
+        return sorted({marker.split("/")[-3] for marker in markers} | set(self._links))
+
+    def create_views(self) -> None:
+        """Make every table, as of now, available to `spark.sql` under its name."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(name)
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of `name` that a later full write has replaced. Deleted rows live on there."""
+        current = self._current(name)[0].number
+        return [write.path for write in self._writes(name) if 0 < write.number < current]
 
     def has(self, name: str, tag: str | None = None) -> bool:
         """Whether the table exists or, given a `tag`, whether the write with that tag finished."""
@@ -150,6 +165,14 @@ class Warehouse:
         writer.parquet(write.path, partitionBy=list(partition_by) or None)
         return self._scan(name, [write])
 
+    @property
+    def _links(self) -> dict[str, str]:
+        """The exported tables that a working copy started from. Once written, they never change."""
+        path = filesystem.join(self.root, _LINKS_FILE)
+        if self._known_links is None and filesystem.exists(self.spark, path):
+            self._known_links = json.loads(filesystem.read_text(self.spark, path))
+        return self._known_links or {}
+
     def _writes(self, name: str) -> list[_Write]:
         """The table's finished writes, oldest first."""
         writes = [_Write(0, "full", None, self._links[name])] if name in self._links else []

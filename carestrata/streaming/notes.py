@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from carestrata.functions.names import STORE_URI
-from carestrata.functions.values import as_utc
 from carestrata.operators.inference import Model
 from carestrata.plans.catalog import catalog
 from carestrata.plans.extract import extract
@@ -39,12 +38,12 @@ def process_arrivals(
     """Catalog a stream of objects and extract the records that this inserts, and only those.
 
     A batch's records are written under its label. When the batch is replayed after a stop, the
-    catalog hands back those same records, so none of them misses its extraction.
+    catalog hands back those same records, and their extraction resumes under their own run time.
     """
-    run_time = as_utc(run_time)
 
     def handle(arrived: DataFrame, batch: str) -> None:
         inserted = catalog(warehouse, arrived, run_time, store_uri, batch).records
-        extract(warehouse, inserted, arrived, model, run_time, store_uri)
+        if first := inserted.select("ingestion_timestamp").first():
+            extract(warehouse, inserted, arrived, model, first.ingestion_timestamp, store_uri)
 
     drain(objects, warehouse, "notes", handle)

@@ -3,9 +3,11 @@ import os
 import pytest
 
 from carestrata.operators.joins import HOT_KEY_SETTING
+from carestrata.schema import DECLARED
 from carestrata.session import build_session
 from carestrata.sources.warehouse import Warehouse
-from tests.helpers import settings
+from tests import awkward_tables
+from tests.helpers import export, settings
 
 # Nothing counts as small, a few rows make a key hot, and small partitions are not merged.
 LARGE_DATA_SETTINGS = {
@@ -50,3 +52,18 @@ def either_route(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    awkward_tables.build(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, awkward_dir):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in os.listdir(awkward_dir):
+        export(folder / name, DECLARED[name.removesuffix(".parquet")], [])
+    return str(folder)
