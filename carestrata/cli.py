@@ -19,6 +19,7 @@ from carestrata.operators.matrix import SEGMENTS
 from carestrata.plans import catalog, extract, land, maintain, runs, segment, storage, summaries
 from carestrata.plans.publish import Publication
 from carestrata.queries import (
+    audits,
     clustering,
     extraction,
     ingest,
@@ -64,6 +65,7 @@ _OPTIONS = {
     "--batch-size": {"type": int, "help": "extract only this many notes, least tried first"},
     "--max-files": {"type": int, "help": "files per batch"},
     "--from-export": {"help": "folder of <table>.parquet files to start from, read in place"},
+    "--incremental": {"action": "store_true", "help": "read only newly appended features"},
     "--write-back": {"action": "store_true", "help": "put the new labels into the catalog"},
     "--where": {"required": True, "help": "SQL condition that selects the rows"},
     "--output": {"help": "new folder for the result; without it, the first rows are shown"},
@@ -105,7 +107,7 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     areas = (ingest, extraction, records, preparation, clustering, reports, patients, integrity)
     return {
         name: function
-        for module in (*areas, streams)
+        for module in (*areas, audits, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -179,10 +181,11 @@ def _replay(spark: SparkSession, args: Arguments) -> None:
     extract.replay(Warehouse(spark, args.warehouse))
 
 
-@_command("summarize", "--warehouse")
+@_command("summarize", "--warehouse", "--incremental")
 def _summarize(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the per-patient summary."""
-    summaries.rebuild_summary(Warehouse(spark, args.warehouse))
+    """Rebuild the per-patient summary, or merge new features into the running one."""
+    refresh = summaries.catch_up if args.incremental else summaries.rebuild_summary
+    refresh(Warehouse(spark, args.warehouse))
 
 
 @_command("nightly", *_RUN, *_OBJECTS, *_MODEL, *_CALLS)

@@ -25,7 +25,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
     "maxStringLen": str(2**31 - 1),
 }
-_NO_CONTENT = rf"\A(?:{_MARK}|false|\[\s*\]|\{{\s*\}}|-?0(?:\.0+)?(?:[eE].*)?)\z"
+_ALREADY_SHORTEST = r"\A[0-9]{1,9}+(?:\.[0-9]{0,3}[1-9])?\z"
+_NO_CONTENT = r"\A(?:false|\[\s*\]|\{\s*\}|-?0(?:\.0+)?(?:[eE].*)?)\z"
 
 
 def object_members(document: Column | str, keys: Sequence[str]) -> Column:
@@ -85,7 +86,7 @@ def is_container(value: Column) -> Column:
 
 def has_content(value: Column) -> Column:
     """False for `false`, numeric zero, `""`, `[]` and `{}`; null for null. `"0"` has content."""
-    return ~value.rlike(_NO_CONTENT)
+    return F.when(is_string(value), value != _MARK).otherwise(~value.rlike(_NO_CONTENT))
 
 
 def as_string(value: Column) -> Column:
@@ -95,7 +96,7 @@ def as_string(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """The value of a JSON number; null for every other type, numeric strings included."""
-    return value.try_cast("double")
+    return F.when(~is_string(value), value.try_cast("double"))
 
 
 def as_text(value: Column) -> Column:
@@ -106,7 +107,8 @@ def as_text(value: Column) -> Column:
     """
     return (
         F.when(is_string(value), _unmark(value))
-        .when(value.rlike(r"\A-?[0-9]+[.eE]"), _float_text(as_number(value)))
+        .when(value.rlike(_ALREADY_SHORTEST), value)
+        .when(value.rlike(r"\A-?[0-9]+[.eE]"), _float_text(value.try_cast("double")))
         .when(value == "true", "True")
         .when(value == "false", "False")
         .otherwise(F.regexp_replace(value, f'"{_MARK}{_STRING_BODY}', '"$1'))

@@ -89,7 +89,7 @@ def naming_report(objects: DataFrame) -> DataFrame:
 
 
 def triage(objects: DataFrame, records: DataFrame, store_uri: str = STORE_URI) -> DataFrame:
-    """One row per listed name with its metadata, its `outcome` and, if rejected, the `reason`."""
+    """Each listed name with its size and customer, its `outcome` and, if rejected, the `reason`."""
     catalogued = records.select("health_data_id", F.lit(True).alias("catalogued"))
     fault = F.when(_too_long("file_path"), "path_too_long").when(
         _too_long("customer_id"), "customer_id_too_long"
@@ -105,7 +105,7 @@ def triage(objects: DataFrame, records: DataFrame, store_uri: str = STORE_URI) -
         .join(catalogued, "health_data_id", "left")
         .withColumn("outcome", outcome)
         .withColumn("reason", F.when(F.col("outcome") == "rejected", fault))
-        .drop("stem", "date_text", "catalogued")
+        .select("object_name", "size_bytes", "customer_id", "outcome", "reason")
     )
 
 
@@ -124,10 +124,10 @@ def outcome_totals(triaged: DataFrame) -> DataFrame:
     )
 
 
-def new_records(triaged: DataFrame, run_time: datetime) -> DataFrame:
+def new_records(triaged: DataFrame, run_time: datetime, store_uri: str = STORE_URI) -> DataFrame:
     """Whole catalog rows for the names that triage decided to insert."""
-    inserted = with_collection_date(triaged.where("outcome = 'inserted'"), run_time.date())
-    described = inserted.withColumns(
+    inserted = with_name_metadata(triaged.where("outcome = 'inserted'"), store_uri)
+    described = with_collection_date(inserted, run_time.date()).withColumns(
         {
             "source_id": F.lit(NOTES_SOURCE_ID),
             "data_type": F.lit(CLINICAL_NOTE),

@@ -52,31 +52,36 @@ def primary_key_violations(tables: Tables) -> DataFrame:
 def foreign_key_violations(tables: Tables) -> DataFrame:
     """Non-null foreign key values that no parent row has, with the rows that carry each.
 
-    Every child is scanned once for all its keys and reduced to distinct values before the join.
+    Every table is scanned once, for its own key and all its foreign keys, and one aggregate brings
+    each value's uses together with its parent row. There is no join, so hot values do no harm.
     """
-    links = {
-        name: [link for link in RELATIONAL[name].foreign_keys if link.parent in tables]
+    links = [
+        (name, link)
         for name in tables
-    }
-    parents = sorted({link.parent for own in links.values() for link in own})
-    if not parents:
+        for link in RELATIONAL[name].foreign_keys
+        if link.parent in tables
+    ]
+    if not links:
         return _no_findings(tables, "column_name STRING, missing_value STRING, row_count BIGINT")
-    used = union_all(
-        tables[name].selectExpr(
-            f"'{name}' AS table_name",
-            _stack(f"'{link.name}', '{link.parent}', `{link.name}`" for link in own)
-            + " AS (column_name, parent, value)",
-        )
-        for name, own in links.items()
-        if own
-    )
-    present = union_all(tables[name].selectExpr(*_identity(name)) for name in parents)
+    parents = sorted({link.parent for _, link in links})
+    sightings = {name: [f"{i}, `{RELATIONAL[name].key}`, -1"] for i, name in enumerate(parents)}
+    for i, (name, link) in enumerate(links):
+        sightings.setdefault(name, []).append(f"{parents.index(link.parent)}, `{link.name}`, {i}")
+    uses = (f"'{name}', '{link.name}', value, uses_{i}" for i, (name, link) in enumerate(links))
     return (
-        used.where("value IS NOT NULL")
-        .groupBy("table_name", "column_name", "parent", "value")
-        .agg(F.count("*").alias("row_count"))
-        .join(present.toDF("parent", "value").distinct(), ["parent", "value"], "left_anti")
-        .selectExpr("table_name", "column_name", "value AS missing_value", "row_count")
+        union_all(
+            tables[name].selectExpr(f"{_stack(own)} AS (parent, value, link)")
+            for name, own in sightings.items()
+        )
+        .where("value IS NOT NULL")
+        .groupBy("parent", "value")
+        .agg(
+            F.expr("bool_or(link = -1) AS has_parent"),
+            *(F.expr(f"count_if(link = {i}) AS uses_{i}") for i in range(len(links))),
+        )
+        .where("NOT has_parent")
+        .selectExpr(f"{_stack(uses)} AS (table_name, column_name, missing_value, row_count)")
+        .where("row_count > 0")
     )
 
 
@@ -201,7 +206,9 @@ def _is_missing(field: Field) -> str:
 
 
 def _too_long(field: Field) -> str:
-    return f"char_length(`{field.name}`) > {field.max_length}"
+    # The byte length is known without reading the text, and settles nearly every value.
+    limit = field.max_length
+    return f"(octet_length(`{field.name}`) > {limit} AND char_length(`{field.name}`) > {limit})"
 
 
 def _out_of_bounds(field: Field) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions import names
 from carestrata.functions.values import timestamp
-from carestrata.operators.ordering import with_rank
+from carestrata.operators.ordering import with_integer_rank, with_rank
 
 
 def first_positions(corpus: DataFrame) -> DataFrame:
@@ -25,8 +25,9 @@ def numbered_notes(corpus: DataFrame, limit: int | None = None) -> DataFrame:
     """
     kept = first_positions(corpus)
     if limit:
-        kept = kept.orderBy("pos").limit(limit)
-    numbered = with_rank(kept, [], ["pos"], "note_number")
+        numbered = with_rank(kept.orderBy("pos").limit(limit), [], ["pos"], "note_number")
+    else:
+        numbered = with_integer_rank(kept, "pos", "note_number")
     return corpus.join(numbered, "pos").select("note_number", "pos", "idx", "note")
 
 

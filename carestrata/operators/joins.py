@@ -9,16 +9,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.sizing import is_small, measured
+from carestrata.operators.sizing import estimated_bytes, is_small, measured
 
-HOT_KEY_SETTING = "spark.carestrata.hotKeyRows"
-HOT_KEY_ROWS = 100_000
 # Any key beyond this many holds under 0.1% of the rows and is joined without a salt.
 MAX_SALTED_KEYS = 1_000
-_SIGHTINGS_OF_A_HOT_KEY = 100
+_HOT_SHARE_OF_PARTITION = 0.25
 # Salted keys are hashed to partitions, so an even spread takes several salts for each.
 _SALTS_PER_PARTITION = 32
 
+_SAMPLE_BYTES = 2**21
+_LEAST_SAMPLE = 0.001
+_LEAST_SIGHTINGS = 5
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -59,13 +61,13 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
 def with_group_summary(rows: DataFrame, summary: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Give each row the columns of its group's `summary` row, dropping groups that have none.
 
-    Without `groups`, the summary is a single row and arrives as a scalar subquery.
+    Without `groups`, the summary has at most one row and arrives as a scalar subquery.
     """
     summary = measured(summary)
     if groups:
         return lookup_join(rows, summary, groups)
-    packed = summary.select(F.struct("*")).scalar()
-    return rows.withColumn("_summary", packed).select("*", "_summary.*").drop("_summary")
+    packed = rows.withColumn("_summary", summary.select(F.struct("*")).scalar())
+    return packed.where("_summary IS NOT NULL").select("*", "_summary.*").drop("_summary")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,14 +86,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each hot key, with a number of salts in proportion to its rows.
 
-    Keys are counted on a sample, which affects only the balance of the join and never its result.
+    A key is hot if it alone would fill a good part of a shuffle partition. Keys are counted on a
+    sample, which affects only the balance of the join and never its result.
     """
-    settings = rows.sparkSession.conf
-    hot_rows = int(settings.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = max(_LEAST_SAMPLE, _SAMPLE_BYTES / max(estimated_bytes(rows), _SAMPLE_BYTES))
     sightings = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
-    hot = sightings.groupBy("key").count().where(F.col("count") >= hot_rows * fraction)
-    counts = dict(hot.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect())
-    salts = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    total = sum(counts.values())
-    return {hashed: math.ceil(salts * count / total) for hashed, count in counts.items()}
+    commonest = sightings.rollup("key").count().orderBy(F.desc("count"), "key")
+    counts = dict(commonest.limit(MAX_SALTED_KEYS + 1).collect())
+    hot_from = max(_LEAST_SIGHTINGS, _HOT_SHARE_OF_PARTITION * counts.pop(None, 0) / partitions)
+    hot = {hashed: count for hashed, count in counts.items() if count >= hot_from}
+    salts, total = _SALTS_PER_PARTITION * partitions, sum(hot.values())
+    return {hashed: math.ceil(salts * count / total) for hashed, count in hot.items()}

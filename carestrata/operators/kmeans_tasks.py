@@ -1,0 +1,117 @@
+"""The arithmetic that k-means runs inside Spark tasks, on one Arrow batch or shortlist at a time.
+
+Points are `(d, n)` arrays, one contiguous row per coordinate, and centres are `(k, d)`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+# Squared distances are compared at this precision, so that summation order cannot break a tie.
+DISTANCE_DECIMALS = 9
+
+
+def cluster_sums(
+    features: Sequence[str],
+    centres: np.ndarray,
+    moving: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """A task's weight and weighted coordinate sums per cluster of the groups still `moving`.
+
+    `centres` is `(groups, k, d)`, and clusters are numbered across groups in that order.
+    """
+    groups, k, dimensions = centres.shape
+    by_cluster = np.ascontiguousarray(centres.transpose(1, 2, 0))
+    totals = np.zeros((1 + dimensions, groups * k))
+    for batch in batches:
+        batch = batch.filter(moving[batch["_slot"].to_numpy()])
+        slots = batch["_slot"].to_numpy()
+        points, weights = as_arrays(batch, features)
+        labels, _ = _nearest(points, by_cluster.take(slots, axis=2))
+        totals += sum_by(slots * k + labels, _weighted(points, weights), groups * k)
+    used = np.flatnonzero(totals[0]).astype(np.int32)
+    yield pa.record_batch([used, *totals[:, used]], names=["_slot", "_weight", *features])
+
+
+def first_vectors(features: Sequence[str], k: int, shortlist: pa.Table) -> np.ndarray:
+    return as_arrays(shortlist[:k], features)[0].T
+
+
+def best_start(
+    features: Sequence[str], seed: int, restarts: int, size: int, shortlist: pa.Table
+) -> np.ndarray:
+    """The best of several fits to a priority sample, which is the whole group if within `size`."""
+    points, weights = as_arrays(shortlist, features)
+    if len(shortlist) > size:
+        # A drawn vector also stands for those like it that were not drawn.
+        cutoff = shortlist["_priority"][-1].as_py()
+        weights = weights * np.maximum(1, cutoff / shortlist["_importance"].to_numpy())
+    random = np.random.default_rng(seed % 2**64)
+    k = shortlist["_k"][0].as_py()
+
+    def shortfall(centres: np.ndarray) -> tuple[int, float]:
+        labels, distances = _nearest(points, centres)
+        return k - len(np.unique(labels)), (weights * distances).sum().round(DISTANCE_DECIMALS)
+
+    starts = (_spread_seeds(points, weights, k, random) for _ in range(restarts))
+    return min((converge(points, weights, start) for start in starts), key=shortfall)
+
+
+def converge(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterations: int = 50
+) -> np.ndarray:
+    """Lloyd's iteration on one shortlist, until nothing moves or `iterations` are spent."""
+    weighted = _weighted(points, weights)
+    for _ in range(iterations):
+        labels, _ = _nearest(points, centres)
+        before, centres = centres, to_means(centres, sum_by(labels, weighted, len(centres)))
+        if np.array_equal(before, centres):
+            break
+    return centres
+
+
+def as_arrays(
+    vectors: pa.Table | pa.RecordBatch, features: Sequence[str]
+) -> tuple[np.ndarray, np.ndarray]:
+    return np.array([vectors[name].to_numpy() for name in features]), vectors["_weight"].to_numpy()
+
+
+def sum_by(labels: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    return np.array([np.bincount(labels, row, size) for row in rows])
+
+
+def to_means(centres: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean that `totals` gives; a centre without points stays."""
+    weights = totals[:1].T
+    return np.divide(totals[1:].T, weights, out=centres.copy(), where=weights > 0)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's cluster and squared distance. Points may have own centres, as `(k, d, n)`."""
+    labels, least = np.zeros(points.shape[1], dtype=int), np.full(points.shape[1], np.inf)
+    for cluster, centre in enumerate(centres):
+        squares = sum((values - middle) ** 2 for values, middle in zip(points, centre))
+        distances = squares.round(DISTANCE_DECIMALS)
+        labels = np.where(distances < least, cluster, labels)
+        least = np.minimum(least, distances)
+    return labels, least
+
+
+def _spread_seeds(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Up to `k` of the points by k-means++ (Arthur and Vassilvitskii, 2007)."""
+    chosen, gaps, odds = [], np.inf, weights
+    while len(chosen) < k and odds.sum() > 0:
+        chosen.append(points[:, random.choice(len(odds), p=odds / odds.sum())])
+        gaps = np.minimum(gaps, ((points - chosen[-1][:, None]) ** 2).sum(axis=0))
+        odds = weights * gaps
+    return np.array(chosen)
+
+
+def _weighted(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.vstack([weights, points * weights])

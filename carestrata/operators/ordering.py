@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carestrata.operators.sizing import is_small
+from carestrata.operators.sizing import is_small, measured
 from carestrata.sources.scratch import materialize
 
 _SHORTLISTS = 512
+_BLOCK_BITS = 12
 
 
 def over_preceding(
@@ -63,6 +64,20 @@ def with_rank(
     return counted.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
+def with_integer_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """`with_rank` over all rows by a unique integer `column`, which needs no sort of the whole.
+
+    A block of consecutive integers holds a bounded number of rows. Each block is numbered on its
+    own, and only the blocks' sizes are put in order.
+    """
+    blocks = rows.withColumn("_block", F.shiftright(column, _BLOCK_BITS))
+    sizes = measured(blocks.groupBy("_block").agg(F.count("*").alias("_size")))
+    starts = with_rank(sizes, [], ["_block"], "_start", weight="_size").drop("_size")
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(column))
+    numbered = blocks.join(starts, "_block").withColumn(name, F.col("_start") + place - 1)
+    return numbered.drop("_block", "_start")
+
+
 def with_previous(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str], name: str
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carestrata.functions import strict_json
 from carestrata.functions.names import stable_id
 from carestrata.functions.values import symptom_name
+from carestrata.operators.sizing import spread
 from carestrata.schema import FEATURES
 
 
@@ -61,7 +62,7 @@ CALL_KEY = ["reply_id", "health_data_id"]
 
 
 def distinct_calls(replies: DataFrame) -> DataFrame:
-    return replies.dropDuplicates(CALL_KEY)
+    return spread(replies, CALL_KEY).dropDuplicates(CALL_KEY)
 
 
 def latest_calls(replies: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def latest_calls(replies: DataFrame) -> DataFrame:
     order = ["replied_at", "reply_id"]
     rest = [column for column in replies.columns if column not in ("health_data_id", *order)]
     newest = F.max(F.struct(*order, *rest)).alias("newest")
-    return replies.groupBy("health_data_id").agg(newest).select("health_data_id", "newest.*")
+    notes = spread(replies, ["health_data_id"]).groupBy("health_data_id")
+    return notes.agg(newest).select("health_data_id", "newest.*")
 
 
 def with_answer(replies: DataFrame) -> DataFrame:
@@ -109,22 +111,31 @@ def parse(replies: DataFrame) -> DataFrame:
 
 def scalar_features(replies: DataFrame) -> DataFrame:
     """One feature row per reply and usable scalar field. Lengths are not checked."""
-    answered = with_answer(replies).withColumn("features", _rendered(_scalar_candidates()))
+    answered = with_answer(replies).withColumn("features", _scalar_features())
     return feature_rows(answered, "reply_id")
 
 
 def symptom_features(replies: DataFrame) -> DataFrame:
     """One feature row per reply and symptom; entries that are equal once normalised merge."""
-    answered = with_answer(replies).withColumn("features", _rendered(_symptom_candidates()))
+    answered = with_answer(replies).withColumn("features", _symptom_features())
     return feature_rows(answered, "reply_id").dropDuplicates([*CALL_KEY, "feature_id"])
 
 
+def symptom_spellings(replies: DataFrame) -> DataFrame:
+    """Each spelling of a symptom in the replies, the name it is stored under, and its uses."""
+    return (
+        with_answer(replies)
+        .select(F.explode(_symptom_entries()["key"]).alias("spelling"))
+        .groupBy("spelling")
+        .agg(symptom_name("spelling").alias("feature_name"), F.count("*").alias("replies"))
+    )
+
+
 def assess(replies: DataFrame) -> DataFrame:
     """Add each reply's `features`, as an array, and its `outcome`.
 
     One name or value too long for the feature store rejects the whole reply; nothing is ever cut.
     """
-    candidates = F.concat(_scalar_candidates(), _symptom_candidates())
     too_long = " OR ".join(
         f"char_length(feature.{column}) > {FEATURES.field(column).max_length}"
         for column in ("feature_name", "feature_value")
@@ -137,7 +148,7 @@ def assess(replies: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     # A one-row generator, so that filters on the outcome do not build the array a second time.
-    features = F.explode(F.array(_rendered(candidates)))
+    features = F.explode(F.array(F.concat(_scalar_features(), _symptom_features())))
     return with_answer(replies).withColumn("features", features).withColumn("outcome", outcome)
 
 
@@ -243,44 +254,36 @@ def _symptom_entries() -> Column:
     return strict_json.object_entries(F.col("answer.symptoms"))
 
 
-def _candidate(
-    feature_type: str, name: Column, value: Column, unit: str | None, keeps_zero: bool
-) -> Column:
-    parts = F.struct(F.lit(feature_type), name, value, F.lit(unit), F.lit(keeps_zero))
-    return parts.cast("STRUCT<type STRING, name STRING, value STRING, unit STRING, zero BOOLEAN>")
-
-
-def _scalar_candidates() -> Column:
+def _scalar_features() -> Column:
     """The scalar fields worth storing: those with content, and a risk score even if it is 0."""
-    fields = [
-        _candidate(kind, F.lit(name), F.expr(f"answer.{key}"), unit, keeps_zero)
+    fields = ", ".join(
+        f"struct('{kind}' AS type, '{name}' AS name, answer.{key} AS value,"
+        f" {repr(unit) if unit else 'string(NULL)'} AS unit, {keeps_zero} AS keeps_zero)"
         for key, kind, name, unit, keeps_zero in SCALAR_FIELDS
-    ]
+    )
 
     def is_usable(field: Column) -> Column:
         value = field["value"]
-        return value.isNotNull() & (field["zero"] | strict_json.has_content(value))
+        return value.isNotNull() & (field["keeps_zero"] | strict_json.has_content(value))
 
-    return F.filter(F.array(*fields), is_usable)
+    return F.transform(
+        F.filter(F.expr(f"array({fields})"), is_usable),
+        lambda field: _feature(field["type"], field["name"], field["value"], field["unit"]),
+    )
 
 
-def _symptom_candidates() -> Column:
+def _symptom_features() -> Column:
+    kind, unit = F.lit(SYMPTOM_TYPE), F.lit(SYMPTOM_UNIT)
     return F.transform(
         _symptom_entries(),
-        lambda entry: _candidate(
-            SYMPTOM_TYPE, symptom_name(entry["key"]), entry["value"], SYMPTOM_UNIT, True
-        ),
+        lambda entry: _feature(kind, symptom_name(entry["key"]), entry["value"], unit),
     )
 
 
-def _rendered(candidates: Column) -> Column:
-    def feature(candidate: Column) -> Column:
-        value = F.coalesce(strict_json.as_text(candidate["value"]), F.lit(NO_SEVERITY))
-        return F.struct(
-            candidate["type"].alias("feature_type"),
-            candidate["name"].alias("feature_name"),
-            value.alias("feature_value"),
-            candidate["unit"].alias("unit"),
-        )
-
-    return F.transform(candidates, feature)
+def _feature(kind: Column, name: Column, marked_value: Column, unit: Column) -> Column:
+    return F.struct(
+        kind.alias("feature_type"),
+        name.alias("feature_name"),
+        F.coalesce(strict_json.as_text(marked_value), F.lit(NO_SEVERITY)).alias("feature_value"),
+        unit.alias("unit"),
+    )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from carestrata.operators import matrix
 from carestrata.operators.joins import with_group_summary
-from carestrata.operators.kmeans import DISTANCE_DECIMALS, KMeans
+from carestrata.operators.kmeans import KMeans
+from carestrata.operators.kmeans_tasks import DISTANCE_DECIMALS
 from carestrata.operators.matrix import SEGMENTS
 from carestrata.operators.replies import SYMPTOM_TYPE
 from carestrata.operators.scaling import RECORD_SPACE, record_vectors, standardize
@@ -174,7 +175,9 @@ def separation(points: DataFrame, k: int = SEGMENTS) -> DataFrame:
     )
     # One entry per cluster.
     by_cluster = shapes.selectExpr("map_from_entries(collect_list(struct(*))) AS shapes")
-    distance = KMeans(_COORDINATES).squared_distance
+
+    def distance(mean: str) -> str:
+        return " + ".join(f"pow({name} - {mean}[{i}], 2)" for i, name in enumerate(_COORDINATES))
 
     def mean_distance(cluster: object) -> str:
         return f"({distance(f'shapes[{cluster}].mean')} + shapes[{cluster}].spread)"

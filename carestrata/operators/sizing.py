@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from carestrata.sources.scratch import materialize
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` is known to be within `spark.sql.autoBroadcastJoinThreshold`.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of `rows` by its plan and the sizes of its files. No job runs.
 
-    No job runs. The planner sizes a join as the product of its sides, so for plans that only
-    filter, aggregate and join on unique keys the total size of their inputs is the tighter bound.
+    The planner sizes a join as the product of its sides, so for plans that only filter, aggregate
+    and join on unique keys the total size of their inputs is the tighter bound.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
     plan = rows._jdf.queryExecution().optimizedPlan()
-    if plan.stats().sizeInBytes() <= limit:
-        return True
     inputs = plan.collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
+    input_bytes = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+    return min(plan.stats().sizeInBytes(), input_bytes)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and estimated_bytes(rows) <= limit
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Small `rows` partitioned by `keys` over all cores, ahead of work that is slow per row.
+
+    Spark sizes tasks by bytes, so it would leave them to one. Large inputs are returned as they are.
+    """
+    if not keys or rows.isStreaming or not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def measured(summary: DataFrame) -> DataFrame:

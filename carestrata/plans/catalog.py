@@ -54,7 +54,7 @@ def catalog(
         first.append(partial(insert_absent, warehouse, REJECTED_OBJECTS, rejected))
     concurrently(warehouse.spark, first)
 
-    records = catalog_ops.new_records(triaged, as_utc(run_time))
+    records = catalog_ops.new_records(triaged, as_utc(run_time), store_uri)
     inserted = warehouse.append(RECORDS.name, records, tag=batch)
     log.info("Catalogued objects: %s", counts)
     return Catalogued(inserted, counts)

@@ -22,12 +22,14 @@ from carestrata.operators.sizing import measured
 from carestrata.plans.storage import create_missing_tables, insert_absent
 from carestrata.schema import FEATURES, NOTE_OUTCOMES, RECORDS, REJECTED_REPLIES, REPLIES
 from carestrata.session import concurrently
-from carestrata.sources.scratch import materialize, materialize_counting
+from carestrata.sources.scratch import materialize, materialize_counting, write_counting
 from carestrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 CALLS_PER_WAVE = 1_000_000
+# Each wave is a write of its own, so a huge backlog gets larger waves rather than more.
+MAX_WAVES = 500
 
 _UNUSABLE_REPLIES = ("no_record", "bad_json", "rejected")
 
@@ -141,23 +143,32 @@ def replay(warehouse: Warehouse) -> Extracted:
     )
     unusable = assessed.where(F.col("outcome").isin(*_UNUSABLE_REPLIES))
     rejected = unusable.withColumnRenamed("outcome", "reason").select(REJECTED_REPLIES.columns)
-    features = reply_ops.earliest_features(assessed).withColumn(
-        "extraction_method", F.lit(reply_ops.EXTRACTION_METHOD)
-    )
-    inserted, yielded, _ = concurrently(
+    (inserted, feature_counts), _ = concurrently(
         warehouse.spark,
         [
-            partial(insert_absent, warehouse, FEATURES, features),
-            features.count,
+            partial(_insert_replayed, warehouse, reply_ops.earliest_features(assessed)),
             partial(insert_absent, warehouse, REJECTED_REPLIES, rejected, reply_ops.CALL_KEY),
         ],
     )
-    added = inserted.count()
-    counts |= {"features_inserted": added, "features_skipped": yielded - added}
+    counts |= feature_counts
     log.info("Replayed replies: %s", counts)
     return Extracted(inserted, counts)
 
 
+def _insert_replayed(warehouse: Warehouse, features: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Append the absent ones of distinct `features`, counting both kinds in the same pass."""
+    inserted, skipped = "features_inserted", "features_skipped"
+    stored = warehouse.read(FEATURES.name).select("feature_id", F.lit(skipped).alias("fate"))
+    judged = features.join(stored, "feature_id", "left").fillna({"fate": inserted})
+
+    def append(rows: DataFrame) -> DataFrame:
+        new = rows.where(F.col("fate") == inserted)
+        method = F.lit(reply_ops.EXTRACTION_METHOD)
+        return warehouse.append(FEATURES.name, new.withColumn("extraction_method", method))
+
+    return write_counting(append, judged, "fate", [inserted, skipped])
+
+
 def _reusable_calls(warehouse: Warehouse, notes: DataFrame, run_time: datetime) -> DataFrame:
     """For each of `notes`, its latest stored call that is either of this run or usable."""
     if not warehouse.has(REPLIES.name):
@@ -171,7 +182,7 @@ def _reusable_calls(warehouse: Warehouse, notes: DataFrame, run_time: datetime)
 
 def _waves(notes: DataFrame, size: int) -> Iterator[DataFrame]:
     """`notes` in parts of about `size`, stored so that each part is read on its own."""
-    count = math.ceil(notes.count() / size)
+    count = min(math.ceil(notes.count() / size), MAX_WAVES)
     if count == 1:
         yield notes
     elif count > 1:

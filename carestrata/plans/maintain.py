@@ -82,8 +82,10 @@ def load(warehouse: Warehouse, table: Table, raw: DataFrame) -> DataFrame:
 
     Returns each distinct row with its `copies` and `outcome`. Loading again adds nothing.
     """
-    related = [table, *(RELATIONAL[link.parent] for link in table.foreign_keys)]
-    tables = {other.name: warehouse.read_or_empty(other) for other in related}
+    parents = (RELATIONAL[link.parent] for link in table.foreign_keys)
+    tables = {parent.name: warehouse.read_or_empty(parent) for parent in parents}
+    if warehouse.has(table.name):
+        tables[table.name] = warehouse.read(table.name)
     screened, counts = materialize_counting(
         constraints.screen_load(raw, table, tables), "outcome", constraints.load_outcomes(table)
     )

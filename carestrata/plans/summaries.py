@@ -16,16 +16,34 @@ RUNNING_SUMMARY = "running_summary"
 def rebuild_summary(warehouse: Warehouse) -> DataFrame:
     """Replace `patient_summary` with a summary of all stored features, and return it."""
     totals = summary.summarize(warehouse.read(RECORDS.name), warehouse.read(FEATURES.name))
-    return warehouse.replace(PATIENT_SUMMARY, totals.orderBy("customer_id"))
+    return _store(warehouse, PATIENT_SUMMARY, totals)
 
 
-def start_running_summary(warehouse: Warehouse, features: DataFrame) -> DataFrame:
+def catch_up(warehouse: Warehouse) -> DataFrame:
+    """Bring `running_summary` up to date with the feature store, reading only what was appended.
+
+    The summary is tagged with the last feature write that it includes. It starts afresh if the
+    store has been rewritten since, because rows may then have been changed or deleted.
+    """
+    features, writes = warehouse.read(FEATURES.name), warehouse.history(FEATURES.name)
+    tags = {f"features.{write.number}": write.number for write in writes}
+    latest = max(tags, key=tags.get)
+    earlier = warehouse.history(RUNNING_SUMMARY)
+    seen = tags.get(earlier[-1].tag) if earlier else None
+    if seen is None or any(write.kind == "full" and write.number > seen for write in writes):
+        return start_running_summary(warehouse, features, latest)
+    return merge_into_summary(warehouse, warehouse.read_appended(FEATURES, after=seen), latest)
+
+
+def start_running_summary(
+    warehouse: Warehouse, features: DataFrame, batch: str | None = None
+) -> DataFrame:
     """Begin `running_summary` from `features`, with a row for every customer in the catalog."""
     totals = summary.summarize(warehouse.read(RECORDS.name), features)
     mergeable = totals.drop("record_count", "pending_count").withColumn(
         "new_features", totals["feature_count"]
     )
-    return warehouse.replace(RUNNING_SUMMARY, mergeable.sortWithinPartitions("customer_id"))
+    return _store(warehouse, RUNNING_SUMMARY, mergeable, batch)
 
 
 def merge_into_summary(warehouse: Warehouse, new_features: DataFrame, batch: str) -> DataFrame:
@@ -33,5 +51,11 @@ def merge_into_summary(warehouse: Warehouse, new_features: DataFrame, batch: str
     if not warehouse.has(RUNNING_SUMMARY, batch):
         stored = warehouse.read(RUNNING_SUMMARY) if warehouse.has(RUNNING_SUMMARY) else None
         merged = summary.merge(stored, warehouse.read(RECORDS.name), new_features)
-        warehouse.replace(RUNNING_SUMMARY, merged.sortWithinPartitions("customer_id"), tag=batch)
+        _store(warehouse, RUNNING_SUMMARY, merged, batch)
     return warehouse.read(RUNNING_SUMMARY)
+
+
+def _store(warehouse: Warehouse, name: str, totals: DataFrame, tag: str | None = None) -> DataFrame:
+    """Sorted files with Bloom filters serve lookups by customer and need no further shuffle."""
+    rows = totals.sortWithinPartitions("customer_id")
+    return warehouse.replace(name, rows, tag, searched_by=["customer_id"])

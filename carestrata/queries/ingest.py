@@ -34,6 +34,12 @@ def corpus_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.duplicate_report(read_table(spark, folder, CORPUS))
 
 
+def note_object_names(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """Which customer, date and object each corpus note lands under, to trace a note to its source."""
+    identified = corpus.identified_notes(dedup_keep_first(spark, folder), seed)
+    return identified.select("pos", "idx", "customer_id", "note_date", "object_name")
+
+
 def land_notes(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Land the corpus as JSON documents with a customer and a date, and read them back."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
@@ -43,9 +49,8 @@ def land_notes(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
 
 def note_json_sink(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Export the landed documents as one named file per note, and read the files back."""
-    numbered = corpus.numbered_notes(read_table(spark, folder, CORPUS))
-    root = scratch_path(spark, "notes")
-    documents = corpus.note_documents(corpus.identified_notes(numbered, seed), AS_OF)
+    identified = corpus.identified_notes(dedup_keep_first(spark, folder), seed)
+    documents, root = corpus.note_documents(identified, AS_OF), scratch_path(spark, "notes")
     written = write_note_files(documents, root)
     return _opened(read_note_files(spark, root) if written else documents)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +39,16 @@ def materialize_counting(
     rows: DataFrame, column: str, values: Sequence[object]
 ) -> tuple[DataFrame, dict]:
     """`materialize`, also counting the rows with each of `values` in `column` in the same pass."""
+    return write_counting(materialize, rows, column, values)
+
+
+def write_counting(
+    write: Callable[[DataFrame], DataFrame], rows: DataFrame, column: str, values: Sequence[object]
+) -> tuple[DataFrame, dict]:
+    """The result of `write(rows)`, and how many rows had each of `values` in `column`."""
     observation = Observation()
     counts = F.array(*(F.count_if(F.col(column) == value) for value in values))
-    stored = materialize(rows.observe(observation, counts.alias("counts")))
+    stored = write(rows.observe(observation, counts.alias("counts")))
     return stored, dict(zip(values, observation.get["counts"]))
 
 

@@ -41,7 +41,9 @@ class MissingTable(LookupError):
 
 
 @dataclass(frozen=True)
-class _Write:
+class Write:
+    """One finished write of a table. `kind` is `full` or `append`."""
+
     number: int
     kind: str
     tag: str | None
@@ -84,14 +86,23 @@ class Warehouse:
         for name in self.table_names():
             self.read(name).createOrReplaceTempView(name)
 
+    def history(self, name: str) -> list[Write]:
+        """The table's finished writes, oldest first."""
+        writes = [Write(0, "full", None, self._links[name])] if name in self._links else []
+        for marker in filesystem.glob(self.spark, filesystem.join(self.root, name), "*/_SUCCESS"):
+            path = marker.removesuffix("/_SUCCESS")
+            if match := _WRITE_FOLDER.fullmatch(path.rpartition("/")[2]):
+                writes.append(Write(int(match[1]), match[2], match[3], path))
+        return writes
+
     def superseded(self, name: str) -> list[str]:
         """The folders of `name` that a later full write has replaced. Deleted rows live on there."""
         current = self._current(name)[0].number
-        return [write.path for write in self._writes(name) if 0 < write.number < current]
+        return [write.path for write in self.history(name) if 0 < write.number < current]
 
     def has(self, name: str, tag: str | None = None) -> bool:
         """Whether the table exists or, given a `tag`, whether the write with that tag finished."""
-        return any(tag in (None, write.tag) for write in self._writes(name))
+        return any(tag in (None, write.tag) for write in self.history(name))
 
     def read(self, name: str, partition: Mapping[str, str] | None = None) -> DataFrame:
         """The table as of now; later writes do not change the returned DataFrame.
@@ -111,9 +122,10 @@ class Warehouse:
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table.name) if self.has(table.name) else empty_table(self.spark, table)
 
-    def read_appended(self, table: Table) -> DataFrame:
-        """The rows added since the table was last written in full."""
-        appends = [write for write in self._current(table.name) if write.kind == "append"]
+    def read_appended(self, table: Table, after: int = 0) -> DataFrame:
+        """The rows added since the table was last written in full, and since write `after`."""
+        writes = self._current(table.name)
+        appends = [write for write in writes if write.kind == "append" and write.number > after]
         return self._scan(table.name, appends) if appends else empty_table(self.spark, table)
 
     def append(
@@ -149,7 +161,7 @@ class Warehouse:
     ) -> DataFrame:
         if tag is not None and not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        earlier = self._writes(name)
+        earlier = self.history(name)
         repeated = [write for write in earlier if tag and write.tag == tag]
         if repeated:
             return self._scan(name, repeated)
@@ -159,7 +171,7 @@ class Warehouse:
             self._schemas[name] = rows.schema
         number = earlier[-1].number + 1 if earlier else 1
         folder = "-".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], tag]))
-        write = _Write(number, kind, tag, filesystem.join(self.root, name, folder))
+        write = Write(number, kind, tag, filesystem.join(self.root, name, folder))
         filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in searched_by}
         writer = rows.write.options(**_WRITE_OPTIONS, **filters)
         writer.parquet(write.path, partitionBy=list(partition_by) or None)
@@ -173,22 +185,13 @@ class Warehouse:
             self._known_links = json.loads(filesystem.read_text(self.spark, path))
         return self._known_links or {}
 
-    def _writes(self, name: str) -> list[_Write]:
-        """The table's finished writes, oldest first."""
-        writes = [_Write(0, "full", None, self._links[name])] if name in self._links else []
-        for marker in filesystem.glob(self.spark, filesystem.join(self.root, name), "*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            if match := _WRITE_FOLDER.fullmatch(path.rpartition("/")[2]):
-                writes.append(_Write(int(match[1]), match[2], match[3], path))
-        return writes
-
-    def _current(self, name: str) -> list[_Write]:
-        writes = self._writes(name)
+    def _current(self, name: str) -> list[Write]:
+        writes = self.history(name)
         if not writes:
             raise MissingTable(f"There is no table {name} under {self.root}")
         start = max((i for i, write in enumerate(writes) if write.kind == "full"), default=0)
         return writes[start:]
 
-    def _scan(self, name: str, writes: Sequence[_Write]) -> DataFrame:
+    def _scan(self, name: str, writes: Sequence[Write]) -> DataFrame:
         paths = [filesystem.glob_escape(write.path) for write in writes]
         return self.spark.read.load(paths, "parquet", self._schemas.get(name))

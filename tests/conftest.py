@@ -2,18 +2,16 @@ import os
 
 import pytest
 
-from carestrata.operators.joins import HOT_KEY_SETTING
 from carestrata.schema import DECLARED
 from carestrata.session import build_session
 from carestrata.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.helpers import export, settings
 
-# Nothing counts as small, a few rows make a key hot, and small partitions are not merged.
+# Nothing counts as small, and small partitions are not merged.
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    HOT_KEY_SETTING: "5",
 }
 
 

@@ -31,6 +31,8 @@ def test_both_layouts_give_back_every_kept_note(spark, awkward_dir, either_route
         assert date(2018, 1, 1) <= day <= date(2023, 12, 31)
         assert name == f"clinical_notes/{own}_note_{day:%Y%m%d}.json"
     assert tuples(ingest.note_json_sink(spark, awkward_dir)) == landed
+    foretold = ingest.note_object_names(spark, awkward_dir).drop("pos", "idx")
+    assert tuples(foretold) == [row[:3] for row in landed]
 
 
 def test_a_trial_batch_and_reruns_leave_each_document_once(spark, awkward_dir, warehouse):

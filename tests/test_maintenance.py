@@ -115,6 +115,19 @@ def test_merging_a_batch_twice_changes_nothing(spark, store):
         assert merged.count() == 5
 
 
+def test_catching_up_merges_appends_and_notices_rewrites(spark, store):
+    def caught_up():
+        own = summaries.catch_up(store).where("customer_id = 'free'")
+        return tuples(own, "feature_count", "avg_risk_score", "new_features")
+
+    assert caught_up() == [(2, None, 2)]
+    store.append(FEATURES.name, risk_rows(spark, ("risk", "0.25")))
+    store.append(FEATURES.name, risk_rows(spark, ("risk", "0.75")))
+    assert caught_up() == caught_up() == [(4, 0.5, 2)]
+    store.replace(FEATURES.name, risk_rows(spark, ("risk", "1")))
+    assert caught_up() == [(1, 1.0, 1)]
+
+
 def test_the_summary_can_be_limited_to_one_risk_type(spark, store):
     features = risk_rows(spark, ("risk", "0.2"), ("risk_score", "0.6"))
     totals = summary.summarize(store.read(RECORDS.name), features, ["risk_score"])

@@ -77,6 +77,13 @@ def test_ranks_have_no_gaps(either_route, rows, facts):
     assert_same_rows(tuples(grouped), expected)
 
 
+def test_integer_ranks_cross_block_borders(spark, either_route):
+    numbers = [-(2**63), *range(-9000, 9000, 7), 2**40, 2**63 - 1]
+    rows = literal_rows(spark, [(number,) for number in reversed(numbers)], "n BIGINT")
+    ranked = ordering.with_integer_rank(rows, "n", "place")
+    assert tuples(ranked, "place", "n") == list(enumerate(numbers))
+
+
 def test_previous_rows_cross_slice_borders(either_route, rows, facts):
     linked = ordering.with_previous(rows, ["key"], ["n"], ["amount"], "previous")
     expected = [
