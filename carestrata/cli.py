@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.functions.names import STORE_URI
+from carestrata.functions.values import as_utc
 from carestrata.operators import catalog as catalog_ops
 from carestrata.operators import offline_client, segments
 from carestrata.operators.inference import HostedModel, Model, RecordedModel
@@ -33,11 +34,13 @@ from carestrata.queries import (
 from carestrata.schema import DECLARED, FEATURES, OBJECTS, RECORDS, RELATIONAL, REPLIES
 from carestrata.session import build_session
 from carestrata.sources import note_files
-from carestrata.sources.tables import FORMATS, exported_tables, read_path
-from carestrata.sources.warehouse import Warehouse
+from carestrata.sources.tables import FORMATS, exported_tables, read_path, write_path
+from carestrata.sources.warehouse import MissingTable, Warehouse
 from carestrata.streaming import monitors, notes
 from carestrata.streaming.runner import stream_path
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], int | None]
 
@@ -99,7 +102,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carestrata").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(pair.split("=", 1) for pair in arguments.conf))
-    return _COMMANDS[arguments.command][0](spark, arguments) or 0
+    if "run_time" in arguments:
+        arguments.run_time = as_utc(arguments.run_time)
+        log.info("To resume this run after a stop, pass --run-time %s", arguments.run_time.isoformat())
+    handler, _ = _COMMANDS[arguments.command]
+    try:
+        return handler(spark, arguments) or 0
+    except (MissingTable, FileExistsError) as error:
+        raise SystemExit(str(error)) from error
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -361,7 +371,7 @@ def _model(spark: SparkSession, args: Arguments) -> Model:
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.output:
-        rows.write.format(args.format).options(**FORMATS[args.format]).save(args.output)
+        write_path(rows, args.output, args.format)
     else:
         rows.show(truncate=60)
 

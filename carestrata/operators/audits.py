@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.names import stable_id
 from carestrata.functions.values import gender_code, plain_number
-from carestrata.operators.matrix import features_for
+from carestrata.operators.matrix import features_for, measures
 
 
 def foreign_record_ids(records: DataFrame) -> DataFrame:
@@ -40,5 +40,31 @@ def gender_spellings(features: DataFrame) -> DataFrame:
     return features_for(features, "gender_encoded").groupBy("feature_value").agg(code, _features())
 
 
+def coder_agreement(records: DataFrame, features: DataFrame) -> DataFrame:
+    """How often the extracted age, gender and diagnosis equal what a coder entered on the record."""
+    coded = records.selectExpr(
+        "health_data_id",
+        "age AS coded_age",
+        "CASE sex WHEN 'M' THEN 1 WHEN 'F' THEN 0 END AS coded_gender",
+        "diagnosis",
+    )
+    agreements = {
+        "age": "floor(age) = coded_age",
+        "gender": "gender_encoded = coded_gender",
+        "diagnosis": "lower(extracted_diagnosis) = lower(diagnosis)",
+    }
+    counts = ", ".join(
+        f"struct('{name}' AS attribute, count({test}) AS compared, count_if({test}) AS agreeing)"
+        for name, test in agreements.items()
+    )
+    return (
+        measures(features, "age", "gender_encoded", "extracted_diagnosis")
+        .join(coded, "health_data_id")
+        .selectExpr(f"array({counts}) AS counts")
+        .selectExpr("inline(counts)")
+        .selectExpr("*", "try_divide(agreeing, compared) AS agreement")
+    )
+
+
 def _features() -> Column:
     return F.count("*").alias("features")

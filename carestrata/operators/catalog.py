@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carestrata.functions import names
 from carestrata.functions.names import STORE_URI
 from carestrata.operators.constraints import with_defaults
-from carestrata.operators.joins import absent_from, lookup_join
+from carestrata.operators.joins import absent_from, known_keys, lookup_join
 from carestrata.operators.records import CLINICAL_NOTE, clinical_notes
 from carestrata.schema import CUSTOMERS, RECORDS, SOURCES
 from carestrata.sources.tables import conform, literal_rows
@@ -90,7 +90,8 @@ def naming_report(objects: DataFrame) -> DataFrame:
 
 def triage(objects: DataFrame, records: DataFrame, store_uri: str = STORE_URI) -> DataFrame:
     """Each listed name with its size and customer, its `outcome` and, if rejected, the `reason`."""
-    catalogued = records.select("health_data_id", F.lit(True).alias("catalogued"))
+    listed = objects.select(names.stable_id(names.object_uri("object_name", store_uri)).alias(RECORDS.key))
+    catalogued = known_keys(records, listed, [RECORDS.key]).withColumn("catalogued", F.lit(True))
     fault = F.when(_too_long("file_path"), "path_too_long").when(
         _too_long("customer_id"), "customer_id_too_long"
     )

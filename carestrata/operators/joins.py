@@ -21,6 +21,10 @@ _SAMPLE_BYTES = 2**21
 _LEAST_SAMPLE = 0.001
 _LEAST_SIGHTINGS = 5
 
+_BLOOM_WORDS = 2**22
+# More keys than fit in this would set most bits of the filter.
+_BLOOM_KEY_BYTES = 2**30
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -29,7 +33,8 @@ def lookup_join(
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. A lookup known to be small is broadcast.
     Otherwise the rows of each hot key, null included, are spread over many shuffle partitions and
-    only that key's lookup row is repeated. Every route gives the result of a plain join.
+    only that key's lookup row is repeated. Every route gives the result of a plain join. Salts are
+    hashed from whole rows, so `rows` should hold only the columns that are needed.
     """
     keys = list(keys)
     if is_small(lookup):
@@ -39,10 +44,9 @@ def lookup_join(
     hot = _salts_of_hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, keys, how)
-    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
     hashes = ", ".join(f"{hashed}L" for hashed in hot)
     entries = ", ".join(f"{hashed}L, {count}" for hashed, count in hot.items())
-    salts = F.expr(f"IF({key} IN ({hashes}), map({entries})[{key}], 1)")
+    salts = F.expr(f"IF({_hash(keys)} IN ({hashes}), map({entries})[{_hash(keys)}], 1)")
     # The partition id separates exact copies, and a retried task computes the same salts again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -50,12 +54,27 @@ def lookup_join(
 
 
 def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`table` cut down, during its scan, to the keys of `wanted` if those are few; else all of it.
+    """`table` without most rows whose keys are not in `wanted`, ahead of an exact join of the two.
 
-    This keeps a small nightly batch from shuffling a whole stored table.
+    This keeps a nightly batch from shuffling a whole stored table. The batch's keys, up to tens of
+    millions, are broadcast as a Bloom filter of bounded size and tested during the table's scan.
+    Rows with a wanted key always stay; if there are too many keys to gain anything, all rows do.
     """
     wanted = wanted.select(*keys)
-    return table.join(F.broadcast(wanted), list(keys), "left_semi") if is_small(wanted) else table
+    if estimated_bytes(wanted) > min(_BLOOM_KEY_BYTES, estimated_bytes(table) / 2):
+        return table
+    # Each key sets four bits of one 64-bit word, so the filter has at most `_BLOOM_WORDS` rows.
+    word = f"{_hash(keys)} & {_BLOOM_WORDS - 1} AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({_hash(keys)}, {n}) & 63))" for n in (32, 40, 48, 56))
+    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = table.selectExpr("*", word).join(F.broadcast(words), "_word")
+    return probed.where(f"({bits}) & ~_bits = 0").drop("_word", "_bits")
+
+
+def known_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `keys` of `stored`, or of a large table at least those that `wanted` has too."""
+    known = stored.select(*keys)
+    return known if is_small(known) else narrowed_to(known, wanted, keys)
 
 
 def with_group_summary(rows: DataFrame, summary: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -73,16 +92,17 @@ def with_group_summary(rows: DataFrame, summary: DataFrame, groups: Sequence[str
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One of `rows` for each key that `stored` lacks: what an insert-if-absent would add."""
     keys = list(keys)
-    known = stored.select(*keys)
-    if not is_small(known):
-        known = narrowed_to(known, rows, keys)
-    return rows.dropDuplicates(keys).join(known, keys, "left_anti")
+    return rows.dropDuplicates(keys).join(known_keys(stored, rows, keys), keys, "left_anti")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+
+
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each hot key, with a number of salts in proportion to its rows.
 
@@ -91,7 +111,7 @@ def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = max(_LEAST_SAMPLE, _SAMPLE_BYTES / max(estimated_bytes(rows), _SAMPLE_BYTES))
-    sightings = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    sightings = rows.selectExpr(f"{_hash(keys)} AS key").sample(fraction, seed=0)
     commonest = sightings.rollup("key").count().orderBy(F.desc("count"), "key")
     counts = dict(commonest.limit(MAX_SALTED_KEYS + 1).collect())
     hot_from = max(_LEAST_SIGHTINGS, _HOT_SHARE_OF_PARTITION * counts.pop(None, 0) / partitions)

@@ -56,6 +56,7 @@ DEPARTMENTS = (
 )
 
 OUTCOMES = ("ok", "read_error", "blank", "model_error", "bad_json", "no_features", "rejected")
+CALL_RESULTS = ("failed", "bad_json", "parsed")
 
 # Ids of new calls are hashes, so a call is identified together with its note.
 CALL_KEY = ["reply_id", "health_data_id"]
@@ -226,30 +227,27 @@ def rule_violations(replies: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts(replies: DataFrame) -> DataFrame:
-    """Distinct calls per day and model version, split into failed, unparsable and parsed.
-
-    Works on a batch or a stream. Replies are reduced to flags before they are deduplicated.
-    """
-    calls = with_answer(replies).selectExpr(
+def call_results(calls: DataFrame) -> DataFrame:
+    """Each call's day, model version and `result`, which is one of `CALL_RESULTS`."""
+    return with_answer(calls).selectExpr(
         *CALL_KEY,
         "CAST(replied_at AS DATE) AS reply_date",
         "model_version",
-        "reply IS NULL AS failed",
-        "answer IS NOT NULL AS parsed",
-    )
-    return (
-        distinct_calls(calls)
-        .groupBy("reply_date", "model_version")
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if("failed").alias("failed"),
-            F.count_if(F.expr("NOT failed AND NOT parsed")).alias("bad_json"),
-            F.count_if("parsed").alias("parsed"),
-        )
+        "CASE WHEN reply IS NULL THEN 'failed' WHEN answer IS NULL THEN 'bad_json' ELSE 'parsed' END"
+        " AS result",
     )
 
 
+def daily_counts(results: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """`call_results` counted per day and model version, on top of any `earlier` counts."""
+    ones = (f"CAST(result = '{name}' AS BIGINT) AS {name}" for name in CALL_RESULTS)
+    counts = results.selectExpr("reply_date", "model_version", "1L AS calls", *ones)
+    if earlier is not None:
+        counts = counts.unionByName(earlier)
+    totals = (F.sum(name).alias(name) for name in ("calls", *CALL_RESULTS))
+    return counts.groupBy("reply_date", "model_version").agg(*totals)
+
+
 def _symptom_entries() -> Column:
     return strict_json.object_entries(F.col("answer.symptoms"))
 

@@ -31,7 +31,7 @@ def standardize(rows: DataFrame, space: Mapping[str, str], groups: Sequence[str]
     """Add the z-scores named in `space`, by each group's mean and population deviation.
 
     A constant column scores 0. That is decided by its extremes, because floating-point noise can
-    leave a constant with a tiny deviation.
+    leave a constant with a tiny deviation. A column whose moments overflow also scores 0.
     """
     moments = rows.groupBy(*groups).agg(
         *(
@@ -44,7 +44,7 @@ def standardize(rows: DataFrame, space: Mapping[str, str], groups: Sequence[str]
     )
     return with_group_summary(rows, moments, groups).withColumns(
         {
-            score: F.expr(f"coalesce(try_divide({source} - {score}.mean, {score}.spread), 0D)")
+            score: F.expr(f"coalesce(nanvl(try_divide({source} - {score}.mean, {score}.spread), 0D), 0D)")
             for score, source in space.items()
         }
     )

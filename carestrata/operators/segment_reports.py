@@ -102,6 +102,7 @@ def statistics(points: DataFrame) -> DataFrame:
 def disease_crosstab(points: DataFrame) -> DataFrame:
     """Points per cluster and `disease_category`, with a 0 wherever both occur but not together."""
     cells = measured(points.groupBy("cluster", "disease_category").count())
+    # Mentioning the count keeps both uses of `cells` the same plan, which Spark then computes once.
     clusters = cells.selectExpr("collect_set(IF(count > 0, cluster, NULL))").scalar()
     return (
         cells.groupBy("disease_category")

@@ -32,7 +32,7 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Spark sizes tasks by bytes, so it would leave them to one. Large inputs are returned as they are.
     """
-    if not keys or rows.isStreaming or not is_small(rows):
+    if not keys or not is_small(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 

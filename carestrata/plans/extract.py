@@ -18,7 +18,7 @@ from carestrata.operators import notes as note_ops
 from carestrata.operators import replies as reply_ops
 from carestrata.operators.inference import Model
 from carestrata.operators.joins import lookup_join
-from carestrata.operators.sizing import measured
+from carestrata.operators.sizing import measured, spread
 from carestrata.plans.storage import create_missing_tables, insert_absent
 from carestrata.schema import FEATURES, NOTE_OUTCOMES, RECORDS, REJECTED_REPLIES, REPLIES
 from carestrata.session import concurrently
@@ -79,7 +79,7 @@ def extract(
     features, so a later run tries them again.
     """
     texts = materialize(note_ops.load_texts(notes, objects, store_uri))
-    calls = gather_replies(warehouse, texts, model, run_time, calls_per_wave)
+    calls = spread(gather_replies(warehouse, texts, model, run_time, calls_per_wave), ["health_data_id"])
     outcomes, counts = log_outcomes(warehouse, reply_ops.note_outcomes(texts, calls), run_time)
     features = reply_ops.feature_rows(outcomes, "model_version").withColumns(
         {

@@ -11,6 +11,7 @@ from carestrata.functions.values import as_utc
 from carestrata.operators import corpus as corpus_ops
 from carestrata.operators.joins import absent_from, lookup_join
 from carestrata.operators.ordering import with_rank
+from carestrata.operators.records import by_key
 from carestrata.operators.sizing import measured
 from carestrata.schema import CORPUS, OBJECTS
 from carestrata.sources.tables import read_path
@@ -49,7 +50,7 @@ def land(
     """Add the corpus's distinct notes to `note_objects`, and return how many were new.
 
     Names depend only on the corpus and `seed`, so landing again adds nothing. Documents are packed
-    into Parquet files, sorted and Bloom-filtered by name, so that one can be fetched by its name.
+    into Parquet files, sorted and Bloom-filtered by name, from which `fetch` reads single ones.
     """
     notes = corpus_ops.identified_notes(corpus_ops.numbered_notes(corpus, limit), seed)
     documents = corpus_ops.note_documents(notes, as_utc(run_time))
@@ -60,3 +61,8 @@ def land(
     ).count()
     log.info("Landed %d notes", landed)
     return landed
+
+
+def fetch(warehouse: Warehouse, *object_names: str) -> DataFrame:
+    """The landed objects with these names. Row groups without them are skipped unread."""
+    return by_key(warehouse.read(OBJECTS.name), OBJECTS, object_names)

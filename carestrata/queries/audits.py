@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.operators import audits, replies
 from carestrata.schema import FEATURES, RECORDS, REPLIES
-from carestrata.sources.tables import read_table
+from carestrata.sources.tables import read_table, read_tables
 
 
 def record_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +29,11 @@ def gender_codes(spark: SparkSession, folder: str) -> DataFrame:
     return audits.gender_spellings(read_table(spark, folder, FEATURES))
 
 
+def extraction_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's accuracy on age, gender and diagnosis, judged by what coders entered."""
+    return audits.coder_agreement(*read_tables(spark, folder, RECORDS, FEATURES))
+
+
 def symptom_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling of a symptom in the replies, and the feature name that it is stored under."""
     return replies.symptom_spellings(replies.distinct_calls(read_table(spark, folder, REPLIES)))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the audits."""
 
-from carestrata.queries.shared_sql import ANSWERS, PLAIN_NUMBER
+from carestrata.queries.shared_sql import ANSWERS, MATRIX, PLAIN_NUMBER
 
 RECORD_IDS = """
 SELECT health_data_id, data_type, file_path, substr(md5(file_path), 1, 20) AS expected_id
@@ -24,6 +24,17 @@ SELECT feature_value,
     count(*) AS features
 FROM health_features WHERE feature_name = 'gender' GROUP BY feature_value"""
 
+EXTRACTION_AGREEMENT = f"""WITH {MATRIX},
+verdicts AS (
+    SELECT unnest(['age', 'gender', 'diagnosis']) AS attribute,
+        unnest([floor(m.age) = r.age, gender = CASE sex WHEN 'M' THEN 1 WHEN 'F' THEN 0 END,
+            lower(extracted_diagnosis) = lower(diagnosis)]) AS agrees
+    FROM measures m JOIN health_data r USING (health_data_id))
+SELECT attribute, count(agrees) AS compared, count(*) FILTER (agrees) AS agreeing,
+    avg(agrees::INT) AS agreement
+FROM unnest(['age', 'gender', 'diagnosis']) a (attribute) LEFT JOIN verdicts USING (attribute)
+GROUP BY attribute"""
+
 SYMPTOM_NAMES = f"""WITH {ANSWERS}
 SELECT member AS spelling, replace(lower(member), ' ', '_') AS feature_name, count(*) AS replies
 FROM entries GROUP BY member"""

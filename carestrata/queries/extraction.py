@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.operators import notes, offline_client, replies
 from carestrata.operators.inference import HostedModel, Model, RecordedModel
+from carestrata.operators.joins import narrowed_to
 from carestrata.operators.records import clinical_notes
 from carestrata.operators.sizing import measured
 from carestrata.plans import extract, runs
@@ -59,7 +60,8 @@ def model_extract(
 ) -> DataFrame:
     """Send every readable pending note to a model, and return the stored raw replies."""
     warehouse = Warehouse.working_copy(spark, folder)
-    texts = materialize(_pending_texts(spark, folder))
+    pending = measured(pending_notes(spark, folder))
+    texts = materialize(notes.load_texts(pending, read_table(spark, folder, OBJECTS)))
     calls = extract.gather_replies(warehouse, texts, model, run_time)
     return calls.select("health_data_id", "request_md5", "request_chars", "reply", "error")
 
@@ -87,8 +89,10 @@ def reply_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 def note_outcomes(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
     """Log how each pending note's extraction ends, judged by its latest recorded reply."""
     warehouse = Warehouse.working_copy(spark, folder)
-    latest = replies.latest_calls(read_table(spark, folder, REPLIES))
-    outcomes = replies.note_outcomes(_pending_texts(spark, folder), latest).drop("features")
+    pending = measured(pending_notes(spark, folder))
+    objects, recorded = read_tables(spark, folder, OBJECTS, REPLIES)
+    latest = replies.latest_calls(narrowed_to(recorded, pending, ["health_data_id"]))
+    outcomes = replies.note_outcomes(notes.load_texts(pending, objects), latest).drop("features")
     _, counts = extract.log_outcomes(warehouse, outcomes, run_time)
     runs.record_counts(warehouse, run_time, "extract", counts)
     return warehouse.read(NOTE_OUTCOMES.name).drop("run_time")
@@ -133,11 +137,6 @@ def _calls(spark: SparkSession, folder: str) -> DataFrame:
     return replies.distinct_calls(read_table(spark, folder, REPLIES))
 
 
-def _pending_texts(spark: SparkSession, folder: str) -> DataFrame:
-    pending = measured(pending_notes(spark, folder))
-    return notes.load_texts(pending, read_table(spark, folder, OBJECTS))
-
-
 def _run_night(spark: SparkSession, folder: str, run_time: datetime) -> tuple[DataFrame, Warehouse]:
     warehouse = Warehouse.working_copy(spark, folder, RECORDS, FEATURES, CUSTOMERS, SOURCES)
     objects, recorded = read_tables(spark, folder, OBJECTS, REPLIES)

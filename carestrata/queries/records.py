@@ -44,7 +44,9 @@ def record_count_by_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_with_parents(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with the name and status of its customer and the name of its source."""
-    return record_ops.with_parents(*read_tables(spark, folder, RECORDS, CUSTOMERS, SOURCES)).select(
+    records, customers, sources = read_tables(spark, folder, RECORDS, CUSTOMERS, SOURCES)
+    links = records.select("health_data_id", "customer_id", "source_id")
+    return record_ops.with_parents(links, customers, sources).select(
         "health_data_id",
         "customer_id",
         "first_name",

@@ -302,6 +302,15 @@ REJECTED_REPLIES = _table(
     Field("reply"),
 )
 
+COUNTED_CALLS = _table(
+    "counted_calls",
+    Field("reply_id", "BIGINT"),
+    Field("health_data_id"),
+    Field("reply_date", "DATE"),
+    Field("model_version"),
+    Field("result"),
+)
+
 RUN_COUNTS = _table(
     "run_counts",
     Field("run_time", "TIMESTAMP_NTZ"),
@@ -333,7 +342,7 @@ RELATIONAL = {
 }
 
 _INPUTS = (CORPUS, OBJECTS, REPLIES)
-_LOGS = (NOTE_OUTCOMES, REJECTED_OBJECTS, REJECTED_REPLIES, RUN_COUNTS)
+_LOGS = (NOTE_OUTCOMES, REJECTED_OBJECTS, REJECTED_REPLIES, COUNTED_CALLS, RUN_COUNTS)
 
 DECLARED = RELATIONAL | {table.name: table for table in (*_INPUTS, *_LOGS)}
 

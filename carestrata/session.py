@@ -18,10 +18,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Keeps the state of streams on disk, where it can outgrow the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A speculative copy of a task would pay for its model calls a second time.
     "spark.speculation": "false",
     # Jobs run many similar plans, whose generated classes the default cache of 100 would evict.

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,8 @@ FORMATS = {
         "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         # Keeps a quoted empty string apart from null; an unquoted empty field is still null.
         "nullValue": r"\N",
     },
@@ -44,7 +47,21 @@ def exported_tables(
 
 def read_path(spark: SparkSession, path: str, table: Table, format: str = "parquet") -> DataFrame:
     """The files at `path`, read with the declared schema of `table`."""
-    return spark.read.load(path, format, table.ddl, **FORMATS[format])
+    # CSV has no arrays, so there they are JSON text.
+    as_text = {f.name: f.type for f in table.fields if format == "csv" and f.type.startswith("ARRAY")}
+    schema = ", ".join(f"`{f.name}` {'STRING' if f.name in as_text else f.type}" for f in table.fields)
+    rows = spark.read.load(path, format, schema, **FORMATS[format])
+    for name, kind in as_text.items():
+        rows = rows.withColumn(name, F.from_json(name, kind))
+    return rows
+
+
+def write_path(rows: DataFrame, path: str, format: str = "parquet") -> None:
+    """Write `rows` to a new folder, in a form that `read_path` reads back."""
+    if format == "csv":
+        nested = (name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct")))
+        rows = rows.withColumns({name: F.to_json(name) for name in nested})
+    rows.write.format(format).options(**FORMATS[format]).save(path)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

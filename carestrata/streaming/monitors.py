@@ -6,8 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from carestrata.operators.replies import daily_counts
+from carestrata.operators.joins import absent_from
+from carestrata.operators.replies import CALL_KEY, call_results, daily_counts
 from carestrata.plans.summaries import merge_into_summary
+from carestrata.schema import COUNTED_CALLS
 from carestrata.sources.warehouse import Warehouse
 from carestrata.streaming.runner import drain
 
@@ -23,11 +25,15 @@ def summarize_arrivals(warehouse: Warehouse, features: DataFrame) -> None:
 def count_replies(warehouse: Warehouse, replies: DataFrame) -> None:
     """Keep `daily_reply_counts` current from a stream of model replies.
 
-    A copy of a call may come any time later, so there is no watermark and the state holds one key
-    per call. On a cluster, choose Spark's RocksDB state store to keep that state on disk.
+    A copy of a call may come any time later, so no watermark could ever expire a stream's state.
+    The calls counted so far are kept as the table `counted_calls` instead, where they need no
+    executor memory and where a flood of copies of one call is reduced before any shuffle.
     """
 
-    def store(counts: DataFrame, batch: str) -> None:
-        warehouse.replace(REPLY_COUNTS, counts)
+    def handle(arrived: DataFrame, batch: str) -> None:
+        unseen = absent_from(arrived, warehouse.read_or_empty(COUNTED_CALLS), CALL_KEY)
+        new = warehouse.append(COUNTED_CALLS.name, call_results(unseen), tag=batch)
+        earlier = warehouse.read(REPLY_COUNTS) if warehouse.has(REPLY_COUNTS) else None
+        warehouse.replace(REPLY_COUNTS, daily_counts(new, earlier), tag=batch)
 
-    drain(daily_counts(replies), warehouse, "reply_counts", store, output_mode="complete")
+    drain(replies, warehouse, "reply_counts", handle)

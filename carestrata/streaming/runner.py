@@ -24,11 +24,7 @@ def stream_path(
 
 
 def drain(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    handle: Callable[[DataFrame, str], object],
-    output_mode: str = "append",
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], object]
 ) -> None:
     """Pass everything that has arrived to `handle`, batch by batch, and then stop.
 
@@ -37,8 +33,7 @@ def drain(
     tag of its writes to apply it exactly once.
     """
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: handle(batch, f"{name}.{number}"))
+        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{name}.{number}"))
         .option("checkpointLocation", filesystem.join(warehouse.root, "_streams", name))
         .trigger(availableNow=True)
         .start()

@@ -17,8 +17,9 @@ LARGE_DATA_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, runs a failed task again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

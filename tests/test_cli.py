@@ -46,6 +46,11 @@ def test_loading_into_an_empty_warehouse_quarantines_orphans(run, warehouse, awk
     assert warehouse.read(CONTRACTS.name).isEmpty()
 
 
+def test_a_mistyped_warehouse_is_reported(run):
+    with pytest.raises(SystemExit, match="no table health_data"):
+        run("summarize")
+
+
 def test_a_model_must_be_chosen(run):
     with pytest.raises(SystemExit, match="exactly one of"):
         run("extract")

@@ -1,10 +1,13 @@
 """Cataloguing and extraction as jobs: outcomes, reruns and stops. All notes are made up."""
 
 import hashlib
+import itertools
 import json
+import os
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from carestrata.operators import replies
 from carestrata.operators.inference import HostedModel
@@ -23,7 +26,7 @@ from carestrata.schema import (
 )
 from carestrata.sources.tables import literal_rows
 from carestrata.sources.warehouse import Warehouse
-from tests.helpers import assert_matches_sql, frame, tuples
+from tests.helpers import assert_matches_sql, frame, settings, tuples
 from tests.stops import EchoModel, stopped_at
 
 GOOD = '{"Age": "45", "symptoms": {"Chest Pain": 0.80}, "risk_score": 0.5}'
@@ -148,6 +151,25 @@ def test_a_stop_loses_no_finished_wave_of_calls(spark, warehouse, echo):
     assert echo.texts() == [reply for (reply,) in tuples(calls, "reply")] == [r[2] for r in rows]
 
 
+def test_a_task_lost_halfway_leaves_one_reply_per_note(spark, warehouse):
+    def connect():
+        calls = itertools.count()
+
+        def client(request, settings):
+            attempt = TaskContext.get().attemptNumber()
+            if attempt == 0 and next(calls) == 15:
+                os._exit(1)
+            return f"attempt {attempt}"
+
+        return client
+
+    texts = spark.range(60).selectExpr("string(id) AS health_data_id", "'ok' AS status", "'x' AS text")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        extract.gather_replies(warehouse, texts, HostedModel(connect, "v", tasks=2), AS_OF)
+    stored = tuples(warehouse.read(REPLIES.name), "health_data_id", "reply")
+    assert stored == sorted((str(n), "attempt 1") for n in range(60))
+
+
 def test_failing_notes_cannot_fill_every_batch(spark, warehouse, echo):
     objects = note_objects(spark, a=" ", b="fail", c=GOOD, d=None)
     catalog.catalog(warehouse, objects)

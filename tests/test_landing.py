@@ -10,7 +10,6 @@ from pyspark.errors import PythonException
 
 from carestrata.operators.inference import NOTE_HEADING, GenerationSettings
 from carestrata.operators.offline_client import KeywordClient
-from carestrata.operators.records import by_key
 from carestrata.plans import land
 from carestrata.queries import clustering, ingest, ingest_sql
 from carestrata.schema import CORPUS, OBJECTS
@@ -40,9 +39,7 @@ def test_a_trial_batch_and_reruns_leave_each_document_once(spark, awkward_dir, w
     landed = [land.land(corpus, warehouse, limit=limit) for limit in (10, 0, None)]
     assert landed == [10, len(kept) - 10, 0]
 
-    objects = warehouse.read(OBJECTS.name)
-    name = objects.first().object_name
-    (fetched,) = by_key(objects, OBJECTS, [name]).collect()
+    (fetched,) = land.fetch(warehouse, warehouse.read(OBJECTS.name).first().object_name).collect()
     document = json.loads(fetched.body)
     assert list(document) == ["customer_id", "note_date", "text"]
     assert document["text"] == kept[document["customer_id"]]

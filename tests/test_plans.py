@@ -63,5 +63,10 @@ def test_the_pivot_shuffles_each_table_once(plan, large_data):
     assert "partial_max" in text and "embedding_vector" not in text
 
 
+def test_a_salted_join_reads_only_the_columns_it_returns(plan, large_data):
+    text = plan(records.records_with_parents)
+    assert "_salt" in text and "notes_summary" not in text and "email" not in text
+
+
 def test_top_rows_are_cut_before_the_shuffle(plan, large_data):
     assert re.search(r"WindowGroupLimit .*_list.*Partial", plan(reports.age_risk_sample))

@@ -128,6 +128,13 @@ def test_too_few_records_give_no_labels_and_no_reports(warehouse, tmp_path):
     assert tuples(warehouse.read(RECORDS.name)) == before
 
 
+def test_an_absurd_age_does_not_stop_the_job(warehouse, tmp_path):
+    store_with(warehouse, [("9" * 400, "0.5", "A"), *((f"{n}", f"0.{n}", "A") for n in range(9))])
+    result = segment.segment(warehouse, str(tmp_path))
+    assert {row.cluster for row in result.labels.collect()} == {0, 1, 2, 3}
+    assert {publication.status for publication in result.publications} == {"published"}
+
+
 def test_another_number_of_segments_reaches_the_reports(spark, warehouse, tmp_path):
     store_with(warehouse, [(f"{n}", f"0.{n}", "A") for n in range(9)] + [("1", "1", "B")] * 5)
     result = segment.analyse_departments(warehouse, str(tmp_path), k=6, run_time=AS_OF)

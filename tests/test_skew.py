@@ -60,6 +60,19 @@ def test_a_small_batch_does_not_shuffle_the_stored_table(spark):
         assert joins.lookup_join(batch, stored, ["key"], "left_anti").count() == 3
 
 
+@pytest.mark.parametrize("words", [2**10, 1])
+def test_the_bloom_filter_never_loses_a_wanted_row(spark, large_data, monkeypatch, words):
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", words)
+    stored = spark.range(200_000).selectExpr("string(id) AS key", "id")
+    kept = joins.narrowed_to(stored, spark.range(5_000).selectExpr("string(id) AS key"), ["key"])
+    assert kept.where("id < 5000").count() == 5_000
+
+    # Other rows pass as often as four random bits of a random word are all set.
+    keys_per_word = np.random.default_rng(0).poisson(5_000 / words, 100_000)
+    false_positive_rate = np.mean((1 - (63 / 64) ** (4 * keys_per_word)) ** 4)
+    assert kept.count() - 5_000 == pytest.approx(195_000 * false_positive_rate, rel=0.15)
+
+
 def test_a_summary_of_a_large_table_is_small_once_measured(spark):
     summary = spark.range(1_000_000).groupBy((F.col("id") % 3).alias("key")).count()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from carestrata.plans import storage
 from carestrata.schema import CONTRACTS, CUSTOMERS, FEATURES, RECORDS, RELATIONAL, SOURCES
 from carestrata.sources import scratch
-from carestrata.sources.tables import FORMATS, read_path, read_table
+from carestrata.sources.tables import FORMATS, read_path, read_table, write_path
 from carestrata.sources.warehouse import MissingTable, Warehouse
 from tests.helpers import assert_same_rows, frame, tuples
 
@@ -92,9 +92,11 @@ def test_creating_tables_twice_creates_them_once(spark, warehouse):
 
 @pytest.mark.parametrize("format", FORMATS)
 def test_every_format_reads_back_what_was_written(spark, awkward_dir, tmp_path, format):
-    contracts = read_table(spark, awkward_dir, CONTRACTS)
-    contracts.write.format(format).options(**FORMATS[format]).save(str(tmp_path / "out"))
-    assert_same_rows(tuples(read_path(spark, str(tmp_path / "out"), CONTRACTS, format)), tuples(contracts))
+    embedded = {"feature_id": "e", "feature_value": ' "a",\\\nb ', "embedding_vector": [0.5, -1.0]}
+    for table, extra in ((CONTRACTS, []), (FEATURES, [embedded])):
+        rows = read_table(spark, awkward_dir, table).union(frame(spark, table, extra))
+        write_path(rows, str(tmp_path / table.name), format)
+        assert_same_rows(tuples(read_path(spark, str(tmp_path / table.name), table, format)), tuples(rows))
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
