@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.constraints import Tables
-from carestrata.operators.joins import lookup_join, union_all
+from carestrata.operators.joins import lookup_join, matching, not_matching, union_all
 from carestrata.operators.sizing import measured
 from carestrata.schema import Field, Table, children_of
 from carestrata.sources.scratch import materialize
@@ -52,7 +52,7 @@ def cascade(tables: Tables, table: Table, requests: DataFrame) -> Deletion:
 
     def affected(reach: _Reach) -> DataFrame:
         pointers = tables[reach.child.name].selectExpr(f"`{reach.link.name}` AS _key")
-        hits = lookup_join(pointers, reach.keys, ["_key"])
+        hits = matching(pointers, reach.keys, ["_key"])
         return hits.selectExpr("_request", f"'{reach.counter}' AS counter")
 
     report = materialize(
@@ -101,7 +101,8 @@ def orphans(tables: Tables, *chain: Table) -> Deletion:
         )
         removed = measured(judged.where("reason IS NOT NULL"))
         reports.append(removed)
-        remaining[child.name] = _without(tables[child.name], child.key, removed.select("row_id"))
+        linked = tables[child.name].where(F.isnotnull(link.name))
+        remaining[child.name] = _without(linked, link.name, removed.select("parent_id").distinct())
         alive = judged.selectExpr("row_id AS parent_id", "reason IS NULL AS alive")
     return Deletion(union_all(reports), dict(reversed(remaining.items())))
 
@@ -114,9 +115,9 @@ def _reaches(tables: Tables, table: Table, keys: DataFrame) -> Iterator[_Reach]:
         yield _Reach(child, link, keys)
         if link.cascade and any(below.name in tables for below, _ in children_of(child.name)):
             rows = tables[child.name].selectExpr(f"`{link.name}` AS _key", f"`{child.key}` AS _own")
-            owned = lookup_join(rows, keys, ["_key"]).selectExpr("_own AS _key", "_request")
+            owned = matching(rows, keys, ["_key"]).selectExpr("_own AS _key", "_request")
             yield from _reaches(tables, child, measured(owned))
 
 
 def _without(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    return lookup_join(rows, values.toDF(column), [column], "left_anti").select(*rows.columns)
+    return not_matching(rows, measured(values.toDF(column)), [column])

@@ -60,15 +60,23 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     millions, are broadcast as a Bloom filter of bounded size and tested during the table's scan.
     Rows with a wanted key always stay; if there are too many keys to gain anything, all rows do.
     """
-    wanted = wanted.select(*keys)
-    if estimated_bytes(wanted) > min(_BLOOM_KEY_BYTES, estimated_bytes(table) / 2):
+    if not _worth_filtering(table, wanted, keys):
         return table
-    # Each key sets four bits of one 64-bit word, so the filter has at most `_BLOOM_WORDS` rows.
-    word = f"{_hash(keys)} & {_BLOOM_WORDS - 1} AS _word"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({_hash(keys)}, {n}) & 63))" for n in (32, 40, 48, 56))
-    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    probed = table.selectExpr("*", word).join(F.broadcast(words), "_word")
-    return probed.where(f"({bits}) & ~_bits = 0").drop("_word", "_bits")
+    return _with_bloom_test(table, wanted, keys).where("_maybe").select(table.columns)
+
+
+def matching(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `lookup_join` for when most `rows` have no match; those are never shuffled."""
+    return lookup_join(rows if is_small(few) else narrowed_to(rows, few, keys), few, keys)
+
+
+def not_matching(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose keys are not in `few`. Only those that might be there are shuffled."""
+    if is_small(few) or not _worth_filtering(rows, few, keys):
+        return lookup_join(rows, few, keys, "left_anti").select(rows.columns)
+    tested = _with_bloom_test(rows, few, keys)
+    cleared, suspects = (tested.where(test).select(rows.columns) for test in ("NOT _maybe", "_maybe"))
+    return cleared.unionByName(lookup_join(suspects, few, keys, "left_anti"))
 
 
 def known_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,6 +111,22 @@ def _hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
 
 
+def _worth_filtering(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> bool:
+    return estimated_bytes(wanted.select(*keys)) <= min(_BLOOM_KEY_BYTES, estimated_bytes(table) / 2)
+
+
+def _with_bloom_test(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_maybe`, which is false only for rows whose keys are certainly not in `wanted`.
+
+    Each key sets four bits of one 64-bit word, so at most `_BLOOM_WORDS` rows are broadcast.
+    """
+    word = f"{_hash(keys)} & {_BLOOM_WORDS - 1} AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({_hash(keys)}, {n}) & 63))" for n in (32, 40, 48, 56))
+    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = table.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
+    return probed.withColumn("_maybe", F.expr(f"({bits}) & ~coalesce(_bits, 0) = 0"))
+
+
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each hot key, with a number of salts in proportion to its rows.
 

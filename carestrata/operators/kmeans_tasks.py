@@ -13,6 +13,8 @@ import pyarrow as pa
 # Squared distances are compared at this precision, so that summation order cannot break a tie.
 DISTANCE_DECIMALS = 9
 
+_CANDIDATES_PER_SEED = 3
+
 
 def cluster_sums(
     features: Sequence[str],
@@ -104,12 +106,14 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
 def _spread_seeds(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Up to `k` of the points by k-means++ (Arthur and Vassilvitskii, 2007)."""
+    """Up to `k` of the points by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
     chosen, gaps, odds = [], np.inf, weights
     while len(chosen) < k and odds.sum() > 0:
-        chosen.append(points[:, random.choice(len(odds), p=odds / odds.sum())])
-        gaps = np.minimum(gaps, ((points - chosen[-1][:, None]) ** 2).sum(axis=0))
-        odds = weights * gaps
+        drawn = random.choice(len(odds), _CANDIDATES_PER_SEED if chosen else 1, p=odds / odds.sum())
+        trials = [np.minimum(gaps, ((points - points[:, [i]]) ** 2).sum(axis=0)) for i in drawn]
+        best = (weights * trials).sum(axis=1).round(DISTANCE_DECIMALS).argmin()
+        chosen.append(points[:, drawn[best]])
+        gaps, odds = trials[best], weights * trials[best]
     return np.array(chosen)
 
 

@@ -27,22 +27,28 @@ def category_codes(cases: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return ranked.withColumn("category_code", F.col("category_code").cast("int"))
 
 
-def standardize(rows: DataFrame, space: Mapping[str, str], groups: Sequence[str] = ()) -> DataFrame:
+def standardize(
+    rows: DataFrame, space: Mapping[str, str], groups: Sequence[str] = (), min_rows: int = 1
+) -> DataFrame:
     """Add the z-scores named in `space`, by each group's mean and population deviation.
 
+    Groups with under `min_rows` rows are dropped, as too small to be clustered.
+
     A constant column scores 0. That is decided by its extremes, because floating-point noise can
     leave a constant with a tiny deviation. A column whose moments overflow also scores 0.
     """
     moments = rows.groupBy(*groups).agg(
+        F.count("*").alias("_rows"),
         *(
             F.expr(
                 f"named_struct('mean', avg({source}),"
                 f" 'spread', IF(min({source}) < max({source}), stddev_pop({source}), NULL))"
             ).alias(score)
             for score, source in space.items()
-        )
+        ),
     )
-    return with_group_summary(rows, moments, groups).withColumns(
+    large_enough = moments.where(f"_rows >= {min_rows}").drop("_rows")
+    return with_group_summary(rows, large_enough, groups).withColumns(
         {
             score: F.expr(f"coalesce(nanvl(try_divide({source} - {score}.mean, {score}.spread), 0D), 0D)")
             for score, source in space.items()
@@ -50,11 +56,11 @@ def standardize(rows: DataFrame, space: Mapping[str, str], groups: Sequence[str]
     )
 
 
-def record_vectors(cases: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Add `category_code` and the four z-scores, fitted within each group.
+def record_vectors(cases: DataFrame, groups: Sequence[str] = (), min_rows: int = 1) -> DataFrame:
+    """Add `category_code` and the four z-scores, fitted within each group of at least `min_rows`.
 
     `cases` is scanned three times, so it should be stored rather than derived.
     """
     codes = measured(category_codes(cases, groups))
     coded = lookup_join(cases, codes, [*groups, "disease_category"])
-    return standardize(coded, RECORD_SPACE, groups)
+    return standardize(coded, RECORD_SPACE, groups, min_rows)

@@ -50,13 +50,13 @@ def clustering_cases(
 
 def department_vectors(cases: DataFrame, k: int = SEGMENTS) -> DataFrame:
     """Vectors scaled within each department that has at least `k` cases."""
-    return record_vectors(matrix.in_eligible_departments(cases, k), _BY_DEPARTMENT)
+    return record_vectors(cases.where("department IS NOT NULL"), _BY_DEPARTMENT, min_rows=k)
 
 
 def segment_records(cases: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> Segmentation:
     """`k` segments of all cases, numbered by rising risk; none if there are under `k` cases."""
     model = KMeans(_COORDINATES, k=k, seed=seed)
-    return _segment(model, record_vectors(_at_least(cases, k)), "health_data_id")
+    return _segment(model, record_vectors(cases, min_rows=k), "health_data_id")
 
 
 def segment_departments(cases: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> Segmentation:
@@ -90,7 +90,7 @@ def patient_profiles(records: DataFrame, features: DataFrame) -> DataFrame:
 def segment_patients(profiles: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> Segmentation:
     """`k` segments of `patient_profiles`, each patient weighing the same."""
     model = KMeans(tuple(PATIENT_SPACE), k=k, seed=seed)
-    return _segment(model, standardize(_at_least(profiles, k), PATIENT_SPACE), "customer_id")
+    return _segment(model, standardize(profiles, PATIENT_SPACE, min_rows=k), "customer_id")
 
 
 def place_in_stored(vectors: DataFrame, k: int = SEGMENTS) -> DataFrame:
@@ -210,11 +210,6 @@ def _segment(model: KMeans, vectors: DataFrame, key: str) -> Segmentation:
     return Segmentation(model.assign(vectors, centres), model.centre_rows(centres))
 
 
-def _at_least(rows: DataFrame, count: int) -> DataFrame:
-    """All of `rows` if there are `count` of them, otherwise none."""
-    return rows if len(rows.select(F.lit(1)).take(count)) == count else rows.limit(0)
-
-
 def _spread() -> str:
     """SQL for a group's mean squared distance to its own mean."""
     return " + ".join(f"var_pop({name})" for name in _COORDINATES)

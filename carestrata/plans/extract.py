@@ -17,7 +17,7 @@ from carestrata.functions.values import as_utc, timestamp
 from carestrata.operators import notes as note_ops
 from carestrata.operators import replies as reply_ops
 from carestrata.operators.inference import Model
-from carestrata.operators.joins import lookup_join
+from carestrata.operators.joins import lookup_join, matching
 from carestrata.operators.sizing import measured, spread
 from carestrata.plans.storage import create_missing_tables, insert_absent
 from carestrata.schema import FEATURES, NOTE_OUTCOMES, RECORDS, REJECTED_REPLIES, REPLIES
@@ -173,8 +173,7 @@ def _reusable_calls(warehouse: Warehouse, notes: DataFrame, run_time: datetime)
     """For each of `notes`, its latest stored call that is either of this run or usable."""
     if not warehouse.has(REPLIES.name):
         return warehouse.read_or_empty(REPLIES)
-    asked = notes.select("health_data_id")
-    stored = lookup_join(warehouse.read(REPLIES.name), asked, ["health_data_id"], "left_semi")
+    stored = matching(warehouse.read(REPLIES.name), notes.select("health_data_id"), ["health_data_id"])
     is_reusable = (F.col("replied_at") == timestamp(run_time)) | (F.col("outcome") == "ok")
     reusable = reply_ops.assess(stored).where(is_reusable).select(REPLIES.columns)
     return materialize(reply_ops.latest_calls(reusable))

@@ -85,7 +85,7 @@ def department_kmeans_audit(spark: SparkSession, folder: str, iterations: int =
 def choose_cluster_count(
     spark: SparkSession, folder: str, counts: Sequence[int] = range(2, 9), seed: int = SEED
 ) -> DataFrame:
-    """How well two to eight segments fit, to judge whether four is the right number."""
+    """How well two to eight segments fit, to see whether four is the right number."""
     return segments.compare_counts(_vectors(spark, folder), counts, seed)
 
 

@@ -1,4 +1,4 @@
-"""K-means in plain NumPy, to judge the distributed fits by."""
+"""K-means in plain NumPy, to compare the distributed fits with."""
 
 import numpy as np
 

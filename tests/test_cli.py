@@ -1,9 +1,12 @@
 """The command line, driven the way an operator would."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from carestrata.cli import main
+from carestrata.cli import available_queries, main
 from carestrata.schema import CONTRACTS, FEATURES, RECORDS
 from carestrata.sources.tables import table_path
 
@@ -56,6 +59,11 @@ def test_a_model_must_be_chosen(run):
         run("extract")
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE) == list(available_queries())
+
+
 def test_a_named_query_prints_its_rows(spark, awkward_dir, capsys):
     assert main(["query", "catalog_run_counts", awkward_dir]) == 0
     assert "rejected" in capsys.readouterr().out

@@ -73,6 +73,15 @@ def test_the_bloom_filter_never_loses_a_wanted_row(spark, large_data, monkeypatc
     assert kept.count() - 5_000 == pytest.approx(195_000 * false_positive_rate, rel=0.15)
 
 
+def test_matches_are_exact_despite_false_positives(spark, large_data, monkeypatch):
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", 8)
+    rows = spark.range(3_000).selectExpr("id", "IF(id % 3 = 0, nullif(id % 2, 0), id) AS key")
+    few = spark.range(200).selectExpr("id AS key")
+    assert joins.narrowed_to(rows, few, ["key"]).where("key >= 200").count() > 0
+    assert tuples(joins.matching(rows, few, ["key"]), "id", "key") == tuples(rows.where("key < 200"))
+    assert tuples(joins.not_matching(rows, few, ["key"])) == tuples(rows.where("key >= 200 OR key IS NULL"))
+
+
 def test_a_summary_of_a_large_table_is_small_once_measured(spark):
     summary = spark.range(1_000_000).groupBy((F.col("id") % 3).alias("key")).count()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
