@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 
 from carestrata.functions.names import STORE_URI
 from carestrata.operators.inference import Model
+from carestrata.operators.joins import known_keys
+from carestrata.operators.notes import pending
+from carestrata.operators.sizing import measured
 from carestrata.plans.catalog import catalog
 from carestrata.plans.extract import extract
+from carestrata.schema import FEATURES
 from carestrata.sources.warehouse import Warehouse
 from carestrata.streaming.runner import drain
 
@@ -44,6 +48,8 @@ def process_arrivals(
     def handle(arrived: DataFrame, batch: str) -> None:
         inserted = catalog(warehouse, arrived, run_time, store_uri, batch).records
         if first := inserted.select("ingestion_timestamp").first():
-            extract(warehouse, inserted, arrived, model, first.ingestion_timestamp, store_uri)
+            done = known_keys(warehouse.read_or_empty(FEATURES), inserted, ["health_data_id"])
+            notes = measured(pending(inserted, done))
+            extract(warehouse, notes, arrived, model, first.ingestion_timestamp, store_uri)
 
     drain(objects, warehouse, "notes", handle)

@@ -94,7 +94,7 @@ def build(folder):
         schema.OBJECTS: objects + objects[:1] * 130 + objects[-5:],
         schema.REPLIES: _replies(draw, objects),
         schema.RECORDS: records,
-        schema.FEATURES: _features(draw, records),
+        schema.FEATURES: _features(draw, records) + _early_features(objects),
         **_parents(draw),
         **_raw_loads(draw),
     }
@@ -187,6 +187,12 @@ def _features(draw, records):
     ]
 
 
+def _early_features(objects):
+    """Features that were stored before their notes were catalogued."""
+    ids = [record_id(row["object_name"]) for row in objects[210:222]]
+    return [{"feature_id": own, "health_data_id": own} for own in ids]
+
+
 def _replies(draw, objects):
     ids = [record_id(row["object_name"]) for row in objects[130:]]
     rows = [
