@@ -73,7 +73,7 @@ def cascade(tables: Tables, table: Table, requests: DataFrame) -> Deletion:
         if reach.link.cascade:
             rows = remaining.pop(reach.child.name, tables[reach.child.name])
             doomed = lookup_join(reach.keys, granted, ["_request"], "left_semi").select("_key")
-            remaining[reach.child.name] = _without(rows, reach.link.name, doomed)
+            remaining[reach.child.name] = _without(rows, reach.link.name, measured(doomed))
     remaining[table.name] = _without(tables[table.name], table.key, granted)
     return Deletion(report.withColumnRenamed("_request", table.key), remaining)
 
@@ -82,28 +82,26 @@ def orphans(tables: Tables, *chain: Table) -> Deletion:
     """Remove rows detached from their parent, down a `chain` of tables that each own the next.
 
     The report has `table_name`, `row_id`, `parent_id` and a `reason`: `null_parent`,
-    `missing_parent`, or `parent_removed` if the parent was itself an orphan.
+    `missing_parent`, or `parent_removed` if the parent was itself an orphan. Only the distinct
+    parent ids of a table are checked against its parent, not its rows.
     """
-    alive = tables[chain[0].name].selectExpr(f"`{chain[0].key}` AS parent_id", "true AS alive")
     reports, remaining = [], {}
     for parent, child in zip(chain, chain[1:]):
         link = next(link for link in child.foreign_keys if link.parent == parent.name)
         pointers = tables[child.name].selectExpr(
-            f"`{child.key}` AS row_id", f"`{link.name}` AS parent_id"
+            f"'{child.name}' AS table_name", f"`{child.key}` AS row_id", f"`{link.name}` AS parent_id"
         )
-        judged = lookup_join(pointers, alive, ["parent_id"], "left").selectExpr(
-            f"'{child.name}' AS table_name",
-            "row_id",
-            "parent_id",
-            """CASE WHEN parent_id IS NULL THEN 'null_parent'
-                    WHEN alive IS NULL THEN 'missing_parent'
-                    WHEN NOT alive THEN 'parent_removed' END AS reason""",
-        )
-        removed = measured(judged.where("reason IS NOT NULL"))
-        reports.append(removed)
+        present = tables[parent.name].selectExpr(f"`{parent.key}` AS parent_id")
+        missing = pointers.select("parent_id").distinct().join(present, "parent_id", "left_anti")
+        lost = _because(missing, "missing_parent")
+        if reports:
+            lost = lost.unionByName(_because(reports[-1].selectExpr("row_id AS parent_id"), "parent_removed"))
+        lost = measured(lost)
+
+        unlinked = _because(pointers.where("parent_id IS NULL"), "null_parent")
+        reports.append(unlinked.unionByName(matching(pointers, lost, ["parent_id"])))
         linked = tables[child.name].where(F.isnotnull(link.name))
-        remaining[child.name] = _without(linked, link.name, removed.select("parent_id").distinct())
-        alive = judged.selectExpr("row_id AS parent_id", "reason IS NULL AS alive")
+        remaining[child.name] = _without(linked, link.name, lost.select("parent_id"))
     return Deletion(union_all(reports), dict(reversed(remaining.items())))
 
 
@@ -119,5 +117,9 @@ def _reaches(tables: Tables, table: Table, keys: DataFrame) -> Iterator[_Reach]:
             yield from _reaches(tables, child, measured(owned))
 
 
+def _because(rows: DataFrame, reason: str) -> DataFrame:
+    return rows.withColumn("reason", F.lit(reason))
+
+
 def _without(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    return not_matching(rows, measured(values.toDF(column)), [column])
+    return not_matching(rows, values.toDF(column), [column])
