@@ -142,12 +142,12 @@ def _init(spark: SparkSession, args: Arguments) -> None:
     storage.create_missing_tables(Warehouse(spark, args.warehouse))
 
 
-@_command("load", "--warehouse", "table", "path", "--format")
+@_command("load", *_RUN, "table", "path", "--format")
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load raw rows into a table, quarantining those that break a constraint."""
     table = RELATIONAL[args.table]
     raw = read_path(spark, args.path, table, args.format)
-    maintain.load(Warehouse(spark, args.warehouse), table, raw)
+    maintain.load(Warehouse(spark, args.warehouse), table, raw, args.run_time)
 
 
 @_command("land", *_RUN, *_CORPUS, "--limit")

@@ -153,12 +153,14 @@ def screen_load(load: DataFrame, table: Table, tables: Tables) -> DataFrame:
 
     A key is a duplicate if a different row has it, in the load or in the stored table. A row that
     is already stored as it stands is still `loaded`, so a repeated load is judged like the first.
+    Columns with a default may be omitted, and are not compared with the stored row.
     """
     rows = measured(load.groupBy(*table.columns).agg(F.count("*").alias("copies")))
-    versions = rows.drop("copies")
+    given = [field.name for field in table.fields if not field.default]
+    versions = rows.select(given)
     if table.name in tables:
-        stored = narrowed_to(tables[table.name], rows, [table.key])
-        versions = versions.unionByName(stored).distinct()
+        stored = narrowed_to(tables[table.name], rows, [table.key]).select(given)
+        versions = versions.unionByName(stored.subtract(versions))
     contested = versions.groupBy(table.key).count().where("count > 1")
 
     # Only offending values are joined back: they are few, however hot the good ones are.
@@ -172,7 +174,7 @@ def screen_load(load: DataFrame, table: Table, tables: Tables) -> DataFrame:
         flagged = lookup_join(flagged, flags, [column], "left")
 
     tests = [
-        _any(_is_missing(field) for field in table.fields if field.required),
+        _any(_is_missing(field) for field in table.fields if field.required and not field.default),
         f"_bad_{table.key}",
         _any(_too_long(field) for field in table.fields if field.max_length),
         *(_out_of_bounds(field) for field in table.fields if field.bounds),

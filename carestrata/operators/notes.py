@@ -11,6 +11,7 @@ from carestrata.functions.values import has_text
 from carestrata.operators.joins import lookup_join, narrowed_to
 from carestrata.operators.ordering import with_rank
 from carestrata.operators.records import clinical_notes, with_feature_count, without_features
+from carestrata.operators.sizing import spread
 
 
 def pending(records: DataFrame, features: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def next_batch(notes: DataFrame, attempts: DataFrame, size: int) -> DataFrame:
 
 def document_fields(objects: DataFrame, *keys: str) -> DataFrame:
     """`object_name` and the string values of `keys` for the bodies that are one JSON object."""
-    documents = objects.select(
+    documents = spread(objects, ["object_name"]).select(
         "object_name", strict_json.object_members("body", keys).alias("document")
     )
     values = [strict_json.as_string(F.col(f"document.{key}")).alias(key) for key in keys]
@@ -59,7 +60,7 @@ def load_texts(notes: DataFrame, objects: DataFrame, store_uri: str = STORE_URI)
     )
     bodies = objects.select(object_uri("object_name", store_uri).alias("file_path"), "body")
     texts = (
-        narrowed_to(bodies, notes, ["file_path"])
+        spread(narrowed_to(bodies, notes, ["file_path"]), ["file_path"])
         .select("file_path", strict_json.object_members("body", ["text"]).alias("document"))
         .withColumn("status", status)
         .select("file_path", "status", F.when(F.col("status") == "ok", text).alias("text"))

@@ -77,7 +77,7 @@ def quarantine_name(table: Table) -> str:
     return f"{table.name}_quarantine"
 
 
-def load(warehouse: Warehouse, table: Table, raw: DataFrame) -> DataFrame:
+def load(warehouse: Warehouse, table: Table, raw: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Load the rows of `raw` that keep every constraint of `table`, and quarantine the others.
 
     Returns each distinct row with its `copies` and `outcome`. Loading again adds nothing.
@@ -89,13 +89,14 @@ def load(warehouse: Warehouse, table: Table, raw: DataFrame) -> DataFrame:
     screened, counts = materialize_counting(
         constraints.screen_load(raw, table, tables), "outcome", constraints.load_outcomes(table)
     )
+    loaded = constraints.with_defaults(screened.where("outcome = 'loaded'"), table, as_utc(run_time))
     refused = screened.where("outcome <> 'loaded'").withColumnRenamed("outcome", "reason")
     if warehouse.has(quarantine_name(table)):
         refused = refused.subtract(warehouse.read(quarantine_name(table)))
     concurrently(
         warehouse.spark,
         [
-            partial(insert_absent, warehouse, table, screened.where("outcome = 'loaded'")),
+            partial(insert_absent, warehouse, table, loaded),
             partial(warehouse.append, quarantine_name(table), refused),
         ],
     )

@@ -13,7 +13,7 @@ from carestrata.operators.joins import absent_from, union_all
 from carestrata.plans.summaries import PATIENT_SUMMARY, rebuild_summary
 from carestrata.schema import CONTRACTS, FEATURES, RECORDS, RELATIONAL, Table
 from carestrata.session import concurrently
-from carestrata.sources.tables import empty_table
+from carestrata.sources.tables import empty_table, literal_rows
 from carestrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,19 @@ def relational_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.read(name) for name in RELATIONAL if warehouse.has(name)}
 
 
+def describe_tables(warehouse: Warehouse) -> DataFrame:
+    """The number of stored columns and rows of each relational table."""
+    spark, tables = warehouse.spark, relational_tables(warehouse)
+    columns = concurrently(spark, (partial(warehouse.stored_columns, name) for name in tables))
+    widths = literal_rows(spark, zip(tables, map(len, columns)), "table_name STRING, column_count INT")
+    lengths = (
+        union_all(rows.selectExpr(f"'{name}' AS table_name") for name, rows in tables.items())
+        .groupBy("table_name")
+        .agg(F.count("*").alias("row_count"))
+    )
+    return widths.join(lengths, "table_name", "left").fillna({"row_count": 0})
+
+
 def insert_absent(
     warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:

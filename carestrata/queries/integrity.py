@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.operators import constraints
-from carestrata.operators.joins import union_all
 from carestrata.plans import maintain, storage
 from carestrata.queries import AS_OF
 from carestrata.schema import (
@@ -22,7 +21,7 @@ from carestrata.schema import (
     RELATIONAL,
     Table,
 )
-from carestrata.sources.tables import exported_tables, literal_rows, read_table
+from carestrata.sources.tables import exported_tables, read_table
 from carestrata.sources.warehouse import Warehouse
 
 _DELETED = {
@@ -108,19 +107,8 @@ def load_beneficiaries(spark: SparkSession, folder: str) -> DataFrame:
 def init_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Create whichever of the sixteen tables are missing, and list all with their sizes."""
     warehouse = Warehouse.working_copy(spark, folder, *exported_tables(spark, folder))
-    created = storage.create_missing_tables(warehouse)
-    tables = storage.relational_tables(warehouse)
-    listed = literal_rows(
-        spark,
-        [(name, name in created, len(rows.columns)) for name, rows in tables.items()],
-        "table_name STRING, created BOOLEAN, column_count INT",
-    )
-    sizes = (
-        union_all(rows.selectExpr(f"'{name}' AS table_name") for name, rows in tables.items())
-        .groupBy("table_name")
-        .agg(F.count("*").alias("row_count"))
-    )
-    return listed.join(sizes, "table_name", "left").fillna({"row_count": 0})
+    created = F.col("table_name").isin(storage.create_missing_tables(warehouse)).alias("created")
+    return storage.describe_tables(warehouse).select("table_name", created, "column_count", "row_count")
 
 
 def apply_physical_design(spark: SparkSession, folder: str) -> DataFrame:

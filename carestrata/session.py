@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Intermediate tables hold patient data, so they should not outlive their job.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A speculative copy of a task would pay for its model calls a second time.
     "spark.speculation": "false",
     # Jobs run many similar plans, whose generated classes the default cache of 100 would evict.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carestrata.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -28,11 +29,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once, now, and return them as a scan of the stored result."""
+    """Compute `rows` once, now, and return them as a scan of the stored result.
+
+    If the session cleans up its checkpoints, the folder made here is removed when the application ends.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    if spark.conf.get(CLEANUP_SETTING, "false").lower() == "true":
+        filesystem.remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(filesystem.glob_escape(path))
 
 
 def materialize_counting(

@@ -119,6 +119,11 @@ class Warehouse:
             rows = rows.selectExpr(*(f"`{column}`" for column in DECLARED[name].columns))
         return rows.unionByName(self._scan(name, appends)) if appends else rows
 
+    def stored_columns(self, name: str) -> list[str]:
+        """The columns that the table's files really have, whatever is declared for it."""
+        path = filesystem.glob_escape(self._current(name)[0].path)
+        return self.spark.read.parquet(path, recursiveFileLookup=True).columns
+
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table.name) if self.has(table.name) else empty_table(self.spark, table)
 

@@ -49,6 +49,29 @@ def test_loading_into_an_empty_warehouse_quarantines_orphans(run, warehouse, awk
     assert warehouse.read(CONTRACTS.name).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "command, written",
+    [
+        ("extract --recorded {data}/model_replies.parquet --batch-size 5", "note_outcomes"),
+        ("replay", "rejected_replies"),
+        ("summarize --incremental", "running_summary"),
+        ("departments --reports {out}", "department_labels"),
+        ("refresh --write-back", "health_data"),
+        ("layout", "patient_summary"),
+        ("delete group_account --where status='CLOSED'", "group_account"),
+        ("stream-catalog --listing {data}/note_objects.parquet", "health_data"),
+        ("stream-notes --listing {data}/note_objects.parquet --offline", "health_features"),
+        ("stream-summary {data}/health_features.parquet", "running_summary"),
+        ("stream-replies {data}/model_replies.parquet", "daily_reply_counts"),
+    ],
+)
+def test_each_command_writes_its_table(run, warehouse, awkward_dir, tmp_path, command, written):
+    run("init", "--from-export", awkward_dir)
+    before = warehouse.history(written)
+    assert run(*(word.format(data=awkward_dir, out=tmp_path) for word in command.split())) == 0
+    assert len(warehouse.history(written)) == len(before) + 1
+
+
 def test_a_mistyped_warehouse_is_reported(run):
     with pytest.raises(SystemExit, match="no table health_data"):
         run("summarize")

@@ -101,6 +101,14 @@ def test_a_repeated_load_adds_nothing(spark, store):
     ]
 
 
+def test_a_load_fills_defaults_and_still_recognises_its_rows(spark, store):
+    raw = frame(spark, RECORDS, [{"health_data_id": "h6", "customer_id": "free"}])
+    for moment in (AS_OF, None):
+        assert tuples(maintain.load(store, RECORDS, raw, moment), "outcome") == [("loaded",)]
+    added = tuples(store.read_appended(RECORDS), "health_data_id", "ingestion_timestamp", "processed_flag")
+    assert added == [("h6", AS_OF, "FALSE")]
+
+
 def risk_rows(spark, *risks):
     rows = [{"health_data_id": "h1", "feature_type": kind, "feature_value": v} for kind, v in risks]
     return frame(spark, FEATURES, rows)
