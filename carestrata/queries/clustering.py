@@ -45,6 +45,18 @@ def department_analysis(
     return segment.analyse_departments(warehouse, warehouse.root, k, seed, run_time).labels
 
 
+def kmeans_segments(spark: SparkSession, folder: str, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
+    """A trial of the overall fit that publishes nothing: each record's segment and distance to it."""
+    labels = segments.segment_records(_cases(spark, folder), k, seed).labels
+    return labels.selectExpr("health_data_id", "cluster", "sqrt(squared_distance) AS distance")
+
+
+def department_segments(spark: SparkSession, folder: str, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
+    """A trial of the department fits that publishes nothing, with each record's distance too."""
+    labels = segments.segment_departments(_cases(spark, folder, "department"), k, seed).labels
+    return labels.selectExpr("health_data_id", "department", "cluster", "sqrt(squared_distance) AS distance")
+
+
 def corpus_to_segments(
     spark: SparkSession, folder: str, model: Model = DRY_RUN_MODEL, run_time: datetime = AS_OF
 ) -> DataFrame:

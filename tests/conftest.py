@@ -6,13 +6,7 @@ from carestrata.schema import DECLARED
 from carestrata.session import build_session
 from carestrata.sources.warehouse import Warehouse
 from tests import awkward_tables
-from tests.helpers import export, settings
-
-# Nothing counts as small, and small partitions are not merged.
-LARGE_DATA_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.helpers import LARGE_DATA_SETTINGS, export, settings
 
 
 @pytest.fixture(scope="session")

@@ -6,8 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from carestrata.cli import available_queries
-from tests.conftest import LARGE_DATA_SETTINGS
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import LARGE_DATA_SETTINGS, assert_matches_sql, settings
 
 QUERIES = available_queries()
 

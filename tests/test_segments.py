@@ -14,7 +14,15 @@ from carestrata.schema import FEATURES, RECORDS
 from carestrata.sources.tables import literal_rows, read_table
 from carestrata.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, run_sql, tuples
+from tests.helpers import (
+    LARGE_DATA_SETTINGS,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    run_sql,
+    settings,
+    tuples,
+)
 
 
 @pytest.fixture(params=["given", "awkward"])
@@ -65,6 +73,20 @@ def test_each_department_fits_well(spark, folder):
     assert total <= 1.15 * best
 
 
+@pytest.mark.parametrize(
+    "trial, job",
+    [
+        (clustering.kmeans_segments, clustering.risk_segmentation),
+        (clustering.department_segments, clustering.department_analysis),
+    ],
+)
+def test_a_trial_foretells_the_labels_of_its_job(spark, awkward_dir, trial, job):
+    columns = ("health_data_id", "cluster")
+    with settings(spark, LARGE_DATA_SETTINGS):
+        foretold = tuples(trial(spark, awkward_dir), *columns)
+    assert tuples(job(spark, awkward_dir), *columns) == foretold
+
+
 def test_patient_segments_fit_well(spark, folder):
     labelled = clustering.patient_segments(spark, folder)
     assert_matches_sql(labelled.drop("cluster"), folder, clustering_sql.PATIENT_PROFILES)
