@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """`path` in the form by which tasks open it through `pyarrow.fs.FileSystem.from_uri`."""
+    return quote(qualified(spark, path), safe=":/@").replace("s3a://", "s3://", 1)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match `pattern`, sorted."""
     system, location = _locate(spark, join(glob_escape(folder), pattern))
@@ -52,9 +58,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a folder that this application has just made removed when the application ends."""
-    system, location = _locate(spark, own_folder)
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a new folder that is removed when the application ends; an existing one is an error."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
     system.deleteOnExit(location)
 
 

@@ -6,7 +6,7 @@ of any executor, and tells the planner its true size.
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -17,27 +17,26 @@ from carestrata.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
+LOCAL_FOLDER_VARIABLE = "CARESTRATA_SCRATCH_DIR"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path in the folder that all executors share."""
-    return filesystem.join(
-        _shared_folder(spark),
-        f"carestrata-{spark.sparkContext.applicationId}",
-        f"{label}-{uuid.uuid4().hex}",
-    )
+    """A fresh path in the folder that all executors share.
 
+    It lies in a folder made here. Scratch data may be patient data, so that folder is removed when the
+    application ends, unless the session's `CLEANUP_SETTING` is explicitly false.
+    """
+    own = filesystem.join(_shared_folder(spark), f"carestrata-{uuid.uuid4().hex}")
+    if spark.conf.get(CLEANUP_SETTING, "true").lower() == "true":
+        filesystem.create_temporary_folder(spark, own)
+    return filesystem.join(own, label)
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once, now, and return them as a scan of the stored result.
 
-    If the session cleans up its checkpoints, the folder made here is removed when the application ends.
-    """
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once, now, and return them as a scan of the stored result."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    if spark.conf.get(CLEANUP_SETTING, "false").lower() == "true":
-        filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(filesystem.glob_escape(path))
 
 
@@ -59,11 +58,11 @@ def write_counting(
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="carestrata-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
