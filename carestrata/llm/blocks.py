@@ -8,6 +8,7 @@ distinct keys, packed into one row per receiving shard, and is cogrouped with th
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +68,27 @@ def part_count(spark: SparkSession, total: int, part_size: int) -> int:
     return max(math.ceil(total / part_size), spark.sparkContext.defaultParallelism)
 
 
+def packet_schema(*parts: str) -> str:
+    """The DDL of packets between a block and a shard that hold the binary `parts`."""
+    return ", ".join(["shard INT", "block INT", *(f"{name} BINARY" for name in parts)])
+
+
+def packets_from(block: pa.Table, packets: Sequence[tuple], *parts: str) -> pa.Table:
+    """Rows of `packet_schema(*parts)` from tuples of a shard and its parts."""
+    shards, *values = zip(*packets) if packets else [()] * (1 + len(parts))
+    addresses = {"shard": pa.array(shards, pa.int32()), "block": pa.repeat(block["block"][0], len(packets))}
+    return pa.table(addresses | {name: pa.array(own, pa.binary()) for name, own in zip(parts, values)})
+
+
+def replies_to(packets: pa.Table, part: str, replies: Iterable[bytes]) -> pa.Table:
+    return packets.select(["shard", "block"]).append_column(part, pa.array(list(replies), pa.binary()))
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Non-negative integers, compressed one byte plane at a time so that small ones cost little."""
-    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    if not len(numbers):
+        return b""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)
     writer = zstandard.ZstdCompressor(level=1).compressobj(size=len(numbers) * width)
     parts = [bytes([width])]
@@ -79,6 +98,8 @@ def pack(numbers: np.ndarray) -> bytes:
 
 
 def unpack(packed: bytes) -> np.ndarray:
+    if not packed:
+        return np.zeros(0, np.int64)
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
     numbers = np.zeros((planes.shape[1], 8), np.uint8)
     for place, plane in enumerate(planes):

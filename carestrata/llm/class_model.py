@@ -23,7 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.blocks import BLOCK_BYTES, Blocks, in_order, pack, unpack
+from carestrata.llm.blocks import (
+    BLOCK_BYTES,
+    Blocks,
+    in_order,
+    pack,
+    packet_schema,
+    packets_from,
+    replies_to,
+    unpack,
+)
 from carestrata.llm.word_classes import END, MAX_CLASSES, RARE, Lexicon, Vocabulary, cluster_words
 from carestrata.llm.words import Words, flat_bytes, per_text, ranges, slices
 from carestrata.sources.scratch import materialize
@@ -68,11 +77,9 @@ def tag(docs: DataFrame, lexicon: Lexicon, block_bytes: int = BLOCK_BYTES) -> Da
     lexicon's shards about its distinct words, and so even the commonest word is asked for once a block.
     """
     blocks, shards, totals = Blocks(docs, block_bytes), lexicon.shards, _totals(lexicon)
-    questions = blocks.grouped().applyInArrow(
-        lambda block: _ask(shards, block), "shard INT, block INT, words BINARY"
-    )
+    questions = blocks.grouped().applyInArrow(lambda block: _ask(shards, block), packet_schema("words"))
     looked_up = questions.groupBy("shard").cogroup(lexicon.words.groupBy("shard"))
-    answers = looked_up.applyInArrow(_answer, "shard INT, block INT, entries BINARY")
+    answers = looked_up.applyInArrow(_answer, packet_schema("entries"))
     answered = blocks.grouped().cogroup(answers.groupBy("block"))
     tagged = answered.applyInArrow(partial(_tag_block, shards, totals), blocks.schema_with(_TAGS))
     return blocks.restored(tagged).drop("text").withColumn("train_tokens", F.lit(totals.by_class.sum()))
@@ -129,14 +136,7 @@ def _totals(lexicon: Lexicon) -> _Totals:
 
 def _ask(shards: int, block: pa.Table) -> pa.Table:
     vocabulary = Vocabulary.of(Words.split(in_order(block)["text"], lower=True), shards)
-    questions = {shard: words for shard, _, _, words in vocabulary.by_shard()}
-    return pa.table(
-        {
-            "shard": pa.array(list(questions), pa.int32()),
-            "block": pa.repeat(block["block"][0], len(questions)),
-            "words": pa.array(list(questions.values()), pa.binary()),
-        }
-    )
+    return packets_from(block, [(shard, words) for shard, _, _, words in vocabulary.by_shard()], "words")
 
 
 def _answer(questions: pa.Table, known: pa.Table) -> pa.Table:
@@ -144,8 +144,7 @@ def _answer(questions: pa.Table, known: pa.Table) -> pa.Table:
     asked = Words.split(questions["words"])
     places = pc.index_in(asked.array(), Words.split(known["word"]).array()).fill_null(-1).to_numpy()
     entries = np.append(known["count"].to_numpy() * MAX_CLASSES + known["word_class"].to_numpy(), RARE)[places]
-    packets = [pack(part) for part in np.split(entries, asked.bounds)[1:-1]]
-    return questions.select(["shard", "block"]).append_column("entries", pa.array(packets, pa.binary()))
+    return replies_to(questions, "entries", map(pack, np.split(entries, asked.bounds)[1:-1]))
 
 
 def _tag_block(shards: int, totals: _Totals, block: pa.Table, answers: pa.Table) -> pa.Table:

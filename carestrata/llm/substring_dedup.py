@@ -6,28 +6,43 @@
 3. A window's estimate is the smallest of its counters, which is never below its true count. Only
    windows estimated at two or more get a 128-bit digest of their words and are grouped by it.
 4. Every occurrence but the first goes back to its block, which cuts the covered words out.
+
+Blocks settle their own repeats first, so even the commonest window is sent once a block.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from carestrata.llm.blocks import BLOCK_BYTES, Blocks, in_order, pack, part_count, unpack
+from pyspark.sql import DataFrame
+
+from carestrata.llm.blocks import (
+    BLOCK_BYTES,
+    Blocks,
+    in_order,
+    pack,
+    packet_schema,
+    packets_from,
+    part_count,
+    replies_to,
+    unpack,
+)
 from carestrata.llm.words import WHITESPACE, Words, covered_spans, scramble
 
 _STRIPE_COUNTERS = 2**26
 # Counters stop here, since all that matters is whether a window is seen more than once.
 _REPEATED = 2
+_NULL_ID = 2**63 - 1
 
 _IN_WORD = ~np.isin(np.arange(256), list(WHITESPACE))
+_CANDIDATE_PARTS = ("digests", "ids", "firsts", "settled")
 _ADDED = "n_words BIGINT, n_removed BIGINT, removed_spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
 
 
@@ -64,13 +79,7 @@ def remove_repeated_passages(
     """
     blocks = Blocks(docs, block_bytes)
     candidates = candidate_windows(blocks, _shape(docs, blocks, depth, counters_per_byte), window_words)
-    # Blocks have settled their own repeats, so even the commonest window has one row per block.
-    occurrences = Window.partitionBy("high", "low").orderBy(F.asc_nulls_last("doc_id"), "place")
-    later = (
-        candidates.withColumn("later", F.col("high").isNull() | (F.row_number().over(occurrences) > 1))
-        .where("later")
-        .selectExpr("int(shiftright(place, 32)) AS block", f"int(place & {2**32 - 1}) AS first")
-    )
+    later = candidates.groupBy("shard").applyInArrow(_later_occurrences, packet_schema("firsts"))
     cut = blocks.grouped().cogroup(later.groupBy("block"))
     return blocks.restored(cut.applyInArrow(partial(_cut, window_words), blocks.schema_with(_ADDED)))
 
@@ -78,19 +87,18 @@ def remove_repeated_passages(
 def candidate_windows(blocks: Blocks, shape: SketchShape, window_words: int) -> DataFrame:
     """The windows that the merged sketch estimates to be repeated, which include all that are.
 
-    `place` holds a window's block and first word, and `high` and `low` its digest. A window that
-    repeats an earlier one of its own block needs no grouping: it has a null `high` and a `low` of its own.
+    A row holds those of one block for one shard of digests: their `digests`, their documents' `ids`
+    and their `firsts` words. Those that repeat an earlier one of their own block are only `settled`.
     """
     sketches = blocks.grouped().applyInArrow(
-        lambda block: _partition_sketch(shape, window_words, block), "stripe INT, block INT, counters BINARY"
-    )
-    verdicts = sketches.groupBy("stripe").applyInArrow(
-        lambda stripe: _merge_stripe(shape, stripe), "stripe INT, block INT, repeated BINARY"
+        lambda block: _partition_sketch(shape, window_words, block), packet_schema("counters")
     )
-    second_pass = blocks.grouped().cogroup(verdicts.groupBy("block"))
-    return second_pass.applyInArrow(
-        partial(_digest_candidates, shape, window_words), "high BIGINT, low BIGINT, doc_id BIGINT, place BIGINT"
+    verdicts = sketches.groupBy("shard").applyInArrow(
+        lambda stripe: _merge_stripe(shape, stripe), packet_schema("repeated")
     )
+    second_pass = partial(_digest_candidates, shape, window_words, blocks.count)
+    answered = blocks.grouped().cogroup(verdicts.groupBy("block"))
+    return answered.applyInArrow(second_pass, packet_schema(*_CANDIDATE_PARTS))
 
 
 def _shape(docs: DataFrame, blocks: Blocks, depth: int, counters_per_byte: float) -> SketchShape:
@@ -102,84 +110,85 @@ def _shape(docs: DataFrame, blocks: Blocks, depth: int, counters_per_byte: float
 def _partition_sketch(shape: SketchShape, window_words: int, block: pa.Table) -> pa.Table:
     """The block's non-zero counters by stripe. Each is its gap to the last, and one bit for its count."""
     hashes = Words.split(block["text"]).window_hashes(window_words)
-    stripes, packets = [], []
+    packets = []
     for row in range(shape.depth):
         cells, counts = np.unique(shape.cells(hashes, row), return_counts=True)
-        edges = np.searchsorted(cells, np.arange(shape.stripes + 1) * shape.stripe_width)
-        for stripe in np.flatnonzero(np.diff(edges)).tolist():
-            own = slice(edges[stripe], edges[stripe + 1])
+        for stripe, own in _runs(cells, shape.stripes, shape.stripe_width):
             gaps = np.diff(cells[own], prepend=stripe * shape.stripe_width)
-            stripes.append(row * shape.stripes + stripe)
-            packets.append(pack(2 * gaps + (counts[own] >= _REPEATED)))
-    return pa.table(
-        {
-            "stripe": pa.array(stripes, pa.int32()),
-            "block": pa.repeat(block["block"][0], len(stripes)),
-            "counters": pa.array(packets, pa.binary()),
-        }
-    )
+            packets.append((row * shape.stripes + stripe, pack(2 * gaps + (counts[own] >= _REPEATED))))
+    return packets_from(block, packets, "counters")
 
 
 def _merge_stripe(shape: SketchShape, sketches: pa.Table) -> pa.Table:
     """Add up one stripe, and tell each block which of the counters that it sent have reached two."""
 
-    def counters_of(packet: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-        numbers = unpack(packet.as_py())
-        return np.cumsum(numbers >> 1), (numbers & 1).astype(np.uint8) + 1
+    def counters() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for numbers in map(unpack, sketches["counters"].to_pylist()):
+            yield np.cumsum(numbers >> 1), (numbers & 1).astype(np.uint8) + 1
 
     merged = np.zeros(shape.stripe_width, np.uint8)
-    for cells, counts in map(counters_of, sketches["counters"]):
+    for cells, counts in counters():
         merged[cells] = np.minimum(merged[cells] + counts, _REPEATED)
-    verdicts = [
-        np.packbits(merged[cells] == _REPEATED).tobytes() for cells, _ in map(counters_of, sketches["counters"])
-    ]
-    return sketches.select(["stripe", "block"]).append_column("repeated", pa.array(verdicts, pa.binary()))
+    return replies_to(sketches, "repeated", (np.packbits(merged[cells] == _REPEATED).tobytes() for cells, _ in counters()))
 
 
 def _estimated_repeated(shape: SketchShape, hashes: np.ndarray, verdicts: pa.Table) -> np.ndarray:
-    by_stripe = dict(zip(verdicts["stripe"].to_pylist(), verdicts["repeated"].to_pylist()))
+    by_stripe = dict(zip(verdicts["shard"].to_pylist(), verdicts["repeated"].to_pylist()))
     repeated = np.ones(len(hashes), bool)
     for row in range(shape.depth):
-        cells, cell_of_window = np.unique(shape.cells(hashes, row), return_inverse=True)
-        edges = np.searchsorted(cells, np.arange(shape.stripes + 1) * shape.stripe_width)
-        reached = np.zeros(len(cells), bool)
-        for stripe in np.flatnonzero(np.diff(edges)).tolist():
-            begin, end = edges[stripe : stripe + 2]
+        cells = shape.cells(hashes, row)
+        sent, _ = np.unique(cells, return_counts=True)
+        reached = np.zeros(len(sent), bool)
+        for stripe, own in _runs(sent, shape.stripes, shape.stripe_width):
             bits = np.frombuffer(by_stripe[row * shape.stripes + stripe], np.uint8)
-            reached[begin:end] = np.unpackbits(bits, count=end - begin)
-        repeated &= reached[cell_of_window]
+            reached[own] = np.unpackbits(bits, count=own.stop - own.start)
+        repeated[repeated] = pc.is_in(cells[repeated], pa.array(sent[reached])).to_numpy(zero_copy_only=False)
     return repeated
 
 
-def _digest_candidates(shape: SketchShape, window_words: int, block: pa.Table, verdicts: pa.Table) -> pa.Table:
+def _digest_candidates(
+    shape: SketchShape, window_words: int, shards: int, block: pa.Table, verdicts: pa.Table
+) -> pa.Table:
     docs = in_order(block.select(["block", "doc_id", "text"]))
     words = Words.split(docs["text"])
     repeated = _estimated_repeated(shape, words.window_hashes(window_words), verdicts)
-    first = words.window_starts(window_words)[repeated]
+    firsts = words.window_starts(window_words)[repeated]
     digests = b"".join(
         b"".join(map(xxhash.xxh3_128_digest, words.phrases(part, part + window_words)))
-        for part in np.array_split(first, len(first) // 2**16 + 1)
-    )
-    kinds = pa.Array.from_buffers(pa.binary(16), len(first), [None, pa.py_buffer(digests)]).dictionary_encode()
-    # Kinds are numbered in order of appearance, so a new one is larger than all before it.
-    settled = np.diff(np.maximum.accumulate(kinds.indices.to_numpy()), prepend=-1) == 0
-    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    places = (block["block"][0].as_py() << 32) + first
-    return pa.table(
-        {
-            "high": pa.array(high, mask=settled),
-            "low": np.where(settled, places, low),
-            "doc_id": docs["doc_id"].take(words.owners_of(first)).cast(pa.int64()),
-            "place": places,
-        }
+        for part in np.array_split(firsts, len(firsts) // 2**14 + 1)
     )
+    digests = np.frombuffer(digests, np.uint64).reshape(-1, 2)
+    ids = docs["doc_id"].cast(pa.int64()).fill_null(_NULL_ID).to_numpy()[words.owners_of(firsts)]
+
+    settled = _is_repeat(digests)
+    shard = np.where(settled, block["block"][0].as_py(), digests[:, 0] % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    packets = []
+    for number, own in _runs(shard[order], shards):
+        known, open_ = order[own][settled[order[own]]], order[own][~settled[order[own]]]
+        parts = map(_pack_rising, (ids[open_], firsts[open_], firsts[known]))
+        packets.append((number, digests[open_].tobytes(), *parts))
+    return packets_from(block, packets, *_CANDIDATE_PARTS)
+
+
+def _later_occurrences(candidates: pa.Table) -> pa.Table:
+    """Group one shard's windows by digest, and tell each block the first words of those that are not first."""
+    candidates = candidates.sort_by("block")
+    digests = np.frombuffer(b"".join(candidates["digests"].to_pylist()), np.uint64).reshape(-1, 2)
+    ids, firsts, settled = (list(map(_unpack_rising, candidates[name].to_pylist())) for name in _CANDIDATE_PARTS[1:])
+    order = np.argsort(np.concatenate(ids), kind="stable")
+    later = np.empty(len(order), bool)
+    later[order] = _is_repeat(digests[order])
+    by_block = np.split(later, np.cumsum(list(map(len, firsts))))
+    replies = (np.sort(np.append(own[flags], known)) for own, flags, known in zip(firsts, by_block, settled))
+    return replies_to(candidates, "firsts", map(_pack_rising, replies))
 
 
 def _cut(window_words: int, block: pa.Table, later: pa.Table) -> pa.Table:
     docs = in_order(block)
     words = Words.split(docs["text"])
-    first = later["first"].to_numpy().astype(np.int64)
-    spans = covered_spans(words, first, first + window_words)
+    firsts = np.sort(np.concatenate([np.zeros(0, np.int64), *map(_unpack_rising, later["firsts"].to_pylist())]))
+    spans = covered_spans(words, firsts, firsts + window_words)
     texts, removed = docs["text"].cast(pa.binary()).to_pylist(), np.zeros(len(docs), np.int64)
     for row in np.flatnonzero(spans.value_lengths().to_numpy()).tolist():
         own = [(span["start"], span["stop"]) for span in spans[row].as_py()]
@@ -196,3 +205,24 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     cuts = [0, *begins[np.ravel(spans)].tolist(), len(text)]
     kept = b"".join(text[begin:end] for begin, end in zip(cuts[::2], cuts[1::2]))
     return kept.rstrip(WHITESPACE) if cuts[-2] == len(text) else kept
+
+
+def _is_repeat(digests: np.ndarray) -> np.ndarray:
+    """Whether each row of two 64-bit halves equals an earlier row."""
+    whole = pa.Array.from_buffers(pa.binary(16), len(digests), [None, pa.py_buffer(digests.tobytes())])
+    # Distinct values are numbered in order of appearance, so a new one exceeds all before it.
+    return np.diff(np.maximum.accumulate(whole.dictionary_encode().indices.to_numpy()), prepend=-1) == 0
+
+
+def _runs(rising: np.ndarray, count: int, width: int = 1) -> Iterator[tuple[int, slice]]:
+    """Each of `count` consecutive ranges of `width` that holds some of `rising`, and where those stand."""
+    edges = np.searchsorted(rising, np.arange(count + 1) * width)
+    return ((number, slice(*edges[number : number + 2])) for number in np.flatnonzero(np.diff(edges)).tolist())
+
+
+def _pack_rising(numbers: np.ndarray) -> bytes:
+    return pack(np.diff(numbers, prepend=0).view(np.uint64))
+
+
+def _unpack_rising(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed))

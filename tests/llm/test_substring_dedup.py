@@ -45,7 +45,8 @@ def test_what_stays_keeps_its_white_space(spark):
 def test_the_sketch_spares_most_unique_windows(spark):
     blocks = Blocks(documents(spark, [(number, prose(number, 119)) for number in range(100)]))
     shape = substring_dedup.SketchShape(depth=2, stripes=4, stripe_width=25_000)
-    assert substring_dedup.candidate_windows(blocks, shape, 20).count() < 0.03 * 100 * 100
+    packets = substring_dedup.candidate_windows(blocks, shape, 20).collect()
+    assert sum(len(packet.digests) // 16 for packet in packets) < 0.03 * 100 * 100
 
 
 def test_documents_are_shuffled_once(spark, data_dir):
