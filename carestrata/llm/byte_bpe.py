@@ -3,27 +3,23 @@
 from __future__ import annotations
 
 import base64
-from array import array
 from functools import partial
-from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.words import flat_bytes, offsets_of, per_text
+from carestrata.llm.bpe_merges import MergeTable, Ranks, merge_pieces, tokens_by_id
+from carestrata.llm.words import flat_bytes, offsets_of, per_text, slices
 
 # The pre-token pattern that the rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-Ranks = dict[bytes, int]
-
-_CACHE_ENTRIES = 2**19
-_CACHED_BYTES = 64
+# Distinct pre-tokens are merged once for this much text.
+_BATCH_BYTES = 16 * 2**20
 _ROWS_PER_DECODE = 256
 
 
@@ -39,10 +35,9 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     Each match of `SPLIT_PATTERN` is encoded on its own, and special tokens are ordinary text. Null and
     empty texts have no tokens. Rows are encoded one by one, so ids and repeats play no part.
     """
-    if any(bytes([code]) not in ranks for code in range(256)):
-        raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-    encoder = _Encoder(docs.sparkSession.sparkContext.broadcast(ranks))
-    return docs.withColumn("token_ids", per_text(encoder, "ARRAY<INT>")("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(MergeTable.of(ranks)))
+    token_ids = per_text(lambda texts: _encode(MergeTable(**shared.value), texts), "ARRAY<INT>", _BATCH_BYTES)
+    return docs.withColumn("token_ids", token_ids("text"))
 
 
 def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
@@ -50,10 +45,7 @@ def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
 
     The bytes are null if the list is null, or holds a null or an id that `ranks` lacks.
     """
-    tokens = [None] * (max(ranks.values()) + 2)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
+    shared = rows.sparkSession.sparkContext.broadcast(tokens_by_id(ranks))
 
     def decoded(ids: pa.Array) -> pa.Array:
         parts = (ids[at : at + _ROWS_PER_DECODE] for at in range(0, max(len(ids), 1), _ROWS_PER_DECODE))
@@ -62,100 +54,6 @@ def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decoded, "BINARY")("token_ids"))
 
 
-class Merger:
-    """Merges the bytes of one pre-token after another, always the leftmost pair of lowest rank.
-
-    The parts of a pre-token are a linked list over its byte positions. Each adjacent pair that has a
-    rank waits, by its left position, in that rank's bucket. A two-level bitmap marks the buckets in
-    use: bit `r % 256` of `leaves[r // 256]`, and bit `r // 256` of the root. Two find-first-set steps
-    so give the lowest rank at any length of pre-token. Entries are never searched for and withdrawn;
-    one whose pair has changed is skipped when it comes up.
-    """
-
-    def __init__(self, ranks: Ranks):
-        self.ranks = ranks
-        self.buckets = [[] for _ in range(max(ranks.values()) + 1)]
-        self.leaves = [0] * (len(self.buckets) // 256 + 1)
-        self.bits = [1 << place for place in range(max(256, len(self.leaves)))]
-
-    def token_ids(self, piece: bytes) -> list[int]:
-        rank_of, buckets, leaves, bits = self.ranks.get, self.buckets, self.leaves, self.bits
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        size = len(piece)
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
-        pair_rank = [None] * size
-        root, changed = 0, range(size - 1)
-        while True:
-            for left in changed:
-                right = following[left]
-                pair_rank[left] = rank = rank_of(piece[left : following[right]]) if right < size else None
-                if rank is not None:
-                    heappush(buckets[rank], left)
-                    leaves[rank >> 8] |= bits[rank & 255]
-                    root |= bits[rank >> 8]
-            if not root:
-                break
-
-            branch = (root & -root).bit_length() - 1
-            leaf = leaves[branch]
-            lowest = leaf & -leaf
-            rank = (branch << 8) + lowest.bit_length() - 1
-            bucket = buckets[rank]
-            left = heappop(bucket)
-            if not bucket:
-                leaves[branch] = leaf ^ lowest
-                if leaf == lowest:
-                    root ^= bits[branch]
-
-            if pair_rank[left] == rank:
-                right = following[left]
-                following[left] = after = following[right]
-                preceding[after], pair_rank[right] = left, None
-                changed = (preceding[left], left) if left else (left,)
-            else:
-                changed = ()
-
-        ids, left = [], 0
-        while left < size:
-            ids.append(rank_of(piece[left : following[left]]))
-            left = following[left]
-        return ids
-
-
-class _Encoder:
-    """Encodes slices of texts. A task remembers the ids of a bounded number of short strings."""
-
-    def __init__(self, ranks: Broadcast):
-        self.ranks = ranks
-        self.pattern = regex.compile(SPLIT_PATTERN)
-        self.merger = None
-        self.known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        self.merger = self.merger or Merger(self.ranks.value)
-        runs, first_runs = independent_runs(texts)
-        distinct = runs.dictionary_encode()
-        recall = self.known.get
-        encoded = [recall(run) or self._encode_run(run) for run in distinct.dictionary.to_numpy(False)]
-        ids, ends = flat_bytes(pa.array(encoded, pa.large_binary()).take(distinct.indices))
-        return pa.ListArray.from_arrays(ends[first_runs] // 4, ids.view(np.int32))
-
-    def _encode_run(self, run: bytes) -> bytes:
-        pieces = [piece.encode() for piece in self.pattern.findall(run.decode(errors="replace"))]
-        if len(pieces) == 1:
-            return self._encode_piece(pieces[0])
-        return b"".join([self.known.get(piece) or self._encode_piece(piece) for piece in pieces])
-
-    def _encode_piece(self, piece: bytes) -> bytes:
-        ids = array("i", self.merger.token_ids(piece)).tobytes()
-        if len(piece) <= _CACHED_BYTES:
-            if len(self.known) >= _CACHE_ENTRIES:
-                self.known.clear()
-            self.known[piece] = ids
-        return ids
-
-
 def independent_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut where a pre-token must begin, and the first run of each text.
 
@@ -173,6 +71,29 @@ def independent_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers), np.searchsorted(edges, offsets)
 
 
+def _encode(table: MergeTable, texts: pa.Array) -> pa.Array:
+    parts, first_runs = zip(*map(independent_runs, slices(texts)))
+    runs = pa.concat_arrays(parts).dictionary_encode()
+    run_counts = np.concatenate(list(map(np.diff, first_runs)))
+    del parts
+
+    pieces_of_run = pa.concat_arrays(list(map(_pre_tokens, slices(runs.dictionary, 2**16))))
+    pieces = pieces_of_run.flatten().dictionary_encode()
+    ids_of_run = _joined(merge_pieces(table, pieces.dictionary), pieces.indices, pieces_of_run.offsets)
+    return _joined(ids_of_run, runs.indices, offsets_of(run_counts))
+
+
+def _pre_tokens(runs: pa.Array) -> pa.Array:
+    split = regex.compile(SPLIT_PATTERN).findall
+    return pa.array([split(run.decode(errors="replace")) for run in runs.to_numpy(False)], pa.list_(pa.string()))
+
+
+def _joined(lists: pa.ListArray, picks: pa.Array, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """The `lists` that `picks` names, concatenated between each two `bounds`."""
+    picked = lists.take(picks)
+    return pa.ListArray.from_arrays(picked.offsets.take(bounds), picked.values)
+
+
 def _decode(tokens: pa.Array, ids: pa.Array) -> pa.Array:
     """`tokens` holds the bytes of each id, and ends in a null that stands for all unknown ones."""
     flat = ids.flatten().fill_null(-1).to_numpy()

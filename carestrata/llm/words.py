@@ -95,11 +95,13 @@ class Words:
         return (sums[first + width] - sums[first]) * inverse_powers[first]
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[str | Column], Column]:
-    """A column function that hands whole texts to `function`, about a megabyte at a time."""
+def per_text(
+    function: Callable[[pa.Array], pa.Array], return_type: str, size: int = SLICE_BYTES
+) -> Callable[[str | Column], Column]:
+    """A column function that hands whole texts to `function`, about `size` bytes at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts)])
+        return pa.concat_arrays([function(part) for part in slices(texts, size)])
 
     return F.arrow_udf(apply, return_type)
 

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from carestrata.llm import byte_bpe, queries
+from carestrata.llm.bpe_merges import MergeTable, RankQueue, merge_pieces
 from carestrata.sources.tables import literal_rows
 from tests.llm.corpus import documents, odd_rows
 
@@ -19,8 +21,8 @@ def ranks():
     return queries.multilingual_ranks()
 
 
-def library(ranks):
-    return tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def library(ranks, pattern=byte_bpe.SPLIT_PATTERN):
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks):
@@ -36,13 +38,25 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks):
         assert (row.token_ids, row.decoded) == (encode(row.text or ""), (row.text or "").encode())
 
 
-@settings(deadline=None)
-@given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True), st.text("abc", min_size=1, max_size=60))
-def test_merges_follow_any_order_of_ranks(tokens, piece):
-    ranks = BYTES | {token.encode(): 256 + 100 * place for place, token in enumerate(tokens)}
-    merger = byte_bpe.Merger(ranks)
-    assert merger.token_ids(piece.encode()) == library(ranks).encode_ordinary(piece)
-    assert not any(merger.leaves) and not any(merger.buckets)
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), min_size=6, unique=True),
+    st.lists(st.text("ab", min_size=1, max_size=60), max_size=8),
+)
+def test_merges_follow_any_order_of_ranks(tokens, pieces):
+    ranks = BYTES | {token.encode(): 256 + 300 * place for place, token in enumerate(tokens)}
+    pieces = pieces + [piece * 3 for piece in pieces]
+    merged = merge_pieces(MergeTable.of(ranks), pa.array(pieces, pa.string()))
+    assert merged.to_pylist() == list(map(library(ranks, ".+").encode_ordinary, pieces))
+
+
+def test_the_queue_gives_buckets_in_order_of_rank():
+    ranks, queue, popped = np.array([4096, 63, 64, 299_999, 0, 4095, 64, 300_000]), RankQueue(300_000), []
+    queue.push(ranks, np.arange(len(ranks)))
+    while queue:
+        rank, positions = queue.pop()
+        popped.append((rank, sorted(positions)))
+    assert popped == [(0, [4]), (63, [1]), (64, [2, 6]), (4095, [5]), (4096, [0]), (299_999, [3])]
 
 
 @settings(deadline=None, max_examples=300)
@@ -54,6 +68,11 @@ def test_runs_end_only_where_pre_tokens_do(texts):
         assert [piece for run in runs[begin:end].to_pylist() for piece in split(run.decode())] == split(text)
 
 
+def test_a_batch_without_any_text(spark):
+    encoded = byte_bpe.encode(documents(spark, [(1, None), (2, "")]), BYTES)
+    assert [(row.token_ids, row.decoded) for row in byte_bpe.decode(encoded, BYTES).collect()] == [([], b"")] * 2
+
+
 def test_unknown_ids_decode_to_null(spark):
     lists = [[104, 105], [], None, [104, None], [256], [-1], [0xC3]]
     rows = literal_rows(spark, [(ids,) for ids in lists], "token_ids ARRAY<INT>").coalesce(1)
