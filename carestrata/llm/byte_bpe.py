@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from functools import partial
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ from carestrata.llm.words import flat_bytes, offsets_of, per_text, slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Distinct pre-tokens are merged once for this much text.
-_BATCH_BYTES = 16 * 2**20
+_BATCH_BYTES = 10 * 2**20
 _ROWS_PER_DECODE = 256
 
 
@@ -48,12 +48,33 @@ def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(tokens_by_id(ranks))
 
     def decoded(ids: pa.Array) -> pa.Array:
-        parts = (ids[at : at + _ROWS_PER_DECODE] for at in range(0, max(len(ids), 1), _ROWS_PER_DECODE))
-        return pa.concat_arrays(list(map(partial(_decode, shared.value), parts)))
+        return pa.concat_arrays([_decode(shared.value, part) for part in _few(ids)])
 
     return rows.withColumn("decoded", F.arrow_udf(decoded, "BINARY")("token_ids"))
 
 
+def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """`encode` and then `decode` in one pass, so that the ids cross between Python and Spark only once.
+
+    Returns `doc_id`, `token_ids`, `decoded`, and `packed_ids`: the ids as little-endian unsigned 32-bit
+    integers, the form in which training jobs map them into memory.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vars(MergeTable.of(ranks)))
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = MergeTable(**shared.value)
+        for batch in batches:
+            doc_ids = batch["doc_id"]
+            for ids in (ids for texts in slices(batch["text"], _BATCH_BYTES) for ids in _few(_encode(table, texts))):
+                packed = pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids], pa.binary())
+                columns = {"token_ids": ids, "decoded": _decode(table.tokens, ids), "packed_ids": packed}
+                yield pa.record_batch({"doc_id": doc_ids[: len(ids)]} | columns)
+                doc_ids = doc_ids[len(ids) :]
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(both_ways, "doc_id BIGINT, token_ids ARRAY<INT>, decoded BINARY, packed_ids BINARY")
+
+
 def independent_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut where a pre-token must begin, and the first run of each text.
 
@@ -94,6 +115,10 @@ def _joined(lists: pa.ListArray, picks: pa.Array, bounds: pa.Array | np.ndarray)
     return pa.ListArray.from_arrays(picked.offsets.take(bounds), picked.values)
 
 
+def _few(ids: pa.Array) -> Iterator[pa.Array]:
+    return (ids[at : at + _ROWS_PER_DECODE] for at in range(0, max(len(ids), 1), _ROWS_PER_DECODE))
+
+
 def _decode(tokens: pa.Array, ids: pa.Array) -> pa.Array:
     """`tokens` holds the bytes of each id, and ends in a null that stands for all unknown ones."""
     flat = ids.flatten().fill_null(-1).to_numpy()

@@ -5,10 +5,8 @@ Texts, spans and token ids are reported as counts and digests, so that runs are
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,6 @@ from carestrata.llm import (
     substring_dedup,
     warc_bundles,
 )
-from carestrata.llm.words import offsets_of
 from carestrata.sources import filesystem
 from carestrata.sources.scratch import scratch_path
 
@@ -136,17 +133,10 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame, ranks: byte_bpe.Ranks) -> DataFrame:
     """Each document's `token_ids`, with the digests by which a reader can verify them."""
-    decoded = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
-    return decoded.select(
+    return byte_bpe.round_trip(docs, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "STRING")("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
-
-
-def _id_digests(ids: pa.Array) -> pa.Array:
-    flat = ids.flatten().to_numpy().view("<u4")
-    edges = offsets_of(ids.value_lengths().to_numpy()).tolist()
-    return pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(edges, edges[1:])], pa.string())
