@@ -8,7 +8,7 @@ distinct keys, packed into one row per receiving shard, and is cogrouped with th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,12 @@ def part_count(spark: SparkSession, total: int, part_size: int) -> int:
     return max(math.ceil(total / part_size), spark.sparkContext.defaultParallelism)
 
 
+def runs(shards: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each distinct value of the sorted `shards`, and where it stands."""
+    edges = [0, *(np.flatnonzero(shards[1:] != shards[:-1]) + 1).tolist(), len(shards)] if len(shards) else []
+    return zip(shards[edges[:-1]].tolist(), map(slice, edges, edges[1:]))
+
+
 def packet_schema(*parts: str) -> str:
     """The DDL of packets between a block and a shard that hold the binary `parts`."""
     return ", ".join(["shard INT", "block INT", *(f"{name} BINARY" for name in parts)])

@@ -53,7 +53,12 @@ class _Totals:
 
 
 def score_corpus(
-    docs: DataFrame, is_training: Column, classes: int = 32, order: int = 3, core_words: int = 1_024
+    docs: DataFrame,
+    is_training: Column,
+    classes: int = 32,
+    order: int = 3,
+    core_words: int = 1_024,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Learn a model from the rows of `docs` where `is_training` is true, and score all rows.
 
@@ -65,8 +70,8 @@ def score_corpus(
     returned each time. Without training rows, every word is unseen and scores are still finite.
     """
     rows = docs.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("is_training"))
-    lexicon = cluster_words(rows.where("is_training"), classes, core_words)
-    tagged = materialize(tag(rows, lexicon))
+    lexicon = cluster_words(rows.where("is_training"), classes, core_words, block_bytes=block_bytes)
+    tagged = materialize(tag(rows, lexicon, block_bytes))
     return score(tagged, fit_transitions(tagged.where("is_training"), classes, order))
 
 

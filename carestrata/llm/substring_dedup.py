@@ -32,6 +32,7 @@ from carestrata.llm.blocks import (
     packets_from,
     part_count,
     replies_to,
+    runs,
     unpack,
 )
 from carestrata.llm.words import WHITESPACE, Words, covered_spans, scramble
@@ -113,7 +114,7 @@ def _partition_sketch(shape: SketchShape, window_words: int, block: pa.Table) ->
     packets = []
     for row in range(shape.depth):
         cells, counts = np.unique(shape.cells(hashes, row), return_counts=True)
-        for stripe, own in _runs(cells, shape.stripes, shape.stripe_width):
+        for stripe, own in runs(cells // shape.stripe_width):
             gaps = np.diff(cells[own], prepend=stripe * shape.stripe_width)
             packets.append((row * shape.stripes + stripe, pack(2 * gaps + (counts[own] >= _REPEATED))))
     return packets_from(block, packets, "counters")
@@ -129,7 +130,8 @@ def _merge_stripe(shape: SketchShape, sketches: pa.Table) -> pa.Table:
     merged = np.zeros(shape.stripe_width, np.uint8)
     for cells, counts in counters():
         merged[cells] = np.minimum(merged[cells] + counts, _REPEATED)
-    return replies_to(sketches, "repeated", (np.packbits(merged[cells] == _REPEATED).tobytes() for cells, _ in counters()))
+    verdicts = (np.packbits(merged[cells] == _REPEATED).tobytes() for cells, _ in counters())
+    return replies_to(sketches, "repeated", verdicts)
 
 
 def _estimated_repeated(shape: SketchShape, hashes: np.ndarray, verdicts: pa.Table) -> np.ndarray:
@@ -139,7 +141,7 @@ def _estimated_repeated(shape: SketchShape, hashes: np.ndarray, verdicts: pa.Tab
         cells = shape.cells(hashes, row)
         sent, _ = np.unique(cells, return_counts=True)
         reached = np.zeros(len(sent), bool)
-        for stripe, own in _runs(sent, shape.stripes, shape.stripe_width):
+        for stripe, own in runs(sent // shape.stripe_width):
             bits = np.frombuffer(by_stripe[row * shape.stripes + stripe], np.uint8)
             reached[own] = np.unpackbits(bits, count=own.stop - own.start)
         repeated[repeated] = pc.is_in(cells[repeated], pa.array(sent[reached])).to_numpy(zero_copy_only=False)
@@ -164,7 +166,7 @@ def _digest_candidates(
     shard = np.where(settled, block["block"][0].as_py(), digests[:, 0] % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     packets = []
-    for number, own in _runs(shard[order], shards):
+    for number, own in runs(shard[order]):
         known, open_ = order[own][settled[order[own]]], order[own][~settled[order[own]]]
         parts = map(_pack_rising, (ids[open_], firsts[open_], firsts[known]))
         packets.append((number, digests[open_].tobytes(), *parts))
@@ -214,12 +216,6 @@ def _is_repeat(digests: np.ndarray) -> np.ndarray:
     return np.diff(np.maximum.accumulate(whole.dictionary_encode().indices.to_numpy()), prepend=-1) == 0
 
 
-def _runs(rising: np.ndarray, count: int, width: int = 1) -> Iterator[tuple[int, slice]]:
-    """Each of `count` consecutive ranges of `width` that holds some of `rising`, and where those stand."""
-    edges = np.searchsorted(rising, np.arange(count + 1) * width)
-    return ((number, slice(*edges[number : number + 2])) for number in np.flatnonzero(np.diff(edges)).tolist())
-
-
 def _pack_rising(numbers: np.ndarray) -> bytes:
     return pack(np.diff(numbers, prepend=0).view(np.uint64))
 

@@ -11,7 +11,7 @@ model makes the corpus likeliest. All words begin in one class for rare words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.blocks import BLOCK_BYTES, pack, part_count, text_bytes, unpack
+from carestrata.llm.blocks import BLOCK_BYTES, pack, part_count, runs, text_bytes, unpack
 from carestrata.llm.words import Words, flat_bytes, slices
 from carestrata.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ class Vocabulary:
     """The distinct words of some texts in order of shard, and the number in them of each running word."""
 
     words: pa.Array
-    shard_edges: np.ndarray
+    shards: np.ndarray
     numbers: np.ndarray
 
     @classmethod
@@ -58,15 +58,13 @@ class Vocabulary:
         order = np.argsort(shard, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        edges = np.searchsorted(shard[order], np.arange(shards + 1))
-        return cls(encoded.dictionary.take(order), edges, place[encoded.indices.to_numpy()])
+        return cls(encoded.dictionary.take(order), shard[order], place[encoded.indices.to_numpy()])
 
     def by_shard(self) -> Iterator[tuple[int, int, int, bytes]]:
         """Each shard that has words here, the range of their numbers, and those words as one text."""
         data, offsets = flat_bytes(self.words)
-        for shard in np.flatnonzero(np.diff(self.shard_edges)).tolist():
-            first, stop = self.shard_edges[shard : shard + 2].tolist()
-            yield shard, first, stop, data[offsets[first] : offsets[stop]].tobytes()
+        for shard, own in runs(self.shards):
+            yield shard, own.start, own.stop, data[offsets[own.start] : offsets[own.stop]].tobytes()
 
 
 @dataclass(frozen=True)
@@ -222,7 +220,7 @@ def _tally_contexts(
             yield pa.record_batch([pa.array(column) for column in zip(*rows)], ["shard", "words", "keys", "counts"])
 
 
-def _classifier(core: _Core):
+def _classifier(core: _Core) -> Callable[..., Iterator[pa.RecordBatch]]:
     """The task that merges one shard's tallies, as they stream by, and moves each word to its class."""
     contexts = len(core.affinity) ** 2
 
