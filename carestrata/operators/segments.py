@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from carestrata.operators import matrix
 from carestrata.operators.joins import with_group_summary
 from carestrata.operators.kmeans import KMeans
-from carestrata.operators.kmeans_tasks import DISTANCE_DECIMALS
 from carestrata.operators.matrix import SEGMENTS
 from carestrata.operators.replies import SYMPTOM_TYPE
 from carestrata.operators.scaling import RECORD_SPACE, record_vectors, standardize
 from carestrata.sources.scratch import materialize
 
 SEED = 42
+# The audit compares squared distances at this precision, so that any tool can repeat it.
+AUDIT_DECIMALS = 9
 
 PATIENT_SPACE = {"z_risk": "avg_risk", "z_age": "age", "z_symptoms": "symptoms_per_record"}
 
@@ -115,8 +116,10 @@ def migration(labels: DataFrame) -> DataFrame:
 
 def audit_departments(vectors: DataFrame, iterations: int, k: int = SEGMENTS) -> DataFrame:
     """Department segments from a fixed start and a fixed number of iterations, summarised."""
-    model = KMeans(_COORDINATES, _BY_DEPARTMENT, k, max_iterations=iterations, tolerance=0)
-    scale = f"1e{DISTANCE_DECIMALS}"
+    model = KMeans(
+        _COORDINATES, _BY_DEPARTMENT, k, max_iterations=iterations, tolerance=0, distance_decimals=AUDIT_DECIMALS
+    )
+    scale = f"1e{AUDIT_DECIMALS}"
     return (
         model.assign(vectors, model.fit_from_first(vectors, "health_data_id"))
         .groupBy("department", "cluster")
@@ -130,24 +133,23 @@ def audit_departments(vectors: DataFrame, iterations: int, k: int = SEGMENTS) ->
 
 
 def compare_counts(vectors: DataFrame, counts: Sequence[int], seed: int = SEED) -> DataFrame:
-    """Inertia, explained share and extreme sizes for each cluster count that the data can fill."""
+    """Inertia, explained share and extreme sizes for each of `counts` up to the distinct vectors."""
     model = KMeans(_COORDINATES, seed=seed)
+    distinct = vectors.select(*_COORDINATES).distinct().count()
     centres = model.fit_each(vectors, "health_data_id", counts)
     trials = vectors.select(*_COORDINATES, F.explode(F.lit(list(counts))).alias("k"))
     fits = (
         model.for_each(counts)
-        .assign(trials, centres)
+        .assign(trials.where(F.col("k") <= distinct), centres)
         .groupBy("k", "cluster")
         .agg(F.count("*").alias("size"), F.expr(_spread()).alias("spread"))
         .groupBy("k")
         .agg(
-            F.count("*").alias("clusters"),
             F.sum("size").alias("records"),
             F.expr("sum(size * spread) AS inertia"),
             F.min("size").alias("smallest_cluster"),
             F.max("size").alias("largest_cluster"),
         )
-        .where("clusters = k")
     )
     overall = vectors.selectExpr(f"count(*) * ({_spread()}) AS total")
     return with_group_summary(fits, overall, []).selectExpr(

@@ -6,7 +6,8 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from carestrata.operators import segment_reports
+from carestrata.operators import segment_reports, segments
+from carestrata.operators.scaling import record_vectors
 from carestrata.plans import publish, segment
 from carestrata.queries import AS_OF, clustering, clustering_sql, preparation_sql, reports_sql
 from carestrata.queries.shared_sql import MATRIX
@@ -87,6 +88,29 @@ def test_a_trial_foretells_the_labels_of_its_job(spark, awkward_dir, trial, job)
     assert tuples(job(spark, awkward_dir), *columns) == foretold
 
 
+@pytest.mark.parametrize("trial", [clustering.kmeans_segments, clustering.department_segments])
+def test_a_trial_gives_the_distance_to_the_own_mean(spark, awkward_dir, trial):
+    known = {row["health_data_id"]: row for row in cases(awkward_dir)}
+    fitted = [row.asDict() for row in trial(spark, awkward_dir).collect()]
+    for department in {row.get("department") for row in fitted}:
+        own = [row for row in fitted if row.get("department") == department]
+        points = brute_force.record_vectors([known[row["health_data_id"]] for row in own])
+        labels = np.array([row["cluster"] for row in own])
+        means = np.array([points[labels == label].mean(axis=0) for label in labels])
+        assert [row["distance"] for row in own] == pytest.approx(np.linalg.norm(points - means, axis=1), abs=1e-6)
+
+
+def test_a_far_outlier_costs_no_cluster_and_no_count(warehouse):
+    store_with(warehouse, [(str(age), "0.5", "A") for age in (*range(20, 90, 10), 19850412000)])
+    complete = segments.clustering_cases(warehouse.read(RECORDS.name), warehouse.read(FEATURES.name))
+    ages, labels = np.array(tuples(segments.segment_records(complete).labels, "age", "cluster")).T
+    brute_force.assert_converged(ages[:, None], labels.astype(int))
+    fits = segments.compare_counts(record_vectors(complete), range(2, 10))
+    assert [(k, smallest >= 1) for k, smallest in tuples(fits, "k", "smallest_cluster")] == [
+        (k, True) for k in range(2, 9)
+    ]
+
+
 def test_patient_segments_fit_well(spark, folder):
     labelled = clustering.patient_segments(spark, folder)
     assert_matches_sql(labelled.drop("cluster"), folder, clustering_sql.PATIENT_PROFILES)
