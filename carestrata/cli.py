@@ -10,14 +10,16 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carestrata.functions.names import STORE_URI
+from carestrata.functions.names import NOTE_FOLDER, OLD_STYLE_CUSTOMER, STORE_URI
 from carestrata.functions.values import as_utc
 from carestrata.operators import catalog as catalog_ops
-from carestrata.operators import offline_client, segments
-from carestrata.operators.inference import HostedModel, Model, RecordedModel
+from carestrata.operators import segments
+from carestrata.operators.inference import CALLS_PER_WAVE, HostedModel, Model, RecordedByText, RecordedModel
 from carestrata.operators.matrix import SEGMENTS
-from carestrata.plans import catalog, extract, land, maintain, runs, segment, storage, summaries
+from carestrata.operators.replies import EXTRACTION_METHOD
+from carestrata.plans import adopt, catalog, extract, land, maintain, refile, runs, segment, storage, summaries
 from carestrata.plans.publish import Publication
 from carestrata.queries import (
     audits,
@@ -31,9 +33,9 @@ from carestrata.queries import (
     reports,
     streams,
 )
-from carestrata.schema import DECLARED, FEATURES, OBJECTS, RECORDS, RELATIONAL, REPLIES
+from carestrata.schema import CORPUS_REPLIES, DECLARED, FEATURES, OBJECTS, RECORDS, RELATIONAL, REPLIES
 from carestrata.session import build_session
-from carestrata.sources import note_files
+from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.tables import FORMATS, exported_tables, read_path, write_path
 from carestrata.sources.warehouse import MissingTable, Warehouse
 from carestrata.streaming import monitors, notes
@@ -55,12 +57,15 @@ _OPTIONS = {
     "--file-order": {"action": "store_true", "help": "order a Parquet corpus that has no pos"},
     "--limit": {"type": int, "help": "land only this many notes"},
     "--note-files": {"help": "folder with one file per note, instead of the warehouse's objects"},
+    "--prefix": {"default": NOTE_FOLDER, "help": "list only the note files whose names start so"},
     "--listing": {"help": "Parquet table of note objects, instead of the warehouse's"},
     "--store-uri": {"default": STORE_URI, "help": "precedes object names in catalog paths and ids"},
     "--dry-run": {"action": "store_true", "help": "count outcomes and change nothing"},
     "--client": {"help": "package.module:factory, which returns a model client"},
     "--recorded": {"help": "Parquet table of recorded replies to use as the model"},
-    "--offline": {"action": "store_true", "help": "use the keyword client, for trial runs"},
+    "--recorded-by-text": {"help": "the same, with each note named by the MD5 of its text"},
+    "--method": {"default": EXTRACTION_METHOD, "help": "stored as each feature's extraction method"},
+    "--calls-per-wave": {"type": int, "default": CALLS_PER_WAVE, "help": "the most calls that a stop can lose"},
     "--model-version": {"help": "stored with each reply; by default the name of the client"},
     "--tasks": {"type": int, "help": "tasks that call the model"},
     "--threads": {"type": int, "default": 1, "help": "calls in flight per task"},
@@ -71,6 +76,8 @@ _OPTIONS = {
     "--incremental": {"action": "store_true", "help": "read only newly appended features"},
     "--write-back": {"action": "store_true", "help": "put the new labels into the catalog"},
     "--where": {"required": True, "help": "SQL condition that selects the rows"},
+    "--rows-only": {"action": "store_true", "help": "keep other rows that share a selected row's key"},
+    "--false-id": {"default": OLD_STYLE_CUSTOMER, "help": "the customer whose notes are misfiled"},
     "--output": {"help": "new folder for the result; without it, the first rows are shown"},
     "table": {"choices": RELATIONAL, "metavar": "TABLE"},
     "path": {},
@@ -80,8 +87,9 @@ _OPTIONS = {
 
 _CORPUS = ("--corpus", "--format", "--file-order", "--seed")
 _OBJECTS = ("--note-files", "--listing", "--store-uri")
-_MODEL = ("--client", "--recorded", "--offline", "--model-version")
-_CALLS = ("--tasks", "--threads", "--retries")
+_LISTED = (*_OBJECTS, "--prefix")
+_MODEL = ("--client", "--recorded", "--recorded-by-text", "--model-version")
+_CALLS = ("--tasks", "--threads", "--retries", "--calls-per-wave")
 _RUN = ("--warehouse", "--run-time")
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -150,6 +158,12 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     maintain.load(Warehouse(spark, args.warehouse), table, raw, args.run_time)
 
 
+@_command("adopt", "--warehouse", "path")
+def _adopt(spark: SparkSession, args: Arguments) -> None:
+    """Load a whole export into a new warehouse in which every constraint holds."""
+    adopt.adopt(Warehouse(spark, args.warehouse), args.path).orderBy("table_name", "outcome").show(200)
+
+
 @_command("land", *_RUN, *_CORPUS, "--limit")
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Deduplicate a corpus and land one JSON document per note."""
@@ -161,34 +175,48 @@ def _land(spark: SparkSession, args: Arguments) -> None:
 def _export_notes(spark: SparkSession, args: Arguments) -> None:
     """Write the landed documents as one file per note."""
     objects = Warehouse(spark, args.warehouse).read(OBJECTS.name)
-    print(f"Wrote {note_files.write_note_files(objects, args.path)} files")
+    print(f"Wrote {NoteFolder(spark, args.path).write(objects)} files")
 
 
-@_command("catalog", *_RUN, *_OBJECTS, "--dry-run")
+@_command("catalog", *_RUN, *_LISTED, "--dry-run")
 def _catalog(spark: SparkSession, args: Arguments) -> None:
     """Insert a health record for every new note object."""
     warehouse = Warehouse(spark, args.warehouse)
     objects = _objects(warehouse, args)
     if args.dry_run:
-        triaged = catalog_ops.triage(objects, warehouse.read_or_empty(RECORDS), args.store_uri)
-        catalog_ops.outcome_totals(triaged).show()
+        catalog_ops.outcome_totals(catalog.triage(warehouse, objects, args.store_uri)).show()
     else:
         catalog.catalog(warehouse, objects, args.run_time, args.store_uri)
 
 
-@_command("extract", *_RUN, *_OBJECTS, *_MODEL, *_CALLS, "--batch-size")
+@_command("refile", "--warehouse", *_OBJECTS, "--false-id")
+def _refile(spark: SparkSession, args: Arguments) -> None:
+    """Move the notes of a false customer to the customers that their bodies name."""
+    warehouse = Warehouse(spark, args.warehouse)
+    report = refile.refile(warehouse, _objects(warehouse, args), args.false_id, args.store_uri)
+    report.groupBy("refiled", "customer_added").count().show()
+
+
+@_command("ask", *_RUN, *_OBJECTS, *_MODEL, *_CALLS, "--batch-size")
+def _ask(spark: SparkSession, args: Arguments) -> None:
+    """Store the model's replies about pending notes, without making features of them."""
+    warehouse, model = Warehouse(spark, args.warehouse), _model(spark, args)
+    extract.ask_pending(warehouse, _objects(warehouse, args), model, args.run_time, args.batch_size, args.store_uri)
+
+
+@_command("extract", *_RUN, *_OBJECTS, *_MODEL, *_CALLS, "--batch-size", "--method")
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Turn pending notes into features."""
     warehouse, model = Warehouse(spark, args.warehouse), _model(spark, args)
     extract.process_pending(
-        warehouse, _objects(warehouse, args), model, args.run_time, args.batch_size, args.store_uri
+        warehouse, _objects(warehouse, args), model, args.run_time, args.batch_size, args.store_uri, args.method
     )
 
 
-@_command("replay", "--warehouse")
+@_command("replay", "--warehouse", "--method")
 def _replay(spark: SparkSession, args: Arguments) -> None:
     """Insert the features of stored replies that the feature store lacks."""
-    extract.replay(Warehouse(spark, args.warehouse))
+    extract.replay(Warehouse(spark, args.warehouse), args.method)
 
 
 @_command("summarize", "--warehouse", "--incremental")
@@ -198,11 +226,13 @@ def _summarize(spark: SparkSession, args: Arguments) -> None:
     refresh(Warehouse(spark, args.warehouse))
 
 
-@_command("nightly", *_RUN, *_OBJECTS, *_MODEL, *_CALLS)
+@_command("nightly", *_RUN, *_LISTED, *_MODEL, *_CALLS, "--batch-size", "--method")
 def _nightly(spark: SparkSession, args: Arguments) -> None:
     """Catalog, extract and summarize."""
     warehouse, model = Warehouse(spark, args.warehouse), _model(spark, args)
-    runs.nightly(warehouse, _objects(warehouse, args), model, args.run_time, args.store_uri)
+    runs.nightly(
+        warehouse, _objects(warehouse, args), model, args.run_time, args.store_uri, args.method, args.batch_size
+    )
 
 
 @_command("segment", *_RUN, "--reports", "-k", "--seed")
@@ -238,12 +268,12 @@ def _publish(spark: SparkSession, args: Arguments) -> int:
     return _status(segment.publish_stored(warehouse, args.reports, args.k, args.run_time))
 
 
-@_command("run-all", *_RUN, *_CORPUS, *_MODEL, *_CALLS, "--reports", "-k")
+@_command("run-all", *_RUN, *_CORPUS, *_MODEL, *_CALLS, "--method", "--reports", "-k")
 def _run_all(spark: SparkSession, args: Arguments) -> int:
     """Go from a corpus to published reports."""
     warehouse, model = Warehouse(spark, args.warehouse), _model(spark, args)
     result = runs.from_corpus(
-        _corpus(spark, args), warehouse, model, args.reports, args.k, args.seed, args.run_time
+        _corpus(spark, args), warehouse, model, args.reports, args.k, args.seed, args.run_time, args.method
     )
     return _status(result.publications)
 
@@ -261,12 +291,16 @@ def _fill_defaults(spark: SparkSession, args: Arguments) -> None:
     maintain.fill_defaults(Warehouse(spark, args.warehouse), run_time=args.run_time)
 
 
-@_command("delete", "--warehouse", "table", "--where")
+@_command("delete", "--warehouse", "table", "--where", "--rows-only")
 def _delete(spark: SparkSession, args: Arguments) -> None:
     """Delete rows with their descendants, refusing those that other rows still need."""
     warehouse = Warehouse(spark, args.warehouse)
-    requests = warehouse.read(args.table).where(args.where)
-    maintain.delete(warehouse, RELATIONAL[args.table], requests).groupBy("outcome").count().show()
+    table = RELATIONAL[args.table]
+    if args.rows_only:
+        maintain.delete_where(warehouse, table, F.expr(args.where)).groupBy().sum().show()
+    else:
+        requests = warehouse.read(table.name).where(args.where)
+        maintain.delete(warehouse, table, requests).groupBy("outcome").count().show()
 
 
 @_command("remove-orphans", "--warehouse")
@@ -298,11 +332,11 @@ def _stream_catalog(spark: SparkSession, args: Arguments) -> None:
     notes.catalog_arrivals(warehouse, _arrivals(spark, args), args.run_time, args.store_uri)
 
 
-@_command("stream-notes", *_RUN, *_OBJECTS, *_MODEL, *_CALLS, "--max-files")
+@_command("stream-notes", *_RUN, *_OBJECTS, *_MODEL, *_CALLS, "--method", "--max-files")
 def _stream_notes(spark: SparkSession, args: Arguments) -> None:
     """Catalog and extract the objects that arrived since the last call."""
     warehouse, model = Warehouse(spark, args.warehouse), _model(spark, args)
-    notes.process_arrivals(warehouse, _arrivals(spark, args), model, args.run_time, args.store_uri)
+    notes.process_arrivals(warehouse, _arrivals(spark, args), model, args.run_time, args.store_uri, args.method)
 
 
 @_command("stream-summary", "--warehouse", "path", "--max-files")
@@ -341,9 +375,9 @@ def _corpus(spark: SparkSession, args: Arguments) -> DataFrame:
     return land.read_corpus(spark, args.corpus, args.format)
 
 
-def _objects(warehouse: Warehouse, args: Arguments) -> DataFrame:
+def _objects(warehouse: Warehouse, args: Arguments) -> catalog.Objects:
     if args.note_files:
-        return note_files.read_note_files(warehouse.spark, args.note_files)
+        return NoteFolder(warehouse.spark, args.note_files, getattr(args, "prefix", NOTE_FOLDER))
     if args.listing:
         return read_path(warehouse.spark, args.listing, OBJECTS)
     return warehouse.read(OBJECTS.name)
@@ -351,21 +385,26 @@ def _objects(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def _arrivals(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.note_files:
-        return note_files.stream_note_files(spark, args.note_files, args.max_files)
+        return NoteFolder(spark, args.note_files).stream(args.max_files)
     if args.listing:
         return stream_path(spark, args.listing, OBJECTS, args.max_files)
     raise SystemExit("Say where objects arrive, with --note-files or --listing.")
 
 
 def _model(spark: SparkSession, args: Arguments) -> Model:
-    if sum(map(bool, (args.client, args.recorded, args.offline))) != 1:
-        raise SystemExit("Choose a model with exactly one of --client, --recorded and --offline.")
+    if sum(map(bool, (args.client, args.recorded, args.recorded_by_text))) != 1:
+        raise SystemExit("Choose a model with exactly one of --client, --recorded and --recorded-by-text.")
     if args.recorded:
         return RecordedModel(read_path(spark, args.recorded, REPLIES))
-    connect = pkgutil.resolve_name(args.client) if args.client else offline_client.KeywordClient
-    version = args.model_version or args.client or offline_client.VERSION
+    if args.recorded_by_text:
+        return RecordedByText(read_path(spark, args.recorded_by_text, CORPUS_REPLIES))
     return HostedModel(
-        connect, version, tasks=args.tasks, threads=args.threads, retries=args.retries
+        pkgutil.resolve_name(args.client),
+        args.model_version or args.client,
+        tasks=args.tasks,
+        threads=args.threads,
+        retries=args.retries,
+        calls_per_wave=args.calls_per_wave,
     )
 
 

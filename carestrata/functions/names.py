@@ -16,6 +16,8 @@ NOTE_FOLDER = "clinical_notes/"
 NOTE_SEPARATOR = "_note_"
 NOTE_SUFFIX = ".json"
 CUSTOMER_ID_FORMAT = "CUST_%06d"
+# What `customer_piece` makes of such an id in an old-style name.
+OLD_STYLE_CUSTOMER = "CUST"
 
 FIRST_NOTE_DATE = date(2018, 1, 1)
 LAST_NOTE_DATE = date(2023, 12, 31)
@@ -48,8 +50,8 @@ def object_uri(object_name: Column | str, store_uri: str = STORE_URI) -> Column:
     return F.concat(F.lit(store_uri), object_name)
 
 
-def is_note_object(object_name: Column) -> Column:
-    return object_name.startswith(NOTE_FOLDER) & object_name.endswith(NOTE_SUFFIX)
+def is_note_object(object_name: Column, prefix: str = NOTE_FOLDER) -> Column:
+    return object_name.startswith(prefix) & object_name.endswith(NOTE_SUFFIX)
 
 
 def base_name(object_name: Column | str) -> Column:

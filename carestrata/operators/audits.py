@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.names import stable_id
 from carestrata.functions.values import gender_code, plain_number
-from carestrata.operators.matrix import features_for, measures
+from carestrata.operators.joins import lookup_join
+from carestrata.operators.matrix import features_for
+from carestrata.operators.replies import EXTRACTION_METHOD
+
+# Each audited attribute's feature name.
+_AUDITED = {"age": "age", "gender": "gender", "diagnosis": "primary_diagnosis"}
+# Whole years, in texts such as `45`, `45.5`, `45 years` and `45-year-old`.
+_YEARS = r"\A0*([0-9]+)(?:[.][0-9]*)?(?:[ -]?(?:years?|yrs?)(?:[ -]old)?)?\z"
 
 
 def foreign_record_ids(records: DataFrame) -> DataFrame:
@@ -40,31 +47,44 @@ def gender_spellings(features: DataFrame) -> DataFrame:
     return features_for(features, "gender_encoded").groupBy("feature_value").agg(code, _features())
 
 
-def coder_agreement(records: DataFrame, features: DataFrame) -> DataFrame:
-    """How often the extracted age, gender and diagnosis equal what a coder entered on the record."""
-    coded = records.selectExpr(
-        "health_data_id",
-        "age AS coded_age",
-        "CASE sex WHEN 'M' THEN 1 WHEN 'F' THEN 0 END AS coded_gender",
-        "diagnosis",
-    )
-    agreements = {
-        "age": "floor(age) = coded_age",
-        "gender": "gender_encoded = coded_gender",
-        "diagnosis": "lower(extracted_diagnosis) = lower(diagnosis)",
-    }
-    counts = ", ".join(
-        f"struct('{name}' AS attribute, count({test}) AS compared, count_if({test}) AS agreeing)"
-        for name, test in agreements.items()
+def coder_agreement(records: DataFrame, features: DataFrame, method: str = EXTRACTION_METHOD) -> DataFrame:
+    """How often the ages, genders and diagnoses that `method` extracted equal what a coder entered.
+
+    Every extracted value counts whose record has a readable entry by a coder. Both sides are read for
+    their meaning, so `M` equals ` male` and `45 years` equals 45. Extracted values that mean nothing
+    comparable, such as `Unknown` for a gender, count as `unreadable` rather than as errors.
+    """
+    extracted = (
+        features.where((F.col("extraction_method") == method) & F.col("feature_name").isin(*_AUDITED.values()))
+        .groupBy("health_data_id", "feature_name", "feature_value")
+        .agg(_features())
     )
+    coded = records.selectExpr("health_data_id", "string(age) AS age", "sex AS gender", "diagnosis")
+
+    def counts(attribute: str) -> Column:
+        model, coder = _meaning(attribute, "feature_value"), _meaning(attribute, attribute)
+        audited = (F.col("feature_name") == _AUDITED[attribute]) & coder.isNotNull()
+        tests = {"compared": model.isNotNull(), "agreeing": model == coder, "unreadable": model.isNull()}
+        totals = {name: F.sum(F.when(audited & test, F.col("features"))) for name, test in tests.items()}
+        return F.struct(
+            F.lit(attribute).alias("attribute"), *(F.zeroifnull(total).alias(name) for name, total in totals.items())
+        )
+
     return (
-        measures(features, "age", "gender_encoded", "extracted_diagnosis")
-        .join(coded, "health_data_id")
-        .selectExpr(f"array({counts}) AS counts")
+        lookup_join(extracted, coded, ["health_data_id"])
+        .select(F.array(*map(counts, _AUDITED)).alias("counts"))
         .selectExpr("inline(counts)")
         .selectExpr("*", "try_divide(agreeing, compared) AS agreement")
     )
 
 
+def _meaning(attribute: str, column: str) -> Column:
+    """A value in the one spelling under which it is compared, or null if it has none."""
+    text = F.lower(F.regexp_replace(column, r"\A\s+|\s+\z", ""))
+    if attribute == "gender":
+        return F.when(text.isin("m", "male", "man"), "m").when(text.isin("f", "female", "woman"), "f")
+    return F.nullif(F.regexp_extract(text, _YEARS, 1) if attribute == "age" else text, F.lit(""))
+
+
 def _features() -> Column:
     return F.count("*").alias("features")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions import names
-from carestrata.functions.names import STORE_URI
+from carestrata.functions.names import NOTE_FOLDER, STORE_URI
 from carestrata.operators.constraints import with_defaults
 from carestrata.operators.joins import absent_from, known_keys, lookup_join
 from carestrata.operators.records import CLINICAL_NOTE, clinical_notes
@@ -88,7 +88,9 @@ def naming_report(objects: DataFrame) -> DataFrame:
     )
 
 
-def triage(objects: DataFrame, records: DataFrame, store_uri: str = STORE_URI) -> DataFrame:
+def triage(
+    objects: DataFrame, records: DataFrame, store_uri: str = STORE_URI, prefix: str = NOTE_FOLDER
+) -> DataFrame:
     """Each listed name with its size and customer, its `outcome` and, if rejected, the `reason`."""
     listed = objects.select(names.stable_id(names.object_uri("object_name", store_uri)).alias(RECORDS.key))
     catalogued = known_keys(records, listed, [RECORDS.key]).withColumn("catalogued", F.lit(True))
@@ -96,7 +98,7 @@ def triage(objects: DataFrame, records: DataFrame, store_uri: str = STORE_URI) -
         _too_long("customer_id"), "customer_id_too_long"
     )
     outcome = (
-        F.when(~names.is_note_object(F.col("object_name")), "ignored")
+        F.when(~names.is_note_object(F.col("object_name"), prefix), "ignored")
         .when(F.col("catalogued"), "skipped")
         .when(fault.isNotNull(), "rejected")
         .otherwise("inserted")
@@ -138,9 +140,9 @@ def new_records(triaged: DataFrame, run_time: datetime, store_uri: str = STORE_U
     return with_defaults(conform(described, RECORDS), RECORDS, run_time)
 
 
-def missing_customers(named: DataFrame, customers: DataFrame) -> DataFrame:
-    """A placeholder for each storable id that note names mention and `customers` lacks."""
-    mentioned = note_objects(named).where(~_too_long("customer_id")).select("customer_id")
+def placeholder_customers(notes: DataFrame, customers: DataFrame) -> DataFrame:
+    """A placeholder for each storable `customer_id` of `notes` that `customers` lacks."""
+    mentioned = notes.where(~_too_long("customer_id")).select("customer_id")
     placeholder = {column: F.lit(value) for column, value in PLACEHOLDER_NAME.items()}
     missing = absent_from(mentioned, customers, ["customer_id"])
     return conform(missing.withColumns(placeholder), CUSTOMERS)

@@ -11,6 +11,8 @@ from carestrata.operators.ordering import top_per_group, with_previous
 from carestrata.operators.records import latest_per_customer
 from carestrata.operators.sizing import measured
 
+DAYS_PER_YEAR = 365.25
+
 _CATEGORIES_PER_TASK = 64
 
 
@@ -48,6 +50,38 @@ def highest_risk_patients(scored: DataFrame, customers: DataFrame, limit: int) -
     )
 
 
+def risk_trends(records: DataFrame, features: DataFrame) -> DataFrame:
+    """First, last and peak risk, and its least-squares slope, per customer scored on two or more dates.
+
+    All figures are aggregates that merge, so a customer with very many records is reduced in place.
+    """
+    dated = records.select("health_data_id", "customer_id", "collection_date").dropna()
+    visit = F.struct("collection_date", "health_data_id", "risk_score")
+    return (
+        dated.join(measures(features, "risk_score").dropna(), "health_data_id")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("records"),
+            F.min(visit).alias("earliest"),
+            F.max(visit).alias("latest"),
+            F.min("risk_score").alias("lowest_risk"),
+            F.max("risk_score").alias("peak_risk"),
+            F.regr_slope("risk_score", F.unix_date("collection_date")).alias("per_day"),
+        )
+        .where("earliest.collection_date < latest.collection_date")
+        .selectExpr(
+            "customer_id",
+            "records",
+            "earliest.collection_date AS first_date",
+            "latest.collection_date AS last_date",
+            "earliest.risk_score AS first_risk",
+            "latest.risk_score AS last_risk",
+            "peak_risk",
+            f"IF(lowest_risk = peak_risk, 0D, per_day * {DAYS_PER_YEAR}D) AS risk_per_year",
+        )
+    )
+
+
 def patient_flow(records: DataFrame, features: DataFrame) -> DataFrame:
     """Moves between the departments of each customer's consecutive dated records."""
     dated = records.select("health_data_id", "customer_id", "collection_date").dropna()

@@ -161,28 +161,55 @@ def screen_load(load: DataFrame, table: Table, tables: Tables) -> DataFrame:
     if table.name in tables:
         stored = narrowed_to(tables[table.name], rows, [table.key]).select(given)
         versions = versions.unionByName(stored.subtract(versions))
-    contested = versions.groupBy(table.key).count().where("count > 1")
-
-    # Only offending values are joined back: they are few, however hot the good ones are.
-    offenders = {table.key: contested}
-    for link in table.foreign_keys:
-        parents = tables[link.parent].select(F.col(RELATIONAL[link.parent].key).alias(link.name))
-        offenders[link.name] = rows.select(link.name).distinct().join(parents, link.name, "anti")
-    flagged = rows
-    for column, values in offenders.items():
-        flags = measured(values.selectExpr(column, f"true AS _bad_{column}"))
-        flagged = lookup_join(flagged, flags, [column], "left")
-
+    flagged = _with_flags(rows, table, versions, {"missing": tables})
     tests = [
         _any(_is_missing(field) for field in table.fields if field.required and not field.default),
-        f"_bad_{table.key}",
+        "_contested",
         _any(_too_long(field) for field in table.fields if field.max_length),
         *(_out_of_bounds(field) for field in table.fields if field.bounds),
-        _any(f"_bad_{link.name}" for link in table.foreign_keys),
-        "true",
+        _any(f"_missing_{link.name}" for link in table.foreign_keys),
     ]
-    cases = (f"WHEN {test} THEN '{name}'" for test, name in zip(tests, load_outcomes(table)))
-    return flagged.selectExpr(*table.columns, "copies", f"CASE {' '.join(cases)} END AS outcome")
+    return _with_outcome(flagged, table, dict(zip(load_outcomes(table), tests)))
+
+
+def screen_export(export: DataFrame, table: Table, given: Tables, accepted: Tables) -> DataFrame:
+    """`screen_load` for a table that is exported together with its parents.
+
+    An export is a whole stored table, so even columns with a default are required. A reference to one
+    of the `given` parent rows that is not among the `accepted` ones gives `parent_rejected`.
+    """
+    rows = measured(export.groupBy(*table.columns).agg(F.count("*").alias("copies")))
+    tests = {
+        "missing_value": _any(_is_missing(field) for field in table.fields if field.required),
+        "duplicate_key": "_contested",
+        "too_long": _any(_too_long(field) for field in table.fields if field.max_length),
+        "bad_number": _any(_out_of_bounds(field) for field in table.fields if field.bounds),
+        "missing_parent": _any(f"_missing_{link.name}" for link in table.foreign_keys),
+        "parent_rejected": _any(f"_rejected_{link.name}" for link in table.foreign_keys),
+    }
+    return _with_outcome(_with_flags(rows, table, rows, {"missing": given, "rejected": accepted}), table, tests)
+
+
+def _with_flags(rows: DataFrame, table: Table, versions: DataFrame, parents: Mapping[str, Tables]) -> DataFrame:
+    """Flag keys with several `versions` as `_contested`, and references that a set of `parents` lacks.
+
+    Only offending values are joined back: they are few, however hot the good ones are.
+    """
+    contested = versions.groupBy(table.key).count().where("count > 1").selectExpr(table.key, "true AS _contested")
+    flagged = lookup_join(rows, measured(contested), [table.key], "left")
+    for link in table.foreign_keys:
+        values, flags = rows.select(link.name).distinct(), [f"_{flag}_{link.name}" for flag in parents]
+        for flag, tables in zip(flags, parents.values()):
+            keys = tables[link.parent].select(F.col(RELATIONAL[link.parent].key).alias(link.name)).distinct()
+            values = values.join(keys.withColumn(flag, F.lit(False)), link.name, "left")
+        offending = values.fillna(True, flags).where(_any(flags))
+        flagged = lookup_join(flagged, measured(offending), [link.name], "left")
+    return flagged
+
+
+def _with_outcome(flagged: DataFrame, table: Table, tests: Mapping[str, str]) -> DataFrame:
+    cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items())
+    return flagged.selectExpr(*table.columns, "copies", f"CASE {cases} ELSE 'loaded' END AS outcome")
 
 
 def _identity(name: str) -> list[str]:

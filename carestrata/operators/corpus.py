@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions import names
 from carestrata.functions.values import timestamp
-from carestrata.operators.ordering import with_integer_rank, with_rank
+from carestrata.operators.ordering import with_integer_rank
 
 
 def first_positions(corpus: DataFrame) -> DataFrame:
@@ -23,11 +23,9 @@ def numbered_notes(corpus: DataFrame, limit: int | None = None) -> DataFrame:
     `limit` applies after deduplication; none or 0 keeps all. Only positions are deduplicated and
     sorted, and the text joins them last, on a key that is unique on both sides.
     """
-    kept = first_positions(corpus)
+    numbered = with_integer_rank(first_positions(corpus), "pos", "note_number")
     if limit:
-        numbered = with_rank(kept.orderBy("pos").limit(limit), [], ["pos"], "note_number")
-    else:
-        numbered = with_integer_rank(kept, "pos", "note_number")
+        numbered = numbered.where(F.col("note_number") < limit)
     return corpus.join(numbered, "pos").select("note_number", "pos", "idx", "note")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.constraints import Tables
@@ -78,6 +78,32 @@ def cascade(tables: Tables, table: Table, requests: DataFrame) -> Deletion:
     return Deletion(report.withColumnRenamed("_request", table.key), remaining)
 
 
+def rows_where(tables: Tables, table: Table, condition: Column) -> Deletion:
+    """Delete the rows of `table` that meet `condition`, where keys may be repeated or null.
+
+    Only a key that loses all its rows is a request to `cascade`, so no new orphan arises. The report
+    has a row per key that meets the condition, with `rows_deleted`, `rows_kept` and the counts of
+    `cascade`. Null keys form one row of it, and are related to no other row.
+    """
+    rows, key, doomed = tables[table.name], table.key, condition.eqNullSafe(True)
+    touched = materialize(
+        rows.groupBy(key)
+        .agg(F.count_if(doomed).alias("matching"), F.count_if(~doomed & F.isnotnull(key)).alias("others"))
+        .where("matching > 0")
+    )
+    planned = cascade(tables, table, touched.where("others = 0").dropna())
+    refused = planned.report.where("outcome = 'refused'").select(key)
+    staying = rows.where(~doomed).unionByName(lookup_join(rows.where(doomed), refused, [key], "left_semi"))
+    counters = planned.report.drop(key, "outcome").columns
+    report = touched.join(planned.report, key, "left").fillna(0, counters).select(
+        key,
+        F.expr(f"IF({_BLOCKING} > 0, 0, matching) AS rows_deleted"),
+        F.expr(f"IF({_BLOCKING} > 0, matching, others) AS rows_kept"),
+        *counters,
+    )
+    return Deletion(report, planned.remaining | {table.name: staying})
+
+
 def orphans(tables: Tables, *chain: Table) -> Deletion:
     """Remove rows detached from their parent, down a `chain` of tables that each own the next.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.values import round_half_even
 from carestrata.operators import quantiles
-from carestrata.operators.matrix import SEGMENTS
+from carestrata.operators.matrix import SEGMENTS, in_eligible_departments
 from carestrata.operators.sizing import measured
 
 _SEGMENT = ["department", "cluster"]
@@ -84,9 +84,9 @@ def digest(stats: DataFrame) -> DataFrame:
     )
 
 
-def risk_values(points: DataFrame) -> DataFrame:
+def risk_values(points: DataFrame, k: int = SEGMENTS) -> DataFrame:
     """Every risk score with its department and cluster label: what `risk_box` summarises."""
-    return _with_department(points).selectExpr(
+    return in_eligible_departments(points, k).selectExpr(
         "health_data_id", "department", _CLUSTER_LABEL, "risk_score"
     )
 

@@ -12,12 +12,12 @@ from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from carestrata.functions.values import timestamp
-from carestrata.operators.joins import narrowed_to
+from carestrata.operators.joins import lookup_join, narrowed_to
 from carestrata.operators.replies import DEPARTMENTS, latest_calls
 from carestrata.schema import REPLIES
 from carestrata.sources.tables import conform
@@ -33,6 +33,8 @@ Use exactly these keys, and null wherever the note does not say:
 # Stands between the prompt and the note in every request.
 NOTE_HEADING = "\n\nClinical Note:\n"
 
+CALLS_PER_WAVE = 1_000_000
+
 _CALL = pa.schema(
     {
         "health_data_id": pa.string(),
@@ -57,10 +59,19 @@ Client = Callable[[str, GenerationSettings], str]
 
 
 class Model(Protocol):
-    """Anything that can answer a table of notes."""
+    """Anything that can answer a table of notes.
+
+    `calls_per_wave` is how many calls may be made before their replies are stored. It is none for a
+    model whose answers cost nothing to get again.
+    """
+
+    calls_per_wave: int | None
+
+    def needs(self, text: Column) -> Column:
+        """What `ask` needs of a note's text. Nothing more of it is shuffled or stored."""
 
     def ask(self, notes: DataFrame, run_time: datetime) -> DataFrame:
-        """For `(health_data_id, text)` rows, one reply-log row each, dated `run_time`."""
+        """For `(health_data_id, text)` rows, at most one reply-log row each."""
 
 
 @dataclass(frozen=True)
@@ -72,6 +83,7 @@ class HostedModel:
     to stay within a service's rate limit; with several threads the client must be thread-safe.
     A call that raises is tried `retries` more times, after pauses that double, and then becomes an
     error row. An error in `connect` fails the task, since it says nothing about any note.
+    A stop loses at most `calls_per_wave` calls.
     """
 
     connect: Callable[[], Client]
@@ -82,6 +94,10 @@ class HostedModel:
     threads: int = 1
     retries: int = 0
     pause_seconds: float = 1.0
+    calls_per_wave: int = CALLS_PER_WAVE
+
+    def needs(self, text: Column) -> Column:
+        return text
 
     def ask(self, notes: DataFrame, run_time: datetime) -> DataFrame:
         # Calls are slow and notes are small, so partitions sized by bytes would be far too few.
@@ -137,16 +153,31 @@ class RecordedModel:
     """
 
     replies: DataFrame
+    calls_per_wave = None
+
+    def needs(self, text: Column) -> Column:
+        return F.lit(None).cast("string")
 
     def ask(self, notes: DataFrame, run_time: datetime) -> DataFrame:
+        """The recorded rows as they are, failed or not. A note that was never asked about has none."""
         asked = notes.select("health_data_id")
         recorded = latest_calls(narrowed_to(self.replies, asked, ["health_data_id"]))
-        new_id = F.xxhash64("health_data_id", timestamp(run_time))
-        calls = asked.join(recorded, "health_data_id", "left").withColumns(
-            {
-                "reply_id": F.coalesce("reply_id", new_id),
-                "replied_at": timestamp(run_time),
-                "error": F.expr("IF(reply IS NULL, coalesce(error, 'no recorded reply'), NULL)"),
-            }
-        )
-        return conform(calls, REPLIES)
+        return conform(recorded.join(asked, "health_data_id", "left_semi"), REPLIES)
+
+
+@dataclass(frozen=True)
+class RecordedByText:
+    """`RecordedModel` for calls made before the notes had ids, which name a text by its `note_md5`."""
+
+    replies: DataFrame
+    calls_per_wave = None
+
+    def needs(self, text: Column) -> Column:
+        return F.md5(text)
+
+    def ask(self, notes: DataFrame, run_time: datetime) -> DataFrame:
+        """Equal texts share a call, so each note's row gets a `reply_id` of its own."""
+        asked = notes.selectExpr("health_data_id", "text AS note_md5")
+        recorded = latest_calls(narrowed_to(self.replies, asked, ["note_md5"]), "note_md5")
+        calls = lookup_join(asked, recorded, ["note_md5"], carries_text=True)
+        return conform(calls.withColumn("reply_id", F.xxhash64("health_data_id", "reply_id")), REPLIES)

@@ -27,7 +27,7 @@ _BLOOM_KEY_BYTES = 2**30
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", carries_text: bool = False
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup` that has at most one row per key.
 
@@ -35,13 +35,16 @@ def lookup_join(
     Otherwise the rows of each hot key, null included, are spread over many shuffle partitions and
     only that key's lookup row is repeated. Every route gives the result of a plain join. Salts are
     hashed from whole rows, so `rows` should hold only the columns that are needed.
+
+    A lookup that `carries_text` is never broadcast, since text can be any multiple of its file size.
     """
     keys = list(keys)
-    if is_small(lookup):
+    if not carries_text and is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if is_small(rows):
-        return rows.join(narrowed_to(lookup, rows, keys), keys, how)
+        return rows.join(lookup.hint("merge") if carries_text else narrowed_to(lookup, rows, keys), keys, how)
     hot = _salts_of_hot_keys(rows, keys)
+    lookup = lookup.hint("merge") if carries_text else lookup
     if not hot:
         return rows.join(lookup, keys, how)
     hashes = ", ".join(f"{hashed}L" for hashed in hot)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.values import UNKNOWN_GENDER, gender_code, plain_number
+from carestrata.operators.joins import with_group_summary
+from carestrata.operators.sizing import measured
 
 SEGMENTS = 4
 CLUSTERED = "CLUSTERED"
@@ -115,6 +117,13 @@ def department_sizes(cases: DataFrame, k: int = SEGMENTS) -> DataFrame:
     return counted.selectExpr("department", "count AS records", f"count >= {k} AS eligible")
 
 
+def in_eligible_departments(cases: DataFrame, k: int = SEGMENTS) -> DataFrame:
+    """The `cases` of the departments that have at least `k` of them."""
+    cases = measured(cases.where("department IS NOT NULL"))
+    eligible = department_sizes(cases, k).where("eligible").select("department")
+    return with_group_summary(cases, eligible, ["department"])
+
+
 def exclusions(records: DataFrame, features: DataFrame, k: int = SEGMENTS) -> DataFrame:
     """Per department, how many records clustering loses, by the first reason that applies."""
     reasons = {

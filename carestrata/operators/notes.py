@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions import strict_json
@@ -12,6 +14,7 @@ from carestrata.operators.joins import lookup_join, narrowed_to
 from carestrata.operators.ordering import with_rank
 from carestrata.operators.records import clinical_notes, with_feature_count, without_features
 from carestrata.operators.sizing import spread
+from carestrata.schema import ID_LENGTH
 
 
 def pending(records: DataFrame, features: DataFrame) -> DataFrame:
@@ -27,15 +30,16 @@ def unflagged(records: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def next_batch(notes: DataFrame, attempts: DataFrame, size: int) -> DataFrame:
+def next_batch(notes: DataFrame, attempts: DataFrame, size: int, *first_by: str) -> DataFrame:
     """The `size` least-tried `notes`, so that notes which always fail cannot fill every batch.
 
     `attempts` has `health_data_id` and whatever tells one attempt from another; repeats count once.
+    The columns `first_by` count before attempts. Notes are ranked across tasks, so `size` may be huge.
     """
-    order = ["attempts", "health_data_id"]
     tried = attempts.distinct().groupBy("health_data_id").agg(F.count("*").alias("attempts"))
-    batch = notes.join(tried, "health_data_id", "left").fillna({"attempts": 0})
-    return with_rank(batch.orderBy(*order).limit(size), [], order, "place").selectExpr(
+    queue = notes.join(tried, "health_data_id", "left").fillna({"attempts": 0})
+    ranked = with_rank(queue, [], [*first_by, "attempts", "health_data_id"], "place")
+    return ranked.where(F.col("place") < size).selectExpr(
         "CAST(place + 1 AS INT) AS batch_position", *notes.columns, "attempts"
     )
 
@@ -49,8 +53,16 @@ def document_fields(objects: DataFrame, *keys: str) -> DataFrame:
     return documents.where("document IS NOT NULL").select("object_name", *values)
 
 
-def load_texts(notes: DataFrame, objects: DataFrame, store_uri: str = STORE_URI) -> DataFrame:
-    """Each note's `status` (`missing`, `unreadable`, `blank` or `ok`) and, if ok, its `text`."""
+def load_texts(
+    notes: DataFrame,
+    objects: DataFrame,
+    store_uri: str = STORE_URI,
+    keep: Callable[[Column], Column] = lambda text: text,
+) -> DataFrame:
+    """Each note's `status` (`missing`, `unreadable`, `blank` or `ok`) and, if ok, its `text`.
+
+    `keep` reduces a text to what the caller needs of it, during the scan.
+    """
     value = F.col("document.text")
     text = strict_json.as_string(value)
     status = (
@@ -63,13 +75,26 @@ def load_texts(notes: DataFrame, objects: DataFrame, store_uri: str = STORE_URI)
         spread(narrowed_to(bodies, notes, ["file_path"]), ["file_path"])
         .select("file_path", strict_json.object_members("body", ["text"]).alias("document"))
         .withColumn("status", status)
-        .select("file_path", "status", F.when(F.col("status") == "ok", text).alias("text"))
+        .select("file_path", "status", F.when(F.col("status") == "ok", keep(text)).alias("text"))
         .dropDuplicates(["file_path"])
     )
-    located = lookup_join(notes.select("health_data_id", "file_path"), texts, ["file_path"], "left")
+    paths = notes.select("health_data_id", "file_path")
+    located = lookup_join(paths, texts, ["file_path"], "left", carries_text=True)
     return located.selectExpr("health_data_id", "coalesce(status, 'missing') AS status", "text")
 
 
+def stated_customers(notes: DataFrame, objects: DataFrame, store_uri: str = STORE_URI) -> DataFrame:
+    """`health_data_id` and the `customer_id` in its body, for the `notes` whose body names a storable one."""
+    located = objects.withColumn("file_path", object_uri("object_name", store_uri))
+    stated = (
+        document_fields(narrowed_to(located, notes, ["file_path"]), "customer_id")
+        .where(F.char_length("customer_id").between(1, ID_LENGTH))
+        .select(object_uri("object_name", store_uri).alias("file_path"), "customer_id")
+        .dropDuplicates(["file_path"])
+    )
+    return lookup_join(notes.select("health_data_id", "file_path"), stated, ["file_path"]).drop("file_path")
+
+
 def misfiled(notes: DataFrame, objects: DataFrame, store_uri: str = STORE_URI) -> DataFrame:
     """The notes filed under another customer or date than their own body states."""
     stated = (

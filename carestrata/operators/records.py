@@ -8,11 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.joins import lookup_join
+from carestrata.operators.joins import lookup_join, union_all
+from carestrata.operators.ordering import with_rank
+from carestrata.operators.sizing import measured
 from carestrata.schema import CUSTOMERS, Table
 
 CLINICAL_NOTE = "clinical_note"
 
+_LISTED_FEATURE = ("feature_id", "feature_type", "feature_name", "feature_value")
+
 
 def clinical_notes(records: DataFrame) -> DataFrame:
     return records.where(F.col("data_type") == CLINICAL_NOTE)
@@ -87,9 +91,8 @@ def with_feature_list(records: DataFrame, features: DataFrame) -> DataFrame:
     Features of other records are dropped before any list is built, so an endless monitor feed is
     never gathered unless it is among `records`.
     """
-    element = F.struct("feature_id", "feature_type", "feature_name", "feature_value")
     wanted = lookup_join(
-        features.select("health_data_id", element.alias("feature")),
+        features.select("health_data_id", F.struct(*_LISTED_FEATURE).alias("feature")),
         records.select("health_data_id"),
         ["health_data_id"],
         "left_semi",
@@ -134,3 +137,45 @@ def with_related_rows(
             "coalesce(account_ids, array()) AS account_ids",
         )
     )
+
+
+def feature_pages(records: DataFrame, features: DataFrame, page_size: int) -> DataFrame:
+    """`with_feature_list` as `in_pages`, which suits even a record with endless features."""
+    items = features.select("health_data_id", F.struct(*_LISTED_FEATURE).alias("item"))
+    pages = in_pages(records, items, ["health_data_id"], page_size)
+    return pages.withColumnsRenamed({"items": "features", "item_count": "feature_count"})
+
+
+def related_pages(
+    customers: DataFrame, records: DataFrame, contracts: DataFrame, memberships: DataFrame, page_size: int
+) -> DataFrame:
+    """Per customer and `link`, the distinct ids of their records, contracts or accounts, `in_pages`."""
+    links = {
+        "records": records.select("customer_id", "health_data_id"),
+        "contracts": contracts.select("customer_id", "contract_id").distinct(),
+        "accounts": memberships.select("customer_id", "account_id").distinct(),
+    }
+    items = union_all(ids.toDF("customer_id", "item").withColumn("link", F.lit(link)) for link, ids in links.items())
+    owners = customers.select("customer_id", F.explode(F.lit(list(links))).alias("link"))
+    pages = in_pages(owners, items.dropna(), ["customer_id", "link"], page_size)
+    return pages.withColumnsRenamed({"items": "ids", "item_count": "id_count"})
+
+
+def in_pages(owners: DataFrame, items: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
+    """Each of `owners` with the distinct `item` values under its `keys`, sorted and cut into pages.
+
+    Adds `page_number` from 1, that page's `items`, and the owner's `item_count` and `page_count`. An
+    owner without items has one empty page. Items are ranked across tasks and gathered by page, so a
+    huge owner's pages are built side by side.
+    """
+    keys = list(keys)
+    counts = items.groupBy(keys).agg(F.count("*").alias("item_count"))
+    counted = measured(owners.join(counts, keys, "left").fillna({"item_count": 0}))
+    pages = (
+        with_rank(items, keys, ["item"], "place")
+        .groupBy(*keys, F.expr(f"int(place DIV {page_size} + 1) AS page_number"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    bare = counted.where("item_count = 0").withColumns({"page_number": F.lit(1), "items": F.array()})
+    paged = lookup_join(measured(pages), counted, keys).unionByName(bare)
+    return paged.withColumn("page_count", F.expr(f"int((greatest(item_count, 1) - 1) DIV {page_size} + 1)"))

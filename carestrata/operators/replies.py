@@ -66,13 +66,12 @@ def distinct_calls(replies: DataFrame) -> DataFrame:
     return spread(replies, CALL_KEY).dropDuplicates(CALL_KEY)
 
 
-def latest_calls(replies: DataFrame) -> DataFrame:
-    """Each note's newest call; of calls at the same instant, the one with the greatest id."""
+def latest_calls(replies: DataFrame, note: str = "health_data_id") -> DataFrame:
+    """The newest call about each `note`; of calls at the same instant, the one with the greatest id."""
     order = ["replied_at", "reply_id"]
-    rest = [column for column in replies.columns if column not in ("health_data_id", *order)]
+    rest = [column for column in replies.columns if column not in (note, *order)]
     newest = F.max(F.struct(*order, *rest)).alias("newest")
-    notes = spread(replies, ["health_data_id"]).groupBy("health_data_id")
-    return notes.agg(newest).select("health_data_id", "newest.*")
+    return spread(replies, [note]).groupBy(note).agg(newest).select(note, "newest.*")
 
 
 def with_answer(replies: DataFrame) -> DataFrame:

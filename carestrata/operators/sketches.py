@@ -31,24 +31,35 @@ def risk_percentiles(scored: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
 
 def patients_per_symptom(
-    records: DataFrame, features: DataFrame, precision_bits: int = 14
+    records: DataFrame, features: DataFrame, precision_bits: int = 16
 ) -> DataFrame:
     """Each symptom's exact mentions and estimated distinct patients.
 
-    The HyperLogLog sketch is all but exact for rare symptoms. With 14 bits its standard error is
-    0.8% for common ones.
+    The HyperLogLog registers (Flajolet et al., 2007) are rows, so a rare symptom costs next to nothing
+    and the commonest a bounded amount. The estimate depends on the registers' maxima alone, so neither
+    repeated mentions nor partitioning can move it. With 16 bits its standard error is 0.4%.
     """
     mentions = features.where(f"feature_type = '{SYMPTOM_TYPE}' AND feature_name IS NOT NULL")
     mentions = mentions.selectExpr("health_data_id", "feature_name AS symptom")
-    # Ids are hashed first because the sketch would ignore an empty one.
     patients = records.where("customer_id IS NOT NULL").selectExpr(
         "health_data_id", "xxhash64(customer_id) AS patient"
     )
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("patient", precision_bits))
+    size = 2**precision_bits
+    harmonic = f"{0.7213 / (1 + 1.079 / size) * size**2}D / (empty + inverse_sum)"
+    linear = f"{size} * ln({size} / empty)"
     return (
         lookup_join(mentions, patients, ["health_data_id"])
+        .groupBy("symptom", F.shiftrightunsigned("patient", 64 - precision_bits))
+        .agg(F.count("*").alias("mentions"), F.expr("max(bit_count(patient ^ try_subtract(patient, 1))) AS rank"))
         .groupBy("symptom")
-        .agg(F.count("*").alias("mentions"), estimate.alias("patients"))
+        .agg(
+            F.sum("mentions").alias("mentions"),
+            F.expr(f"{size} - count(*) AS empty"),
+            F.expr("sum(pow(2, -rank)) AS inverse_sum"),
+        )
+        .selectExpr(
+            "symptom", "mentions", f"bigint(rint(IF(empty > {size // 50}, {linear}, {harmonic}))) AS patients"
+        )
     )
 
 

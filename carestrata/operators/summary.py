@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.values import decimal_number
-from carestrata.operators.joins import narrowed_to
+from carestrata.operators.joins import matching, narrowed_to, not_matching
 from carestrata.operators.records import CLINICAL_NOTE
 from carestrata.operators.replies import SYMPTOM_TYPE
-from carestrata.operators.sizing import is_small
+from carestrata.operators.sizing import is_small, measured
 
 # Extraction stores risk scores under the first type, and other loaders under the second.
 EXTRACTED_RISK = "risk"
@@ -41,16 +41,26 @@ def merge(
 ) -> DataFrame:
     """The `stored` summary with `new_features` added in, without reading any earlier feature.
 
-    `new_features` counts each customer's rows in this merge.
+    `new_features` counts each customer's rows in this merge. Of a large summary, only the rows of the
+    batch's customers are shuffled.
     """
     owners = records.select("health_data_id", "customer_id")
     if not is_small(owners):
         owners = narrowed_to(owners, new_features, ["health_data_id"])
     parts = _record_totals(new_features, risk_types).join(owners, "health_data_id")
     parts = parts.drop("health_data_id").withColumn("new_features", F.col("feature_count"))
-    if stored is not None:
-        parts = parts.unionByName(stored.withColumn("new_features", F.lit(0)).select(parts.columns))
-    return _customer_totals(parts, F.sum("new_features").alias("new_features"))
+    merged = F.sum("new_features").alias("new_features")
+    if stored is None:
+        return _customer_totals(parts, merged)
+    stored = stored.withColumn("new_features", F.lit(0))
+    if is_small(stored):
+        return _customer_totals(parts.unionByName(stored.select(parts.columns)), merged)
+    batch = measured(_customer_totals(parts, merged))
+    # Inside an array the null customer equals itself, so it joins like any other.
+    touched = batch.select(F.array("customer_id").alias("_key"))
+    keyed = stored.withColumn("_key", F.array("customer_id"))
+    changed = _customer_totals(batch.unionByName(matching(keyed, touched, ["_key"]).drop("_key")), merged)
+    return changed.unionByName(not_matching(keyed, touched, ["_key"]).drop("_key"))
 
 
 def _record_totals(features: DataFrame, risk_types: Sequence[str]) -> DataFrame:

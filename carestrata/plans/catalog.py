@@ -15,11 +15,15 @@ from carestrata.operators import catalog as catalog_ops
 from carestrata.plans.storage import create_missing_tables, insert_absent
 from carestrata.schema import CUSTOMERS, RECORDS, REJECTED_OBJECTS, SOURCES
 from carestrata.session import concurrently
+from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.scratch import materialize_counting
 from carestrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Where notes are kept: in a table like `note_objects`, or as one file each.
+Objects = DataFrame | NoteFolder
+
 
 @dataclass(frozen=True)
 class Catalogued:
@@ -31,7 +35,7 @@ class Catalogued:
 
 def catalog(
     warehouse: Warehouse,
-    objects: DataFrame,
+    objects: Objects,
     run_time: datetime | None = None,
     store_uri: str = STORE_URI,
     batch: str | None = None,
@@ -43,27 +47,29 @@ def catalog(
     stopped and repeated freely. Repeating a named `batch` returns the records it first inserted.
     """
     create_missing_tables(warehouse, (CUSTOMERS, SOURCES, RECORDS))
-    triaged, counts = materialize_counting(
-        catalog_ops.triage(objects, warehouse.read(RECORDS.name), store_uri),
-        "outcome",
-        catalog_ops.OUTCOMES,
-    )
-    first = [partial(add_customers, warehouse, triaged), partial(add_sources, warehouse)]
+    triaged, counts = materialize_counting(triage(warehouse, objects, store_uri), "outcome", catalog_ops.OUTCOMES)
+    notes = triaged.where("outcome <> 'ignored'")
+    customers = catalog_ops.placeholder_customers(notes, warehouse.read(CUSTOMERS.name))
+    first = [partial(add_sources, warehouse)]
+    if counts["inserted"] or not customers.isEmpty():
+        first.append(partial(warehouse.append, CUSTOMERS.name, customers))
     if counts["rejected"]:
         rejected = triaged.where("outcome = 'rejected'")
         first.append(partial(insert_absent, warehouse, REJECTED_OBJECTS, rejected))
     concurrently(warehouse.spark, first)
 
     records = catalog_ops.new_records(triaged, as_utc(run_time), store_uri)
-    inserted = warehouse.append(RECORDS.name, records, tag=batch)
+    inserted = warehouse.append(RECORDS.name, records, batch) if counts["inserted"] or batch else records
     log.info("Catalogued objects: %s", counts)
     return Catalogued(inserted, counts)
 
 
-def add_customers(warehouse: Warehouse, named: DataFrame) -> DataFrame:
-    """Insert a placeholder for each unknown customer of the `named` objects, and return them."""
-    missing = catalog_ops.missing_customers(named, warehouse.read(CUSTOMERS.name))
-    return warehouse.append(CUSTOMERS.name, missing)
+def triage(warehouse: Warehouse, objects: Objects, store_uri: str = STORE_URI) -> DataFrame:
+    """What `catalog` would do with each object. A folder is listed under its prefix only."""
+    records = warehouse.read_or_empty(RECORDS)
+    if isinstance(objects, NoteFolder):
+        return catalog_ops.triage(objects.listing(), records, store_uri, objects.prefix)
+    return catalog_ops.triage(objects, records, store_uri)
 
 
 def add_sources(warehouse: Warehouse, records: DataFrame | None = None) -> DataFrame:

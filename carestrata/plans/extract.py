@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -18,19 +17,18 @@ from carestrata.operators import notes as note_ops
 from carestrata.operators import replies as reply_ops
 from carestrata.operators.inference import Model
 from carestrata.operators.joins import lookup_join, matching
+from carestrata.operators.replies import EXTRACTION_METHOD
 from carestrata.operators.sizing import measured, spread
+from carestrata.plans.catalog import Objects
 from carestrata.plans.storage import create_missing_tables, insert_absent
 from carestrata.schema import FEATURES, NOTE_OUTCOMES, RECORDS, REJECTED_REPLIES, REPLIES
 from carestrata.session import concurrently
+from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.scratch import materialize, materialize_counting, write_counting
 from carestrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-CALLS_PER_WAVE = 1_000_000
-# Each wave is a write of its own, so a huge backlog gets larger waves rather than more.
-MAX_WAVES = 500
-
 _UNUSABLE_REPLIES = ("no_record", "bad_json", "rejected")
 
 
@@ -44,70 +42,94 @@ class Extracted:
 
 def process_pending(
     warehouse: Warehouse,
-    objects: DataFrame,
+    objects: Objects,
     model: Model,
     run_time: datetime | None = None,
     batch_size: int | None = None,
     store_uri: str = STORE_URI,
-    calls_per_wave: int = CALLS_PER_WAVE,
+    extraction_method: str = EXTRACTION_METHOD,
 ) -> Extracted:
     """Extract all notes without features or, given a `batch_size`, that many least-tried ones."""
     run_time = as_utc(run_time)
-    records = warehouse.read(RECORDS.name)
-    create_missing_tables(warehouse, [FEATURES])
-    notes = note_ops.pending(records, warehouse.read(FEATURES.name))
-    if batch_size is not None:
-        # Outcomes count as attempts, rather than calls, since unreadable notes never reach the model.
-        outcomes = warehouse.read_or_empty(NOTE_OUTCOMES).select("health_data_id", "run_time")
-        earlier = outcomes.where(F.col("run_time") != timestamp(run_time))
-        notes = note_ops.next_batch(notes, earlier, batch_size)
-    return extract(warehouse, measured(notes), objects, model, run_time, store_uri, calls_per_wave)
+    notes = _backlog(warehouse, run_time, batch_size)
+    return extract(warehouse, notes, objects, model, run_time, store_uri, extraction_method)
+
+
+def ask_pending(
+    warehouse: Warehouse,
+    objects: Objects,
+    model: Model,
+    run_time: datetime | None = None,
+    batch_size: int | None = None,
+    store_uri: str = STORE_URI,
+) -> DataFrame:
+    """Store and return the replies that `process_pending` would use, without making features of them."""
+    run_time = as_utc(run_time)
+    return gather_replies(warehouse, _backlog(warehouse, run_time, batch_size), objects, model, run_time, store_uri)[1]
 
 
 def extract(
     warehouse: Warehouse,
     notes: DataFrame,
-    objects: DataFrame,
+    objects: Objects,
     model: Model,
     run_time: datetime,
     store_uri: str = STORE_URI,
-    calls_per_wave: int = CALLS_PER_WAVE,
+    extraction_method: str = EXTRACTION_METHOD,
 ) -> Extracted:
     """Ask `model` about the readable ones of `notes`, log every outcome, and append the features.
 
     All features are appended in one write, so no note is ever half stored. Failed notes get no
     features, so a later run tries them again.
     """
-    texts = materialize(note_ops.load_texts(notes, objects, store_uri))
-    calls = spread(gather_replies(warehouse, texts, model, run_time, calls_per_wave), ["health_data_id"])
-    outcomes, counts = log_outcomes(warehouse, reply_ops.note_outcomes(texts, calls), run_time)
+    statuses, calls = gather_replies(warehouse, notes, objects, model, run_time, store_uri)
+    judged = reply_ops.note_outcomes(statuses, spread(calls, ["health_data_id"]))
+    outcomes, counts = log_outcomes(warehouse, judged, run_time)
     features = reply_ops.feature_rows(outcomes, "model_version").withColumns(
-        {
-            "extraction_method": F.lit(reply_ops.EXTRACTION_METHOD),
-            "created_timestamp": timestamp(run_time),
-        }
+        {"extraction_method": F.lit(extraction_method), "created_timestamp": timestamp(run_time)}
     )
     return Extracted(insert_absent(warehouse, FEATURES, features), counts)
 
 
 def gather_replies(
     warehouse: Warehouse,
-    texts: DataFrame,
+    notes: DataFrame,
+    objects: Objects,
     model: Model,
     run_time: datetime,
-    calls_per_wave: int = CALLS_PER_WAVE,
-) -> DataFrame:
-    """One stored call for each of the loaded `texts` that is `ok`, asking `model` where needed.
+    store_uri: str = STORE_URI,
+) -> tuple[DataFrame, DataFrame]:
+    """The `status` of each of `notes`, and at most one stored call for each that is `ok`.
 
-    Raw replies go to `model_replies` before anything uses them, a wave at a time, so a stop loses
-    at most one wave of calls. A note is not asked about again if this run has stored a call for it,
-    or any run a usable reply.
+    Raw replies go to `model_replies` before anything uses them. Paid calls go a wave at a time, so a
+    stop loses at most one wave, and none is made if this run has stored one for the note or the note's
+    latest reply is usable. What the model needs of the texts is written to scratch space once.
     """
-    readable = texts.where("status = 'ok'")
-    calls = _reusable_calls(warehouse, readable, run_time)
-    for wave in _waves(readable.join(calls, "health_data_id", "left_anti"), calls_per_wave):
-        calls = calls.unionByName(warehouse.append(REPLIES.name, model.ask(wave, run_time)))
-    return calls
+    texts = note_ops.load_texts(notes, bodies_of(notes, objects, store_uri), store_uri, model.needs)
+    texts = materialize(texts, rows_per_file=model.calls_per_wave)
+    statuses, readable = texts.drop("text"), texts.where("status = 'ok'")
+    if model.calls_per_wave is None:
+        calls = model.ask(readable, run_time)
+        if not warehouse.has(REPLIES.name):
+            return statuses, warehouse.append(REPLIES.name, calls)
+        calls = materialize(calls)
+        insert_absent(warehouse, REPLIES, calls, reply_ops.CALL_KEY)
+        return statuses, calls
+
+    create_missing_tables(warehouse, [REPLIES])
+    reused, last_write = _reusable_calls(warehouse, readable, run_time), warehouse.history(REPLIES.name)[-1]
+    filed = readable.withColumn("file", F.col("_metadata.file_name"))
+    for wave in _waves(filed.join(reused, "health_data_id", "left_anti"), model.calls_per_wave):
+        warehouse.append(REPLIES.name, model.ask(wave, run_time))
+    return statuses, reused.unionByName(warehouse.read_appended(REPLIES, after=last_write.number))
+
+
+def bodies_of(notes: DataFrame, objects: Objects, store_uri: str = STORE_URI) -> DataFrame:
+    """A table of objects that includes those of `notes`. Of a folder, only their files are opened."""
+    if not isinstance(objects, NoteFolder):
+        return objects
+    stored_here = notes.where(F.col("file_path").startswith(store_uri))
+    return objects.open(stored_here.selectExpr(f"substring(file_path, {len(store_uri) + 1}) AS object_name"))
 
 
 def log_outcomes(
@@ -121,7 +143,7 @@ def log_outcomes(
     return outcomes, counts
 
 
-def replay(warehouse: Warehouse) -> Extracted:
+def replay(warehouse: Warehouse, extraction_method: str = EXTRACTION_METHOD) -> Extracted:
     """Insert every feature of every stored reply that the store lacks, without any model call.
 
     This makes half-written notes whole. Replies that are unparsable, over-long or about an unknown
@@ -143,10 +165,11 @@ def replay(warehouse: Warehouse) -> Extracted:
     )
     unusable = assessed.where(F.col("outcome").isin(*_UNUSABLE_REPLIES))
     rejected = unusable.withColumnRenamed("outcome", "reason").select(REJECTED_REPLIES.columns)
+    features = reply_ops.earliest_features(assessed).withColumn("extraction_method", F.lit(extraction_method))
     (inserted, feature_counts), _ = concurrently(
         warehouse.spark,
         [
-            partial(_insert_replayed, warehouse, reply_ops.earliest_features(assessed)),
+            partial(_insert_replayed, warehouse, features),
             partial(insert_absent, warehouse, REJECTED_REPLIES, rejected, reply_ops.CALL_KEY),
         ],
     )
@@ -162,29 +185,39 @@ def _insert_replayed(warehouse: Warehouse, features: DataFrame) -> tuple[DataFra
     judged = features.join(stored, "feature_id", "left").fillna({"fate": inserted})
 
     def append(rows: DataFrame) -> DataFrame:
-        new = rows.where(F.col("fate") == inserted)
-        method = F.lit(reply_ops.EXTRACTION_METHOD)
-        return warehouse.append(FEATURES.name, new.withColumn("extraction_method", method))
+        return warehouse.append(FEATURES.name, rows.where(F.col("fate") == inserted))
 
     return write_counting(append, judged, "fate", [inserted, skipped])
 
 
+def _backlog(warehouse: Warehouse, run_time: datetime, batch_size: int | None) -> DataFrame:
+    records = warehouse.read(RECORDS.name)
+    create_missing_tables(warehouse, [FEATURES])
+    features = warehouse.read(FEATURES.name)
+    if batch_size is None:
+        return measured(note_ops.pending(records, features))
+    # What this run has stored is left out of the choice, so that resuming it picks the same batch.
+    notes = note_ops.pending(records, features.where(~F.col("created_timestamp").eqNullSafe(timestamp(run_time))))
+    # Outcomes count as attempts, rather than calls, since unreadable notes never reach the model.
+    outcomes = warehouse.read_or_empty(NOTE_OUTCOMES).select("health_data_id", "run_time")
+    return materialize(note_ops.next_batch(notes, outcomes.where(F.col("run_time") != timestamp(run_time)), batch_size))
+
+
 def _reusable_calls(warehouse: Warehouse, notes: DataFrame, run_time: datetime) -> DataFrame:
-    """For each of `notes`, its latest stored call that is either of this run or usable."""
-    if not warehouse.has(REPLIES.name):
-        return warehouse.read_or_empty(REPLIES)
+    """For each of `notes`, its latest stored call if that is usable, or else its call of this run."""
     stored = matching(warehouse.read(REPLIES.name), notes.select("health_data_id"), ["health_data_id"])
-    is_reusable = (F.col("replied_at") == timestamp(run_time)) | (F.col("outcome") == "ok")
-    reusable = reply_ops.assess(stored).where(is_reusable).select(REPLIES.columns)
-    return materialize(reply_ops.latest_calls(reusable))
+    usable = reply_ops.assess(reply_ops.latest_calls(stored)).where("outcome = 'ok'").select(REPLIES.columns)
+    own = stored.where(F.col("replied_at") == timestamp(run_time))
+    return materialize(reply_ops.latest_calls(usable.unionByName(own)))
 
 
 def _waves(notes: DataFrame, size: int) -> Iterator[DataFrame]:
-    """`notes` in parts of about `size`, stored so that each part is read on its own."""
-    count = min(math.ceil(notes.count() / size), MAX_WAVES)
-    if count == 1:
-        yield notes
-    elif count > 1:
-        numbered = notes.withColumn("wave", F.pmod(F.xxhash64("health_data_id"), F.lit(count)))
-        stored = materialize(numbered.hint("rebalance", "wave"), partition_by=["wave"])
-        yield from (stored.where(F.col("wave") == wave) for wave in range(count))
+    """`notes` in parts of at most `size`, given that no `file` holds more. A part reads only its own files."""
+    files, rows = [], 0
+    for file, count in notes.groupBy("file").count().orderBy("file").collect():
+        if rows + count > size:
+            yield notes.where(F.col("file").isin(files))
+            files, rows = [], 0
+        files, rows = [*files, file], rows + count
+    if files:
+        yield notes.where(F.col("file").isin(files))

@@ -7,11 +7,11 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from carestrata.functions.values import as_utc
 from carestrata.operators import constraints, deletion
-from carestrata.plans.storage import insert_absent, relational_tables
+from carestrata.plans.storage import insert_absent, relational_tables, rewrite
 from carestrata.schema import CUSTOMERS, FEATURES, RECORDS, RELATIONAL, Table
 from carestrata.session import concurrently
 from carestrata.sources.scratch import materialize_counting
@@ -52,7 +52,7 @@ def fill_defaults(
 
     def fill(table: Table) -> None:
         rows = constraints.with_defaults(warehouse.read(table.name), table, run_time)
-        warehouse.replace(table.name, rows)
+        rewrite(warehouse, table.name, rows)
 
     concurrently(warehouse.spark, (partial(fill, table) for table in tables))
 
@@ -66,6 +66,14 @@ def delete(warehouse: Warehouse, table: Table, requests: DataFrame) -> DataFrame
     return _apply(warehouse, deletion.cascade(relational_tables(warehouse), table, requests))
 
 
+def delete_where(warehouse: Warehouse, table: Table, condition: Column) -> DataFrame:
+    """`delete` for a table whose keys may repeat: just the rows that meet `condition` go.
+
+    A key's descendants go with its last row. The report is that of `deletion.rows_where`.
+    """
+    return _apply(warehouse, deletion.rows_where(relational_tables(warehouse), table, condition))
+
+
 def delete_orphans(warehouse: Warehouse) -> DataFrame:
     """Remove records without a customer and features without a record, and list them."""
     chain = (CUSTOMERS, RECORDS, FEATURES)
@@ -106,5 +114,5 @@ def load(warehouse: Warehouse, table: Table, raw: DataFrame, run_time: datetime
 
 def _apply(warehouse: Warehouse, planned: deletion.Deletion) -> DataFrame:
     for name, rows in planned.remaining.items():
-        warehouse.replace(name, rows)
+        rewrite(warehouse, name, rows)
     return planned.report

@@ -6,43 +6,64 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carestrata.functions.names import STORE_URI
-from carestrata.functions.values import as_utc
+from carestrata.functions.values import as_utc, timestamp
 from carestrata.operators.inference import Model
 from carestrata.operators.matrix import SEGMENTS
+from carestrata.operators.replies import EXTRACTION_METHOD, OUTCOMES
 from carestrata.operators.segments import SEED
-from carestrata.plans.catalog import catalog
+from carestrata.plans.catalog import Objects, catalog
 from carestrata.plans.extract import process_pending
 from carestrata.plans.land import land
 from carestrata.plans.segment import Segmented, segment
 from carestrata.plans.storage import create_missing_tables
 from carestrata.plans.summaries import rebuild_summary
-from carestrata.schema import OBJECTS, RUN_COUNTS
+from carestrata.schema import FEATURES, NOTE_OUTCOMES, OBJECTS, RECORDS, RUN_COUNTS, Table
 from carestrata.sources.tables import literal_rows
 from carestrata.sources.warehouse import Warehouse
 
 
-def nightly(
+def take_in(
     warehouse: Warehouse,
-    objects: DataFrame,
+    objects: Objects,
     model: Model,
     run_time: datetime | None = None,
     store_uri: str = STORE_URI,
-) -> DataFrame:
-    """Catalog new objects, extract all pending notes, and rebuild and return the patient summary.
+    extraction_method: str = EXTRACTION_METHOD,
+    batch_size: int | None = None,
+) -> None:
+    """Catalog new objects, then extract the pending notes, or `batch_size` of them, and log the counts.
 
-    Every stage finds its remaining work in the tables themselves. To resume after a stop, run
-    again with the same `run_time`: no row is duplicated and no stored model call is repeated.
+    Each stage finds its remaining work in the tables themselves. To resume after a stop, run again
+    with the same `run_time`: no row is duplicated and no stored model call is repeated. Counts are of
+    the stored rows that carry that time, so they do not depend on where a run was stopped.
     """
     run_time = as_utc(run_time)
-    catalogued = catalog(warehouse, objects, run_time, store_uri)
-    record_counts(warehouse, run_time, "catalog", catalogued.counts)
+    seen = catalog(warehouse, objects, run_time, store_uri).counts
+    inserted = _stamped(warehouse, RECORDS, "ingestion_timestamp", run_time).count()
+    skipped = max(seen["skipped"] + seen["inserted"] - inserted, 0)
+    record_counts(warehouse, run_time, "catalog", seen | {"inserted": inserted, "skipped": skipped})
+
+    process_pending(warehouse, objects, model, run_time, batch_size, store_uri, extraction_method)
+    outcomes = dict(_stamped(warehouse, NOTE_OUTCOMES, "run_time", run_time).groupBy("outcome").count().collect())
+    added = _stamped(warehouse, FEATURES, "created_timestamp", run_time).count()
+    record_counts(warehouse, run_time, "extract", dict.fromkeys(OUTCOMES, 0) | outcomes | {"features_added": added})
 
-    extracted = process_pending(warehouse, objects, model, run_time, store_uri=store_uri)
-    added = {"features_added": extracted.features.count()}
-    record_counts(warehouse, run_time, "extract", extracted.counts | added)
 
+def nightly(
+    warehouse: Warehouse,
+    objects: Objects,
+    model: Model,
+    run_time: datetime | None = None,
+    store_uri: str = STORE_URI,
+    extraction_method: str = EXTRACTION_METHOD,
+    batch_size: int | None = None,
+) -> DataFrame:
+    """`take_in`, and then rebuild and return the patient summary."""
+    run_time = as_utc(run_time)
+    take_in(warehouse, objects, model, run_time, store_uri, extraction_method, batch_size)
     summary = rebuild_summary(warehouse)
     record_counts(warehouse, run_time, "summary", {"customers": summary.count()})
     return summary
@@ -56,14 +77,16 @@ def from_corpus(
     k: int = SEGMENTS,
     seed: int = SEED,
     run_time: datetime | None = None,
+    extraction_method: str = EXTRACTION_METHOD,
 ) -> Segmented:
     """The whole system, even from an empty store: land, catalog, extract, segment and publish."""
     run_time = as_utc(run_time)
     create_missing_tables(warehouse)
-    landed = land(corpus, warehouse, seed, run_time=run_time)
+    land(corpus, warehouse, seed, run_time=run_time)
+    landed = _stamped(warehouse, OBJECTS, "updated_at", run_time).count()
     record_counts(warehouse, run_time, "land", {"landed": landed})
 
-    nightly(warehouse, warehouse.read(OBJECTS.name), model, run_time)
+    nightly(warehouse, warehouse.read(OBJECTS.name), model, run_time, extraction_method=extraction_method)
 
     segmented = segment(warehouse, report_root, k, seed, run_time)
     statuses = [publication.status for publication in segmented.publications]
@@ -75,6 +98,14 @@ def from_corpus(
 def record_counts(
     warehouse: Warehouse, run_time: datetime, stage: str, counts: Mapping[str, int]
 ) -> None:
-    """Add a stage's counts per outcome to the `run_counts` log."""
+    """Make `counts` per outcome the one entry of this run and stage in the small `run_counts` log."""
     rows = [(run_time, stage, outcome, count) for outcome, count in counts.items()]
-    warehouse.append(RUN_COUNTS.name, literal_rows(warehouse.spark, rows, RUN_COUNTS.ddl).coalesce(1))
+    is_own = (F.col("run_time") == timestamp(run_time)) & (F.col("stage") == stage)
+    others = warehouse.read_or_empty(RUN_COUNTS).where(~is_own)
+    log = others.unionByName(literal_rows(warehouse.spark, rows, RUN_COUNTS.ddl))
+    warehouse.replace(RUN_COUNTS.name, log.coalesce(1))
+
+
+def _stamped(warehouse: Warehouse, table: Table, column: str, run_time: datetime) -> DataFrame:
+    """The rows of a run. The statistics of older files let the scan skip them."""
+    return warehouse.read(table.name).where(F.col(column) == timestamp(run_time))

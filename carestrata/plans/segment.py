@@ -16,6 +16,7 @@ from carestrata.operators.scaling import record_vectors
 from carestrata.operators.segments import SEED, Segmentation
 from carestrata.operators.sizing import measured
 from carestrata.plans.publish import Publication, overall_reports, per_department_reports, publish
+from carestrata.plans.storage import rewrite
 from carestrata.schema import FEATURES, RECORDS
 from carestrata.session import concurrently
 from carestrata.sources.scratch import materialize
@@ -84,7 +85,7 @@ def refresh(warehouse: Warehouse, k: int = SEGMENTS) -> DataFrame:
 
 def write_back(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
     """Merge `(health_data_id, cluster)` into the catalog, entirely or not at all, and return it."""
-    return warehouse.replace(RECORDS.name, matrix.with_labels(warehouse.read(RECORDS.name), labels))
+    return rewrite(warehouse, RECORDS.name, matrix.with_labels(warehouse.read(RECORDS.name), labels))
 
 
 def publish_stored(

@@ -28,6 +28,9 @@ LOOKUP_KEYS = {
     CONTRACTS.name: "account_id",
     PATIENT_SUMMARY: "customer_id",
 }
+# Further columns that get Bloom filters.
+_ALSO_SEARCHED = {RECORDS.name: ("health_data_id", "diagnosis")}
+_LAYOUT_TAG = "layout."
 
 
 def create_missing_tables(warehouse: Warehouse, tables: Iterable[Table] | None = None) -> list[str]:
@@ -69,25 +72,30 @@ def insert_absent(
 
 def apply_layout(warehouse: Warehouse) -> None:
     """Rewrite the large tables for their usual lookups, which also merges their appended files."""
-    concurrently(
-        warehouse.spark,
-        [
-            partial(partition_features, warehouse),
-            partial(cluster_table, warehouse, RECORDS, also_searched=("health_data_id", "diagnosis")),
-            partial(cluster_table, warehouse, CONTRACTS),
-            partial(rebuild_summary, warehouse),
-        ],
-    )
+    large = (FEATURES.name, RECORDS.name, CONTRACTS.name)
+    rewrites = [partial(lay_out, warehouse, name, warehouse.read(name)) for name in large]
+    concurrently(warehouse.spark, [*rewrites, partial(rebuild_summary, warehouse)])
+
+
+def rewrite(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Make `rows` the whole table, and return it. A table that has been laid out keeps its layout."""
+    laid_out = any((write.tag or "").startswith(_LAYOUT_TAG) for write in warehouse.history(name))
+    return lay_out(warehouse, name, rows) if laid_out else warehouse.replace(name, rows)
 
 
-def partition_features(warehouse: Warehouse) -> None:
-    """Give the main feature types a folder each, with files sorted by type and record.
+def lay_out(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Make `rows` the whole table, in files ordered by its lookup key, and return it.
 
-    Sorting by type lets any filter on it skip the other types' row groups, even in one folder.
+    The main feature types also get a folder each. Features are sorted by type first, which lets any
+    filter on it skip the other types' row groups, even in one folder.
     """
-    sectioned = warehouse.read(FEATURES.name).withColumn("section", _section())
-    order = ["section", "feature_type", "health_data_id", "feature_id"]
-    warehouse.replace(FEATURES.name, _sorted(sectioned, order), partition_by=["section"])
+    table, tag = RELATIONAL[name], f"{_LAYOUT_TAG}{len(warehouse.history(name))}"
+    rows, order, folders = rows.select(table.columns), [LOOKUP_KEYS[name], table.key], []
+    if table is FEATURES:
+        rows, folders = rows.withColumn("section", _section()), ["section"]
+        order = ["section", "feature_type", *order]
+    warehouse.replace(name, _sorted(rows, order), tag, _ALSO_SEARCHED.get(name, ()), folders)
+    return warehouse.read(name)
 
 
 def read_features(warehouse: Warehouse, feature_type: str) -> DataFrame:
@@ -97,12 +105,6 @@ def read_features(warehouse: Warehouse, feature_type: str) -> DataFrame:
     return features.where(F.col("feature_type") == feature_type)
 
 
-def cluster_table(warehouse: Warehouse, table: Table, also_searched: Sequence[str] = ()) -> None:
-    """Rewrite `table` in the order of its lookup key, with Bloom filters on `also_searched`."""
-    rows = _sorted(warehouse.read(table.name), [LOOKUP_KEYS[table.name], table.key])
-    warehouse.replace(table.name, rows, searched_by=also_searched)
-
-
 def describe_layout(warehouse: Warehouse, names: Iterable[str] = LOOKUP_KEYS) -> DataFrame:
     """Rows, and count and range of lookup keys, per table and section."""
     keyed = union_all(

@@ -1,6 +1,6 @@
 """DuckDB SQL for the audits."""
 
-from carestrata.queries.shared_sql import ANSWERS, MATRIX, PLAIN_NUMBER
+from carestrata.queries.shared_sql import ANSWERS, PLAIN_NUMBER
 
 RECORD_IDS = """
 SELECT health_data_id, data_type, file_path, substr(md5(file_path), 1, 20) AS expected_id
@@ -24,15 +24,24 @@ SELECT feature_value,
     count(*) AS features
 FROM health_features WHERE feature_name = 'gender' GROUP BY feature_value"""
 
-EXTRACTION_AGREEMENT = f"""WITH {MATRIX},
-verdicts AS (
-    SELECT unnest(['age', 'gender', 'diagnosis']) AS attribute,
-        unnest([floor(m.age) = r.age, gender = CASE sex WHEN 'M' THEN 1 WHEN 'F' THEN 0 END,
-            lower(extracted_diagnosis) = lower(diagnosis)]) AS agrees
-    FROM measures m JOIN health_data r USING (health_data_id))
-SELECT attribute, count(agrees) AS compared, count(*) FILTER (agrees) AS agreeing,
-    avg(agrees::INT) AS agreement
-FROM unnest(['age', 'gender', 'diagnosis']) a (attribute) LEFT JOIN verdicts USING (attribute)
+EXTRACTION_AGREEMENT = r"""
+WITH readings AS (
+    SELECT replace(feature_name, 'primary_', '') AS attribute,
+        lower(regexp_replace(feature_value, '^\s+|\s+$', '', 'g')) AS text,
+        CASE attribute WHEN 'age' THEN if(age >= 0, age::VARCHAR, NULL)
+            WHEN 'gender' THEN if(lower(sex) IN ('m', 'f', 'male', 'female'), lower(sex)[1], NULL)
+            ELSE nullif(lower(trim(diagnosis)), '') END AS coded,
+        nullif(CASE attribute
+            WHEN 'age' THEN regexp_extract(text, '^0*([0-9]+)([.][0-9]*)?([ -]?(years?|yrs?)([ -]old)?)?$', 1)
+            WHEN 'gender' THEN CASE WHEN text IN ('m', 'male', 'man') THEN 'm'
+                WHEN text IN ('f', 'female', 'woman') THEN 'f' END
+            ELSE text END, '') AS extracted
+    FROM health_features JOIN health_data USING (health_data_id)
+    WHERE extraction_method = 'hosted-llm' AND feature_name IN ('age', 'gender', 'primary_diagnosis')
+        AND coded IS NOT NULL)
+SELECT attribute, count(extracted) AS compared, count(*) FILTER (extracted = coded) AS agreeing,
+    count(coded) - compared AS unreadable, avg((extracted = coded)::INT) AS agreement
+FROM unnest(['age', 'gender', 'diagnosis']) a (attribute) LEFT JOIN readings USING (attribute)
 GROUP BY attribute"""
 
 SYMPTOM_NAMES = f"""WITH {ANSWERS}

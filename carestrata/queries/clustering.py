@@ -8,14 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.operators import segments
-from carestrata.operators.inference import Model
+from carestrata.operators.inference import Model, RecordedByText
 from carestrata.operators.matrix import SEGMENTS
 from carestrata.operators.scaling import record_vectors
 from carestrata.operators.segments import SEED
 from carestrata.plans import runs, segment
 from carestrata.queries import AS_OF
-from carestrata.queries.extraction import DRY_RUN_MODEL
-from carestrata.schema import CORPUS, FEATURES, RECORDS
+from carestrata.schema import CORPUS, CORPUS_REPLIES, FEATURES, RECORDS
 from carestrata.sources.scratch import materialize
 from carestrata.sources.tables import read_table, read_tables
 from carestrata.sources.warehouse import Warehouse
@@ -58,9 +57,13 @@ def department_segments(spark: SparkSession, folder: str, k: int = SEGMENTS, see
 
 
 def corpus_to_segments(
-    spark: SparkSession, folder: str, model: Model = DRY_RUN_MODEL, run_time: datetime = AS_OF
+    spark: SparkSession, folder: str, model: Model | None = None, run_time: datetime = AS_OF
 ) -> DataFrame:
-    """Run the whole system on the corpus, from an empty store, and return each note's segment."""
+    """Run the whole system on the corpus, from an empty store, and return each note's segment.
+
+    Without a `model`, the recorded `corpus_replies` answer.
+    """
+    model = model or RecordedByText(read_table(spark, folder, CORPUS_REPLIES))
     warehouse = Warehouse.working_copy(spark, folder)
     corpus = read_table(spark, folder, CORPUS)
     labels = runs.from_corpus(corpus, warehouse, model, warehouse.root, run_time=run_time).labels

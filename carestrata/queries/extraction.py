@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carestrata.operators import notes, offline_client, replies
-from carestrata.operators.inference import HostedModel, Model, RecordedModel
+from carestrata.operators import notes, replies
+from carestrata.operators.inference import RecordedModel
 from carestrata.operators.joins import narrowed_to
 from carestrata.operators.records import clinical_notes
 from carestrata.operators.sizing import measured
@@ -23,13 +24,9 @@ from carestrata.schema import (
     RUN_COUNTS,
     SOURCES,
 )
-from carestrata.sources.scratch import materialize
 from carestrata.sources.tables import read_table, read_tables
 from carestrata.sources.warehouse import Warehouse
 
-# The keyword client ignores instructions, so a dry run sends it the shortest of prompts.
-DRY_RUN_MODEL = HostedModel(offline_client.KeywordClient, offline_client.VERSION, "Return JSON.")
-
 _FEATURE = ("feature_type", "feature_name", "feature_value", "unit")
 
 
@@ -39,9 +36,13 @@ def pending_notes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_batch(spark: SparkSession, folder: str, size: int = 200) -> DataFrame:
-    """The next notes to extract, those with the fewest earlier model calls first."""
-    calls = read_table(spark, folder, REPLIES).select(replies.CALL_KEY)
-    return notes.next_batch(pending_notes(spark, folder), calls, size)
+    """The next notes to extract: readable ones first, and of those the ones with the fewest model calls."""
+    pending = measured(pending_notes(spark, folder))
+    objects, calls = read_tables(spark, folder, OBJECTS, REPLIES)
+    statuses = notes.load_texts(pending, objects, keep=F.length)
+    queue = pending.join(statuses.selectExpr("health_data_id", "status <> 'ok' AS unready"), "health_data_id")
+    batch = notes.next_batch(queue, calls.select(replies.CALL_KEY), size, "unready")
+    return batch.select("batch_position", "health_data_id", "file_path", "attempts")
 
 
 def pending_by_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,17 +56,6 @@ def note_text_load(spark: SparkSession, folder: str) -> DataFrame:
     return notes.load_texts(clinical_notes(records), objects)
 
 
-def model_extract(
-    spark: SparkSession, folder: str, model: Model = DRY_RUN_MODEL, run_time: datetime = AS_OF
-) -> DataFrame:
-    """Send every readable pending note to a model, and return the stored raw replies."""
-    warehouse = Warehouse.working_copy(spark, folder)
-    pending = measured(pending_notes(spark, folder))
-    texts = materialize(notes.load_texts(pending, read_table(spark, folder, OBJECTS)))
-    calls = extract.gather_replies(warehouse, texts, model, run_time)
-    return calls.select("health_data_id", "request_md5", "request_chars", "reply", "error")
-
-
 def parse_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Each model reply as seven fields and a symptom list, all empty if it is not a JSON object."""
     return replies.parse(_calls(spark, folder))
@@ -100,7 +90,7 @@ def note_outcomes(spark: SparkSession, folder: str, run_time: datetime = AS_OF)
 
 def process_notes(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
     """Extract all pending notes, with recorded replies as the model, and return the new features."""
-    warehouse = Warehouse.working_copy(spark, folder, RECORDS, FEATURES)
+    warehouse = Warehouse.working_copy(spark, folder, RECORDS, FEATURES, REPLIES)
     objects, recorded = read_tables(spark, folder, OBJECTS, REPLIES)
     extracted = extract.process_pending(warehouse, objects, RecordedModel(recorded), run_time)
     return extracted.features.select("feature_id", "health_data_id", *_FEATURE, "model_version")
@@ -138,6 +128,6 @@ def _calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_night(spark: SparkSession, folder: str, run_time: datetime) -> tuple[DataFrame, Warehouse]:
-    warehouse = Warehouse.working_copy(spark, folder, RECORDS, FEATURES, CUSTOMERS, SOURCES)
+    warehouse = Warehouse.working_copy(spark, folder, RECORDS, FEATURES, CUSTOMERS, SOURCES, REPLIES)
     objects, recorded = read_tables(spark, folder, OBJECTS, REPLIES)
     return runs.nightly(warehouse, objects, RecordedModel(recorded), run_time), warehouse

@@ -15,11 +15,12 @@ PENDING_NOTES = """
 SELECT health_data_id, file_path FROM health_data ANTI JOIN health_features USING (health_data_id)
 WHERE data_type = 'clinical_note'"""
 
-PENDING_BATCH = f"""
-SELECT row_number() OVER (ORDER BY attempts, health_data_id)::INT AS batch_position, *
-FROM (
+PENDING_BATCH = f"""WITH {loaded_notes()}
+SELECT row_number() OVER (ORDER BY status <> 'ok', attempts, health_data_id)::INT AS batch_position,
+    health_data_id, file_path, attempts
+FROM pending JOIN (
     SELECT health_data_id, file_path, count(DISTINCT reply_id) AS attempts
-    FROM ({PENDING_NOTES}) LEFT JOIN model_replies USING (health_data_id) GROUP BY 1, 2)
+    FROM health_data LEFT JOIN model_replies USING (health_data_id) GROUP BY 1, 2) USING (health_data_id)
 QUALIFY batch_position <= 200"""
 
 PENDING_BY_FLAG = """

@@ -7,13 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.functions.names import OLD_STYLE_CUSTOMER
 from carestrata.operators import catalog, corpus, notes
 from carestrata.operators.records import clinical_notes
 from carestrata.plans import catalog as catalog_job
 from carestrata.plans.land import SEED, land
+from carestrata.plans.refile import refile
 from carestrata.queries import AS_OF
-from carestrata.schema import CORPUS, CUSTOMERS, OBJECTS, RECORDS, SOURCES
-from carestrata.sources.note_files import read_note_files, write_note_files
+from carestrata.schema import CORPUS, CUSTOMERS, FEATURES, OBJECTS, RECORDS, SOURCES
+from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.scratch import scratch_path
 from carestrata.sources.tables import read_table, read_tables
 from carestrata.sources.warehouse import Warehouse
@@ -50,9 +52,9 @@ def land_notes(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
 def note_json_sink(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Export the landed documents as one named file per note, and read the files back."""
     identified = corpus.identified_notes(dedup_keep_first(spark, folder), seed)
-    documents, root = corpus.note_documents(identified, AS_OF), scratch_path(spark, "notes")
-    written = write_note_files(documents, root)
-    return _opened(read_note_files(spark, root) if written else documents)
+    files = NoteFolder(spark, scratch_path(spark, "notes"))
+    files.write(corpus.note_documents(identified, AS_OF))
+    return _opened(files.open(identified))
 
 
 def note_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,10 +80,9 @@ def ensure_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Insert a placeholder for every customer that only note names know, and list all customers."""
     warehouse = Warehouse.working_copy(spark, folder, CUSTOMERS)
     stored = warehouse.read(CUSTOMERS.name)
-    named = catalog.with_name_metadata(read_table(spark, folder, OBJECTS))
-    return _with_added(stored, catalog_job.add_customers(warehouse, named)).select(
-        "customer_id", "first_name", "last_name", "status", "added"
-    )
+    named = catalog.with_name_metadata(catalog.note_objects(read_table(spark, folder, OBJECTS)))
+    added = warehouse.append(CUSTOMERS.name, catalog.placeholder_customers(named, stored))
+    return _with_added(stored, added).select("customer_id", "first_name", "last_name", "status", "added")
 
 
 def ensure_data_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,6 +132,12 @@ def name_body_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return notes.misfiled(clinical_notes(records), objects)
 
 
+def refile_notes(spark: SparkSession, folder: str, false_id: str = OLD_STYLE_CUSTOMER) -> DataFrame:
+    """Move the notes that old-style names filed under a false customer to those that their bodies name."""
+    warehouse = Warehouse.working_copy(spark, folder, RECORDS, CUSTOMERS, FEATURES)
+    return refile(warehouse, read_table(spark, folder, OBJECTS), false_id)
+
+
 def _opened(objects: DataFrame) -> DataFrame:
     return notes.document_fields(objects, "customer_id", "note_date", "text").selectExpr(
         "customer_id", "CAST(note_date AS DATE) AS note_date", "object_name", "text"

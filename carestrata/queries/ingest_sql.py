@@ -78,3 +78,17 @@ SELECT health_data_id, customer_id, body_customer_id, collection_date, body_note
     collection_date::VARCHAR IS DISTINCT FROM body_note_date AS date_differs
 FROM health_data JOIN stated USING (file_path)
 WHERE data_type = 'clinical_note' AND (customer_differs OR date_differs)"""
+
+REFILE_NOTES = f"""WITH {BODIES},
+stated AS (
+    SELECT file_path, value ->> '$' AS owner FROM body_members
+    WHERE member = 'customer_id' AND type = 'VARCHAR' AND length(owner) BETWEEN 1 AND 20),
+filed AS (
+    SELECT health_data_id, data_type = 'clinical_note' AND customer_id = 'CUST' AS lumped,
+        if(lumped, coalesce(owner, 'CUST'), customer_id) AS owner
+    FROM health_data LEFT JOIN stated USING (file_path))
+SELECT health_data_id, owner <> 'CUST' AS refiled, owner AS customer_id,
+    refiled AND owner NOT IN (SELECT c.customer_id FROM insured_customer c) AS customer_added,
+    (SELECT count(*) FROM filed o JOIN health_features USING (health_data_id)
+        WHERE o.owner = f.owner AND feature_type = 'symptom') AS symptom_count
+FROM filed f WHERE lumped"""

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.operators import constraints
-from carestrata.plans import maintain, storage
+from carestrata.plans import adopt, maintain, storage
 from carestrata.queries import AS_OF
 from carestrata.schema import (
     ACCOUNTS,
     BENEFICIARIES,
+    CONTRACT_BENEFITS,
+    CONTRACT_PREMIUMS,
     CONTRACTS,
+    CORE,
     CUSTOMERS,
     FEATURES,
     MEMBERSHIPS,
@@ -32,7 +35,7 @@ _DELETED = {
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Null and repeated primary keys in all tables."""
+    """Null and repeated primary keys in the core tables."""
     return constraints.primary_key_violations(_tables(spark, folder))
 
 
@@ -42,7 +45,7 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing required values and over-long text in all tables."""
+    """Missing required values and over-long text in the core tables."""
     return constraints.column_violations(_tables(spark, folder))
 
 
@@ -81,6 +84,18 @@ def cascade_delete_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return _delete_closed(spark, folder, ACCOUNTS)
 
 
+def cascade_delete_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete cancelled contracts, and the benefits and premiums of each id that has no other row."""
+    warehouse = Warehouse.working_copy(spark, folder, CONTRACTS, CONTRACT_BENEFITS, CONTRACT_PREMIUMS)
+    return maintain.delete_where(warehouse, CONTRACTS, F.col("status") == "CANCELLED").selectExpr(
+        "contract_id",
+        "rows_deleted AS contracts_deleted",
+        "rows_kept AS contracts_kept",
+        f"{CONTRACT_BENEFITS.name}_deleted AS benefits_deleted",
+        f"{CONTRACT_PREMIUMS.name}_deleted AS premiums_deleted",
+    )
+
+
 def remove_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Remove records without a customer and features without a record, and list them."""
     warehouse = Warehouse.working_copy(spark, folder, CUSTOMERS, RECORDS, FEATURES)
@@ -104,9 +119,14 @@ def load_beneficiaries(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder, BENEFICIARIES)
 
 
+def load_validated_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all tables into a store where every constraint holds, and count what each rule refused."""
+    return adopt.adopt(Warehouse.working_copy(spark, folder), folder)
+
+
 def init_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Create whichever of the sixteen tables are missing, and list all with their sizes."""
-    warehouse = Warehouse.working_copy(spark, folder, *exported_tables(spark, folder))
+    """Complete a store of the core tables to all sixteen, and list those with their sizes."""
+    warehouse = Warehouse.working_copy(spark, folder, *exported_tables(spark, folder, CORE))
     created = F.col("table_name").isin(storage.create_missing_tables(warehouse)).alias("created")
     return storage.describe_tables(warehouse).select("table_name", created, "column_count", "row_count")
 
@@ -119,11 +139,11 @@ def apply_physical_design(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {table.name: read_table(spark, folder, table) for table in exported_tables(spark, folder)}
+    return {table.name: read_table(spark, folder, table) for table in exported_tables(spark, folder, CORE)}
 
 
 def _delete_closed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    warehouse = Warehouse.working_copy(spark, folder, *exported_tables(spark, folder))
+    warehouse = Warehouse.working_copy(spark, folder, *exported_tables(spark, folder, CORE))
     closed = warehouse.read(table.name).where("status = 'CLOSED'")
     return maintain.delete(warehouse, table, closed).withColumnsRenamed(_DELETED)
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the integrity checks and maintenance jobs, over the nine populated tables.
+"""DuckDB SQL for the integrity checks and maintenance jobs.
 
 The rules are spelled out here rather than taken from `schema`, so that they test it too.
 """
@@ -197,3 +197,65 @@ WITH keyed (table_name, section, lookup_key) AS (
 SELECT table_name, section, count(*) AS row_count, count(DISTINCT lookup_key) AS distinct_keys,
     min(lookup_key) AS min_key, max(lookup_key) AS max_key
 FROM keyed GROUP BY 1, 2"""
+
+CASCADE_DELETE_CONTRACTS = """
+SELECT contract_id, contracts_deleted,
+    (SELECT count(*) FROM policy_contract p
+        WHERE p.contract_id = c.contract_id AND status IS DISTINCT FROM 'CANCELLED') AS contracts_kept,
+    (SELECT count(*) FROM contract_benefit b WHERE b.contract_id = c.gone) AS benefits_deleted,
+    (SELECT count(*) FROM contract_premium b WHERE b.contract_id = c.gone) AS premiums_deleted
+FROM (
+    SELECT contract_id, count(*) FILTER (status = 'CANCELLED') AS contracts_deleted,
+        if(contracts_deleted = count(*), contract_id, NULL) AS gone
+    FROM policy_contract GROUP BY contract_id HAVING contracts_deleted > 0) c"""
+
+# The columns besides its key that a stored table requires.
+_REQUIRED = {
+    "insured_customer": ("first_name", "last_name"),
+    "data_source": ("source_name",),
+    "health_data": ("customer_id", "ingestion_timestamp"),
+    "health_features": ("health_data_id", "feature_type", "created_timestamp"),
+    "account_member": ("customer_id", "account_id"),
+    "policy_contract": ("customer_id",),
+}
+
+# The child tables of a contract, with the length of each of their texts.
+_CONTRACT_PARTS = {
+    "contract_benefit": {"contract_id": 20, "benefit_type": 100},
+    "contract_premium": {"contract_id": 20, "billing_cycle": 50, "status": 20},
+}
+
+
+def _judged(table: str) -> str:
+    """A table's distinct rows with their outcome. Past `duplicate_key`, a key stands for its row."""
+    key = _KEYS.get(table, f"{table}_id")
+    links = [(column, parent) for own, column, parent in _LINKS if own == table]
+    too_long = f"{key} IN (SELECT key_value FROM broken WHERE table_name = '{table}')"
+    if table in _CONTRACT_PARTS:
+        links = [("contract_id", "policy_contract")]
+        too_long = " OR ".join(_longer(limit, column) for column, limit in _CONTRACT_PARTS[table].items())
+    incomplete = " OR ".join(f"{column} IS NULL" for column in (key, *_REQUIRED.get(table, ())))
+    missing = (
+        f"WHEN t.{column} IS NOT NULL AND NOT EXISTS (FROM judged_{parent} p"
+        f" WHERE p.{_KEYS[parent]} = t.{column} AND {test}) THEN '{outcome}'"
+        for test, outcome in (("true", "missing_parent"), ("p.outcome = 'loaded'", "parent_rejected"))
+        for column, parent in links
+    )
+    return f"""judged_{table} AS (
+    SELECT *, CASE WHEN {incomplete} THEN 'missing_value'
+        WHEN count(*) OVER (PARTITION BY {key}) > 1 THEN 'duplicate_key'
+        WHEN {too_long} THEN 'too_long'
+        WHEN {key}::VARCHAR IN (SELECT key_value FROM out_of_range WHERE table_name = '{table}') THEN 'bad_number'
+        {" ".join(missing)} ELSE 'loaded' END AS outcome
+    FROM (SELECT *, count(*) AS copies FROM {table} GROUP BY ALL) t)"""
+
+
+_LOAD_COUNTS = _UNION.join(
+    f"""SELECT '{table}' AS table_name, outcome, count(*) AS distinct_rows, sum(copies)::BIGINT AS input_rows
+FROM judged_{table} GROUP BY outcome"""
+    for table in (*_KEYS, *_CONTRACT_PARTS)
+)
+
+LOAD_VALIDATED_STORE = f"""WITH broken AS ({COLUMN_VIOLATIONS}), out_of_range AS ({CHECK_VIOLATIONS}),
+{", ".join(map(_judged, (*_KEYS, *_CONTRACT_PARTS)))}
+{_LOAD_COUNTS}"""

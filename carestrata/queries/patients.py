@@ -49,6 +49,11 @@ def high_risk_patients(spark: SparkSession, folder: str, limit: int = 100) -> Da
     return cohorts.highest_risk_patients(cohorts.scored_records(records, features), customers, limit)
 
 
+def patient_risk_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How each patient's risk has moved across their records, to find those who need care early."""
+    return cohorts.risk_trends(*read_tables(spark, folder, RECORDS, FEATURES))
+
+
 def department_patient_flow(spark: SparkSession, folder: str) -> DataFrame:
     """How patients move between departments from one record to their next."""
     return cohorts.patient_flow(*read_tables(spark, folder, RECORDS, FEATURES))

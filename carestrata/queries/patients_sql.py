@@ -108,3 +108,11 @@ SELECT account_id, count(customer_id) AS members, count(avg_risk_score) AS score
     coalesce(sum(symptom_count), 0)::BIGINT AS symptom_count
 FROM group_account LEFT JOIN members USING (account_id) LEFT JOIN patients USING (customer_id)
 GROUP BY account_id"""
+
+PATIENT_RISK_TREND = f"""WITH {MATRIX}
+SELECT customer_id, count(*) AS records, min(collection_date) AS first_date, max(collection_date) AS last_date,
+    first(risk_score ORDER BY collection_date, health_data_id) AS first_risk,
+    last(risk_score ORDER BY collection_date, health_data_id) AS last_risk, max(risk_score) AS peak_risk,
+    regr_slope(risk_score, collection_date - DATE '1970-01-01') * 365.25 AS risk_per_year
+FROM matrix WHERE customer_id IS NOT NULL AND collection_date IS NOT NULL AND risk_score IS NOT NULL
+GROUP BY customer_id HAVING first_date < last_date"""

@@ -45,8 +45,8 @@ def category_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def department_category_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """The number that stands for each disease category inside each department."""
-    cases = _cases(spark, folder, "department").where("department IS NOT NULL")
+    """The number that stands for each disease category inside each department that is segmented."""
+    cases = matrix.in_eligible_departments(_cases(spark, folder, "department"))
     return scaling.category_codes(cases, ["department"])
 
 

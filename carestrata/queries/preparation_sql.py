@@ -36,10 +36,8 @@ GROUP BY department HAVING count(*) >= 4"""
 
 CATEGORY_CODES = f"WITH {scaled()} SELECT DISTINCT disease_category, category_code FROM coded"
 
-DEPARTMENT_CATEGORY_CODES = f"""WITH {MATRIX}
-SELECT DISTINCT department, disease_category,
-    (dense_rank() OVER (PARTITION BY department ORDER BY disease_category) - 1)::INT AS category_code
-FROM cases WHERE department IS NOT NULL"""
+DEPARTMENT_CATEGORY_CODES = f"""WITH {scaled(by_department=True)}
+SELECT DISTINCT department, disease_category, category_code FROM coded"""
 
 STANDARDIZE_FEATURES = f"""WITH {scaled()}
 SELECT health_data_id, category_code, z_age, z_risk, z_gender, z_category FROM vectors"""

@@ -63,6 +63,13 @@ def customer_related_rows(spark: SparkSession, folder: str) -> DataFrame:
     return record_ops.with_related_rows(*tables)
 
 
+def customer_related_pages(spark: SparkSession, folder: str, page_size: int = 20) -> DataFrame:
+    """The ids of each customer's records, contracts and accounts, in numbered pages of bounded size."""
+    tables = read_tables(spark, folder, CUSTOMERS, RECORDS, CONTRACTS, MEMBERSHIPS)
+    pages = record_ops.related_pages(*tables, page_size)
+    return pages.select("customer_id", "link", "page_number", "id_count", "ids")
+
+
 def records_join_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature with the customer, type and date of its record."""
     return record_ops.join_features(*_records_and_features(spark, folder))
@@ -83,6 +90,15 @@ def note_feature_lists(spark: SparkSession, folder: str) -> DataFrame:
     return record_ops.with_feature_list(_notes(spark, folder), read_table(spark, folder, FEATURES))
 
 
+def note_feature_pages(spark: SparkSession, folder: str, page_size: int = 20) -> DataFrame:
+    """Every record of any type with all its features, in numbered pages of bounded size."""
+    records, features = read_tables(spark, folder, RECORDS, FEATURES)
+    pages = record_ops.feature_pages(records.select("health_data_id", "customer_id", "data_type"), features, page_size)
+    return pages.select(
+        "health_data_id", "page_number", "customer_id", "data_type", "feature_count", "page_count", "features"
+    )
+
+
 def _notes(spark: SparkSession, folder: str) -> DataFrame:
     notes = record_ops.clinical_notes(read_table(spark, folder, RECORDS))
     return notes.select("health_data_id", "customer_id")

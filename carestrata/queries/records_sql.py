@@ -44,3 +44,27 @@ FROM health_data LEFT JOIN health_features USING (health_data_id)
 WHERE data_type = 'clinical_note' GROUP BY 1, 2"""
 
 FEATURE_COUNT_BY_RECORD = f"SELECT * EXCLUDE (features) FROM ({NOTE_FEATURE_LISTS})"
+
+NOTE_FEATURE_PAGES = """
+WITH lists AS (
+    SELECT health_data_id, customer_id, data_type, count(feature_id) AS feature_count,
+        greatest(ceil(feature_count / 20), 1)::INT AS page_count,
+        coalesce(list(struct_pack(feature_id, feature_type, feature_name, feature_value)
+            ORDER BY feature_id) FILTER (feature_id IS NOT NULL), []) AS whole
+    FROM health_data LEFT JOIN health_features USING (health_data_id) GROUP BY 1, 2, 3)
+SELECT health_data_id, page::INT + 1 AS page_number, customer_id, data_type, feature_count, page_count,
+    whole[20 * page + 1 : 20 * page + 20] AS features
+FROM (SELECT *, unnest(range(page_count)) AS page FROM lists)"""
+
+CUSTOMER_RELATED_PAGES = f"""
+WITH related AS (
+    SELECT *, (SELECT coalesce(list_sort(list(health_data_id)), []) FROM health_data r
+        WHERE r.customer_id = c.customer_id) AS record_ids
+    FROM ({CUSTOMER_RELATED_ROWS}) c),
+lists AS (
+    SELECT customer_id, unnest(['records', 'contracts', 'accounts']) AS link,
+        unnest([record_ids, contract_ids, account_ids]) AS whole
+    FROM related)
+SELECT customer_id, link, page::INT + 1 AS page_number, len(whole) AS id_count,
+    whole[20 * page + 1 : 20 * page + 20] AS ids
+FROM (SELECT *, unnest(range(greatest((len(whole) + 19) // 20, 1))) AS page FROM lists)"""

@@ -145,9 +145,8 @@ FROM stats
 UNION ALL
 SELECT department, 0, NULL, count(*), NULL, NULL FROM members GROUP BY department"""
 
-DEPARTMENT_RISK_LONG = f"""WITH {_POINTS}
-SELECT health_data_id, department, 'Cluster ' || cluster AS cluster_label, risk_score
-FROM points WHERE department IS NOT NULL"""
+DEPARTMENT_RISK_LONG = f"""WITH {_DEPARTMENTS}
+SELECT health_data_id, department, 'Cluster ' || cluster AS cluster_label, risk_score FROM members"""
 
 DEPARTMENT_RISK_BOX = f"""WITH {_FENCED}
 SELECT department, 'Cluster ' || cluster AS cluster_label, count(*) AS records, q1, median, q3,

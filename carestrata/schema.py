@@ -7,7 +7,7 @@ jobs all work from these declarations.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 ID_LENGTH = 20
 
@@ -26,7 +26,10 @@ class Bounds:
 
 @dataclass(frozen=True)
 class Field:
-    """A column. `parent` makes it a foreign key, which blocks a delete unless it cascades."""
+    """A column. `parent` makes it a foreign key, which blocks a delete unless it cascades.
+
+    `exported_as` is its type in raw loads, where that differs from its stored `type`.
+    """
 
     name: str
     type: str = "STRING"
@@ -36,6 +39,7 @@ class Field:
     bounds: Bounds | None = None
     parent: str | None = None
     cascade: bool = False
+    exported_as: str | None = None
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,12 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    @property
+    def exported(self) -> Table:
+        """The table with the types of its raw loads."""
+        fields = (replace(field, type=field.exported_as or field.type) for field in self.fields)
+        return Table(self.name, tuple(fields))
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
@@ -69,8 +79,8 @@ def _table(name: str, *fields: Field) -> Table:
     return Table(name, fields)
 
 
-def _key(name: str) -> Field:
-    return Field(name, max_length=ID_LENGTH, required=True)
+def _key(name: str, exported_as: str | None = None) -> Field:
+    return Field(name, max_length=ID_LENGTH, required=True, exported_as=exported_as)
 
 
 def _link(name: str, parent: Table, required: bool = False, cascade: bool = False) -> Field:
@@ -236,7 +246,7 @@ ACCOUNT_ADMINS = _table(
 
 CONTRACT_BENEFITS = _table(
     "contract_benefit",
-    _key("contract_benefit_id"),
+    _key("contract_benefit_id", exported_as="BIGINT"),
     _link("contract_id", CONTRACTS, cascade=True),
     _text("benefit_type", 100),
     Field("benefit_amount", "DOUBLE"),
@@ -244,7 +254,7 @@ CONTRACT_BENEFITS = _table(
 
 CONTRACT_PREMIUMS = _table(
     "contract_premium",
-    _key("contract_premium_id"),
+    _key("contract_premium_id", exported_as="BIGINT"),
     _link("contract_id", CONTRACTS, cascade=True),
     _text("billing_cycle", 50),
     Field("premium_amount", "DOUBLE"),
@@ -284,6 +294,16 @@ REPLIES = _table(
     Field("request_chars", "INT"),
 )
 
+CORPUS_REPLIES = _table(
+    "corpus_replies",
+    Field("reply_id", "BIGINT"),
+    Field("note_md5"),
+    Field("replied_at", "TIMESTAMP_NTZ"),
+    Field("model_version"),
+    Field("reply"),
+    Field("error"),
+)
+
 NOTE_OUTCOMES = _table(
     "note_outcomes",
     Field("health_data_id"),
@@ -341,7 +361,10 @@ RELATIONAL = {
     )
 }
 
-_INPUTS = (CORPUS, OBJECTS, REPLIES)
+# The health tables, and the insurance tables that tie them to accounts and associates.
+CORE = (CUSTOMERS, SOURCES, RECORDS, FEATURES, ACCOUNTS, ASSOCIATES, MEMBERSHIPS, CONTRACTS, BENEFICIARIES)
+
+_INPUTS = (CORPUS, OBJECTS, REPLIES, CORPUS_REPLIES)
 _LOGS = (NOTE_OUTCOMES, REJECTED_OBJECTS, REJECTED_REPLIES, COUNTED_CALLS, RUN_COUNTS)
 
 DECLARED = RELATIONAL | {table.name: table for table in (*_INPUTS, *_LOGS)}

@@ -1,81 +1,148 @@
 """Note objects kept as one file each, for exchange with systems that expect that layout.
 
-Both directions use the columns of the `note_objects` table. That table is the better home for
-large stores, since listing and opening billions of small files costs more than reading them.
+Files are listed, opened and written by the executors, so their number never burdens the driver. Rows
+have the columns of the `note_objects` table. That table is the better home for large stores, since
+opening billions of small files costs more than reading them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from carestrata.functions.names import NOTE_FOLDER
 from carestrata.sources import filesystem
-from carestrata.sources.tables import stream_options
+from carestrata.sources.scratch import materialize_counting
+from carestrata.sources.tables import literal_rows, stream_options
 
 _FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_ENTRIES = pa.schema({"object_name": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
+_BODIES_PER_BATCH = 256
+
+
+@dataclass(frozen=True)
+class NoteFolder:
+    """The files below `root`, named relative to it. Notes are those whose names start with `prefix`."""
+
+    spark: SparkSession
+    root: str
+    prefix: str = NOTE_FOLDER
+
+    def listing(self) -> DataFrame:
+        """`object_name` and `size_bytes` of every file under the prefix. No file is opened.
+
+        The folders of each depth are listed side by side.
+        """
+        start = self.prefix[: self.prefix.rfind("/") + 1]
+        folders, files = literal_rows(self.spark, [(start,)], "object_name STRING"), None
+        while True:
+            entries = folders.mapInArrow(partial(_list, self._uri, self.prefix), from_arrow_schema(_ENTRIES))
+            entries, counts = materialize_counting(entries, "is_folder", [True])
+            found = entries.where("NOT is_folder").drop("is_folder")
+            files = found if files is None else files.unionByName(found)
+            if not counts[True]:
+                return files
+            folders = self._dealt(entries.where("is_folder"))
+
+    def open(self, names: DataFrame) -> DataFrame:
+        """`object_name` and `body` of just the files that `names` lists under `object_name`, once each.
+
+        A name without a file, or one that leads out of the root, has no row. The body of a file that
+        cannot be read, or is not UTF-8, is null.
+        """
+        raw = self._dealt(names).mapInArrow(partial(_read, self._uri), "object_name STRING, content BINARY")
+        return raw.selectExpr("object_name", "try_validate_utf8(CAST(content AS STRING)) AS body")
+
+    def write(self, objects: DataFrame) -> int:
+        """Write each non-null body under its `object_name`, and return how many files that makes.
+
+        A retried task writes the same bytes to the same names, so nothing is ever duplicated.
+        """
+        bodies = objects.select("object_name", "body").dropna()
+        files = bodies.repartition(self._tasks, "object_name").dropDuplicates(["object_name"])
+        return files.mapInArrow(partial(_write, self._uri), "files BIGINT").agg(F.sum("files")).first()[0] or 0
+
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """New files with their bodies, at most `max_files` to a batch.
+
+        This is Spark's own file source, which skips empty files and names that start with `_` or `.`.
+        """
+        root = filesystem.qualified(self.spark, self.root).rstrip("/")
+        files = (
+            self.spark.readStream.format("binaryFile")
+            .schema(_FILES)
+            .options(recursiveFileLookup=True, ignoreMissingFiles=True, **stream_options(max_files))
+            .load(filesystem.glob_escape(filesystem.join(root, self.prefix.rpartition("/")[0])))
+        )
+        return files.selectExpr(
+            f"substring(path, {len(root) + 2}) AS object_name",
+            "length AS size_bytes",
+            "convert_timezone('UTC', modificationTime) AS updated_at",
+            "try_validate_utf8(CAST(content AS STRING)) AS body",
+        ).where(F.col("object_name").startswith(self.prefix))
+
+    @property
+    def _uri(self) -> str:
+        return filesystem.arrow_uri(self.spark, self.root)
+
+    @property
+    def _tasks(self) -> int:
+        """Opening a file takes long and its name is short, so tasks must not be sized by their input."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _dealt(self, names: DataFrame) -> DataFrame:
+        return names.select("object_name").dropna().distinct().repartition(self._tasks, F.xxhash64("object_name"))
+
+
+def _stays_inside(name: str) -> bool:
+    return ".." not in name.split("/")
+
+
+def _list(uri: str, prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(uri)
+    for folder in (folder for batch in batches for folder in batch["object_name"].to_pylist()):
+        entries = []
+        for info in system.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True)):
+            is_folder = info.type == FileType.Directory
+            name = folder + info.base_name + "/" * is_folder
+            if name.startswith(prefix):
+                entries.append({"object_name": name, "size_bytes": info.size, "is_folder": is_folder})
+        yield from pa.Table.from_pylist(entries, _ENTRIES).to_batches(10_000)
 
 
-def read_note_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files at any depth below `root`, named relative to it.
-
-    A file is opened only if `body` is used, and a body that is not UTF-8 is null. Spark lists no
-    empty files and none whose name starts with `_` or `.`.
-    """
-    return _as_objects(spark, spark.read, root)
-
-
-def stream_note_files(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """`read_note_files` as a stream of new files, at most `max_files` to a batch."""
-    return _as_objects(spark, spark.readStream.options(**stream_options(max_files)), root)
-
-
-def write_note_files(objects: DataFrame, root: str) -> int:
-    """Write each body to `<root>/<object_name>` from the executors, and return how many.
-
-    A retried task writes the same bytes to the same names, so nothing is ever duplicated.
-    """
-    spark = objects.sparkSession
-    uri = quote(filesystem.qualified(spark, root), safe=":/@").replace("s3a://", "s3://", 1)
-    written = (
-        objects.select("object_name", "body")
-        .where("body IS NOT NULL")
-        .dropDuplicates(["object_name"])
-        .mapInArrow(partial(_write_partition, uri), "files BIGINT")
-    )
-    return written.agg(F.sum("files")).first()[0] or 0
+def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(uri)
 
+    def contents() -> Iterator[tuple[str, bytes | None]]:
+        for batch in batches:
+            for name in filter(_stays_inside, batch["object_name"].to_pylist()):
+                try:
+                    with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                        yield name, stream.read()
+                except FileNotFoundError:
+                    continue
+                except (OSError, ValueError):
+                    yield name, None
 
-def _as_objects(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str
-) -> DataFrame:
-    root = filesystem.qualified(spark, root).rstrip("/")
-    files = (
-        reader.format("binaryFile")
-        .schema(_FILES)
-        .options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        .load(filesystem.glob_escape(root))
-    )
-    return files.selectExpr(
-        f"substring(path, {len(root) + 2}) AS object_name",
-        "length AS size_bytes",
-        "convert_timezone('UTC', modificationTime) AS updated_at",
-        "try_validate_utf8(CAST(content AS STRING)) AS body",
-    )
+    for files in batched(contents(), _BODIES_PER_BATCH):
+        names, bodies = zip(*files)
+        yield pa.record_batch({"object_name": names, "content": pa.array(bodies, pa.binary())})
 
 
-def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(uri)
     folders = set()
     for batch in batches:
         for name, body in zip(*(column.to_pylist() for column in batch.columns)):
-            if ".." in name.split("/"):
+            if not _stays_inside(name):
                 raise ValueError(f"An object name may not leave its root: {name!r}")
             path = f"{root}/{name}"
             folder = path.rpartition("/")[0]

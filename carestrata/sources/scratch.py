@@ -32,11 +32,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return filesystem.join(own, label)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute `rows` once, now, and return them as a scan of the stored result."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(path)
     return spark.read.schema(rows.schema).parquet(filesystem.glob_escape(path))
 
 

@@ -46,14 +46,15 @@ def exported_tables(
 
 
 def read_path(spark: SparkSession, path: str, table: Table, format: str = "parquet") -> DataFrame:
-    """The files at `path`, read with the declared schema of `table`."""
+    """The exported files at `path`, read with the declared schema of `table`, in its stored types."""
+    fields = table.exported.fields
     # CSV has no arrays, so there they are JSON text.
-    as_text = {f.name: f.type for f in table.fields if format == "csv" and f.type.startswith("ARRAY")}
-    schema = ", ".join(f"`{f.name}` {'STRING' if f.name in as_text else f.type}" for f in table.fields)
+    as_text = {f.name: f.type for f in fields if format == "csv" and f.type.startswith("ARRAY")}
+    schema = ", ".join(f"`{f.name}` {'STRING' if f.name in as_text else f.type}" for f in fields)
     rows = spark.read.load(path, format, schema, **FORMATS[format])
     for name, kind in as_text.items():
         rows = rows.withColumn(name, F.from_json(name, kind))
-    return rows
+    return rows if fields == table.fields else conform(rows, table)
 
 
 def write_path(rows: DataFrame, path: str, format: str = "parquet") -> None:

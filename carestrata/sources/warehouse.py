@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from carestrata.schema import DECLARED, Table
 from carestrata.sources import filesystem
 from carestrata.sources.scratch import scratch_path
-from carestrata.sources.tables import conform, empty_table, table_path
+from carestrata.sources.tables import conform, empty_table, read_path, table_path
 
 _LINKS_FILE = "_links.json"
 _WRITE_OPTIONS = {
@@ -199,4 +199,6 @@ class Warehouse:
 
     def _scan(self, name: str, writes: Sequence[Write]) -> DataFrame:
         paths = [filesystem.glob_escape(write.path) for write in writes]
+        if writes[0].number == 0:
+            return read_path(self.spark, paths[0], DECLARED[name])
         return self.spark.read.load(paths, "parquet", self._schemas.get(name))

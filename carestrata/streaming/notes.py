@@ -10,6 +10,7 @@ from carestrata.functions.names import STORE_URI
 from carestrata.operators.inference import Model
 from carestrata.operators.joins import known_keys
 from carestrata.operators.notes import pending
+from carestrata.operators.replies import EXTRACTION_METHOD
 from carestrata.operators.sizing import measured
 from carestrata.plans.catalog import catalog
 from carestrata.plans.extract import extract
@@ -38,6 +39,7 @@ def process_arrivals(
     model: Model,
     run_time: datetime | None = None,
     store_uri: str = STORE_URI,
+    extraction_method: str = EXTRACTION_METHOD,
 ) -> None:
     """Catalog a stream of objects and extract the records that this inserts, and only those.
 
@@ -50,6 +52,6 @@ def process_arrivals(
         if first := inserted.select("ingestion_timestamp").first():
             done = known_keys(warehouse.read_or_empty(FEATURES), inserted, ["health_data_id"])
             notes = measured(pending(inserted, done))
-            extract(warehouse, notes, arrived, model, first.ingestion_timestamp, store_uri)
+            extract(warehouse, notes, arrived, model, first.ingestion_timestamp, store_uri, extraction_method)
 
     drain(objects, warehouse, "notes", handle)

@@ -85,7 +85,7 @@ def record_id(object_name):
 
 
 def build(folder):
-    """Write all twelve input tables to `folder`."""
+    """Write all input tables to `folder`."""
     draw = random.Random(7)
     objects = _objects(draw)
     records = _records(draw, objects)
@@ -98,6 +98,7 @@ def build(folder):
         **_parents(draw),
         **_raw_loads(draw),
     }
+    tables |= _contract_parts() | {schema.CORPUS_REPLIES: _corpus_replies(tables[schema.CORPUS])}
     for table, rows in tables.items():
         export(f"{folder}/{table.name}.parquet", table, draw.sample(rows, len(rows)))
 
@@ -126,13 +127,14 @@ def _corpus(draw):
 
 def _objects(draw):
     names = [f"clinical_notes/{n}/{CUSTOMER_IDS[n % 30]}_note_20200115.json" for n in range(250)]
-    body = {"customer_id": HOT_CUSTOMER, "note_date": "2019-12-31", "text": " Fever. "}
+    owners = [HOT_CUSTOMER, CUSTOMER_IDS[1], " NEW ", "", "😀" * 20, "x" * 21, HOT_CUSTOMER]
+    bodies = [json.dumps({"customer_id": own, "note_date": "2019-12-31", "text": " Fever. "}) for own in owners]
     return [
         {
             "object_name": name,
             "size_bytes": draw.choice([None, 0, 512, 1024, 1024]),
             "updated_at": _moment(draw),
-            "body": ODD_BODIES[n // 4 % len(ODD_BODIES)] if n % 4 == 3 else json.dumps(body),
+            "body": ODD_BODIES[n // 4 % len(ODD_BODIES)] if n % 4 == 3 else bodies[n % len(bodies)],
         }
         for n, name in enumerate(names + ODD_NAMES)
     ]
@@ -182,6 +184,7 @@ def _features(draw, records):
     columns = ("health_data_id", "feature_type", "feature_name", "feature_value")
     return [
         dict(zip(columns, fact))
+        | {"extraction_method": "hosted-llm" if n % 7 else None}
         | {"feature_id": f"f{n}", "created_timestamp": None if n % 9 == 0 else _moment(draw)}
         for n, fact in enumerate(facts)
     ]
@@ -237,7 +240,7 @@ def _raw_loads(draw):
                 "associate_id": draw.choice(["S0", "S1", "S1", "S9", None]),
                 "contract_type": "SOLO" if n < 25 else draw.choice(["HEALTH"] * 4 + [None, "t" * 51]),
                 "premium_amount": draw.choice(amounts),
-                "status": draw.choice(["ACTIVE", "ACTIVE", "active", None]),
+                "status": draw.choice(["ACTIVE", "CANCELLED" if n > 60 else "ACTIVE", "active", None]),
             }
             for n in range(130)
         ],
@@ -262,3 +265,22 @@ def _raw_loads(draw):
         ],
     }
     return {table: rows + rows[::5] for table, rows in loads.items()}
+
+
+def _contract_parts():
+    contracts = [*(f"K{n}" for n in range(40, 130)), *["hot"] * 40, None, "", "k61", "K61 ", "k" * 21]
+    parts = {}
+    for table, column in ((schema.CONTRACT_BENEFITS, "benefit_type"), (schema.CONTRACT_PREMIUMS, "status")):
+        rows = [{table.key: n % 125, "contract_id": own, column: "t" * n} for n, own in enumerate(contracts)]
+        parts[table] = rows + rows[::5]
+    return parts
+
+
+def _corpus_replies(corpus):
+    """A good call about every text, followed by a failed one for a few."""
+    digests = sorted({hashlib.md5((row["note"] or "").encode()).hexdigest() for row in corpus})
+    replies = [json.dumps({"Age": 20 + n, "risk_score": n % 5 / 5}) for n in range(len(digests))]
+    return [
+        {"reply_id": n, "note_md5": digest, "replied_at": datetime(2024, 5, 1), "reply": reply}
+        for n, (digest, reply) in enumerate(zip(digests * 2, replies + [None] * 3))
+    ]

@@ -10,11 +10,12 @@ from tests.helpers import LARGE_DATA_SETTINGS, export, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A local session that, like a cluster, runs a failed task again."""
+def spark(tmp_path_factory):
+    """A local session that, like a cluster, names a shared folder and runs a failed task again."""
     session = build_session(
         "local[*,2]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
@@ -26,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -45,7 +45,7 @@ def export(path, table, rows):
     """Write dictionaries as one Parquet file of `table`."""
     assert all(set(row) <= set(table.columns) for row in rows)
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    schema = to_arrow_schema(StructType.fromDDL(table.ddl))
+    schema = to_arrow_schema(StructType.fromDDL(table.exported.ddl))
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 

@@ -53,3 +53,14 @@ class EchoModel:
 
     def texts(self):
         return sorted(request.partition(NOTE_HEADING)[2] for request, _ in self.calls())
+
+
+def _connection(answer):
+    """A client factory that travels with its task, so that workers need not import this module."""
+    return lambda: answer
+
+
+# Invents an age and a risk from the length of the request.
+connect_by_length = _connection(
+    lambda request, settings: json.dumps({"Age": 1 + len(request) % 90, "risk_score": len(request) % 7 / 7})
+)

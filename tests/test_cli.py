@@ -10,6 +10,8 @@ from carestrata.cli import available_queries, main
 from carestrata.schema import CONTRACTS, FEATURES, RECORDS
 from carestrata.sources.tables import table_path
 
+CLIENT = "tests.stops:connect_by_length"
+
 
 @pytest.fixture
 def run(warehouse):
@@ -18,7 +20,7 @@ def run(warehouse):
 
 def test_from_a_corpus_through_note_files_to_reports(run, warehouse, data_dir, tmp_path):
     files = ("--note-files", tmp_path / "files")
-    client = ("--client", "carestrata.operators.offline_client:KeywordClient")
+    client = ("--client", CLIENT, "--calls-per-wave", 20, "--method", "trial")
     assert run("land", "--corpus", f"{data_dir}/sf0.001/note_corpus.parquet", "--limit", 30) == 0
     assert run("export-notes", tmp_path / "files") == 0
     assert run("catalog", *files, "--dry-run") == 0 and not warehouse.has(RECORDS.name)
@@ -27,6 +29,7 @@ def test_from_a_corpus_through_note_files_to_reports(run, warehouse, data_dir, t
     assert run("validate") == 0
 
     assert warehouse.read(RECORDS.name).count() == 30
+    assert warehouse.read(FEATURES.name).first().extraction_method == "trial"
     assert (tmp_path / "processed_analytics/2024-06-01/090500/cluster_sizes").is_dir()
     statement = "SELECT DISTINCT data_quality_score AS label FROM health_data WHERE annotation_status > ''"
     assert run("sql", statement, "--output", tmp_path / "out") == 0
@@ -53,6 +56,9 @@ def test_loading_into_an_empty_warehouse_quarantines_orphans(run, warehouse, awk
     "command, written",
     [
         ("extract --recorded {data}/model_replies.parquet --batch-size 5", "note_outcomes"),
+        ("ask --client {client} --batch-size 5", "model_replies"),
+        ("refile", "health_data"),
+        ("delete policy_contract --where status='CANCELLED' --rows-only", "contract_benefit"),
         ("replay", "rejected_replies"),
         ("summarize --incremental", "running_summary"),
         ("departments --reports {out}", "department_labels"),
@@ -60,7 +66,7 @@ def test_loading_into_an_empty_warehouse_quarantines_orphans(run, warehouse, awk
         ("layout", "patient_summary"),
         ("delete group_account --where status='CLOSED'", "group_account"),
         ("stream-catalog --listing {data}/note_objects.parquet", "health_data"),
-        ("stream-notes --listing {data}/note_objects.parquet --offline", "health_features"),
+        ("stream-notes --listing {data}/note_objects.parquet --client {client}", "health_features"),
         ("stream-summary {data}/health_features.parquet", "running_summary"),
         ("stream-replies {data}/model_replies.parquet", "daily_reply_counts"),
     ],
@@ -68,7 +74,7 @@ def test_loading_into_an_empty_warehouse_quarantines_orphans(run, warehouse, awk
 def test_each_command_writes_its_table(run, warehouse, awkward_dir, tmp_path, command, written):
     run("init", "--from-export", awkward_dir)
     before = warehouse.history(written)
-    assert run(*(word.format(data=awkward_dir, out=tmp_path) for word in command.split())) == 0
+    assert run(*(word.format(data=awkward_dir, out=tmp_path, client=CLIENT) for word in command.split())) == 0
     assert len(warehouse.history(written)) == len(before) + 1
 
 

@@ -5,14 +5,15 @@ import itertools
 import json
 import os
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
 
 from carestrata.operators import replies
-from carestrata.operators.inference import HostedModel
+from carestrata.operators.inference import HostedModel, RecordedModel
 from carestrata.plans import catalog, extract, runs
-from carestrata.queries import AS_OF, extraction, extraction_sql
+from carestrata.queries import AS_OF, extraction_sql
 from carestrata.schema import (
     CUSTOMERS,
     FEATURES,
@@ -22,12 +23,14 @@ from carestrata.schema import (
     REJECTED_OBJECTS,
     REJECTED_REPLIES,
     REPLIES,
+    RUN_COUNTS,
     SOURCES,
 )
-from carestrata.sources.tables import literal_rows
+from carestrata.sources.note_files import NoteFolder
+from carestrata.sources.tables import literal_rows, read_table
 from carestrata.sources.warehouse import Warehouse
 from tests.helpers import assert_matches_sql, frame, settings, tuples
-from tests.stops import EchoModel, stopped_at
+from tests.stops import EchoModel, connect_by_length, stopped_at
 
 GOOD = '{"Age": "45", "symptoms": {"Chest Pain": 0.80}, "risk_score": 0.5}'
 NEXT_NIGHT = AS_OF + timedelta(days=1)
@@ -90,10 +93,13 @@ def test_a_client_that_returns_no_text_fails_only_that_note(spark):
     assert call.reply is None and call.error.startswith("TypeError")
 
 
-def test_model_extract_asks_about_every_readable_pending_note(spark, awkward_dir, data_dir):
+def test_the_model_is_asked_about_every_readable_pending_note(spark, awkward_dir, data_dir):
+    model = HostedModel(connect_by_length, "v", prompt="Return JSON.")
     for folder in (awkward_dir, f"{data_dir}/sf0.01"):
-        calls = extraction.model_extract(spark, folder)
-        assert_matches_sql(calls.drop("reply", "error"), folder, extraction_sql.MODEL_REQUESTS)
+        store = Warehouse.working_copy(spark, folder, RECORDS, FEATURES)
+        calls = extract.ask_pending(store, read_table(spark, folder, OBJECTS), model)
+        requests = calls.select("health_data_id", "request_md5", "request_chars")
+        assert_matches_sql(requests, folder, extraction_sql.MODEL_REQUESTS)
         assert calls.where("reply IS NULL OR error IS NOT NULL").isEmpty()
 
 
@@ -114,13 +120,21 @@ def test_cataloguing_twice_inserts_once(spark, warehouse):
 
 def test_a_night_stopped_at_every_write_ends_like_an_undisturbed_one(spark, warehouse, echo):
     objects = note_objects(spark, a=GOOD, b="fail", c="not json", d=" ", e=7, f="{}")
-    for name in (CUSTOMERS, RECORDS, REPLIES, NOTE_OUTCOMES):
-        with stopped_at(name.name, skip=int(name is CUSTOMERS)):
+    for name in (CUSTOMERS, RECORDS, RUN_COUNTS, REPLIES, NOTE_OUTCOMES):
+        with stopped_at(name.name, skip=int(name in (CUSTOMERS, REPLIES))):
             runs.nightly(warehouse, objects, echo.hosted(), AS_OF)
-    for name in (FEATURES.name, "patient_summary"):
-        with stopped_at(name):
+    for name, skip in ((FEATURES.name, 0), (RUN_COUNTS.name, 1), ("patient_summary", 0)):
+        with stopped_at(name, skip):
             runs.nightly(warehouse, objects, echo.hosted(), AS_OF)
-    summary = runs.nightly(Warehouse(spark, warehouse.root), objects, echo.hosted(), AS_OF)
+    undisturbed = [
+        *(("catalog", name, 6 * (name == "inserted")) for name in ("inserted", "skipped", "rejected", "ignored")),
+        *(("extract", name, int(name != "rejected")) for name in replies.OUTCOMES),
+        ("extract", "features_added", 3),
+        ("summary", "customers", 6),
+    ]
+    for _ in range(2):
+        summary = runs.nightly(Warehouse(spark, warehouse.root), objects, echo.hosted(), AS_OF)
+        assert tuples(warehouse.read(RUN_COUNTS.name).drop("run_time")) == sorted(undisturbed)
 
     figures = tuples(summary, "customer_id", "pending_count", "symptom_count", "avg_risk_score")
     assert figures == [("a", 0, 1, 0.5), *((own, 1, 0, None) for own in "bcdef")]
@@ -141,14 +155,48 @@ def test_a_later_run_retries_failures_but_reuses_good_replies(spark, warehouse,
     assert (result.counts["ok"], result.counts["model_error"], result.features.count()) == (1, 1, 3)
 
 
-def test_a_stop_loses_no_finished_wave_of_calls(spark, warehouse, echo):
-    rows = [(f"h{n}", "ok", f"note {n:02d}") for n in range(30)]
-    texts = literal_rows(spark, rows, "health_data_id STRING, status STRING, text STRING")
-    with stopped_at(REPLIES.name, skip=2):
-        extract.gather_replies(warehouse, texts, echo.hosted(), AS_OF, calls_per_wave=10)
-    assert 0 < len(echo.texts()) < 30
-    calls = extract.gather_replies(warehouse, texts, echo.hosted(), AS_OF, calls_per_wave=10)
-    assert echo.texts() == [reply for (reply,) in tuples(calls, "reply")] == [r[2] for r in rows]
+def test_only_the_latest_reply_counts_and_recorded_rows_never_change(spark, warehouse, echo):
+    objects = note_objects(spark, a="asked again", b="not asked again")
+    ids = dict(tuples(catalog.catalog(warehouse, objects).records, "customer_id", "health_data_id"))
+    calls = [
+        {"reply_id": n, "health_data_id": ids[own], "replied_at": AS_OF - timedelta(9 - n), "reply": reply}
+        for n, (own, reply) in enumerate([("a", GOOD), ("a", None), ("b", None), ("b", GOOD)])
+    ]
+    recorded = warehouse.replace(REPLIES.name, frame(spark, REPLIES, calls))
+    result = extract.process_pending(warehouse, objects, RecordedModel(recorded), AS_OF)
+    assert tuples(result.features, "health_data_id") == [(ids["b"],)] * 3
+    assert tuples(warehouse.read(REPLIES.name)) == tuples(recorded)
+
+    extract.ask_pending(warehouse, objects, echo.hosted(), NEXT_NIGHT)
+    assert echo.texts() == ["asked again"]
+
+
+def test_waves_keep_their_size_and_a_stop_loses_no_finished_one(spark, warehouse, echo):
+    texts = {f"c{n}": f"note {n:02d}" for n in range(30)}
+    objects, model = note_objects(spark, **texts), echo.hosted(calls_per_wave=7, tasks=1)
+    catalog.catalog(warehouse, objects)
+    with stopped_at(REPLIES.name, skip=3):
+        extract.ask_pending(warehouse, objects, model, AS_OF)
+    assert 0 < len(echo.texts()) <= 14
+    calls = extract.ask_pending(warehouse, objects, model, AS_OF)
+    assert echo.texts() == [reply for (reply,) in tuples(calls, "reply")] == list(texts.values())
+    assert all(spark.read.parquet(wave.path).count() <= 7 for wave in warehouse.history(REPLIES.name))
+
+
+def test_a_batch_opens_only_its_own_files(spark, warehouse, echo, tmp_path):
+    files = NoteFolder(spark, str(tmp_path / "files"))
+    files.write(note_objects(spark, **dict.fromkeys("abcde", GOOD)))
+    opened, open_files = [], NoteFolder.open
+
+    def recording(folder, names):
+        opened.extend(tuples(names))
+        return open_files(folder, names)
+
+    with patch.object(NoteFolder, "open", recording):
+        for _ in range(2):
+            runs.take_in(warehouse, files, echo.hosted(), AS_OF, extraction_method="trial", batch_size=2)
+    assert len(set(opened)) == len(echo.texts()) == 2
+    assert tuples(warehouse.read(FEATURES.name), "extraction_method") == [("trial",)] * 6
 
 
 def test_a_task_lost_halfway_leaves_one_reply_per_note(spark, warehouse):
@@ -163,11 +211,12 @@ def test_a_task_lost_halfway_leaves_one_reply_per_note(spark, warehouse):
 
         return client
 
-    texts = spark.range(60).selectExpr("string(id) AS health_data_id", "'ok' AS status", "'x' AS text")
+    objects = note_objects(spark, **{f"c{n}": "x" for n in range(60)})
+    records = catalog.catalog(warehouse, objects).records
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        extract.gather_replies(warehouse, texts, HostedModel(connect, "v", tasks=2), AS_OF)
+        extract.ask_pending(warehouse, objects, HostedModel(connect, "v", tasks=2), AS_OF)
     stored = tuples(warehouse.read(REPLIES.name), "health_data_id", "reply")
-    assert stored == sorted((str(n), "attempt 1") for n in range(60))
+    assert stored == [(own, "attempt 1") for (own,) in tuples(records, "health_data_id")]
 
 
 def test_failing_notes_cannot_fill_every_batch(spark, warehouse, echo):

@@ -1,5 +1,6 @@
 """Landing and note files keep every text exactly, and the whole system runs from a corpus."""
 
+import hashlib
 import json
 from datetime import date
 
@@ -8,12 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from carestrata.operators.inference import NOTE_HEADING, GenerationSettings
-from carestrata.operators.offline_client import KeywordClient
 from carestrata.plans import land
 from carestrata.queries import clustering, ingest, ingest_sql
-from carestrata.schema import CORPUS, OBJECTS
-from carestrata.sources.note_files import read_note_files, write_note_files
+from carestrata.schema import CORPUS, CORPUS_REPLIES, OBJECTS
+from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.tables import read_table
 from tests.helpers import frame, run_sql, tuples
 
@@ -55,29 +54,34 @@ def test_a_corpus_without_positions_is_read_in_file_order(spark, tmp_path):
 
 def test_note_files_keep_odd_names_and_mark_unreadable_bodies(spark, tmp_path):
     root = tmp_path / "my notes 100%"
-    names = ["clinical_notes/clínica 1/a (2).json", "clinical_notes/x=1/b%20.json.gz"]
-    objects = frame(spark, OBJECTS, [{"object_name": name, "body": "é"} for name in names])
+    bodies = {"in/_empty.json": "", "in/clínica 1/a (2).json": "é", "in/x=1/y/b%20.json.gz": "é", "inbox": "x"}
+    objects = frame(spark, OBJECTS, [{"object_name": name, "body": body} for name, body in bodies.items()])
+    files = NoteFolder(spark, f"{root}/", prefix="in/")
     for _ in range(2):
-        assert write_note_files(objects, str(root)) == 2
+        assert files.write(objects) == 4
+    assert tuples(files.listing()) == [(name, len(body.encode())) for name, body in bodies.items()][:3]
+    assert tuples(NoteFolder(spark, str(root), "in/_e").listing()) == [("in/_empty.json", 0)]
+
     # Deliberately not UTF-8.
     (root / "broken.json").write_bytes(b"\xff\xfe{")
-    found = tuples(read_note_files(spark, f"{root}/"), "object_name", "size_bytes", "body")
-    assert found == [("broken.json", 3, None), *((name, 2, "é") for name in names)]
+    (tmp_path / "outside.json").write_text("{}")
+    wanted = [*bodies, *bodies, "broken.json", "absent.json", "../outside.json", "in", None]
+    found = tuples(files.open(frame(spark, OBJECTS, [{"object_name": name} for name in wanted])))
+    assert found == [("broken.json", None), ("in", None), *bodies.items()]
 
 
 def test_an_object_name_cannot_leave_its_root(spark, tmp_path):
     objects = frame(spark, OBJECTS, [{"object_name": "../outside.json", "body": "{}"}])
     with pytest.raises(PythonException, match="may not leave"):
-        write_note_files(objects, str(tmp_path / "root"))
+        NoteFolder(spark, str(tmp_path / "root")).write(objects)
 
 
-def test_every_readable_note_goes_from_the_corpus_to_a_segment(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
-    answers = {
-        own: json.loads(KeywordClient()(NOTE_HEADING + (text or ""), GenerationSettings()))
-        for own, text in kept_notes(folder).items()
-    }
-    expected = [(own, float(a["Age"]), a["risk_score"]) for own, a in answers.items() if a["Age"]]
-    segments = clustering.corpus_to_segments(spark, folder)
+def test_every_note_with_a_good_latest_reply_goes_from_the_corpus_to_a_segment(spark, awkward_dir):
+    calls = tuples(read_table(spark, awkward_dir, CORPUS_REPLIES), "reply_id", "note_md5", "reply")
+    latest = {digest: reply for _, digest, reply in calls}
+    readable = {own: text.encode() for own, text in kept_notes(awkward_dir).items() if text and text.strip()}
+    replies = {own: latest[hashlib.md5(text).hexdigest()] for own, text in readable.items()}
+    expected = [(own, *json.loads(reply).values()) for own, reply in replies.items() if reply]
+    segments = clustering.corpus_to_segments(spark, awkward_dir)
     assert tuples(segments, "customer_id", "age", "risk_score") == sorted(expected)
-    assert set(tuples(segments, "cluster")) == {(0,), (1,), (2,), (3,)}
+    assert len(expected) < len(readable) and set(tuples(segments, "cluster")) == {(0,), (1,), (2,), (3,)}

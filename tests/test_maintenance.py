@@ -3,13 +3,14 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from carestrata import schema
 from carestrata.operators import summary
-from carestrata.plans import maintain, summaries
+from carestrata.plans import adopt, maintain, refile, summaries
 from carestrata.queries import AS_OF
 from carestrata.schema import CONTRACTS, CUSTOMERS, FEATURES, MEMBERSHIPS, RECORDS
-from tests.helpers import frame, tuples
+from tests.helpers import export, frame, tuples
 from tests.stops import stopped_at
 
 # Each row gives its table's first columns: the key, then its parents.
@@ -57,6 +58,63 @@ def test_deletes_cascade_from_any_table(store):
     assert (keys(store, CONTRACTS), keys(store, schema.CONTRACT_BENEFITS)) == (["k2"], ["b2"])
 
 
+def test_children_stay_while_any_row_keeps_their_key(spark, store):
+    cancelled = [{"contract_id": key, "status": "CANCELLED"} for key in ("k1", "k3", "k3", None)]
+    store.append(CONTRACTS.name, frame(spark, CONTRACTS, [*cancelled, {}]))
+    benefits = schema.CONTRACT_BENEFITS
+    store.append(benefits.name, frame(spark, benefits, [{benefits.key: "b3", "contract_id": "k3"}, {}]))
+    with stopped_at(CONTRACTS.name):
+        maintain.delete_where(store, CONTRACTS, F.col("status") == "CANCELLED")
+    report = maintain.delete_where(store, CONTRACTS, F.col("status") == "CANCELLED")
+    assert tuples(report, "contract_id", "rows_deleted", "rows_kept") == [(None, 1, 0), ("k1", 1, 1), ("k3", 2, 0)]
+    assert (keys(store, CONTRACTS), keys(store, benefits)) == ([None, "k1", "k2"], [None, "b1", "b2"])
+
+
+def test_adopting_passes_rejection_down_and_survives_a_stop(warehouse, tmp_path):
+    person, record = {"first_name": "a", "last_name": "b"}, {"ingestion_timestamp": AS_OF}
+    rows = {
+        CUSTOMERS: [(("good",), person), (("long",), person | {"status": "s" * 21})],
+        RECORDS: [(("h1", "good"), record)] * 2 + [(("h2", "long"), record), (("h3", "ghost"), record)],
+        FEATURES: [((f"f{n}", f"h{n}"), {"feature_type": "t", "created_timestamp": AS_OF}) for n in (1, 2)],
+    }
+    for table, own in rows.items():
+        export(tmp_path / f"{table.name}.parquet", table, [dict(zip(table.columns, ids)) | rest for ids, rest in own])
+    with stopped_at(RECORDS.name):
+        adopt.adopt(warehouse, str(tmp_path))
+    assert not warehouse.has(FEATURES.name)
+    for _ in range(2):
+        assert tuples(adopt.adopt(warehouse, str(tmp_path))) == [
+            (RECORDS.name, "loaded", 1, 2),
+            (RECORDS.name, "missing_parent", 1, 1),
+            (RECORDS.name, "parent_rejected", 1, 1),
+            (FEATURES.name, "loaded", 1, 1),
+            (FEATURES.name, "parent_rejected", 1, 1),
+            (CUSTOMERS.name, "loaded", 1, 1),
+            (CUSTOMERS.name, "too_long", 1, 1),
+        ]
+    assert [keys(warehouse, table) for table in rows] == [["good"], ["h1"], ["f1"]]
+
+
+def test_adopting_never_replaces_other_rows(store, awkward_dir):
+    with pytest.raises(FileExistsError):
+        adopt.adopt(store, awkward_dir)
+
+
+def test_refiling_adds_the_customer_first_and_moves_a_note_once(spark, store):
+    lumped = {"customer_id": "CUST", "data_type": "clinical_note"}
+    notes = [lumped | {"health_data_id": own, "file_path": f"store://notes/{own}"} for own in ("h8", "h9")]
+    store.append(RECORDS.name, frame(spark, RECORDS, notes))
+    objects = frame(spark, schema.OBJECTS, [{"object_name": "h9", "body": '{"customer_id": "new"}'}] * 2)
+    with stopped_at(RECORDS.name):
+        refile.refile(store, objects)
+    assert "new" in keys(store, CUSTOMERS)
+
+    assert tuples(refile.refile(store, objects), "health_data_id", "refiled") == [("h8", False), ("h9", True)]
+    assert tuples(refile.refile(store, objects), "health_data_id") == [("h8",)]
+    assert keys(store, CUSTOMERS).count("new") == 1 and len(keys(store, RECORDS)) == 7
+    assert ("new", 1) in tuples(store.read(summaries.PATIENT_SUMMARY), "customer_id", "feature_count")
+
+
 def test_orphans_are_removed_once(store):
     assert tuples(maintain.delete_orphans(store), "row_id", "reason") == [
         ("f4", "parent_removed"),
@@ -114,7 +172,7 @@ def risk_rows(spark, *risks):
     return frame(spark, FEATURES, rows)
 
 
-def test_merging_a_batch_twice_changes_nothing(spark, store):
+def test_merging_a_batch_twice_changes_nothing(spark, store, either_route):
     summaries.start_running_summary(store, risk_rows(spark, ("risk", "0.25")))
     for _ in range(2):
         merged = summaries.merge_into_summary(store, risk_rows(spark, ("risk", ".75")), "monday")

@@ -57,6 +57,12 @@ def test_a_document_and_its_symptoms_are_each_parsed_once(plan, query, parses):
     assert plan(query).count("from_json(") == parses
 
 
+def test_note_text_is_never_broadcast(plan):
+    text = plan(extraction.note_text_load)
+    assert "SortMergeJoin [file_path" in text
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", text)) <= {"_word"}, "only a Bloom filter may be"
+
+
 def test_the_pivot_shuffles_each_table_once(plan, large_data):
     text = plan(preparation.feature_matrix)
     assert len(re.findall(r"\bExchange ", text)) == 2

@@ -10,7 +10,7 @@ from carestrata.plans.summaries import RUNNING_SUMMARY
 from carestrata.queries import AS_OF, streams_sql
 from carestrata.queries.shared_sql import TRIAGED, extracted
 from carestrata.schema import CUSTOMERS, FEATURES, NOTE_OUTCOMES, OBJECTS, RECORDS, REPLIES, SOURCES
-from carestrata.sources.note_files import stream_note_files
+from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.tables import read_table, table_path
 from carestrata.sources.warehouse import Warehouse
 from carestrata.streaming import monitors, notes
@@ -97,5 +97,5 @@ def test_note_files_are_catalogued_as_they_appear(spark, warehouse, tmp_path):
     folder.mkdir(parents=True)
     for customer in "ab":
         (folder / f"{customer}_note_20200115.json").write_text("{}")
-        notes.catalog_arrivals(warehouse, stream_note_files(spark, str(folder.parent)))
+        notes.catalog_arrivals(warehouse, NoteFolder(spark, str(folder.parent)).stream())
     assert tuples(warehouse.read(RECORDS.name), "customer_id") == [("a",), ("b",)]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from carestrata.plans import storage
+from carestrata.plans import maintain, segment, storage
 from carestrata.schema import CONTRACTS, CUSTOMERS, FEATURES, RECORDS, RELATIONAL, SOURCES
 from carestrata.sources import scratch
 from carestrata.sources.tables import FORMATS, read_path, read_table, write_path
@@ -99,14 +99,24 @@ def test_every_format_reads_back_what_was_written(spark, awkward_dir, tmp_path,
         assert_same_rows(tuples(read_path(spark, str(tmp_path / table.name), table, format)), tuples(rows))
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    def session(folder):
-        context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
-        return SimpleNamespace(sparkContext=context, conf={scratch.CHECKPOINT_SETTING: folder})
-
-    assert scratch.scratch_path(session("hdfs://shared"), "step").startswith("hdfs://shared/")
+def test_scratch_space_is_in_the_checkpoint_folder_and_a_cluster_must_name_one(spark):
+    assert scratch.scratch_path(spark, "step").startswith(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.scratch_path(session(None), "step")
+        scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
+def test_write_back_and_deletes_keep_the_layout(spark, awkward_dir):
+    warehouse = Warehouse.working_copy(spark, awkward_dir, FEATURES, RECORDS, CONTRACTS)
+    storage.apply_layout(warehouse)
+    segment.write_back(warehouse, warehouse.read(RECORDS.name).selectExpr("health_data_id", "1 AS cluster"))
+    maintain.delete(warehouse, RECORDS, warehouse.read(RECORDS.name).where("data_type = 'lab_report'"))
+
+    for write in warehouse.history(RECORDS.name)[-2:]:
+        customers = pq.read_table(urlparse(write.path).path)["customer_id"].drop_null().to_pylist()
+        assert customers == sorted(customers)
+    assert all("/section=" in uri for uri in warehouse.read(FEATURES.name).inputFiles())
+    assert len(warehouse.history(FEATURES.name)) == 3
 
 
 def test_the_layout_keeps_every_row_and_orders_the_files(spark, awkward_dir, large_data):
