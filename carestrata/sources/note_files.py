@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, chain, islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -26,6 +26,7 @@ from carestrata.sources.tables import literal_rows, stream_options
 _FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _ENTRIES = pa.schema({"object_name": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
 _BODIES_PER_BATCH = 256
+_FOLDERS_PER_DESCENT = 64
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class NoteFolder:
     def listing(self) -> DataFrame:
         """`object_name` and `size_bytes` of every file under the prefix. No file is opened.
 
-        The folders of each depth are listed side by side.
+        A task descends a little way into each of its folders. What remains is dealt out again.
         """
         start = self.prefix[: self.prefix.rfind("/") + 1]
         folders, files = literal_rows(self.spark, [(start,)], "object_name STRING"), None
@@ -108,14 +109,22 @@ def _stays_inside(name: str) -> bool:
 
 def _list(uri: str, prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(uri)
-    for folder in (folder for batch in batches for folder in batch["object_name"].to_pylist()):
-        entries = []
-        for info in system.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True)):
-            is_folder = info.type == FileType.Directory
-            name = folder + info.base_name + "/" * is_folder
-            if name.startswith(prefix):
-                entries.append({"object_name": name, "size_bytes": info.size, "is_folder": is_folder})
-        yield from pa.Table.from_pylist(entries, _ENTRIES).to_batches(10_000)
+
+    def entries(top: str) -> Iterator[tuple[str, int | None, bool]]:
+        folders = [top]
+        for folder in islice(folders, _FOLDERS_PER_DESCENT):
+            for info in system.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True)):
+                if not (name := folder + info.base_name).startswith(prefix):
+                    continue
+                if info.type == FileType.Directory:
+                    folders.append(f"{name}/")
+                else:
+                    yield name, info.size, False
+        yield from ((folder, None, True) for folder in folders[_FOLDERS_PER_DESCENT:])
+
+    tops = (top for batch in batches for top in batch["object_name"].to_pylist())
+    for rows in batched(chain.from_iterable(map(entries, tops)), 10_000):
+        yield pa.record_batch(list(map(list, zip(*rows))), _ENTRIES)
 
 
 def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

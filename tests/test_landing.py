@@ -70,6 +70,15 @@ def test_note_files_keep_odd_names_and_mark_unreadable_bodies(spark, tmp_path):
     assert found == [("broken.json", None), ("in", None), *bodies.items()]
 
 
+def test_a_wide_and_deep_tree_is_listed_whole(spark, tmp_path):
+    names = [*(f"in/{n}/sub/note.json" for n in range(100)), f"in/{'d/' * 70}note.json"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).touch()
+    assert tuples(NoteFolder(spark, str(tmp_path), "in/").listing()) == sorted((name, 0) for name in names)
+    assert NoteFolder(spark, str(tmp_path), "absent/").listing().isEmpty()
+
+
 def test_an_object_name_cannot_leave_its_root(spark, tmp_path):
     objects = frame(spark, OBJECTS, [{"object_name": "../outside.json", "body": "{}"}])
     with pytest.raises(PythonException, match="may not leave"):
