@@ -75,6 +75,7 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
 
 def maximal_conversations(prefixes: DataFrame) -> DataFrame:
     """`(conv_id, n_turns, n_copies)` of the conversations that no longer one begins with."""
+    # The running sum only grows, so its largest value is the hash of the whole conversation.
     whole = materialize(
         prefixes.groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.max("prefix").alias("prefix"))
     )

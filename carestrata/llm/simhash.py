@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm import components
-from carestrata.llm.words import Words, offsets_of, per_text, ranges
+from carestrata.llm.words import WORDS_AT_ONCE, Words, per_text, ranges
 from carestrata.operators.joins import lookup_join, matching, not_matching, union_all
 from carestrata.sources.scratch import materialize
 
@@ -170,10 +170,10 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     shingles = np.where(widths > 0, words.counts - widths + 1, 0)
     first = ranges(words.bounds[:-1], shingles)
     phrases = words.phrases(first, first + np.repeat(widths, shingles))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, phrases, repeat(SEED)), "<u8", len(phrases))
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS)
-    offsets = offsets_of(shingles).tolist()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, phrases, repeat(SEED)), "<u8", len(first))
     votes = np.zeros((len(texts), BITS), np.int32)
-    for text, (begin, end) in enumerate(zip(offsets, offsets[1:])):
-        bits[begin:end].sum(axis=0, dtype=np.int32, out=votes[text])
+    for own_votes, own in zip(votes, np.split(hashes, np.cumsum(shingles))):
+        for at in range(0, len(own), WORDS_AT_ONCE):
+            bits = np.unpackbits(own[at : at + WORDS_AT_ONCE].view(np.uint8)).reshape(-1, BITS)
+            own_votes += bits.sum(axis=0, dtype=np.uint16)
     return pa.array(np.packbits(votes > shingles[:, None] // 2).view("<i8"))

@@ -155,11 +155,8 @@ def _digest_candidates(
     words = Words.split(docs["text"])
     repeated = _estimated_repeated(shape, words.window_hashes(window_words), verdicts)
     firsts = words.window_starts(window_words)[repeated]
-    digests = b"".join(
-        b"".join(map(xxhash.xxh3_128_digest, words.phrases(part, part + window_words)))
-        for part in np.array_split(firsts, len(firsts) // 2**14 + 1)
-    )
-    digests = np.frombuffer(digests, np.uint64).reshape(-1, 2)
+    windows = words.phrases(firsts, firsts + window_words)
+    digests = np.fromiter(map(xxhash.xxh3_128_digest, windows), "S16", len(firsts)).view(np.uint64).reshape(-1, 2)
     ids = docs["doc_id"].cast(pa.int64()).fill_null(_NULL_ID).to_numpy()[words.owners_of(firsts)]
 
     settled = _is_repeat(digests)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isal
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 2**20
+WORDS_AT_ONCE = 2**14
 
 _SPACE = ord(" ")
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -66,10 +68,13 @@ class Words:
         """The first word of every run of `width` words that lies within one text."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - width + 1, 0))
 
-    def phrases(self, first: np.ndarray, stop: np.ndarray) -> list[bytes]:
-        """The words from each `first` up to its `stop`, joined by single spaces."""
-        line, begins, ends = self.line, self.starts[first].tolist(), (self.starts[stop] - 1).tolist()
-        return [line[begin:end] for begin, end in zip(begins, ends)]
+    def phrases(self, first: np.ndarray, stop: np.ndarray) -> Iterator[bytes]:
+        """The words from each `first` up to its `stop`, joined by single spaces. Few are held at a time."""
+        line, begins, ends = self.line, self.starts[first], self.starts[stop] - 1
+        parts = (slice(at, at + WORDS_AT_ONCE) for at in range(0, len(first), WORDS_AT_ONCE))
+        return chain.from_iterable(
+            [line[begin:end] for begin, end in zip(begins[part].tolist(), ends[part].tolist())] for part in parts
+        )
 
     def array(self) -> pa.Array:
         """Each word with its closing space, as a view of `line`."""

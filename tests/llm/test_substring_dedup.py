@@ -49,6 +49,13 @@ def test_the_sketch_spares_most_unique_windows(spark):
     assert sum(len(packet.digests) // 16 for packet in packets) < 0.03 * 100 * 100
 
 
+def test_a_passage_in_every_document_is_sent_once_a_block(spark):
+    blocks = Blocks(documents(spark, [(number, prose("everywhere", 20)) for number in range(3_000)]))
+    packets = substring_dedup.candidate_windows(blocks, substring_dedup.SketchShape(2, 4, 1_000), 20).collect()
+    assert sum(len(packet.digests) // 16 for packet in packets) == blocks.count
+    assert len({packet.shard for packet in packets if packet.settled}) == blocks.count
+
+
 def test_documents_are_shuffled_once(spark, data_dir):
     cut = substring_dedup.remove_repeated_passages(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"))
     cut.collect()

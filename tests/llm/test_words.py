@@ -23,7 +23,7 @@ def test_split_agrees_with_a_pattern(texts, lower):
 def test_equal_windows_hash_alike_wherever_they_stand(texts):
     words = Words.split(pa.array(texts + texts[::-1], pa.string()))
     first = words.window_starts(2)
-    phrases = words.phrases(first, first + 2)
+    phrases = list(words.phrases(first, first + 2))
     assert len(set(zip(phrases, words.window_hashes(2).tolist()))) == len(set(phrases))
 
 
