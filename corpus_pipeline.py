@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.llm import decontamination, quality_ranking, queries, simhash, substring_dedup
-from carestrata.sources.scratch import materialize
+from carestrata.sources.scratch import scratch_path
+from carestrata.sources.warehouse import Warehouse
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +54,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the table `documents`. Each result is stored as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply `STAGES` to the table `documents`. Each result is written as Parquet and read back.
+
+    The results go to scratch space, or to the shared folder `work_dir` if that is given. A second run
+    with the same `work_dir` resumes after the last stage that finished.
+    """
+    results = Warehouse(spark, work_dir or scratch_path(spark, "stages"))
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = results.read(name) if results.has(name) else results.replace(name, stage(spark, docs, sf_dir))
     return docs
