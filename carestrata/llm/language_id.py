@@ -141,7 +141,8 @@ def _descend(
 ) -> None:
     parameters = [network.kernels, network.filter_bias, network.weights, network.bias]
     means, squares = ([np.zeros(values.shape) for values in parameters] for _ in range(2))
-    chances = 1 / np.bincount(labels)[labels]
+    # Rare languages are drawn more often, but a stray label on one document must not weigh as a language.
+    chances = np.bincount(labels)[labels] ** -0.5
     batches = random.choice(len(labels), (steps, _BATCH_WINDOWS), p=chances / chances.sum())
     for step, batch in enumerate(batches, 1):
         first, last = offsets[batch], offsets[batch + 1]

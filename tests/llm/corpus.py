@@ -39,7 +39,7 @@ def odd_texts():
         "One",
         "Two  WORDS\n",
         "12 345 !!!",
-        "Ünï CÖDÉ \x1c   İ ß 😀 中文 \x00 end\x85",
+        "Ünï\u00a0CÖDÉ \x1c \u2003 İ ß 😀 中文 \x00 end\x85",
         "x" * 30_000,
         "la " * 500,
         "a line\n \na line\r\na line\n\nlast",

@@ -27,7 +27,7 @@ def library(ranks, pattern=byte_bpe.SPLIT_PATTERN):
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks):
     rng = random.Random(4)
-    alphabet = [*"ab 1.'\n\t 　é中😀\x1c", "'s", "'ll", "  ", "<|endoftext|>"]
+    alphabet = [*"ab 1.'\n\t\u00a0\u3000é中😀\x1c", "'s", "'ll", "  ", "<|endoftext|>"]
     mixed = ["".join(rng.choices(alphabet, k=rng.randint(0, 30))) for _ in range(500)]
     unbroken = "".join(rng.choices("etaoinshr", k=50_000))
     docs = documents(spark, [*enumerate([*mixed, unbroken]), *odd_rows()], clashing=True).coalesce(2)
@@ -60,7 +60,7 @@ def test_the_queue_gives_buckets_in_order_of_rank():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("a' \n é1", max_size=8), max_size=4))
+@given(st.lists(st.text("a' \n\u00a0é1", max_size=8), max_size=4))
 def test_runs_end_only_where_pre_tokens_do(texts):
     runs, first = byte_bpe.independent_runs(pa.array(texts, pa.string()))
     split = regex.compile(byte_bpe.SPLIT_PATTERN).findall

@@ -7,6 +7,7 @@ from carestrata.sources.scratch import materialize
 from tests.helpers import tuples
 from tests.llm.corpus import documents, export, odd_rows, prose
 from tests.llm.test_byte_bpe import library
+from tests.stops import stopped_at
 
 # A corpus made up for the test, with one planted case for each stage.
 PASSAGE, QUESTION = prose("passage", 60), prose("question", 30)
@@ -30,9 +31,14 @@ def folder(tmp_path_factory):
     return str(path)
 
 
-def test_every_stage_takes_effect_and_clean_documents_are_untouched(spark, folder):
+def test_a_resumed_run_applies_every_stage_and_leaves_clean_documents_alone(spark, folder, warehouse):
+    with stopped_at("benchmark_decontamination"):
+        corpus_pipeline.run(spark, folder, warehouse.root)
+    tokens = corpus_pipeline.run(spark, folder, warehouse.root)
+    assert all(len(warehouse.history(name)) == 1 for name, _ in corpus_pipeline.STAGES)
+
     decode = library(queries.multilingual_ranks()).decode
-    found = {row.doc_id: decode(row.token_ids) for row in corpus_pipeline.run(spark, folder).collect()}
+    found = {row.doc_id: decode(row.token_ids) for row in tokens.collect()}
     assert found == CLEAN | {62: PLANTED[62], 63: prose(63)}
 
 

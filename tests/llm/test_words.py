@@ -7,7 +7,7 @@ from carestrata.llm.blocks import pack, unpack
 from carestrata.llm.words import Words, slices
 from tests.llm.corpus import words_of
 
-TEXTS = st.lists(st.none() | st.text("aB é\n\t\x00\x1c ", max_size=30), max_size=6)
+TEXTS = st.lists(st.none() | st.text("aB é\n\t\x00\x1c\u00a0", max_size=30), max_size=6)
 
 
 @settings(deadline=None)
