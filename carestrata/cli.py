@@ -33,7 +33,7 @@ from carestrata.queries import (
     reports,
     streams,
 )
-from carestrata.schema import CORPUS_REPLIES, DECLARED, FEATURES, OBJECTS, RECORDS, RELATIONAL, REPLIES
+from carestrata.schema import CORPUS_REPLIES, DECLARED, FEATURES, OBJECTS, RELATIONAL, REPLIES
 from carestrata.session import build_session
 from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.tables import FORMATS, exported_tables, read_path, write_path
