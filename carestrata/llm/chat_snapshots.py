@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.operators.joins import lookup_join
+from carestrata.operators.joins import lookup_join, with_group_summary
 from carestrata.operators.ordering import over_preceding, with_rank
 from carestrata.sources.scratch import materialize
 
@@ -29,6 +29,9 @@ class ChatTemplate:
     after_role: str = "\n"
     after_text: str = "<|im_end|>\n"
 
+    def render(self, role: Column, text: Column) -> Column:
+        return F.concat(F.lit(self.before_role), role, F.lit(self.after_role), text, F.lit(self.after_text))
+
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1_024
@@ -43,59 +46,96 @@ def format_conversations(
     number are ordered by a hash of their content. Repeated rows count once. A null role is `unknown`,
     a null text is empty, and a row with a null `conv_id` belongs to no conversation.
     """
-    cleaned = _cleaned(turns)
-    prefixes = materialize(prefix_hashes(turns))
-    kept_turns = lookup_join(prefixes.drop("prefix"), materialize(maximal_conversations(prefixes)), ["conv_id"])
-    line = F.concat(
-        F.lit(template.before_role), "role", F.lit(template.after_role), "text", F.lit(template.after_text)
-    )
-    lines = F.sort_array(F.collect_list(F.struct("position", line.alias("line"))))
-    return (
-        cleaned.dropDuplicates(_TURN_KEY)
-        .join(kept_turns, _TURN_KEY)
-        .groupBy("conv_id", F.expr(f"position DIV {turns_per_part} AS part"), "n_turns", "n_copies")
-        .agg(F.array_join(lines["line"], "").alias("text"))
+    cleaned = turns.where("conv_id IS NOT NULL").select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)).alias("turn"),
+        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
+    # A conversation that fits one part is hashed and rendered in one task. Longer ones are shared out.
+    sizes = cleaned.groupBy("conv_id").count()
+    long_ids = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    short, long = (lookup_join(cleaned, long_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    short_prefixes = materialize(_short_prefixes(short))
+    if long_ids.isEmpty():
+        return _render_short(short, maximal_conversations(short_prefixes), template)
 
+    long_prefixes = materialize(_long_prefixes(long))
+    maximal = materialize(maximal_conversations(short_prefixes.unionByName(long_prefixes.drop("turn", "content"))))
+    kept_turns = lookup_join(long_prefixes.select(*_TURN_KEY, "length"), maximal, ["conv_id"])
+    return _render_short(short, maximal, template).unionByName(_render_long(long, kept_turns, template, turns_per_part))
 
-def prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each distinct turn, without its text, with its `position` and the rolling hash `prefix` up to it.
 
-    The hash is a running sum of 96-bit digests of position and content. Sums can be carried from one
-    slice of turns to the next, so even an endless conversation is shared among tasks.
+def maximal_conversations(prefixes: DataFrame) -> DataFrame:
+    """`(conv_id, n_turns, n_copies)` of the conversations that no longer one begins with.
+
+    `prefixes` has the `length` and `hash` of each beginning of a conversation, and whether it `is_whole`.
     """
-    distinct = materialize(_cleaned(turns).select(_TURN_KEY).distinct())
-    placed = with_rank(distinct, ["conv_id"], ["turn", "content"], "position")
-    digits = F.md5(F.concat(F.col("position").cast("string").cast("binary"), "content"))
-    high, low = (F.conv(F.substring(digits, at, 12), 16, 10).cast("decimal(15, 0)") for at in (1, 13))
-    terms = placed.withColumn("term", (high * 2**48 + low).cast("decimal(38, 0)"))
-    summed = over_preceding(terms, ["conv_id"], ["position"], F.sum, F.col("term"), "earlier")
-    return summed.select(*_TURN_KEY, "position", F.expr("coalesce(earlier, 0) + term AS prefix"))
+    key = ["length", "hash"]
+    continued = prefixes.where("NOT is_whole").select(key).distinct()
+    whole = prefixes.where("is_whole").groupBy(key)
+    distinct = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    return distinct.join(continued, key, "left_anti").selectExpr("conv_id", "length AS n_turns", "n_copies")
 
 
-def maximal_conversations(prefixes: DataFrame) -> DataFrame:
-    """`(conv_id, n_turns, n_copies)` of the conversations that no longer one begins with."""
-    # The running sum only grows, so its largest value is the hash of the whole conversation.
-    whole = materialize(
-        prefixes.groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.max("prefix").alias("prefix"))
+def _short_prefixes(turns: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "content")
+    distinct = _with_content(turns).select(_TURN_KEY).repartition("conv_id").distinct()
+    return distinct.withColumn("length", F.row_number().over(in_order).cast("long")).select(
+        "conv_id",
+        "length",
+        F.sum(_hash_term()).over(in_order).alias("hash"),
+        F.isnull(F.lead("turn").over(in_order)).alias("is_whole"),
     )
-    continued = (
-        lookup_join(prefixes.select("conv_id", "position", "prefix"), whole.drop("prefix"), ["conv_id"])
-        .where("position + 1 < n_turns")
-        .selectExpr("position + 1 AS n_turns", "prefix")
-        .distinct()
+
+
+def _long_prefixes(turns: DataFrame) -> DataFrame:
+    """`_short_prefixes`, with counts and sums carried from one slice of a conversation to the next."""
+    distinct = materialize(_with_content(turns).select(_TURN_KEY).distinct())
+    placed = with_rank(distinct, ["conv_id"], ["turn", "content"], "length").withColumn("length", F.expr("length + 1"))
+    summed = over_preceding(placed, ["conv_id"], ["length"], F.sum, _hash_term(), "earlier")
+    return with_group_summary(summed, distinct.groupBy("conv_id").count(), ["conv_id"]).select(
+        *_TURN_KEY,
+        "length",
+        (F.zeroifnull("earlier") + _hash_term()).alias("hash"),
+        (F.col("length") == F.col("count")).alias("is_whole"),
     )
-    distinct = whole.groupBy("n_turns", "prefix").agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
+
+
+def _hash_term() -> Column:
+    """A 96-bit digest of a turn's place and content. The rolling hash of a prefix is the sum of these."""
+    digits = F.md5(F.concat(F.col("length").cast("string").cast("binary"), "content"))
+    high, low = (F.conv(F.substring(digits, at, 12), 16, 10).cast("decimal(15, 0)") for at in (1, 13))
+    return (high * 2**48 + low).cast("decimal(38, 0)")
+
+
+def _render_short(turns: DataFrame, maximal: DataFrame, template: ChatTemplate) -> DataFrame:
+    def sortable_line(turn: Column) -> Column:
+        line = template.render(turn["role"], turn["text"])
+        return F.struct(turn["turn"], _content(turn["role"], turn["text"]), line.alias("line"))
+
+    gathered = turns.groupBy("conv_id").agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+    text = F.array_join(F.sort_array(F.transform("turns", sortable_line))["line"], "")
+    return gathered.hint("merge").join(maximal, "conv_id").select(
+        "conv_id", F.lit(0).cast("long").alias("part"), "n_turns", "n_copies", text.alias("text")
     )
-    return distinct.join(continued, ["n_turns", "prefix"], "left_anti").select("conv_id", "n_turns", "n_copies")
 
 
-def _cleaned(turns: DataFrame) -> DataFrame:
-    filled = turns.where("conv_id IS NOT NULL").select(
-        "conv_id",
-        F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)).alias("turn"),
-        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+def _render_long(turns: DataFrame, kept_turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    line = F.struct("length", template.render(F.col("role"), F.col("text")).alias("line"))
+    return (
+        _with_content(turns)
+        .dropDuplicates(_TURN_KEY)
+        .hint("merge")
+        .join(kept_turns, _TURN_KEY)
+        .groupBy("conv_id", F.expr(f"(length - 1) DIV {turns_per_part} AS part"), "n_turns", "n_copies")
+        .agg(F.array_join(F.sort_array(F.collect_list(line))["line"], "").alias("text"))
     )
-    return filled.withColumn("content", F.unhex(F.md5(F.concat_ws(":", F.octet_length("role"), "role", "text"))))
+
+
+def _with_content(turns: DataFrame) -> DataFrame:
+    return turns.withColumn("content", _content(F.col("role"), F.col("text")))
+
+
+def _content(role: Column, text: Column) -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", F.octet_length(role), role, text)))

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from carestrata.llm.chat_snapshots import ChatTemplate, format_conversations
 from carestrata.sources.tables import literal_rows
 from tests.helpers import tuples
@@ -13,7 +15,8 @@ def turns(spark, rows):
     return with_clashing(literal_rows(spark, rows, "conv_id BIGINT, turn BIGINT, role STRING, text STRING"))
 
 
-def test_maximal_conversations_equal_brute_force(spark, either_route):
+@pytest.mark.parametrize("size", [1_024, 2], ids=["all_short", "some_long"])
+def test_maximal_conversations_equal_brute_force(spark, size):
     rng = random.Random(8)
     logs = {n: [(rng.choice("ua"), rng.choice("xy")) for _ in range(rng.randint(1, 4))] for n in range(150)}
     rows = [(n, n + 10 * place, *turn) for n, log in logs.items() for place, turn in enumerate(log)]
@@ -21,8 +24,10 @@ def test_maximal_conversations_equal_brute_force(spark, either_route):
     for n, log in logs.items():
         sequels = [other for other in logs if logs[other][: len(log)] == log]
         if n == min(sequels) and all(logs[other] == log for other in sequels):
-            expected.append((n, 0, len(log), len(sequels), "".join(f"{role}:{text};" for role, text in log)))
-    assert tuples(format_conversations(turns(spark, rng.sample(rows, len(rows))), PLAIN)) == expected
+            lines = [f"{role}:{text};" for role, text in log]
+            for at in range(0, len(log), size):
+                expected.append((n, at // size, len(log), len(sequels), "".join(lines[at : at + size])))
+    assert tuples(format_conversations(turns(spark, rng.sample(rows, len(rows))), PLAIN, size)) == expected
 
 
 def test_odd_turns(spark):
@@ -43,7 +48,7 @@ def test_odd_turns(spark):
 
 
 def test_a_huge_conversation_comes_in_parts(spark, large_data):
-    rows = [(n, turn, "u", str(turn)) for n, size in ((1, 2_400), (2, 2_500)) for turn in range(size)]
+    rows = [(n, turn, "u", str(turn)) for n, size in ((0, 900), (1, 2_400), (2, 2_500)) for turn in range(size)]
     parts = tuples(format_conversations(turns(spark, rows), PLAIN, turns_per_part=1_000))
     assert [part[:3] for part in parts] == [(2, number, 2_500) for number in range(3)]
     assert "".join(part[-1] for part in parts) == "".join(f"u:{turn};" for turn in range(2_500))
