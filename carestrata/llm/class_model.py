@@ -4,8 +4,9 @@ A text is its words and then one end token. The probability of a token is that o
 classes before it, times that of the token within its class:
 
 - transitions are interpolated with shorter histories by the Witten-Bell rule;
-- a word's emission is its share of its class. All unseen words are one more word of the rare class,
-  with as much weight as the words seen once (the Good-Turing estimate).
+- a word's emission is its share of its class. Unseen words belong to the rare class and together weigh
+  as much as the words seen once (the Good-Turing estimate). They are taken to be as many as the known
+  words, so each is less likely than any of those, and gibberish does not pass as fluent.
 
 `score_corpus` does it all. To score other texts with the same model, `tag` them with its lexicon and
 pass them to `score` with its transitions.
@@ -163,7 +164,8 @@ def _tag_block(shards: int, totals: _Totals, block: pa.Table, answers: pa.Table)
 
     unseen = totals.seen_once + 1
     class_sizes = np.maximum(totals.by_class + unseen * (np.arange(len(totals.by_class)) == RARE), 1)
-    emission = np.where(classes == END, 1, np.where(counts > 0, counts, unseen) / class_sizes[classes])
+    weights = np.where(counts > 0, counts, unseen / (totals.distinct + 1))
+    emission = np.where(classes == END, 1, weights / class_sizes[classes])
     unigram = (counts + UNIGRAM_SMOOTHING) / (totals.by_class.sum() + UNIGRAM_SMOOTHING * (totals.distinct + 1))
     sums = {
         name: np.add.reduceat(values[tokens], offsets[:-1])

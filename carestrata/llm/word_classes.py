@@ -6,7 +6,8 @@ model makes the corpus likeliest. All words begin in one class for rare words.
 1. The commonest words, a fixed number, are exchanged one by one until none gains by moving. That needs
    only their bigram counts, which are summed over the whole corpus into a table of fixed size.
 2. Every other word is then offered a move of its own, from the counts of all its neighbours' classes.
-   These moves are made side by side, in the tasks that hold the shards of the vocabulary.
+   These moves are made side by side, in the tasks that hold the shards of the vocabulary. Words seen
+   only once stay rare, where they teach the model in which places to expect unseen words.
 """
 
 from __future__ import annotations
@@ -263,6 +264,6 @@ def _best_moves(affinity: np.ndarray, words: int, keys: np.ndarray, counts: np.n
             for side in (before, after)
         )
         gains = left @ affinity + right @ affinity.T
-        gains[:, RARE] += _LEAST_GAIN
+        gains[:, RARE] += np.where(left.sum(axis=1) > 1, _LEAST_GAIN, np.inf)
         best[first : first + size] = RARE + gains[:, RARE:].round(9).argmax(axis=1)
     return best

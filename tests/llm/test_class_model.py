@@ -55,23 +55,24 @@ def test_scores_follow_the_model_and_prefer_its_grammar(spark, lexicon):
 
     known = {row.word: (row["count"], row.word_class) for row in lexicon.words.collect()}
     unseen = 1 + sum(count == 1 for count, _ in known.values())
+    one_unseen = (unseen / (len(known) + 2), RARE)
     sizes = Counter({RARE: unseen, END: 1})
     for count, word_class in known.values():
         sizes[word_class] += count
 
     def expected(text):
         total, history = 0.0, (END, END)
-        for count, own in [*(known.get(word, (unseen, RARE)) for word in words_of(text, True)), (1, END)]:
+        for count, own in [*(known.get(word, one_unseen) for word in words_of(text, True)), (1, END)]:
             total += transitions[(*history, own)] + math.log10(count / sizes[own])
             history = (history[1], own)
         return total
 
     fluent = sentences("new")
-    texts = [fluent, " ".join(reversed(fluent.split())), "D0 unheard v1", "", "n3"]
+    texts = [fluent, " ".join(reversed(fluent.split())), "gibberish " * 60, "D0 unheard v1", "", "n3"]
     tagged = class_model.tag(documents(spark, enumerate(texts), clashing=True), lexicon)
     scores = [score for _, score in tuples(class_model.score(tagged, transitions), "doc_id", "score")]
     assert scores == pytest.approx(list(map(expected, texts)))
-    assert scores[0] > scores[1] + 50
+    assert scores[0] > scores[1] + 50 and scores[0] > scores[2] + 50
 
 
 @pytest.mark.parametrize("below", [1005, -100], ids=["some_training", "no_training"])
