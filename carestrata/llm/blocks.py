@@ -17,32 +17,53 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from carestrata.operators.joins import lookup_join, matching, not_matching
+from carestrata.sources.scratch import materialize
+
 BLOCK_BYTES = 8 * 2**20
 
+# What a row counts for beside its text, so that empty texts fill blocks too.
+_ROW_BYTES = 8
+# Rows equal in id and text are a heap if together they would fill more than this share of a block.
+_HEAP_SHARE = 1 / 8
+
 
 class Blocks:
-    """`docs` dealt by a hash of id and text, so that neither a source nor a heap of copies gathers.
+    """`docs` dealt by a hash of id and text, so that neither a source nor a group of copies gathers.
+
+    No hash can part rows that are equal in both. Of a heap of those, one row stays where it was dealt
+    and the others are spread over further blocks, which come after all the rest.
 
     A task sees a block as a table of `doc_id`, `text` and the caller's other columns under neutral
     names. All uses of `grouped` within one query share a single shuffle of the documents.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        self.text_bytes = text_bytes(docs)
-        self.count = part_count(docs.sparkSession, self.text_bytes, block_bytes)
         self._inner_names = {
             name: name if name in ("doc_id", "text") else f"carried_{place}"
             for place, name in enumerate(docs.columns)
         }
-        self._rows = docs.toDF(*self._inner_names.values())
+        rows = docs.toDF(*self._inner_names.values()).withColumn("lot", F.xxhash64("doc_id", "text"))
+        lots = rows.groupBy("lot").agg(F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("bytes"))
+        size = F.zeroifnull("bytes") + F.col("copies") * _ROW_BYTES
+        is_heap = (F.col("copies") > 1) & (size > block_bytes * _HEAP_SHARE)
+        text_size, total_size, heaps = lots.agg(F.sum("bytes"), F.sum(size), F.count_if(is_heap)).first()
+
+        self.text_bytes = text_size or 0
+        self.count = part_count(docs.sparkSession, total_size or 0, block_bytes)
+        rows = rows.withColumn("place", F.pmod("lot", F.lit(self.count)))
+        if heaps:
+            rows = _spread_heaps(rows, materialize(lots.where(is_heap).select("lot")), self.count)
+            self.count *= 2
+        self._rows = rows
 
     def grouped(self) -> GroupedData:
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        return self._rows.withColumn("block", block).groupBy("block")
+        block = F.col("place").cast("int").alias("block")
+        return self._rows.select(*self._inner_names.values(), block).groupBy("block")
 
     def schema_with(self, added: str) -> StructType:
         """The schema of a task's result: the columns of `in_order`, then those of the DDL `added`."""
-        own = (StructField(field.name, field.dataType) for field in self._rows.schema)
+        own = (StructField(name, self._rows.schema[name].dataType) for name in self._inner_names.values())
         return StructType([*own, *StructType.fromDDL(added)])
 
     def restored(self, rows: DataFrame) -> DataFrame:
@@ -111,3 +132,14 @@ def unpack(packed: bytes) -> np.ndarray:
     for place, plane in enumerate(planes):
         numbers[:, place] = plane
     return numbers.view("<i8").ravel()
+
+
+def _spread_heaps(rows: DataFrame, heaps: DataFrame, blocks: int) -> DataFrame:
+    """`rows` with all but one of each `lot` in `heaps` moved to a `place` from `blocks` up to twice that."""
+    # The serial numbers are stored, so every pass and every retry of a task finds a row in the same block.
+    heaped = materialize(matching(rows, heaps, ["lot"]).withColumn("serial", F.monotonically_increasing_id()))
+    staying = materialize(heaped.groupBy("lot").agg(F.min("serial").alias("stays")))
+    further = blocks + F.pmod(F.xxhash64("serial"), F.lit(blocks))
+    place = F.when(F.col("serial") == F.col("stays"), F.col("place")).otherwise(further)
+    spread = lookup_join(heaped, staying, ["lot"]).withColumn("place", place)
+    return not_matching(rows, heaps, ["lot"]).unionByName(spread.select(rows.columns))

@@ -19,7 +19,8 @@ SYLLABLES = {
 
 # Names that the operators use for their own columns.
 CLASHING = """block place row doc found others score strength fingerprint bucket root stays group point count
-n_words n_hit contaminated token_ids classes payload digest position prefix content _salt _maybe _word""".split()
+n_words n_hit contaminated token_ids classes payload digest position prefix content _salt _maybe _word
+lot serial""".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

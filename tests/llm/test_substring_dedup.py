@@ -56,6 +56,22 @@ def test_a_passage_in_every_document_is_sent_once_a_block(spark):
     assert len({packet.shard for packet in packets if packet.settled}) == blocks.count
 
 
+@pytest.mark.parametrize("row", [(7, prose("heap", 30)), (None, None)], ids=["repeated_row", "null_rows"])
+def test_a_heap_of_equal_rows_is_spread_over_blocks(spark, row):
+    blocks = Blocks(documents(spark, [row] * 3_000, clashing=True), block_bytes=2_000)
+    sizes = dict(blocks.grouped().count().collect())
+    assert sum(sizes.values()) == 3_000 and max(sizes.values()) < 400 and max(sizes) < blocks.count
+
+
+def test_of_a_spread_heap_one_row_keeps_its_text(spark, either_route):
+    heap, nameless = prose("heap", 30), prose("nameless", 25)
+    rows = [(1, prose(1)), *[(7, heap)] * 300, (8, f"{heap} {prose(8)}"), *[(None, nameless)] * 300]
+    cut = substring_dedup.remove_repeated_passages(documents(spark, rows), block_bytes=10_000)
+    found = [(row.doc_id, words_of(row.text)) for row in cut.collect()]
+    expected = zip((doc_id for doc_id, _ in rows), brute_force.kept_words(text for _, text in rows))
+    assert sorted(found, key=sort_key) == sorted(expected, key=sort_key)
+
+
 def test_documents_are_shuffled_once(spark, data_dir):
     cut = substring_dedup.remove_repeated_passages(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"))
     cut.collect()
