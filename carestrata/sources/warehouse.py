@@ -58,6 +58,7 @@ class Warehouse:
         self.root = str(root)
         self._schemas: dict[str, StructType | str] = {n: t.ddl for n, t in DECLARED.items()}
         self._known_links: dict[str, str] | None = None
+        self._finished: set[str] = set()
 
     @classmethod
     def working_copy(
@@ -89,9 +90,9 @@ class Warehouse:
     def history(self, name: str) -> list[Write]:
         """The table's finished writes, oldest first."""
         writes = [Write(0, "full", None, self._links[name])] if name in self._links else []
-        for marker in filesystem.glob(self.spark, filesystem.join(self.root, name), "*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            if match := _WRITE_FOLDER.fullmatch(path.rpartition("/")[2]):
+        for path in filesystem.glob(self.spark, filesystem.join(self.root, name), "*"):
+            match = _WRITE_FOLDER.fullmatch(path.rpartition("/")[2])
+            if match and self._is_finished(path):
                 writes.append(Write(int(match[1]), match[2], match[3], path))
         return writes
 
@@ -190,6 +191,12 @@ class Warehouse:
             self._known_links = json.loads(filesystem.read_text(self.spark, path))
         return self._known_links or {}
 
+    def _is_finished(self, path: str) -> bool:
+        """A finished write stays so. Its marker is looked up once, and later listings cost one request."""
+        if path not in self._finished and filesystem.exists(self.spark, filesystem.join(path, "_SUCCESS")):
+            self._finished.add(path)
+        return path in self._finished
+
     def _current(self, name: str) -> list[Write]:
         writes = self.history(name)
         if not writes:

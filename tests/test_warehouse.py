@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from carestrata.plans import maintain, segment, storage
 from carestrata.schema import CONTRACTS, CUSTOMERS, FEATURES, RECORDS, RELATIONAL, SOURCES
-from carestrata.sources import scratch
+from carestrata.sources import filesystem, scratch
 from carestrata.sources.tables import FORMATS, read_path, read_table, write_path
 from carestrata.sources.warehouse import MissingTable, Warehouse
 from tests.helpers import assert_same_rows, frame, tuples
@@ -50,6 +51,16 @@ def test_files_without_a_success_marker_do_not_count(spark, warehouse):
     assert ids(warehouse.read("t")) == [0, 1, 2]
 
 
+def test_a_listing_checks_only_new_writes_and_sees_those_of_another_job(spark, warehouse):
+    for number in range(3):
+        warehouse.append("t", spark.range(number, number + 1))
+    assert ids(warehouse.read("t")) == [0, 1, 2]
+    Warehouse(spark, warehouse.root).append("t", spark.range(3, 4))
+    with patch.object(filesystem, "exists", wraps=filesystem.exists) as exists:
+        assert ids(warehouse.read("t")) == ids(warehouse.read("t")) == [0, 1, 2, 3]
+    assert sum(call.args[1].endswith("_SUCCESS") for call in exists.call_args_list) == 1
+
+
 def test_a_tagged_write_happens_once_even_after_a_rewrite(spark, warehouse):
     warehouse.append("t", spark.range(2), tag="batch.1")
     warehouse.replace("t", warehouse.read("t"))
