@@ -19,6 +19,7 @@ from carestrata.llm.words import flat_bytes, ranges
 Ranks = dict[bytes, int]
 
 _WORD_BITS = 64
+_PAIRS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,9 @@ def merge_pieces(table: MergeTable, pieces: pa.Array) -> pa.ListArray:
     """The ids of each non-empty pre-token: its own, or those from always merging its leftmost lowest pair."""
     parts = _Parts(table, pieces)
     queue = RankQueue(table.none)
-    queue.push(parts.pair_ranks, np.arange(len(parts.ids), dtype=np.int32))
+    for at in range(0, len(parts.ids), _PAIRS_AT_ONCE):
+        positions = np.arange(at, min(at + _PAIRS_AT_ONCE, len(parts.ids)), dtype=np.int32)
+        queue.push(parts.rank_pairs(positions), positions)
     while queue:
         rank, waiting = queue.pop()
         # Entries are never withdrawn. One whose pair has changed since is skipped here.
@@ -140,7 +143,12 @@ class _Parts:
         whole = np.flatnonzero(own_ids != table.none)
         self.ids[ranges(self.offsets[whole], np.diff(self.offsets)[whole])] = table.none
         self.ids[self.offsets[whole]] = own_ids[whole]
-        self.pair_ranks = table.rank_of(self.ids, self.ids[self.following])
+        self.pair_ranks = np.full(len(self.ids), table.none, np.int32)
+
+    def rank_pairs(self, left: np.ndarray) -> np.ndarray:
+        """Look up and record the ranks of the pairs that begin at the positions `left`."""
+        self.pair_ranks[left] = self.table.rank_of(self.ids[left], self.ids[self.following[left]])
+        return self.pair_ranks[left]
 
     def merge(self, rank: int, waiting: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the pairs at the sorted positions `waiting`, and return the ranks and positions to queue."""

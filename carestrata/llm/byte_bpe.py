@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.bpe_merges import MergeTable, Ranks, merge_pieces, tokens_by_id
-from carestrata.llm.words import flat_bytes, offsets_of, per_text, slices
+from carestrata.llm.words import flat_bytes, offsets_of, per_text, release_memory, slices
 
 # The pre-token pattern that the rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -94,14 +94,25 @@ def independent_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _encode(table: MergeTable, texts: pa.Array) -> pa.Array:
     parts, first_runs = zip(*map(independent_runs, slices(texts)))
-    runs = pa.concat_arrays(parts).dictionary_encode()
-    run_counts = np.concatenate(list(map(np.diff, first_runs)))
+    runs = _distinct(pa.concat_arrays(parts))
+    edges = offsets_of(list(map(len, parts))).tolist()
     del parts
 
     pieces_of_run = pa.concat_arrays(list(map(_pre_tokens, slices(runs.dictionary, 2**16))))
-    pieces = pieces_of_run.flatten().dictionary_encode()
-    ids_of_run = _joined(merge_pieces(table, pieces.dictionary), pieces.indices, pieces_of_run.offsets)
-    return _joined(ids_of_run, runs.indices, offsets_of(run_counts))
+    pieces = _distinct(pieces_of_run.flatten())
+    ids_of_piece = merge_pieces(table, pieces.dictionary)
+    release_memory()
+    ids_of_run = _joined(ids_of_piece, pieces.indices, pieces_of_run.offsets)
+    by_slice = zip(edges, edges[1:], first_runs)
+    return pa.concat_arrays([_joined(ids_of_run, runs.indices[begin:end], firsts) for begin, end, firsts in by_slice])
+
+
+def _distinct(values: pa.Array) -> pa.DictionaryArray:
+    """`values` as numbers of distinct ones. The hash table is several times their size, so it gets room."""
+    release_memory()
+    encoded = values.dictionary_encode()
+    release_memory()
+    return encoded
 
 
 def _pre_tokens(runs: pa.Array) -> pa.Array:

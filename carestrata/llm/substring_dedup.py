@@ -35,7 +35,7 @@ from carestrata.llm.blocks import (
     runs,
     unpack,
 )
-from carestrata.llm.words import WHITESPACE, Words, covered_spans, scramble
+from carestrata.llm.words import WHITESPACE, Words, covered_spans, release_memory, scramble
 
 _STRIPE_COUNTERS = 2**26
 # Counters stop here, since all that matters is whether a window is seen more than once.
@@ -110,6 +110,7 @@ def _shape(docs: DataFrame, blocks: Blocks, depth: int, counters_per_byte: float
 
 def _partition_sketch(shape: SketchShape, window_words: int, block: pa.Table) -> pa.Table:
     """The block's non-zero counters by stripe. Each is its gap to the last, and one bit for its count."""
+    release_memory()
     hashes = Words.split(block["text"]).window_hashes(window_words)
     packets = []
     for row in range(shape.depth):
@@ -151,6 +152,7 @@ def _estimated_repeated(shape: SketchShape, hashes: np.ndarray, verdicts: pa.Tab
 def _digest_candidates(
     shape: SketchShape, window_words: int, shards: int, block: pa.Table, verdicts: pa.Table
 ) -> pa.Table:
+    release_memory()
     docs = in_order(block.select(["block", "doc_id", "text"]))
     words = Words.split(docs["text"])
     repeated = _estimated_repeated(shape, words.window_hashes(window_words), verdicts)
@@ -159,6 +161,7 @@ def _digest_candidates(
     digests = np.fromiter(map(xxhash.xxh3_128_digest, windows), "S16", len(firsts)).view(np.uint64).reshape(-1, 2)
     ids = docs["doc_id"].cast(pa.int64()).fill_null(_NULL_ID).to_numpy()[words.owners_of(firsts)]
 
+    release_memory()
     settled = _is_repeat(digests)
     shard = np.where(settled, block["block"][0].as_py(), digests[:, 0] % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
@@ -184,6 +187,7 @@ def _later_occurrences(candidates: pa.Table) -> pa.Table:
 
 
 def _cut(window_words: int, block: pa.Table, later: pa.Table) -> pa.Table:
+    release_memory()
     docs = in_order(block)
     words = Words.split(docs["text"])
     firsts = np.sort(np.concatenate([np.zeros(0, np.int64), *map(_unpack_rising, later["firsts"].to_pylist())]))

@@ -119,6 +119,16 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[begin:end]
 
 
+def release_memory() -> None:
+    """Hand freed pages back to the system, ahead of a step that needs many.
+
+    Arrow and NumPy each keep what they free, and neither can use the other's. A worker outlives its
+    tasks, so it would otherwise hold the peaks of both at once.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between them. Null has no bytes."""
     texts = _binary(texts)

@@ -38,6 +38,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks):
         assert (row.token_ids, row.decoded) == (encode(row.text or ""), (row.text or "").encode())
 
 
+def test_a_batch_of_megabytes_of_distinct_words_equals_the_library(spark, ranks):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("etaoinshré ", k=size)) for size in (700_000, 0, 9, 700_000, 0, 900_000, 3)]
+    rows = byte_bpe.round_trip(documents(spark, enumerate(texts)).coalesce(1), ranks).collect()
+    expected = library(ranks).encode_ordinary_batch(texts)
+    assert {row.doc_id: row.token_ids for row in rows} == dict(enumerate(expected))
+    assert all(row.decoded == texts[row.doc_id].encode() for row in rows)
+
+
 @settings(deadline=None, max_examples=200)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), min_size=6, unique=True),
