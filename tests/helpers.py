@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carestrata.schema import DECLARED
 from carestrata.sources.tables import literal_rows
 
 # Nothing counts as small, and small partitions are not merged.
@@ -62,11 +61,9 @@ def sort_key(row):
 def run_sql(folder, statement):
     """The result of a DuckDB statement over the tables in `folder`, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in DECLARED:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(database.sql(statement))
 
 
