@@ -15,13 +15,17 @@ from carestrata.llm import (
     chat_snapshots,
     class_model,
     decontamination,
+    filter_audit,
     language_id,
+    license_scan,
+    prefix_trie,
     quality_ranking,
     quality_rules,
     simhash,
     substring_dedup,
     warc_bundles,
 )
+from carestrata.llm.license_templates import FAMILY_MENTIONS
 from carestrata.sources import filesystem
 from carestrata.sources.scratch import scratch_path
 
@@ -140,3 +144,32 @@ def tokenized(docs: DataFrame, ranks: byte_bpe.Ranks) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each distinct beginning of a conversation, named by its smallest member and depth, with what it saves."""
+    nodes = prefix_trie.with_ending_digests(prefix_trie.build_trie(turns, conversations))
+    counts = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return nodes.select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order of applying them."""
+    return filter_audit.audit_filters(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, and where it names one of the four main families."""
+    scanned = license_scan.scan_licenses(read(spark, sf_dir, "documents"))
+    families = [template.name for template in FAMILY_MENTIONS]
+    named = F.filter("matches", lambda match: match["template"].isin(families))
+    return scanned.withColumn("matches", named).select(
+        "doc_id",
+        "n_words",
+        F.size("matches").cast("long").alias("n_base"),
+        F.array_min("matches.start").alias("first_word"),
+        F.array_max("matches.start").alias("last_word"),
+        F.array_join(license_scan.distinct_labels(F.col("matches")), ",").alias("base_labels"),
+        F.array_join("licenses", ",").alias("labels"),
+        F.col("license_score").alias("score"),
+    )

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING = """block place row doc found others score strength fingerprint bucket root stays group point count
 n_words n_hit contaminated token_ids classes payload digest position prefix content _salt _maybe _word
-lot serial""".split()
+lot serial node parent depth size key range edge mask part first_id matches licenses""".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -31,6 +32,12 @@ def prose(seed, words=120, lang="en"):
     return " ".join(word + "." * (rng.random() < 0.08) for word in made)
 
 
+@cache
+def huge_text():
+    """About three megabytes of prose."""
+    return prose("huge", 500_000)
+
+
 def odd_texts():
     """Null, blank, tiny, very long, unbroken, repetitive and non-ASCII texts."""
     return [

@@ -25,6 +25,8 @@ ALL = [
     queries.repeated_passages,
     queries.quality_scores,
     queries.bpe_round_trip,
+    queries.filter_interactions,
+    queries.document_licenses,
 ]
 
 
