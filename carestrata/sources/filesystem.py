@@ -67,6 +67,13 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove now a folder that `create_temporary_folder` made. Any other path is left alone."""
+    system, location = _locate(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

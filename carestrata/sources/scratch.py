@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 LOCAL_FOLDER_VARIABLE = "CARESTRATA_SCRATCH_DIR"
 
+# Names the folder of the innermost `temporary_tables`. As a Spark local property, it reaches concurrent actions.
+_SCOPE = "carestrata.scratch.scope"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in the folder that all executors share.
@@ -26,18 +30,42 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     It lies in a folder made here. Scratch data may be patient data, so that folder is removed when the
     application ends, unless the session's `CLEANUP_SETTING` is explicitly false.
     """
-    own = filesystem.join(_shared_folder(spark), f"carestrata-{uuid.uuid4().hex}")
-    if spark.conf.get(CLEANUP_SETTING, "true").lower() == "true":
-        filesystem.create_temporary_folder(spark, own)
-    return filesystem.join(own, label)
+    return filesystem.join(_new_folder(spark), label)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the enclosed step takes as soon as it ends, as each turn of a long loop should.
+
+    The step must store what outlives it elsewhere, such as in a warehouse.
+    """
+    context, own = spark.sparkContext, _new_folder(spark)
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, own)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        filesystem.remove_temporary_folder(spark, own)
+
+
+class Iteration:
+    """The state of a loop, as a table. Storing each new state frees the one before it."""
+
+    def __init__(self):
+        self._folder = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, _new_folder(rows.sparkSession)
+        stored = _store(rows, filesystem.join(self._folder, "state"))
+        if earlier:
+            filesystem.remove_temporary_folder(rows.sparkSession, earlier)
+        return stored
 
 
 def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute `rows` once, now, and return them as a scan of the stored result."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(path)
-    return spark.read.schema(rows.schema).parquet(filesystem.glob_escape(path))
+    return _store(rows, scratch_path(rows.sparkSession, "step"), rows_per_file)
 
 
 def materialize_counting(
@@ -57,6 +85,19 @@ def write_counting(
     return stored, dict(zip(values, observation.get["counts"]))
 
 
+def _store(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
+    rows.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.glob_escape(path))
+
+
+def _new_folder(spark: SparkSession) -> str:
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or _shared_folder(spark)
+    own = filesystem.join(parent, f"carestrata-{uuid.uuid4().hex}")
+    if spark.conf.get(CLEANUP_SETTING, "true").lower() == "true":
+        filesystem.create_temporary_folder(spark, own)
+    return own
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
     context = spark.sparkContext

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.schema import Table
 from carestrata.sources import filesystem
+from carestrata.sources.scratch import temporary_tables
 from carestrata.sources.tables import stream_options
 from carestrata.sources.warehouse import Warehouse
 
@@ -30,10 +31,15 @@ def drain(
 
     Progress is saved inside the warehouse under `name`, so the next call carries on from there.
     A batch that was interrupted is passed again under the same label, which `handle` can use as the
-    tag of its writes to apply it exactly once.
+    tag of its writes to apply it exactly once. A batch's scratch tables are freed when it ends.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with temporary_tables(warehouse.spark):
+            handle(batch, f"{name}.{number}")
+
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{name}.{number}"))
+        stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", filesystem.join(warehouse.root, "_streams", name))
         .trigger(availableNow=True)
         .start()

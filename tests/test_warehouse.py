@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from carestrata.plans import maintain, segment, storage
 from carestrata.schema import CONTRACTS, CUSTOMERS, FEATURES, RECORDS, RELATIONAL, SOURCES
+from carestrata.session import concurrently
 from carestrata.sources import filesystem, scratch
 from carestrata.sources.tables import FORMATS, read_path, read_table, write_path
 from carestrata.sources.warehouse import MissingTable, Warehouse
@@ -150,3 +151,17 @@ def test_the_layout_keeps_every_row_and_orders_the_files(spark, awkward_dir, lar
         wanted = warehouse.read(FEATURES.name).where(f"feature_type = '{feature_type}'")
         assert tuples(found) == tuples(wanted)
         assert "PartitionFilters: [isnotnull(section" in found._jdf.queryExecution().toString()
+
+
+def test_a_step_frees_only_the_scratch_tables_that_it_made(spark, tmp_path):
+    def is_stored(rows):
+        return all(Path(urlparse(uri).path).exists() for uri in rows.inputFiles())
+
+    earlier, loop = scratch.materialize(spark.range(1)), scratch.Iteration()
+    with scratch.temporary_tables(spark):
+        (own,) = concurrently(spark, [lambda: scratch.materialize(earlier)])
+    first = loop.store(earlier)
+    second = loop.store(first)
+    filesystem.remove_temporary_folder(spark, str(tmp_path))
+    assert [is_stored(rows) for rows in (earlier, own, first, second)] == [True, False, False, True]
+    assert tmp_path.exists()
