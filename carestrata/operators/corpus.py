@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions import names
+from carestrata.functions.ascii_json import ascii_string
 from carestrata.functions.values import timestamp
 from carestrata.operators.ordering import with_integer_rank
 
@@ -60,9 +62,13 @@ def identified_notes(notes: DataFrame, seed: int) -> DataFrame:
 
 
 def note_documents(notes: DataFrame, written_at: datetime) -> DataFrame:
-    """Identified notes as objects, each with the JSON body `{customer_id, note_date, text}`."""
-    document = F.struct("customer_id", "note_date", F.col("note").alias("text"))
-    return notes.withColumn("body", F.to_json(document, {"ignoreNullFields": "false"})).select(
+    """Identified notes as objects, each with the body `{"customer_id": ..., "note_date": ..., "text": ...}`.
+
+    Bodies are ASCII and have just those spaces, so a note has the same bytes and size as from `json.dumps`.
+    """
+    values = (ascii_string(F.col(name).cast("string")) for name in ("customer_id", "note_date", "note"))
+    labels = map(F.lit, ('{"customer_id": ', ', "note_date": ', ', "text": '))
+    return notes.withColumn("body", F.concat(*chain.from_iterable(zip(labels, values)), F.lit("}"))).select(
         "object_name",
         F.octet_length("body").cast("bigint").alias("size_bytes"),
         timestamp(written_at).alias("updated_at"),
