@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.operators import audits, replies
+from carestrata.operators import audits, drift, replies
 from carestrata.schema import FEATURES, RECORDS, REPLIES
 from carestrata.sources.tables import read_table, read_tables
 
@@ -37,3 +37,10 @@ def extraction_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def symptom_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling of a symptom in the replies, and the feature name that it is stored under."""
     return replies.symptom_spellings(replies.distinct_calls(read_table(spark, folder, REPLIES)))
+
+
+def model_version_drift(
+    spark: SparkSession, folder: str, old_version: str = "extractor-1.0", new_version: str = "extractor-1.1"
+) -> DataFrame:
+    """Per feature, how far what a new model version stores has shifted from what the old one did."""
+    return drift.version_drift(read_table(spark, folder, FEATURES), old_version, new_version)

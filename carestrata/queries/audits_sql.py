@@ -47,3 +47,32 @@ GROUP BY attribute"""
 SYMPTOM_NAMES = f"""WITH {ANSWERS}
 SELECT member AS spelling, replace(lower(member), ' ', '_') AS feature_name, count(*) AS replies
 FROM entries GROUP BY member"""
+
+MODEL_VERSION_DRIFT = f"""WITH
+stored AS (
+    SELECT *, [feature_type, feature_name] AS feature, {PLAIN_NUMBER} AS number,
+        model_version = 'extractor-1.0' AS is_old, NOT is_old AS is_new
+    FROM health_features WHERE health_data_id IS NOT NULL AND model_version IN ('extractor-1.0', 'extractor-1.1')),
+number_gaps AS (
+    SELECT feature, abs(
+        count(*) FILTER (is_old) OVER up_to / nullif(count(*) FILTER (is_old) OVER whole, 0)
+        - count(*) FILTER (is_new) OVER up_to / nullif(count(*) FILTER (is_new) OVER whole, 0)) AS gap
+    FROM stored WHERE number IS NOT NULL
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY number)),
+text_gaps AS (
+    SELECT feature, abs(
+        count(*) FILTER (is_old) / nullif(sum(count(*) FILTER (is_old)) OVER whole, 0)
+        - count(*) FILTER (is_new) / nullif(sum(count(*) FILTER (is_new)) OVER whole, 0)) AS gap
+    FROM stored GROUP BY feature, feature_value WINDOW whole AS (PARTITION BY feature)),
+counted AS (
+    SELECT feature_type, feature_name, count(DISTINCT health_data_id) FILTER (is_old) AS old_records,
+        count(DISTINCT health_data_id) FILTER (is_new) AS new_records,
+        avg(number) FILTER (is_old) AS old_mean, avg(number) FILTER (is_new) AS new_mean
+    FROM stored GROUP BY 1, 2)
+SELECT feature_type, feature_name, old_records, new_records,
+    old_records / (SELECT nullif(count(DISTINCT health_data_id), 0) FROM stored WHERE is_old) AS old_share,
+    new_records / (SELECT nullif(count(DISTINCT health_data_id), 0) FROM stored WHERE is_new) AS new_share,
+    old_mean, new_mean,
+    (SELECT max(gap) FROM number_gaps WHERE feature = [feature_type, feature_name]) AS number_shift,
+    (SELECT sum(gap) / 2 FROM text_gaps WHERE feature = [feature_type, feature_name]) AS text_shift
+FROM counted"""
