@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,13 +13,16 @@ from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from carestrata.functions.values import timestamp
 from carestrata.operators.joins import lookup_join, narrowed_to
-from carestrata.operators.replies import DEPARTMENTS, latest_calls
+from carestrata.operators.ordering import top_per_group
+from carestrata.operators.rate_limit import TokenBucket
+from carestrata.operators.replies import CALL_KEY, DEPARTMENTS, latest_calls
 from carestrata.schema import REPLIES
 from carestrata.sources.tables import conform
 
@@ -71,7 +75,10 @@ class Model(Protocol):
         """What `ask` needs of a note's text. Nothing more of it is shuffled or stored."""
 
     def ask(self, notes: DataFrame, run_time: datetime) -> DataFrame:
-        """For `(health_data_id, text)` rows, at most one reply-log row each."""
+        """For `(health_data_id, text)` rows, at most one reply-log row each.
+
+        A job that asks about a note again and again also passes each row's `call_number`, from 1.
+        """
 
 
 @dataclass(frozen=True)
@@ -79,8 +86,10 @@ class HostedModel:
     """A model behind a caller-supplied client.
 
     `connect` runs once in each task and returns the client, a function from a request and the
-    settings to the reply text. At most `tasks` times `threads` calls are in flight, which is how
-    to stay within a service's rate limit; with several threads the client must be thread-safe.
+    settings to the reply text. At most `tasks` times `threads` calls are in flight; with several
+    threads the client must be thread-safe. All tasks together start at most `calls_per_second`, retries
+    included. After a lull they may catch up by `burst` further calls.
+
     A call that raises is tried `retries` more times, after pauses that double, and then becomes an
     error row. An error in `connect` fails the task, since it says nothing about any note.
     A stop loses at most `calls_per_wave` calls.
@@ -95,6 +104,12 @@ class HostedModel:
     retries: int = 0
     pause_seconds: float = 1.0
     calls_per_wave: int = CALLS_PER_WAVE
+    calls_per_second: float | None = None
+    burst: int = 0
+
+    def __post_init__(self):
+        if self.calls_per_second is not None and not 0 < self.calls_per_second < math.inf:
+            raise ValueError("calls_per_second must be a positive number, or none for no limit")
 
     def needs(self, text: Column) -> Column:
         return text
@@ -105,7 +120,7 @@ class HostedModel:
         calls = (
             notes.select("health_data_id", "text")
             .repartition(tasks, "health_data_id")
-            .mapInArrow(self._ask_partition, from_arrow_schema(_CALL))
+            .mapInArrow(partial(self._ask_partition, tasks), from_arrow_schema(_CALL))
         )
         stamped = calls.withColumns(
             {
@@ -116,16 +131,18 @@ class HostedModel:
         )
         return conform(stamped, REPLIES)
 
-    def _ask_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = None
+    def _ask_partition(self, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client = bucket = None
+        if self.calls_per_second:
+            bucket = TokenBucket(self.calls_per_second, TaskContext.get().partitionId(), tasks, self.burst // tasks)
         with ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:
                 if client is None:
                     client = self.connect()
-                calls = pool.map(partial(self._call, client), batch.to_pylist())
+                calls = pool.map(partial(self._call, client, bucket), batch.to_pylist())
                 yield pa.RecordBatch.from_pylist(list(calls), _CALL)
 
-    def _call(self, client: Client, note: dict) -> dict:
+    def _call(self, client: Client, bucket: TokenBucket | None, note: dict) -> dict:
         request = self.prompt + NOTE_HEADING + note["text"]
         call = {
             "health_data_id": note["health_data_id"],
@@ -135,6 +152,8 @@ class HostedModel:
         for attempt in range(self.retries + 1):
             if attempt:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
+            if bucket:
+                bucket.take()
             try:
                 reply = client(request, self.settings)
                 if not isinstance(reply, str):
@@ -165,6 +184,24 @@ class RecordedModel:
         return conform(recorded.join(asked, "health_data_id", "left_semi"), REPLIES)
 
 
+@dataclass(frozen=True)
+class RecordedInTurn(RecordedModel):
+    """Answers a note's nth call with its nth recorded one, to replay the failures and retries of a reply log."""
+
+    def ask(self, notes: DataFrame, run_time: datetime) -> DataFrame:
+        """`notes` have a `call_number`. A call beyond the recorded ones fails, and has no `reply_id`."""
+        asked = notes.select("health_data_id", "call_number")
+        recorded = narrowed_to(self.replies.drop("call_number"), asked, ["health_data_id"]).dropDuplicates(CALL_KEY)
+        needed = asked.agg(F.max("call_number")).first()[0] or 1
+        numbered = top_per_group(recorded, ["health_data_id"], ["replied_at", "reply_id"], needed, "call_number")
+        calls = asked.join(numbered.hint("merge"), asked.columns, "left")
+        filled = {
+            "error": F.when(F.isnull("reply_id"), "no recorded call").otherwise(F.col("error")),
+            "replied_at": F.coalesce("replied_at", timestamp(run_time)),
+        }
+        return conform(calls.withColumns(filled), REPLIES)
+
+
 @dataclass(frozen=True)
 class RecordedByText:
     """`RecordedModel` for calls made before the notes had ids, which name a text by its `note_md5`."""

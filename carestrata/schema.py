@@ -282,6 +282,14 @@ OBJECTS = _table(
     Field("body"),
 )
 
+INVENTORY = _table(
+    "note_inventory",
+    Field("object_name"),
+    Field("size_bytes", "BIGINT"),
+    Field("updated_at", "TIMESTAMP_NTZ"),
+    Field("body_md5"),
+)
+
 REPLIES = _table(
     "model_replies",
     Field("reply_id", "BIGINT"),
@@ -292,6 +300,7 @@ REPLIES = _table(
     Field("error"),
     Field("request_md5"),
     Field("request_chars", "INT"),
+    Field("call_number", "INT"),
 )
 
 CORPUS_REPLIES = _table(
@@ -312,6 +321,30 @@ NOTE_OUTCOMES = _table(
     Field("reply_id", "BIGINT"),
 )
 
+GIVEN_UP = _table(
+    "given_up_notes",
+    Field("health_data_id"),
+    Field("calls", "INT"),
+    Field("outcome"),
+    Field("reply_id", "BIGINT"),
+)
+
+CALL_OUTCOMES = _table("call_outcomes", *GIVEN_UP.fields, Field("replied_at", "TIMESTAMP_NTZ"))
+
+BATCHES = _table(
+    "extraction_batches",
+    Field("health_data_id"),
+    Field("run_time", "TIMESTAMP_NTZ"),
+    Field("batch_position", "INT"),
+    Field("file_path"),
+    Field("attempts", "BIGINT"),
+)
+
+# `record_version` tells apart the states in which one record was archived, and ties its features to each.
+_ARCHIVAL = (Field("record_version"), Field("action"), Field("archived_at", "TIMESTAMP_NTZ"))
+ARCHIVED_RECORDS = _table("archived_records", *RECORDS.fields, *_ARCHIVAL)
+ARCHIVED_FEATURES = _table("archived_features", *FEATURES.fields, *_ARCHIVAL)
+
 REJECTED_OBJECTS = _table("rejected_objects", Field("object_name"), Field("reason"))
 
 REJECTED_REPLIES = _table(
@@ -364,10 +397,11 @@ RELATIONAL = {
 # The health tables, and the insurance tables that tie them to accounts and associates.
 CORE = (CUSTOMERS, SOURCES, RECORDS, FEATURES, ACCOUNTS, ASSOCIATES, MEMBERSHIPS, CONTRACTS, BENEFICIARIES)
 
-_INPUTS = (CORPUS, OBJECTS, REPLIES, CORPUS_REPLIES)
-_LOGS = (NOTE_OUTCOMES, REJECTED_OBJECTS, REJECTED_REPLIES, COUNTED_CALLS, RUN_COUNTS)
+_INPUTS = (CORPUS, OBJECTS, INVENTORY, REPLIES, CORPUS_REPLIES)
+_LOGS = (NOTE_OUTCOMES, CALL_OUTCOMES, BATCHES, COUNTED_CALLS, RUN_COUNTS)
+_SET_ASIDE = (GIVEN_UP, REJECTED_OBJECTS, REJECTED_REPLIES, ARCHIVED_RECORDS, ARCHIVED_FEATURES)
 
-DECLARED = RELATIONAL | {table.name: table for table in (*_INPUTS, *_LOGS)}
+DECLARED = RELATIONAL | {table.name: table for table in (*_INPUTS, *_LOGS, *_SET_ASIDE)}
 
 
 def children_of(parent: str) -> Iterator[tuple[Table, Field]]:
