@@ -13,7 +13,7 @@ from carestrata.functions.values import has_text
 from carestrata.operators.joins import lookup_join, narrowed_to
 from carestrata.operators.ordering import with_rank
 from carestrata.operators.records import clinical_notes, with_feature_count, without_features
-from carestrata.operators.sizing import spread
+from carestrata.operators.sizing import measured, spread
 from carestrata.schema import ID_LENGTH
 
 
@@ -30,20 +30,35 @@ def unflagged(records: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def next_batch(notes: DataFrame, attempts: DataFrame, size: int, *first_by: str) -> DataFrame:
-    """The `size` least-tried `notes`, so that notes which always fail cannot fill every batch.
+def next_batch(notes: DataFrame, unready: DataFrame, attempts: DataFrame, size: int) -> DataFrame:
+    """The first `size` of `notes`: those not in `unready` first, then by fewest `attempts`, then by id.
 
-    `attempts` has `health_data_id` and whatever tells one attempt from another; repeats count once.
-    The columns `first_by` count before attempts. Notes are ranked across tasks, so `size` may be huge.
+    So notes that always fail cannot fill every batch. They are ranked across tasks, and `size` may be huge.
     """
-    tried = attempts.distinct().groupBy("health_data_id").agg(F.count("*").alias("attempts"))
-    queue = notes.join(tried, "health_data_id", "left").fillna({"attempts": 0})
-    ranked = with_rank(queue, [], [*first_by, "attempts", "health_data_id"], "place")
+    queue = (
+        notes.join(unready.selectExpr("health_data_id", "true AS unready"), "health_data_id", "left")
+        .join(attempts, "health_data_id", "left")
+        .fillna({"unready": False, "attempts": 0})
+    )
+    ranked = with_rank(measured(queue), [], ["unready", "attempts", "health_data_id"], "place")
     return ranked.where(F.col("place") < size).selectExpr(
         "CAST(place + 1 AS INT) AS batch_position", *notes.columns, "attempts"
     )
 
 
+def attempt_counts(calls: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each note's distinct `calls` or, if they are more, its logged `outcomes`, as a try need not leave a call."""
+    called = calls.select("health_data_id", "reply_id").distinct().selectExpr("health_data_id", "true AS is_call")
+    tries = called.unionByName(outcomes.selectExpr("health_data_id", "false AS is_call"))
+    return tries.groupBy("health_data_id").agg(F.expr("greatest(count_if(is_call), count_if(NOT is_call)) AS attempts"))
+
+
+def last_found_unreadable(outcomes: DataFrame) -> DataFrame:
+    """The notes whose latest logged outcome kept them from the model."""
+    latest = outcomes.groupBy("health_data_id").agg(F.max_by("outcome", "run_time").alias("outcome"))
+    return latest.where("outcome IN ('read_error', 'blank')")
+
+
 def document_fields(objects: DataFrame, *keys: str) -> DataFrame:
     """`object_name` and the string values of `keys` for the bodies that are one JSON object."""
     documents = spread(objects, ["object_name"]).select(

@@ -170,15 +170,10 @@ def note_outcomes(texts: DataFrame, calls: DataFrame) -> DataFrame:
     Also returns the call's `reply_id` and `model_version`, and the `features` of an `ok` note.
     """
     assessed = assess(calls).select(*CALL_KEY, "model_version", "outcome", "features")
-    outcome = (
-        F.when(F.col("status") == "ok", F.coalesce("outcome", F.lit("model_error")))
-        .when(F.col("status") == "blank", "blank")
-        .otherwise("read_error")
-    )
     return (
         texts.select("health_data_id", "status")
         .join(assessed, "health_data_id", "left")
-        .withColumn("outcome", outcome)
+        .withColumn("outcome", note_outcome())
         .selectExpr(
             "health_data_id",
             "outcome",
@@ -189,6 +184,15 @@ def note_outcomes(texts: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
+def note_outcome() -> Column:
+    """A note's outcome, from the `status` of its text and the `outcome` of its call, if it had one."""
+    return (
+        F.when(F.col("status") == "ok", F.coalesce("outcome", F.lit("model_error")))
+        .when(F.col("status") == "blank", "blank")
+        .otherwise("read_error")
+    )
+
+
 def earliest_features(assessed: DataFrame) -> DataFrame:
     """Each distinct feature of the `ok` replies, stamped from the first reply that yielded it."""
     rows = feature_rows(assessed.where("outcome = 'ok'"), "replied_at", "reply_id", "model_version")

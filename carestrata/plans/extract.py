@@ -16,12 +16,21 @@ from carestrata.functions.values import as_utc, timestamp
 from carestrata.operators import notes as note_ops
 from carestrata.operators import replies as reply_ops
 from carestrata.operators.inference import Model
-from carestrata.operators.joins import lookup_join, matching
+from carestrata.operators.joins import lookup_join, matching, narrowed_to
 from carestrata.operators.replies import EXTRACTION_METHOD
 from carestrata.operators.sizing import measured, spread
 from carestrata.plans.catalog import Objects
 from carestrata.plans.storage import create_missing_tables, insert_absent
-from carestrata.schema import FEATURES, NOTE_OUTCOMES, RECORDS, REJECTED_REPLIES, REPLIES
+from carestrata.schema import (
+    ARCHIVED_RECORDS,
+    BATCHES,
+    FEATURES,
+    NOTE_OUTCOMES,
+    RECORDS,
+    REJECTED_REPLIES,
+    REPLIES,
+    Table,
+)
 from carestrata.session import concurrently
 from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.scratch import materialize, materialize_counting, write_counting
@@ -49,9 +58,9 @@ def process_pending(
     store_uri: str = STORE_URI,
     extraction_method: str = EXTRACTION_METHOD,
 ) -> Extracted:
-    """Extract all notes without features or, given a `batch_size`, that many least-tried ones."""
+    """Extract all notes without features or, given a `batch_size`, those of `choose_batch`."""
     run_time = as_utc(run_time)
-    notes = _backlog(warehouse, run_time, batch_size)
+    notes = _backlog(warehouse, objects, run_time, batch_size, store_uri)
     return extract(warehouse, notes, objects, model, run_time, store_uri, extraction_method)
 
 
@@ -65,7 +74,34 @@ def ask_pending(
 ) -> DataFrame:
     """Store and return the replies that `process_pending` would use, without making features of them."""
     run_time = as_utc(run_time)
-    return gather_replies(warehouse, _backlog(warehouse, run_time, batch_size), objects, model, run_time, store_uri)[1]
+    notes = _backlog(warehouse, objects, run_time, batch_size, store_uri)
+    return gather_replies(warehouse, notes, objects, model, run_time, store_uri)[1]
+
+
+def choose_batch(warehouse: Warehouse, objects: Objects, size: int, store_uri: str = STORE_URI) -> DataFrame:
+    """The next `size` pending notes: readable ones first, and of those the least tried.
+
+    Of a folder, no file is opened for this. A note there is taken as readable unless its last try failed to read it.
+    """
+    notes = _pending(warehouse)
+    outcomes = since_last_change(warehouse, NOTE_OUTCOMES, "run_time", notes)
+    if isinstance(objects, NoteFolder):
+        unready = note_ops.last_found_unreadable(outcomes)
+    else:
+        unready = note_ops.load_texts(notes, objects, store_uri, keep=F.length).where("status <> 'ok'")
+    attempts = note_ops.attempt_counts(since_last_change(warehouse, REPLIES, "replied_at", notes), outcomes)
+    return note_ops.next_batch(notes, unready, attempts, size)
+
+
+def since_last_change(warehouse: Warehouse, table: Table, time: str, notes: DataFrame | None = None) -> DataFrame:
+    """The rows of a log, or at least those of `notes`, that are not about a text that has since been replaced."""
+    rows = warehouse.read_or_empty(table)
+    rows = rows if notes is None else narrowed_to(rows, notes, ["health_data_id"])
+    if not warehouse.has(ARCHIVED_RECORDS.name):
+        return rows
+    changes = warehouse.read(ARCHIVED_RECORDS.name).groupBy("health_data_id").agg(F.max("archived_at").alias("changed"))
+    dated = lookup_join(rows, changes, ["health_data_id"], "left")
+    return dated.where(f"changed IS NULL OR {time} >= changed").select(table.columns)
 
 
 def extract(
@@ -85,10 +121,15 @@ def extract(
     statuses, calls = gather_replies(warehouse, notes, objects, model, run_time, store_uri)
     judged = reply_ops.note_outcomes(statuses, spread(calls, ["health_data_id"]))
     outcomes, counts = log_outcomes(warehouse, judged, run_time)
-    features = reply_ops.feature_rows(outcomes, "model_version").withColumns(
+    return Extracted(append_features(warehouse, outcomes, run_time, extraction_method), counts)
+
+
+def append_features(warehouse: Warehouse, judged: DataFrame, run_time: datetime, extraction_method: str) -> DataFrame:
+    """Append, in one write, the `features` of the rows whose `outcome` is ok, and return those that were new."""
+    features = reply_ops.feature_rows(judged.where("outcome = 'ok'"), "model_version").withColumns(
         {"extraction_method": F.lit(extraction_method), "created_timestamp": timestamp(run_time)}
     )
-    return Extracted(insert_absent(warehouse, FEATURES, features), counts)
+    return insert_absent(warehouse, FEATURES, features)
 
 
 def gather_replies(
@@ -119,11 +160,23 @@ def gather_replies(
     create_missing_tables(warehouse, [REPLIES])
     reused, last_write = _reusable_calls(warehouse, readable, run_time), warehouse.history(REPLIES.name)[-1]
     filed = readable.withColumn("file", F.col("_metadata.file_name"))
-    for wave in _waves(filed.join(reused, "health_data_id", "left_anti"), model.calls_per_wave):
+    for wave in waves(filed.join(reused, "health_data_id", "left_anti"), model.calls_per_wave):
         warehouse.append(REPLIES.name, model.ask(wave, run_time))
     return statuses, reused.unionByName(warehouse.read_appended(REPLIES, after=last_write.number))
 
 
+def waves(notes: DataFrame, size: int) -> Iterator[DataFrame]:
+    """`notes` in parts of at most `size`, given that no `file` holds more. A part reads only its own files."""
+    files, rows = [], 0
+    for file, count in notes.groupBy("file").count().orderBy("file").collect():
+        if rows + count > size:
+            yield notes.where(F.col("file").isin(files))
+            files, rows = [], 0
+        files, rows = [*files, file], rows + count
+    if files:
+        yield notes.where(F.col("file").isin(files))
+
+
 def bodies_of(notes: DataFrame, objects: Objects, store_uri: str = STORE_URI) -> DataFrame:
     """A table of objects that includes those of `notes`. Of a folder, only their files are opened."""
     if not isinstance(objects, NoteFolder):
@@ -148,9 +201,10 @@ def replay(warehouse: Warehouse, extraction_method: str = EXTRACTION_METHOD) ->
 
     This makes half-written notes whole. Replies that are unparsable, over-long or about an unknown
     record go to `rejected_replies`. The counts are of those, and of features inserted and skipped.
+    Replies about a text that has since been replaced are left out.
     """
     known = warehouse.read(RECORDS.name).selectExpr("health_data_id", "true AS known")
-    calls = reply_ops.distinct_calls(warehouse.read(REPLIES.name))
+    calls = reply_ops.distinct_calls(since_last_change(warehouse, REPLIES, "replied_at"))
     assessed, counts = materialize_counting(
         reply_ops.assess(lookup_join(calls, known, ["health_data_id"], "left")).selectExpr(
             *reply_ops.CALL_KEY,
@@ -190,34 +244,26 @@ def _insert_replayed(warehouse: Warehouse, features: DataFrame) -> tuple[DataFra
     return write_counting(append, judged, "fate", [inserted, skipped])
 
 
-def _backlog(warehouse: Warehouse, run_time: datetime, batch_size: int | None) -> DataFrame:
-    records = warehouse.read(RECORDS.name)
+def _pending(warehouse: Warehouse) -> DataFrame:
+    return measured(note_ops.pending(warehouse.read(RECORDS.name), warehouse.read_or_empty(FEATURES)))
+
+
+def _backlog(
+    warehouse: Warehouse, objects: Objects, run_time: datetime, batch_size: int | None, store_uri: str
+) -> DataFrame:
+    """All pending notes, or a batch. That is stored under the run's time, so resuming the run takes it again."""
+    notes = _pending(warehouse) if batch_size is None else choose_batch(warehouse, objects, batch_size, store_uri)
     create_missing_tables(warehouse, [FEATURES])
-    features = warehouse.read(FEATURES.name)
     if batch_size is None:
-        return measured(note_ops.pending(records, features))
-    # What this run has stored is left out of the choice, so that resuming it picks the same batch.
-    notes = note_ops.pending(records, features.where(~F.col("created_timestamp").eqNullSafe(timestamp(run_time))))
-    # Outcomes count as attempts, rather than calls, since unreadable notes never reach the model.
-    outcomes = warehouse.read_or_empty(NOTE_OUTCOMES).select("health_data_id", "run_time")
-    return materialize(note_ops.next_batch(notes, outcomes.where(F.col("run_time") != timestamp(run_time)), batch_size))
+        return notes
+    dated = notes.withColumn("run_time", timestamp(run_time))
+    return warehouse.append(BATCHES.name, dated, tag=f"run.{run_time:%Y%m%dT%H%M%S.%f}.{batch_size}")
 
 
 def _reusable_calls(warehouse: Warehouse, notes: DataFrame, run_time: datetime) -> DataFrame:
     """For each of `notes`, its latest stored call if that is usable, or else its call of this run."""
-    stored = matching(warehouse.read(REPLIES.name), notes.select("health_data_id"), ["health_data_id"])
+    current = since_last_change(warehouse, REPLIES, "replied_at")
+    stored = matching(current, notes.select("health_data_id"), ["health_data_id"])
     usable = reply_ops.assess(reply_ops.latest_calls(stored)).where("outcome = 'ok'").select(REPLIES.columns)
     own = stored.where(F.col("replied_at") == timestamp(run_time))
     return materialize(reply_ops.latest_calls(usable.unionByName(own)))
-
-
-def _waves(notes: DataFrame, size: int) -> Iterator[DataFrame]:
-    """`notes` in parts of at most `size`, given that no `file` holds more. A part reads only its own files."""
-    files, rows = [], 0
-    for file, count in notes.groupBy("file").count().orderBy("file").collect():
-        if rows + count > size:
-            yield notes.where(F.col("file").isin(files))
-            files, rows = [], 0
-        files, rows = [*files, file], rows + count
-    if files:
-        yield notes.where(F.col("file").isin(files))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.operators import notes, replies
-from carestrata.operators.inference import RecordedModel
+from carestrata.operators.inference import RecordedInTurn, RecordedModel
 from carestrata.operators.joins import narrowed_to
 from carestrata.operators.records import clinical_notes
 from carestrata.operators.sizing import measured
-from carestrata.plans import extract, runs
+from carestrata.plans import backlog, extract, runs
 from carestrata.queries import AS_OF
 from carestrata.schema import (
     CUSTOMERS,
@@ -37,12 +37,8 @@ def pending_notes(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_batch(spark: SparkSession, folder: str, size: int = 200) -> DataFrame:
     """The next notes to extract: readable ones first, and of those the ones with the fewest model calls."""
-    pending = measured(pending_notes(spark, folder))
-    objects, calls = read_tables(spark, folder, OBJECTS, REPLIES)
-    statuses = notes.load_texts(pending, objects, keep=F.length)
-    queue = pending.join(statuses.selectExpr("health_data_id", "status <> 'ok' AS unready"), "health_data_id")
-    batch = notes.next_batch(queue, calls.select(replies.CALL_KEY), size, "unready")
-    return batch.select("batch_position", "health_data_id", "file_path", "attempts")
+    warehouse = Warehouse.working_copy(spark, folder, RECORDS, FEATURES, REPLIES)
+    return extract.choose_batch(warehouse, read_table(spark, folder, OBJECTS), size)
 
 
 def pending_by_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +92,15 @@ def process_notes(spark: SparkSession, folder: str, run_time: datetime = AS_OF)
     return extracted.features.select("feature_id", "health_data_id", *_FEATURE, "model_version")
 
 
+def drain_backlog(
+    spark: SparkSession, folder: str, max_calls: int = backlog.MAX_CALLS, run_time: datetime = AS_OF
+) -> DataFrame:
+    """Retry every pending note, answering from its recorded calls in turn, and report how each ended."""
+    warehouse = Warehouse.working_copy(spark, folder, RECORDS, FEATURES)
+    objects, recorded = read_tables(spark, folder, OBJECTS, REPLIES)
+    return backlog.drain(warehouse, objects, RecordedInTurn(recorded), max_calls, run_time=run_time)
+
+
 def replay_feature_append(spark: SparkSession, folder: str) -> DataFrame:
     """Repair the feature store from the reply log, and return the features that were missing."""
     warehouse = Warehouse.working_copy(spark, folder, RECORDS, FEATURES, REPLIES)

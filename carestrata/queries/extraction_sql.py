@@ -85,6 +85,24 @@ PROCESS_NOTES = f"""WITH {extracted()}
 SELECT feature_id, health_data_id, feature_type, feature_name, feature_value, unit, model_version
 FROM added"""
 
+DRAIN_BACKLOG = f"""WITH {loaded_notes()}, {YIELDED},
+tries AS (
+    SELECT health_data_id, number, reply_id,
+        CASE WHEN reply IS NULL THEN 'model_error' WHEN document IS NULL THEN 'bad_json'
+            WHEN reply_id NOT IN (SELECT reply_id FROM yielded) THEN 'no_features'
+            WHEN reply_id IN (SELECT reply_id FROM yielded WHERE voided) THEN 'rejected' ELSE 'ok' END AS outcome
+    FROM (SELECT health_data_id, unnest([1, 2, 3]) AS number FROM pending WHERE status = 'ok') LEFT JOIN (
+        SELECT *, row_number() OVER (PARTITION BY health_data_id ORDER BY replied_at, reply_id)::INT AS number
+        FROM calls) USING (health_data_id, number)),
+last_tries AS (
+    FROM tries
+    QUALIFY number = coalesce(min(if(outcome = 'ok', number, NULL)) OVER (PARTITION BY health_data_id), 3))
+SELECT health_data_id, coalesce(number, 0) AS calls,
+    coalesce(outcome, if(status = 'blank', 'blank', 'read_error')) AS outcome, reply_id,
+    (SELECT count(*) FROM yielded y ANTI JOIN health_features USING (feature_id)
+        WHERE y.reply_id = t.reply_id AND NOT voided) AS features_added
+FROM pending LEFT JOIN last_tries t USING (health_data_id)"""
+
 REPLAY_FEATURE_APPEND = f"""WITH {YIELDED}
 SELECT feature_id, health_data_id, feature_type, feature_name, feature_value, unit, model_version,
     replied_at AS created_timestamp

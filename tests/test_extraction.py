@@ -220,16 +220,37 @@ def test_a_task_lost_halfway_leaves_one_reply_per_note(spark, warehouse):
 
 
 def test_failing_notes_cannot_fill_every_batch(spark, warehouse, echo):
-    objects = note_objects(spark, a=" ", b="fail", c=GOOD, d=None)
+    objects = note_objects(spark, a=" ", b="fail", c=GOOD, d=None, e="fail", f="not json")
     catalog.catalog(warehouse, objects)
     for day, size in enumerate([0, 2, 2]):
         moment = AS_OF + timedelta(day)
         result = extract.process_pending(warehouse, objects, echo.hosted(), moment, size)
         assert sum(result.counts.values()) == size
+    assert echo.texts() == sorted([GOOD, "fail", "fail", "not json"])
     assert warehouse.read(NOTE_OUTCOMES.name).select("health_data_id").distinct().count() == 4
     assert warehouse.read(FEATURES.name).count() == 3
 
 
+def test_the_job_extracts_the_batch_that_the_query_shows(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    store = Warehouse.working_copy(spark, folder, RECORDS, FEATURES, REPLIES)
+    model = RecordedModel(read_table(spark, folder, REPLIES))
+    for _ in range(2):
+        extract.process_pending(store, read_table(spark, folder, OBJECTS), model, AS_OF, batch_size=200)
+    tried = store.read(NOTE_OUTCOMES.name).select("health_data_id")
+    assert_matches_sql(tried, folder, f"SELECT health_data_id FROM ({extraction_sql.PENDING_BATCH})")
+
+
+def test_files_that_could_not_be_read_go_to_the_end_of_the_queue(spark, warehouse, echo, tmp_path):
+    files = NoteFolder(spark, str(tmp_path / "files"))
+    files.write(note_objects(spark, blank=" ", broken=7, failing="fail"))
+    runs.take_in(warehouse, files, echo.hosted(), AS_OF)
+    files.write(note_objects(spark, new=GOOD))
+    catalog.catalog(warehouse, files)
+    queue = tuples(extract.choose_batch(warehouse, files, 2), "batch_position", "file_path", "attempts")
+    assert [(path.split("/")[-1].split("_")[0], tries) for _, path, tries in queue] == [("new", 0), ("failing", 1)]
+
+
 def test_replay_completes_a_half_written_note_once(spark, warehouse):
     note = "cc463bea868b3750e38d"
     log = [(note, GOOD), (note, "{"), (note, None), ("gone", GOOD)]
