@@ -14,6 +14,7 @@ from carestrata.operators.ordering import with_rank
 from carestrata.operators.records import by_key
 from carestrata.operators.sizing import measured
 from carestrata.schema import CORPUS, OBJECTS
+from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.tables import read_path
 from carestrata.sources.warehouse import Warehouse
 
@@ -52,8 +53,7 @@ def land(
     Names depend only on the corpus and `seed`, so landing again adds nothing. Documents are packed
     into Parquet files, sorted and Bloom-filtered by name, from which `fetch` reads single ones.
     """
-    notes = corpus_ops.identified_notes(corpus_ops.numbered_notes(corpus, limit), seed)
-    documents = corpus_ops.note_documents(notes, as_utc(run_time))
+    documents = _documents(corpus, seed, limit, run_time)
     if warehouse.has(OBJECTS.name):
         documents = absent_from(documents, warehouse.read(OBJECTS.name), [OBJECTS.key])
     landed = warehouse.append(
@@ -63,6 +63,24 @@ def land(
     return landed
 
 
+def land_files(
+    corpus: DataFrame,
+    folder: NoteFolder,
+    seed: int = SEED,
+    limit: int | None = None,
+    run_time: datetime | None = None,
+) -> int:
+    """`land` as one file per note, and return how many files were written."""
+    written = folder.write(_documents(corpus, seed, limit, run_time))
+    log.info("Wrote %d note files", written)
+    return written
+
+
 def fetch(warehouse: Warehouse, *object_names: str) -> DataFrame:
     """The landed objects with these names. Row groups without them are skipped unread."""
     return by_key(warehouse.read(OBJECTS.name), OBJECTS, object_names)
+
+
+def _documents(corpus: DataFrame, seed: int, limit: int | None, run_time: datetime | None) -> DataFrame:
+    notes = corpus_ops.identified_notes(corpus_ops.numbered_notes(corpus, limit), seed)
+    return corpus_ops.note_documents(notes, as_utc(run_time))

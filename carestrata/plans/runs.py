@@ -16,15 +16,35 @@ from carestrata.operators.replies import EXTRACTION_METHOD, OUTCOMES
 from carestrata.operators.segments import SEED
 from carestrata.plans.catalog import Objects, catalog
 from carestrata.plans.extract import process_pending
-from carestrata.plans.land import land
+from carestrata.plans.land import land, land_files
 from carestrata.plans.segment import Segmented, segment
 from carestrata.plans.storage import create_missing_tables
 from carestrata.plans.summaries import rebuild_summary
 from carestrata.schema import FEATURES, NOTE_OUTCOMES, OBJECTS, RECORDS, RUN_COUNTS, Table
+from carestrata.sources.note_inventory import InventoriedFolder
 from carestrata.sources.tables import literal_rows
 from carestrata.sources.warehouse import Warehouse
 
 
+def file_and_catalog(
+    corpus: DataFrame,
+    note_folder: str,
+    warehouse: Warehouse,
+    seed: int = SEED,
+    limit: int | None = None,
+    run_time: datetime | None = None,
+    store_uri: str = STORE_URI,
+) -> InventoriedFolder:
+    """Land `corpus` as files with an inventory in `warehouse`, and catalog them from that inventory alone.
+
+    The folder is never listed and no note is opened. A second run, or one after a stop, adds only what is missing.
+    """
+    run_time, files = as_utc(run_time), InventoriedFolder(warehouse.spark, note_folder, inventory=warehouse)
+    land_files(corpus, files, seed, limit, run_time)
+    catalog(warehouse, files, run_time, store_uri)
+    return files
+
+
 def take_in(
     warehouse: Warehouse,
     objects: Objects,

@@ -2,11 +2,12 @@
 
 Files are listed, opened and written by the executors, so their number never burdens the driver. Rows
 have the columns of the `note_objects` table. That table is the better home for large stores, since
-opening billions of small files costs more than reading them.
+opening billions of small files costs more than reading them. `note_inventory` spares the listing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,10 +22,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from carestrata.functions.names import NOTE_FOLDER
 from carestrata.sources import filesystem
 from carestrata.sources.scratch import materialize_counting
-from carestrata.sources.tables import literal_rows, stream_options
+from carestrata.sources.tables import literal_rows
 
-_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_ENTRIES = pa.schema({"object_name": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
+_ENTRIES = pa.schema(
+    {"object_name": pa.string(), "size_bytes": pa.int64(), "updated_at": pa.timestamp("us"), "is_folder": pa.bool_()}
+)
 _BODIES_PER_BATCH = 256
 _FOLDERS_PER_DESCENT = 64
 
@@ -38,14 +40,16 @@ class NoteFolder:
     prefix: str = NOTE_FOLDER
 
     def listing(self) -> DataFrame:
-        """`object_name` and `size_bytes` of every file under the prefix. No file is opened.
+        """`object_name`, `size_bytes` and `updated_at` of every file under the prefix. No file is opened.
 
-        A task descends a little way into each of its folders. What remains is dealt out again.
+        A task descends a little way into each of its folders. What remains is dealt out again. File
+        systems hand out one folder's entries only as a whole, so each folder is listed by one task.
         """
         start = self.prefix[: self.prefix.rfind("/") + 1]
         folders, files = literal_rows(self.spark, [(start,)], "object_name STRING"), None
+        schema = from_arrow_schema(_ENTRIES, prefer_timestamp_ntz=True)
         while True:
-            entries = folders.mapInArrow(partial(_list, self._uri, self.prefix), from_arrow_schema(_ENTRIES))
+            entries = folders.mapInArrow(partial(_list, self._uri, self.prefix), schema)
             entries, counts = materialize_counting(entries, "is_folder", [True])
             found = entries.where("NOT is_folder").drop("is_folder")
             files = found if files is None else files.unionByName(found)
@@ -67,28 +71,15 @@ class NoteFolder:
 
         A retried task writes the same bytes to the same names, so nothing is ever duplicated.
         """
-        bodies = objects.select("object_name", "body").dropna()
-        files = bodies.repartition(self._tasks, "object_name").dropDuplicates(["object_name"])
-        return files.mapInArrow(partial(_write, self._uri), "files BIGINT").agg(F.sum("files")).first()[0] or 0
+        return self._written(objects.selectExpr("object_name", "body", "false AS replaces").dropna()).count()
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """New files with their bodies, at most `max_files` to a batch.
+    def _written(self, objects: DataFrame) -> DataFrame:
+        """Rows that write their `body` when computed. Each comes back, without it, once its file is whole.
 
-        This is Spark's own file source, which skips empty files and names that start with `_` or `.`.
+        A body that `replaces` a file takes its place in one step, so a stop leaves the old or the new one.
         """
-        root = filesystem.qualified(self.spark, self.root).rstrip("/")
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_FILES)
-            .options(recursiveFileLookup=True, ignoreMissingFiles=True, **stream_options(max_files))
-            .load(filesystem.glob_escape(filesystem.join(root, self.prefix.rpartition("/")[0])))
-        )
-        return files.selectExpr(
-            f"substring(path, {len(root) + 2}) AS object_name",
-            "length AS size_bytes",
-            "convert_timezone('UTC', modificationTime) AS updated_at",
-            "try_validate_utf8(CAST(content AS STRING)) AS body",
-        ).where(F.col("object_name").startswith(self.prefix))
+        files = objects.repartition(self._tasks, "object_name").dropDuplicates(["object_name"])
+        return files.mapInArrow(partial(_write, self._uri), files.drop("body").schema)
 
     @property
     def _uri(self) -> str:
@@ -110,7 +101,7 @@ def _stays_inside(name: str) -> bool:
 def _list(uri: str, prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(uri)
 
-    def entries(top: str) -> Iterator[tuple[str, int | None, bool]]:
+    def entries(top: str) -> Iterator[tuple]:
         folders = [top]
         for folder in islice(folders, _FOLDERS_PER_DESCENT):
             for info in system.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True)):
@@ -119,8 +110,8 @@ def _list(uri: str, prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 if info.type == FileType.Directory:
                     folders.append(f"{name}/")
                 else:
-                    yield name, info.size, False
-        yield from ((folder, None, True) for folder in folders[_FOLDERS_PER_DESCENT:])
+                    yield name, info.size, info.mtime, False
+        yield from ((folder, None, None, True) for folder in folders[_FOLDERS_PER_DESCENT:])
 
     tops = (top for batch in batches for top in batch["object_name"].to_pylist())
     for rows in batched(chain.from_iterable(map(entries, tops)), 10_000):
@@ -150,7 +141,7 @@ def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     system, root = FileSystem.from_uri(uri)
     folders = set()
     for batch in batches:
-        for name, body in zip(*(column.to_pylist() for column in batch.columns)):
+        for name, body, replaces in zip(*batch.select(["object_name", "body", "replaces"]).to_pydict().values()):
             if not _stays_inside(name):
                 raise ValueError(f"An object name may not leave its root: {name!r}")
             path = f"{root}/{name}"
@@ -158,6 +149,9 @@ def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if folder not in folders:
                 system.create_dir(folder)
                 folders.add(folder)
-            with system.open_output_stream(path, compression=None) as stream:
+            draft = f"{folder}/.{uuid.uuid4().hex}.draft" if replaces else path
+            with system.open_output_stream(draft, compression=None) as stream:
                 stream.write(body.encode())
-        yield pa.record_batch({"files": [len(batch)]})
+            if replaces:
+                system.move(draft, path)
+        yield batch.drop_columns("body")

@@ -15,6 +15,7 @@ from carestrata.operators.sizing import measured
 from carestrata.plans.catalog import catalog
 from carestrata.plans.extract import extract
 from carestrata.schema import FEATURES
+from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.warehouse import Warehouse
 from carestrata.streaming.runner import drain
 
@@ -40,11 +41,14 @@ def process_arrivals(
     run_time: datetime | None = None,
     store_uri: str = STORE_URI,
     extraction_method: str = EXTRACTION_METHOD,
+    files: NoteFolder | None = None,
 ) -> None:
     """Catalog a stream of objects and extract the records that this inserts, and only those.
 
     A batch's records are written under its label. When the batch is replayed after a stop, the
     catalog hands back those same records, and their extraction resumes under their own run time.
+
+    Given `files`, the stream needs no bodies: the executors open those of the new records there.
     """
 
     def handle(arrived: DataFrame, batch: str) -> None:
@@ -52,6 +56,7 @@ def process_arrivals(
         if first := inserted.select("ingestion_timestamp").first():
             done = known_keys(warehouse.read_or_empty(FEATURES), inserted, ["health_data_id"])
             notes = measured(pending(inserted, done))
-            extract(warehouse, notes, arrived, model, first.ingestion_timestamp, store_uri, extraction_method)
+            bodies = arrived if files is None else files
+            extract(warehouse, notes, bodies, model, first.ingestion_timestamp, store_uri, extraction_method)
 
     drain(objects, warehouse, "notes", handle)

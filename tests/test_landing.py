@@ -16,6 +16,8 @@ from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.tables import read_table
 from tests.helpers import frame, run_sql, tuples
 
+SIZES = ("object_name", "size_bytes")
+
 
 def kept_notes(folder):
     rows = run_sql(folder, ingest_sql.DEDUP_KEEP_FIRST).to_pylist()
@@ -59,8 +61,8 @@ def test_note_files_keep_odd_names_and_mark_unreadable_bodies(spark, tmp_path):
     files = NoteFolder(spark, f"{root}/", prefix="in/")
     for _ in range(2):
         assert files.write(objects) == 4
-    assert tuples(files.listing()) == [(name, len(body.encode())) for name, body in bodies.items()][:3]
-    assert tuples(NoteFolder(spark, str(root), "in/_e").listing()) == [("in/_empty.json", 0)]
+    assert tuples(files.listing(), *SIZES) == [(name, len(body.encode())) for name, body in bodies.items()][:3]
+    assert tuples(NoteFolder(spark, str(root), "in/_e").listing(), *SIZES) == [("in/_empty.json", 0)]
 
     # Deliberately not UTF-8.
     (root / "broken.json").write_bytes(b"\xff\xfe{")
@@ -75,7 +77,7 @@ def test_a_wide_and_deep_tree_is_listed_whole(spark, tmp_path):
     for name in names:
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).touch()
-    assert tuples(NoteFolder(spark, str(tmp_path), "in/").listing()) == sorted((name, 0) for name in names)
+    assert tuples(NoteFolder(spark, str(tmp_path), "in/").listing(), *SIZES) == sorted((name, 0) for name in names)
     assert NoteFolder(spark, str(tmp_path), "absent/").listing().isEmpty()
 
 
