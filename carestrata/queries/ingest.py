@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.functions.names import OLD_STYLE_CUSTOMER
+from carestrata.functions.names import OLD_STYLE_CUSTOMER, object_uri
 from carestrata.operators import catalog, corpus, notes
 from carestrata.operators.records import clinical_notes
 from carestrata.plans import catalog as catalog_job
 from carestrata.plans.land import SEED, land
 from carestrata.plans.refile import refile
+from carestrata.plans.runs import file_and_catalog
+from carestrata.plans.sync import sync
 from carestrata.queries import AS_OF
 from carestrata.schema import CORPUS, CUSTOMERS, FEATURES, OBJECTS, RECORDS, SOURCES
 from carestrata.sources.note_files import NoteFolder
@@ -121,6 +123,18 @@ def catalog_notes(spark: SparkSession, folder: str, run_time: datetime = AS_OF)
     )
 
 
+def catalog_from_inventory(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """Land the corpus as files with an inventory, catalog them from that alone, and read all three back."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    files = file_and_catalog(read_table(spark, folder, CORPUS), scratch_path(spark, "notes"), warehouse, seed)
+    listed = files.listing().withColumn("file_path", object_uri("object_name"))
+    return (
+        listed.join(warehouse.read(RECORDS.name), "file_path")
+        .join(files.open(listed).hint("merge"), "object_name")
+        .select("customer_id", "object_name", "collection_date", "size_bytes", "file_size_kb", "body")
+    )
+
+
 def catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where store and catalog disagree: uncatalogued objects, lost objects and changed sizes."""
     return catalog.reconcile(*read_tables(spark, folder, OBJECTS, RECORDS))
@@ -138,6 +152,12 @@ def refile_notes(spark: SparkSession, folder: str, false_id: str = OLD_STYLE_CUS
     return refile(warehouse, read_table(spark, folder, OBJECTS), false_id)
 
 
+def sync_changed_notes(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
+    """Delete the notes whose object is gone and reset those whose object was rewritten, archiving both."""
+    warehouse = Warehouse.working_copy(spark, folder, RECORDS, FEATURES)
+    return sync(warehouse, read_table(spark, folder, OBJECTS), run_time)
+
+
 def _opened(objects: DataFrame) -> DataFrame:
     return notes.document_fields(objects, "customer_id", "note_date", "text").selectExpr(
         "customer_id", "CAST(note_date AS DATE) AS note_date", "object_name", "text"

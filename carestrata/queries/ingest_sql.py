@@ -92,3 +92,23 @@ SELECT health_data_id, owner <> 'CUST' AS refiled, owner AS customer_id,
     (SELECT count(*) FROM filed o JOIN health_features USING (health_data_id)
         WHERE o.owner = f.owner AND feature_type = 'symptom') AS symptom_count
 FROM filed f WHERE lumped"""
+
+SYNC_CHANGED_NOTES = """WITH
+changed AS (
+    SELECT r.*, updated_at, object_kb,
+        CASE WHEN object_name IS NULL THEN 'deleted'
+            WHEN updated_at > ingestion_timestamp OR abs(object_kb - file_size_kb) > 0.0001 THEN 'reset' END AS action
+    FROM health_data r LEFT JOIN (
+        SELECT DISTINCT object_name, updated_at, nullif(size_bytes, 0) / 1024 AS object_kb FROM note_objects)
+        ON file_path = 'store://notes/' || object_name
+    WHERE data_type = 'clinical_note' AND starts_with(file_path, 'store://notes/') AND action IS NOT NULL),
+symptoms AS (
+    SELECT customer_id AS owner, count(*) AS left_over
+    FROM health_data JOIN health_features USING (health_data_id) ANTI JOIN changed USING (health_data_id)
+    WHERE feature_type = 'symptom' GROUP BY 1)
+SELECT health_data_id, customer_id, action,
+    (SELECT count(*) FROM health_features f WHERE f.health_data_id = c.health_data_id) AS features_removed,
+    object_kb AS file_size_kb, updated_at AS ingestion_timestamp,
+    if(action = 'reset', nullif(annotation_status, 'CLUSTERED'), NULL) AS annotation_status,
+    coalesce(left_over, 0) AS symptom_count
+FROM changed c LEFT JOIN symptoms ON owner IS NOT DISTINCT FROM customer_id"""
