@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.values import decimal_number
-from carestrata.operators.joins import matching, narrowed_to, not_matching
+from carestrata.operators.joins import narrowed_to
 from carestrata.operators.records import CLINICAL_NOTE
 from carestrata.operators.replies import SYMPTOM_TYPE
-from carestrata.operators.sizing import is_small, measured
+from carestrata.operators.sizing import is_small
 
 # Extraction stores risk scores under the first type, and other loaders under the second.
 EXTRACTED_RISK = "risk"
@@ -20,6 +20,7 @@ RISK_TYPES = (EXTRACTED_RISK, DECLARED_RISK)
 
 _COUNTS = ("feature_count", "symptom_count", "risk_count", "declared_risk_count")
 _SUMS = ("risk_sum", "declared_risk_sum")
+TOTALS = (*_COUNTS, *_SUMS, "last_update")
 
 
 def summarize(
@@ -28,39 +29,26 @@ def summarize(
     """One row of totals and averages per `customer_id` in `records`, null being one customer."""
     is_pending = F.expr(f"data_type = '{CLINICAL_NOTE}' AND feature_count IS NULL")
     owned = records.join(_record_totals(features, risk_types), "health_data_id", "left")
-    return _customer_totals(
-        owned, F.count("*").alias("record_count"), F.count_if(is_pending).alias("pending_count")
-    )
-
+    return add_up(owned, F.count("*").alias("record_count"), F.count_if(is_pending).alias("pending_count"))
 
-def merge(
-    stored: DataFrame | None,
-    records: DataFrame,
-    new_features: DataFrame,
-    risk_types: Sequence[str] = RISK_TYPES,
-) -> DataFrame:
-    """The `stored` summary with `new_features` added in, without reading any earlier feature.
 
-    `new_features` counts each customer's rows in this merge. Of a large summary, only the rows of the
-    batch's customers are shuffled.
-    """
+def batch_totals(records: DataFrame, new_features: DataFrame, risk_types: Sequence[str] = RISK_TYPES) -> DataFrame:
+    """What `new_features` add to the totals of their customers. No other customer has a row."""
     owners = records.select("health_data_id", "customer_id")
     if not is_small(owners):
         owners = narrowed_to(owners, new_features, ["health_data_id"])
-    parts = _record_totals(new_features, risk_types).join(owners, "health_data_id")
-    parts = parts.drop("health_data_id").withColumn("new_features", F.col("feature_count"))
-    merged = F.sum("new_features").alias("new_features")
-    if stored is None:
-        return _customer_totals(parts, merged)
-    stored = stored.withColumn("new_features", F.lit(0))
-    if is_small(stored):
-        return _customer_totals(parts.unionByName(stored.select(parts.columns)), merged)
-    batch = measured(_customer_totals(parts, merged))
-    # Inside an array the null customer equals itself, so it joins like any other.
-    touched = batch.select(F.array("customer_id").alias("_key"))
-    keyed = stored.withColumn("_key", F.array("customer_id"))
-    changed = _customer_totals(batch.unionByName(matching(keyed, touched, ["_key"]).drop("_key")), merged)
-    return changed.unionByName(not_matching(keyed, touched, ["_key"]).drop("_key"))
+    return add_up(_record_totals(new_features, risk_types).join(owners, "health_data_id"))
+
+
+def add_up(parts: DataFrame, *extra: Column) -> DataFrame:
+    """One row of totals and averages per customer, from any number of rows of `TOTALS`."""
+    return parts.groupBy("customer_id").agg(
+        *extra,
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*_COUNTS, *_SUMS)),
+        F.expr("try_divide(sum(risk_sum), sum(risk_count)) AS avg_risk_score"),
+        F.expr("try_divide(sum(declared_risk_sum), sum(declared_risk_count)) AS avg_declared_risk"),
+        F.max("last_update").alias("last_update"),
+    )
 
 
 def _record_totals(features: DataFrame, risk_types: Sequence[str]) -> DataFrame:
@@ -83,13 +71,3 @@ def _record_totals(features: DataFrame, risk_types: Sequence[str]) -> DataFrame:
         F.sum("declared_risk").alias("declared_risk_sum"),
         F.max("created_timestamp").alias("last_update"),
     )
-
-
-def _customer_totals(parts: DataFrame, *extra: Column) -> DataFrame:
-    return parts.groupBy("customer_id").agg(
-        *extra,
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*_COUNTS, *_SUMS)),
-        F.expr("try_divide(sum(risk_sum), sum(risk_count)) AS avg_risk_score"),
-        F.expr("try_divide(sum(declared_risk_sum), sum(declared_risk_count)) AS avg_declared_risk"),
-        F.max("last_update").alias("last_update"),
-    )

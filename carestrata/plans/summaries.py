@@ -1,8 +1,14 @@
-"""Storing the per-patient summary, by full rebuild or by merging batches of new features."""
+"""Storing the per-patient summary, by full rebuild or as deltas that are merged when it is read.
+
+The running summary is a log of totals. A batch of features appends one row for each of its own customers,
+so its cost does not depend on how many others there are. `running_summary` adds up each customer's rows,
+and `compact` now and then replaces the log by that sum.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carestrata.operators import summary
 from carestrata.schema import FEATURES, RECORDS
@@ -10,52 +16,75 @@ from carestrata.sources.warehouse import Warehouse
 
 PATIENT_SUMMARY = "patient_summary"
 # Kept apart from the rebuilt table: merging a batch that a rebuild has seen would count it twice.
+SUMMARY_DELTAS = "summary_deltas"
 RUNNING_SUMMARY = "running_summary"
 
+MAX_DELTAS = 64
+
 
 def rebuild_summary(warehouse: Warehouse) -> DataFrame:
     """Replace `patient_summary` with a summary of all stored features, and return it."""
     totals = summary.summarize(warehouse.read(RECORDS.name), warehouse.read(FEATURES.name))
-    return _store(warehouse, PATIENT_SUMMARY, totals)
+    # Sorted files with Bloom filters serve lookups by customer and need no further shuffle.
+    return warehouse.replace(PATIENT_SUMMARY, totals.sortWithinPartitions("customer_id"), searched_by=["customer_id"])
+
+
+def running_summary(warehouse: Warehouse) -> DataFrame:
+    """One row per customer, where `new_features` counts their rows in the latest batch.
+
+    A filter on `customer_id` reaches the files, so looking up a few customers adds up only their rows.
+    """
+    deltas, latest = warehouse.read(SUMMARY_DELTAS), len(warehouse.history(SUMMARY_DELTAS))
+    return summary.add_up(deltas, F.expr(f"sum(IF(batch = {latest}, new_features, 0)) AS new_features"))
 
 
 def catch_up(warehouse: Warehouse) -> DataFrame:
-    """Bring `running_summary` up to date with the feature store, reading only what was appended.
+    """Bring the running summary up to date with the feature store, reading only what was appended.
 
-    The summary is tagged with the last feature write that it includes. It starts afresh if the
+    Each delta is tagged with the last feature write that it includes. The summary starts afresh if the
     store has been rewritten since, because rows may then have been changed or deleted.
     """
     features, writes = warehouse.read(FEATURES.name), warehouse.history(FEATURES.name)
     tags = {f"features.{write.number}": write.number for write in writes}
     latest = max(tags, key=tags.get)
-    earlier = warehouse.history(RUNNING_SUMMARY)
-    seen = tags.get(earlier[-1].tag) if earlier else None
+    earlier = [write.tag for write in warehouse.history(SUMMARY_DELTAS) if not _is_compaction(write.tag)]
+    seen = tags.get(earlier[-1]) if earlier else None
     if seen is None or any(write.kind == "full" and write.number > seen for write in writes):
         return start_running_summary(warehouse, features, latest)
+    compact(warehouse, MAX_DELTAS)
     return merge_into_summary(warehouse, warehouse.read_appended(FEATURES, after=seen), latest)
 
 
-def start_running_summary(
-    warehouse: Warehouse, features: DataFrame, batch: str | None = None
-) -> DataFrame:
-    """Begin `running_summary` from `features`, with a row for every customer in the catalog."""
+def start_running_summary(warehouse: Warehouse, features: DataFrame, batch: str | None = None) -> DataFrame:
+    """Begin the running summary from `features`, with a row for every customer in the catalog."""
     totals = summary.summarize(warehouse.read(RECORDS.name), features)
-    mergeable = totals.drop("record_count", "pending_count").withColumn(
-        "new_features", totals["feature_count"]
-    )
-    return _store(warehouse, RUNNING_SUMMARY, mergeable, batch)
+    warehouse.replace(SUMMARY_DELTAS, _as_delta(warehouse, totals, "feature_count"), batch, ["customer_id"])
+    return running_summary(warehouse)
 
 
 def merge_into_summary(warehouse: Warehouse, new_features: DataFrame, batch: str) -> DataFrame:
-    """Upsert `running_summary` from `new_features` alone, unless `batch` was merged before."""
-    if not warehouse.has(RUNNING_SUMMARY, batch):
-        stored = warehouse.read(RUNNING_SUMMARY) if warehouse.has(RUNNING_SUMMARY) else None
-        merged = summary.merge(stored, warehouse.read(RECORDS.name), new_features)
-        _store(warehouse, RUNNING_SUMMARY, merged, batch)
-    return warehouse.read(RUNNING_SUMMARY)
-
-
-def _store(warehouse: Warehouse, name: str, totals: DataFrame, tag: str | None = None) -> DataFrame:
-    """Sorted files with Bloom filters serve lookups by customer and need no further shuffle."""
-    rows = totals.sortWithinPartitions("customer_id")
-    return warehouse.replace(name, rows, tag, searched_by=["customer_id"])
+    """Add `new_features` to the running summary, unless `batch` was added before. No stored total is read."""
+    if not warehouse.has(SUMMARY_DELTAS, batch):
+        totals = summary.batch_totals(warehouse.read(RECORDS.name), new_features)
+        warehouse.append(SUMMARY_DELTAS, _as_delta(warehouse, totals, "feature_count"), batch, ["customer_id"])
+    return running_summary(warehouse)
+
+
+def compact(warehouse: Warehouse, from_deltas: int = 1) -> bool:
+    """Store the log as one row per customer if it has `from_deltas` or more. The summary stays the same."""
+    writes = warehouse.history(SUMMARY_DELTAS)
+    if len(writes) < from_deltas or any(write.kind == "full" for write in writes[-from_deltas:]):
+        return False
+    merged = _as_delta(warehouse, running_summary(warehouse), "new_features")
+    warehouse.replace(SUMMARY_DELTAS, merged, f"compacted.{len(writes)}", ["customer_id"])
+    return True
+
+
+def _is_compaction(tag: str | None) -> bool:
+    return (tag or "").startswith("compacted.")
+
+
+def _as_delta(warehouse: Warehouse, totals: DataFrame, new_features: str) -> DataFrame:
+    number = len(warehouse.history(SUMMARY_DELTAS)) + 1
+    rows = totals.selectExpr("customer_id", *summary.TOTALS, f"{new_features} AS new_features", f"{number} AS batch")
+    return rows.sortWithinPartitions("customer_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carestrata.functions import names
 from carestrata.operators.inference import RecordedModel
 from carestrata.operators.replies import SYMPTOM_TYPE
-from carestrata.plans.summaries import RUNNING_SUMMARY
+from carestrata.plans.summaries import running_summary
 from carestrata.queries import AS_OF
 from carestrata.schema import CUSTOMERS, FEATURES, OBJECTS, RECORDS, REPLIES, SOURCES, Table
 from carestrata.sources.tables import read_table, table_path
@@ -54,7 +54,7 @@ def stream_patient_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the per-patient summary current as features arrive."""
     warehouse = Warehouse.working_copy(spark, folder, RECORDS)
     monitors.summarize_arrivals(warehouse, _stream(spark, folder, FEATURES))
-    return warehouse.read(RUNNING_SUMMARY).select(
+    return running_summary(warehouse).select(
         "customer_id", "feature_count", "symptom_count", "avg_risk_score", "last_update"
     )
 

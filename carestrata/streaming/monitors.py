@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from carestrata.operators.joins import absent_from
 from carestrata.operators.replies import CALL_KEY, call_results, daily_counts
-from carestrata.plans.summaries import merge_into_summary
+from carestrata.plans.summaries import MAX_DELTAS, compact, merge_into_summary
 from carestrata.schema import COUNTED_CALLS
 from carestrata.sources.warehouse import Warehouse
 from carestrata.streaming.runner import drain
@@ -17,9 +17,10 @@ REPLY_COUNTS = "daily_reply_counts"
 
 
 def summarize_arrivals(warehouse: Warehouse, features: DataFrame) -> None:
-    """Merge a stream of features into `running_summary`, each batch exactly once."""
+    """Add a stream of features to the running summary, each batch exactly once, and compact a long log."""
     needed = features.select("health_data_id", "feature_type", "feature_value", "created_timestamp")
     drain(needed, warehouse, "summary", partial(merge_into_summary, warehouse))
+    compact(warehouse, MAX_DELTAS)
 
 
 def count_replies(warehouse: Warehouse, replies: DataFrame) -> None:

@@ -1,22 +1,25 @@
 """Streams end in the batch result, whatever the arrival order, batch borders and stops."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
 from carestrata.operators.inference import RecordedModel
-from carestrata.plans.summaries import RUNNING_SUMMARY
+from carestrata.plans import runs
+from carestrata.plans.summaries import running_summary
 from carestrata.queries import AS_OF, streams_sql
 from carestrata.queries.shared_sql import TRIAGED, extracted
 from carestrata.schema import CUSTOMERS, FEATURES, NOTE_OUTCOMES, OBJECTS, RECORDS, REPLIES, SOURCES
 from carestrata.sources.note_files import NoteFolder
+from carestrata.sources.note_inventory import InventoriedFolder
 from carestrata.sources.tables import read_table, table_path
 from carestrata.sources.warehouse import Warehouse
 from carestrata.streaming import monitors, notes
 from carestrata.streaming.runner import stream_path
 from tests.helpers import assert_matches_sql, tuples
-from tests.stops import stopped_at
+from tests.stops import EchoModel, stopped_at
 
 YEAR = 365 * 24 * 3600
 
@@ -79,7 +82,7 @@ def test_a_batch_replayed_after_its_merge_counts_once(store, arrivals, awkward_d
             monitors.summarize_arrivals(store, stream)
         monitors.summarize_arrivals(store, stream)
     columns = ("customer_id", "feature_count", "symptom_count", "avg_risk_score", "last_update")
-    stored = store.read(RUNNING_SUMMARY).select(*columns)
+    stored = running_summary(store).select(*columns)
     assert_matches_sql(stored, awkward_dir, streams_sql.STREAM_PATIENT_SUMMARY)
 
 
@@ -97,5 +100,34 @@ def test_note_files_are_catalogued_as_they_appear(spark, warehouse, tmp_path):
     folder.mkdir(parents=True)
     for customer in "ab":
         (folder / f"{customer}_note_20200115.json").write_text("{}")
-        notes.catalog_arrivals(warehouse, NoteFolder(spark, str(folder.parent)).stream())
+        files = InventoriedFolder(spark, str(folder.parent), inventory=warehouse)
+        files.take_inventory()
+        notes.catalog_arrivals(warehouse, files.arrivals())
     assert tuples(warehouse.read(RECORDS.name), "customer_id") == [("a",), ("b",)]
+
+
+def test_a_stream_of_names_takes_in_the_same_files_as_the_batch_job(spark, warehouse, tmp_path):
+    # Notes made up for the test, under names that Spark's own file source would skip.
+    body = json.dumps({"text": '{"Age": "45"}'})
+    deliveries = [{"a.json": body, "empty.json": ""}, {"_b.json": body, ".c.json": "{", "_d/e.json": body}]
+    files, echo = InventoriedFolder(spark, str(tmp_path / "store"), inventory=warehouse), EchoModel(tmp_path / "calls")
+    for delivery in deliveries:
+        for name, content in delivery.items():
+            path = tmp_path / "store" / "clinical_notes" / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text(content)
+        assert files.take_inventory() == len(delivery) and "body" not in files.arrivals().columns
+        notes.process_arrivals(warehouse, files.arrivals(), echo.hosted(), AS_OF, files=files)
+    assert len(echo.calls()) == 3 and warehouse.read(RECORDS.name).count() == 5
+
+    at_once = Warehouse(spark, str(tmp_path / "batch"))
+    runs.take_in(at_once, NoteFolder(spark, files.root), echo.hosted(), AS_OF)
+    for table in (RECORDS, FEATURES, NOTE_OUTCOMES):
+        assert tuples(warehouse.read(table.name)) == tuples(at_once.read(table.name))
+
+
+def test_batches_leave_no_scratch_tables_behind(spark, store, arrivals):
+    before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    for stream in arrivals(OBJECTS):
+        notes.catalog_arrivals(store, stream, AS_OF)
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == before
