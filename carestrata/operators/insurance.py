@@ -87,6 +87,17 @@ def premium_model(cases: DataFrame, contracts: DataFrame, min_contracts: int) ->
     )
 
 
+def contract_totals(accounts: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each account's status, its contract rows, and how many of them are active, at what total premium."""
+    totals = contracts.groupBy("account_id").agg(
+        F.count("*").alias("contract_rows"),
+        F.expr("count_if(status = 'ACTIVE') AS active_rows"),
+        F.expr("sum(IF(status = 'ACTIVE', premium_amount, NULL)) AS active_premium"),
+    )
+    holders = accounts.select("account_id", "status")
+    return holders.join(totals, "account_id", "left").fillna({"contract_rows": 0, "active_rows": 0})
+
+
 def account_profiles(
     accounts: DataFrame, memberships: DataFrame, summary: DataFrame, day: date
 ) -> DataFrame:

@@ -45,6 +45,19 @@ def count_by_customer(records: DataFrame) -> DataFrame:
     return records.groupBy("customer_id").agg(F.count("*").alias("record_count"))
 
 
+def activity(customers: DataFrame, records: DataFrame) -> DataFrame:
+    """Each customer's status, the number and size of their records, and when the first and last were collected."""
+    totals = records.groupBy("customer_id").agg(
+        F.count("*").alias("record_count"),
+        F.count_if(F.col("data_type") == CLINICAL_NOTE).alias("note_count"),
+        F.sum("file_size_kb").alias("total_kb"),
+        F.min("collection_date").alias("first_date"),
+        F.max("collection_date").alias("last_date"),
+    )
+    people = customers.select("customer_id", "status")
+    return people.join(totals, "customer_id", "left").fillna({"record_count": 0, "note_count": 0})
+
+
 def latest_per_customer(records: DataFrame, *columns: str) -> DataFrame:
     """Each customer's newest record; undated ones are oldest and ties go to the greatest id.
 

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import absent_from, union_all
-from carestrata.plans.summaries import PATIENT_SUMMARY, rebuild_summary
-from carestrata.schema import CONTRACTS, FEATURES, RECORDS, RELATIONAL, Table
+from carestrata.plans.buckets import write_bucketed
+from carestrata.plans.summaries import PATIENT_SUMMARY, compact, rebuild_summary
+from carestrata.schema import ACCOUNTS, CONTRACTS, CUSTOMERS, FEATURES, RECORDS, RELATIONAL, Table
 from carestrata.session import concurrently
+from carestrata.sources.session_catalog import Buckets, CatalogWarehouse
 from carestrata.sources.tables import empty_table, literal_rows
 from carestrata.sources.warehouse import Warehouse
 
@@ -49,9 +51,9 @@ def relational_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.read(name) for name in RELATIONAL if warehouse.has(name)}
 
 
-def describe_tables(warehouse: Warehouse) -> DataFrame:
-    """The number of stored columns and rows of each relational table."""
-    spark, tables = warehouse.spark, relational_tables(warehouse)
+def describe_tables(warehouse: CatalogWarehouse) -> DataFrame:
+    """The number of stored columns of each relational table, and of its rows as the session catalog reads them."""
+    spark, tables = warehouse.spark, {name: warehouse.table(name) for name in RELATIONAL if warehouse.has(name)}
     columns = concurrently(spark, (partial(warehouse.stored_columns, name) for name in tables))
     widths = literal_rows(spark, zip(tables, map(len, columns)), "table_name STRING, column_count INT")
     lengths = (
@@ -70,27 +72,39 @@ def insert_absent(
     return warehouse.append(table.name, absent_from(rows, stored, keys or [table.key]))
 
 
-def apply_layout(warehouse: Warehouse) -> None:
-    """Rewrite the large tables for their usual lookups, which also merges their appended files."""
-    large = (FEATURES.name, RECORDS.name, CONTRACTS.name)
-    rewrites = [partial(lay_out, warehouse, name, warehouse.read(name)) for name in large]
-    concurrently(warehouse.spark, [*rewrites, partial(rebuild_summary, warehouse)])
+def apply_layout(warehouse: Warehouse, buckets: int | None = None) -> None:
+    """Rewrite the large tables for their usual lookups, which also merges their appended files.
+
+    Given a number of `buckets`, records and contracts are bucketed, and so are the customers and accounts
+    that they are joined to. `buckets.per_key` then works on them without a shuffle.
+    """
+    counts = {FEATURES.name: None, RECORDS.name: buckets, CONTRACTS.name: buckets}
+    counts |= {parent.name: buckets for parent in (CUSTOMERS, ACCOUNTS) if buckets and warehouse.has(parent.name)}
+    rewrites = [partial(lay_out, warehouse, name, warehouse.read(name), count) for name, count in counts.items()]
+    concurrently(warehouse.spark, [*rewrites, partial(rebuild_summary, warehouse), partial(compact, warehouse)])
 
 
 def rewrite(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Make `rows` the whole table, and return it. A table that has been laid out keeps its layout."""
-    laid_out = any((write.tag or "").startswith(_LAYOUT_TAG) for write in warehouse.history(name))
-    return lay_out(warehouse, name, rows) if laid_out else warehouse.replace(name, rows)
+    layouts = [write for write in warehouse.history(name) if (write.tag or "").startswith(_LAYOUT_TAG)]
+    if not layouts:
+        return warehouse.replace(name, rows)
+    buckets = Buckets.of(layouts[-1])
+    return lay_out(warehouse, name, rows, buckets.count if buckets else None)
 
 
-def lay_out(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Make `rows` the whole table, in files ordered by its lookup key, and return it.
+def lay_out(warehouse: Warehouse, name: str, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Make `rows` the whole table, in ranges or in `buckets` of its lookup key, ordered by it, and return it.
 
     The main feature types also get a folder each. Features are sorted by type first, which lets any
     filter on it skip the other types' row groups, even in one folder.
     """
     table, tag = RELATIONAL[name], f"{_LAYOUT_TAG}{len(warehouse.history(name))}"
-    rows, order, folders = rows.select(table.columns), [LOOKUP_KEYS[name], table.key], []
+    key = LOOKUP_KEYS.get(name, table.key)
+    if buckets:
+        write_bucketed(warehouse, table, rows, Buckets(key, buckets), tag, _ALSO_SEARCHED.get(name, ()))
+        return warehouse.read(name)
+    rows, order, folders = rows.select(table.columns), [key, table.key], []
     if table is FEATURES:
         rows, folders = rows.withColumn("section", _section()), ["section"]
         order = ["section", "feature_type", *order]

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.operators import constraints
-from carestrata.plans import adopt, maintain, storage
+from carestrata.operators import constraints, insurance, records
+from carestrata.plans import adopt, buckets, maintain, storage
 from carestrata.queries import AS_OF
 from carestrata.schema import (
     ACCOUNTS,
@@ -24,6 +26,8 @@ from carestrata.schema import (
     RELATIONAL,
     Table,
 )
+from carestrata.session import concurrently
+from carestrata.sources.session_catalog import CatalogWarehouse
 from carestrata.sources.tables import exported_tables, read_table
 from carestrata.sources.warehouse import Warehouse
 
@@ -125,8 +129,9 @@ def load_validated_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def init_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete a store of the core tables to all sixteen, and list those with their sizes."""
-    warehouse = Warehouse.working_copy(spark, folder, *exported_tables(spark, folder, CORE))
+    """Complete a store of the core tables to all sixteen, in Spark's catalog, and list those with their sizes."""
+    copy = Warehouse.working_copy(spark, folder, *exported_tables(spark, folder, CORE))
+    warehouse = CatalogWarehouse(spark, copy.root, "carestrata_working_copy")
     created = F.col("table_name").isin(storage.create_missing_tables(warehouse)).alias("created")
     return storage.describe_tables(warehouse).select("table_name", created, "column_count", "row_count")
 
@@ -138,6 +143,23 @@ def apply_physical_design(spark: SparkSession, folder: str) -> DataFrame:
     return storage.describe_layout(warehouse)
 
 
+def bucketed_customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket customers and records by customer, and then total each customer's records without a shuffle."""
+    return _on_buckets(spark, folder, (CUSTOMERS, RECORDS), records.activity)
+
+
+def bucketed_account_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket accounts and contracts by account, and then total each account's contracts without a shuffle."""
+    return _on_buckets(spark, folder, (ACCOUNTS, CONTRACTS), insurance.contract_totals)
+
+
+def _on_buckets(spark: SparkSession, folder: str, tables: Sequence[Table], step: Callable[..., DataFrame]) -> DataFrame:
+    warehouse = Warehouse.working_copy(spark, folder, *tables)
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    concurrently(spark, (partial(storage.lay_out, warehouse, t.name, warehouse.read(t.name), count) for t in tables))
+    return buckets.per_key(warehouse, tables, step)
+
+
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {table.name: read_table(spark, folder, table) for table in exported_tables(spark, folder, CORE)}
 

@@ -259,3 +259,15 @@ FROM judged_{table} GROUP BY outcome"""
 LOAD_VALIDATED_STORE = f"""WITH broken AS ({COLUMN_VIOLATIONS}), out_of_range AS ({CHECK_VIOLATIONS}),
 {", ".join(map(_judged, (*_KEYS, *_CONTRACT_PARTS)))}
 {_LOAD_COUNTS}"""
+
+BUCKETED_CUSTOMER_ACTIVITY = """
+SELECT c.customer_id, status, count(r.customer_id) AS record_count,
+    count(*) FILTER (data_type = 'clinical_note') AS note_count, sum(file_size_kb) AS total_kb,
+    min(collection_date) AS first_date, max(collection_date) AS last_date
+FROM insured_customer c LEFT JOIN health_data r ON r.customer_id = c.customer_id GROUP BY 1, 2"""
+
+BUCKETED_ACCOUNT_CONTRACTS = """
+SELECT a.account_id, a.status, count(c.account_id) AS contract_rows,
+    count(*) FILTER (c.status = 'ACTIVE') AS active_rows,
+    sum(premium_amount) FILTER (c.status = 'ACTIVE') AS active_premium
+FROM group_account a LEFT JOIN policy_contract c ON c.account_id = a.account_id GROUP BY 1, 2"""

@@ -15,10 +15,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,8 @@ from carestrata.sources import filesystem
 from carestrata.sources.scratch import scratch_path
 from carestrata.sources.tables import conform, empty_table, read_path, table_path
 
+Save = Callable[[DataFrameWriter, str], None]
+
 _LINKS_FILE = "_links.json"
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -82,11 +84,6 @@ class Warehouse:
         markers = filesystem.glob(self.spark, self.root, "*/*/_SUCCESS")
         return sorted({marker.split("/")[-3] for marker in markers} | set(self._links))
 
-    def create_views(self) -> None:
-        """Make every table, as of now, available to `spark.sql` under its name."""
-        for name in self.table_names():
-            self.read(name).createOrReplaceTempView(name)
-
     def history(self, name: str) -> list[Write]:
         """The table's finished writes, oldest first."""
         writes = [Write(0, "full", None, self._links[name])] if name in self._links else []
@@ -96,9 +93,17 @@ class Warehouse:
                 writes.append(Write(int(match[1]), match[2], match[3], path))
         return writes
 
+    def current(self, name: str) -> list[Write]:
+        """The writes that make up the table: its last full one, and the appends after that."""
+        writes = self.history(name)
+        if not writes:
+            raise MissingTable(f"There is no table {name} under {self.root}")
+        start = max((i for i, write in enumerate(writes) if write.kind == "full"), default=0)
+        return writes[start:]
+
     def superseded(self, name: str) -> list[str]:
         """The folders of `name` that a later full write has replaced. Deleted rows live on there."""
-        current = self._current(name)[0].number
+        current = self.current(name)[0].number
         return [write.path for write in self.history(name) if 0 < write.number < current]
 
     def has(self, name: str, tag: str | None = None) -> bool:
@@ -111,7 +116,7 @@ class Warehouse:
         `partition` skips the other folders of a partitioned write. It is a way to read less, not a
         filter: rows that were written without that partitioning are all returned.
         """
-        first, *appends = self._current(name)
+        first, *appends = self.current(name)
         rows = self._scan(name, [first])
         for column, value in (partition or {}).items():
             if column in rows.columns:
@@ -122,7 +127,7 @@ class Warehouse:
 
     def stored_columns(self, name: str) -> list[str]:
         """The columns that the table's files really have, whatever is declared for it."""
-        path = filesystem.glob_escape(self._current(name)[0].path)
+        path = filesystem.glob_escape(self.current(name)[0].path)
         return self.spark.read.parquet(path, recursiveFileLookup=True).columns
 
     def read_or_empty(self, table: Table) -> DataFrame:
@@ -130,7 +135,7 @@ class Warehouse:
 
     def read_appended(self, table: Table, after: int = 0) -> DataFrame:
         """The rows added since the table was last written in full, and since write `after`."""
-        writes = self._current(table.name)
+        writes = self.current(table.name)
         appends = [write for write in writes if write.kind == "append" and write.number > after]
         return self._scan(table.name, appends) if appends else empty_table(self.spark, table)
 
@@ -143,7 +148,7 @@ class Warehouse:
         the rows of that write are returned, which makes replaying a batch harmless. The columns
         `searched_by` get Bloom filters, so that a lookup by one of them skips most of each file.
         """
-        return self._write(name, rows, "append", tag, searched_by, ())
+        return self._write(name, rows, "append", tag, searched_by, (), DataFrameWriter.parquet)
 
     def replace(
         self,
@@ -152,9 +157,10 @@ class Warehouse:
         tag: str | None = None,
         searched_by: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        save: Save = DataFrameWriter.parquet,
     ) -> DataFrame:
-        """Make `rows` the whole table and return them as stored. The options are `append`'s."""
-        return self._write(name, rows, "full", tag, searched_by, partition_by)
+        """Make `rows` the whole table and return them as stored. The first options are `append`'s."""
+        return self._write(name, rows, "full", tag, searched_by, partition_by, save)
 
     def _write(
         self,
@@ -164,6 +170,7 @@ class Warehouse:
         tag: str | None,
         searched_by: Sequence[str],
         partition_by: Sequence[str],
+        save: Save,
     ) -> DataFrame:
         if tag is not None and not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
@@ -180,7 +187,7 @@ class Warehouse:
         write = Write(number, kind, tag, filesystem.join(self.root, name, folder))
         filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in searched_by}
         writer = rows.write.options(**_WRITE_OPTIONS, **filters)
-        writer.parquet(write.path, partitionBy=list(partition_by) or None)
+        save(writer.partitionBy(*partition_by) if partition_by else writer, write.path)
         return self._scan(name, [write])
 
     @property
@@ -197,13 +204,6 @@ class Warehouse:
             self._finished.add(path)
         return path in self._finished
 
-    def _current(self, name: str) -> list[Write]:
-        writes = self.history(name)
-        if not writes:
-            raise MissingTable(f"There is no table {name} under {self.root}")
-        start = max((i for i, write in enumerate(writes) if write.kind == "full"), default=0)
-        return writes[start:]
-
     def _scan(self, name: str, writes: Sequence[Write]) -> DataFrame:
         paths = [filesystem.glob_escape(write.path) for write in writes]
         if writes[0].number == 0:
