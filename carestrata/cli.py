@@ -16,10 +16,30 @@ from carestrata.functions.names import NOTE_FOLDER, OLD_STYLE_CUSTOMER, STORE_UR
 from carestrata.functions.values import as_utc
 from carestrata.operators import catalog as catalog_ops
 from carestrata.operators import segments
-from carestrata.operators.inference import CALLS_PER_WAVE, HostedModel, Model, RecordedByText, RecordedModel
+from carestrata.operators.inference import (
+    CALLS_PER_WAVE,
+    HostedModel,
+    Model,
+    RecordedByText,
+    RecordedInTurn,
+    RecordedModel,
+)
 from carestrata.operators.matrix import SEGMENTS
 from carestrata.operators.replies import EXTRACTION_METHOD
-from carestrata.plans import adopt, catalog, extract, land, maintain, refile, runs, segment, storage, summaries
+from carestrata.plans import (
+    adopt,
+    backlog,
+    catalog,
+    extract,
+    land,
+    maintain,
+    refile,
+    runs,
+    segment,
+    storage,
+    summaries,
+    sync,
+)
 from carestrata.plans.publish import Publication
 from carestrata.queries import (
     audits,
@@ -36,6 +56,8 @@ from carestrata.queries import (
 from carestrata.schema import CORPUS_REPLIES, DECLARED, FEATURES, OBJECTS, RELATIONAL, REPLIES
 from carestrata.session import build_session
 from carestrata.sources.note_files import NoteFolder
+from carestrata.sources.note_inventory import InventoriedFolder
+from carestrata.sources.session_catalog import DATABASE, CatalogWarehouse
 from carestrata.sources.tables import FORMATS, exported_tables, read_path, write_path
 from carestrata.sources.warehouse import MissingTable, Warehouse
 from carestrata.streaming import monitors, notes
@@ -57,6 +79,7 @@ _OPTIONS = {
     "--file-order": {"action": "store_true", "help": "order a Parquet corpus that has no pos"},
     "--limit": {"type": int, "help": "land only this many notes"},
     "--note-files": {"help": "folder with one file per note, instead of the warehouse's objects"},
+    "--inventory": {"action": "store_true", "help": "take the note files from their inventory, without listing"},
     "--prefix": {"default": NOTE_FOLDER, "help": "list only the note files whose names start so"},
     "--listing": {"help": "Parquet table of note objects, instead of the warehouse's"},
     "--store-uri": {"default": STORE_URI, "help": "precedes object names in catalog paths and ids"},
@@ -70,7 +93,10 @@ _OPTIONS = {
     "--tasks": {"type": int, "help": "tasks that call the model"},
     "--threads": {"type": int, "default": 1, "help": "calls in flight per task"},
     "--retries": {"type": int, "default": 0, "help": "further tries of a failing call"},
-    "--batch-size": {"type": int, "help": "extract only this many notes, least tried first"},
+    "--calls-per-second": {"type": float, "help": "rate limit for all tasks together, retries included"},
+    "--max-calls": {"type": int, "default": backlog.MAX_CALLS, "help": "calls after which a note is given up"},
+    "--batch-size": {"type": int, "help": "notes to a batch, readable and least tried first"},
+    "--buckets": {"type": int, "help": "bucket records and contracts, and their customers and accounts"},
     "--max-files": {"type": int, "help": "files per batch"},
     "--from-export": {"help": "folder of <table>.parquet files to start from, read in place"},
     "--incremental": {"action": "store_true", "help": "read only newly appended features"},
@@ -87,9 +113,10 @@ _OPTIONS = {
 
 _CORPUS = ("--corpus", "--format", "--file-order", "--seed")
 _OBJECTS = ("--note-files", "--listing", "--store-uri")
-_LISTED = (*_OBJECTS, "--prefix")
+_LISTED = (*_OBJECTS, "--inventory", "--prefix")
 _MODEL = ("--client", "--recorded", "--recorded-by-text", "--model-version")
-_CALLS = ("--tasks", "--threads", "--retries", "--calls-per-wave")
+_PACE = ("--tasks", "--threads", "--calls-per-second", "--calls-per-wave")
+_CALLS = (*_PACE, "--retries")
 _RUN = ("--warehouse", "--run-time")
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -100,6 +127,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser("carestrata", description="Clinical notes to risk segments.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--database", help="keep the warehouse's tables declared in this catalog database")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -147,7 +175,7 @@ def _init(spark: SparkSession, args: Arguments) -> None:
     if args.from_export:
         tables = exported_tables(spark, args.from_export, DECLARED.values())
         Warehouse.working_copy(spark, args.from_export, *tables, root=args.warehouse)
-    storage.create_missing_tables(Warehouse(spark, args.warehouse))
+    storage.create_missing_tables(_warehouse(spark, args))
 
 
 @_command("load", *_RUN, "table", "path", "--format")
@@ -155,33 +183,48 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     """Load raw rows into a table, quarantining those that break a constraint."""
     table = RELATIONAL[args.table]
     raw = read_path(spark, args.path, table, args.format)
-    maintain.load(Warehouse(spark, args.warehouse), table, raw, args.run_time)
+    maintain.load(_warehouse(spark, args), table, raw, args.run_time)
 
 
 @_command("adopt", "--warehouse", "path")
 def _adopt(spark: SparkSession, args: Arguments) -> None:
     """Load a whole export into a new warehouse in which every constraint holds."""
-    adopt.adopt(Warehouse(spark, args.warehouse), args.path).orderBy("table_name", "outcome").show(200)
+    adopt.adopt(_warehouse(spark, args), args.path).orderBy("table_name", "outcome").show(200)
 
 
 @_command("land", *_RUN, *_CORPUS, "--limit")
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Deduplicate a corpus and land one JSON document per note."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     land.land(_corpus(spark, args), warehouse, args.seed, args.limit, args.run_time)
 
 
 @_command("export-notes", "--warehouse", "path")
 def _export_notes(spark: SparkSession, args: Arguments) -> None:
-    """Write the landed documents as one file per note."""
-    objects = Warehouse(spark, args.warehouse).read(OBJECTS.name)
-    print(f"Wrote {NoteFolder(spark, args.path).write(objects)} files")
+    """Write the landed documents as one file per note, and keep an inventory of the files."""
+    warehouse = _warehouse(spark, args)
+    files = InventoriedFolder(spark, args.path, inventory=warehouse)
+    print(f"Wrote {files.write(warehouse.read(OBJECTS.name))} files")
+
+
+@_command("file-notes", *_RUN, *_CORPUS, "--limit", "--store-uri", "path")
+def _file_notes(spark: SparkSession, args: Arguments) -> None:
+    """Land a corpus as one file per note, and catalog the files from their inventory."""
+    corpus, warehouse = _corpus(spark, args), _warehouse(spark, args)
+    runs.file_and_catalog(corpus, args.path, warehouse, args.seed, args.limit, args.run_time, args.store_uri)
+
+
+@_command("take-inventory", "--warehouse", "--prefix", "path")
+def _take_inventory(spark: SparkSession, args: Arguments) -> None:
+    """List a folder that other systems write notes to, and bring its inventory up to date."""
+    files = InventoriedFolder(spark, args.path, args.prefix, inventory=_warehouse(spark, args))
+    print(f"Changed {files.take_inventory()} entries")
 
 
 @_command("catalog", *_RUN, *_LISTED, "--dry-run")
 def _catalog(spark: SparkSession, args: Arguments) -> None:
     """Insert a health record for every new note object."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     objects = _objects(warehouse, args)
     if args.dry_run:
         catalog_ops.outcome_totals(catalog.triage(warehouse, objects, args.store_uri)).show()
@@ -189,10 +232,21 @@ def _catalog(spark: SparkSession, args: Arguments) -> None:
         catalog.catalog(warehouse, objects, args.run_time, args.store_uri)
 
 
+@_command("sync", *_RUN, *_LISTED, "--dry-run")
+def _sync(spark: SparkSession, args: Arguments) -> None:
+    """Delete the notes whose object is gone and reset rewritten ones, archiving what is outdated."""
+    warehouse = _warehouse(spark, args)
+    objects = _objects(warehouse, args)
+    if args.dry_run:
+        sync.outdated(warehouse, objects, args.store_uri).groupBy("action").count().show()
+    else:
+        sync.sync(warehouse, objects, args.run_time, args.store_uri).groupBy("action").count().show()
+
+
 @_command("refile", "--warehouse", *_OBJECTS, "--false-id")
 def _refile(spark: SparkSession, args: Arguments) -> None:
     """Move the notes of a false customer to the customers that their bodies name."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     report = refile.refile(warehouse, _objects(warehouse, args), args.false_id, args.store_uri)
     report.groupBy("refiled", "customer_added").count().show()
 
@@ -200,36 +254,53 @@ def _refile(spark: SparkSession, args: Arguments) -> None:
 @_command("ask", *_RUN, *_OBJECTS, *_MODEL, *_CALLS, "--batch-size")
 def _ask(spark: SparkSession, args: Arguments) -> None:
     """Store the model's replies about pending notes, without making features of them."""
-    warehouse, model = Warehouse(spark, args.warehouse), _model(spark, args)
+    warehouse, model = _warehouse(spark, args), _model(spark, args)
     extract.ask_pending(warehouse, _objects(warehouse, args), model, args.run_time, args.batch_size, args.store_uri)
 
 
 @_command("extract", *_RUN, *_OBJECTS, *_MODEL, *_CALLS, "--batch-size", "--method")
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Turn pending notes into features."""
-    warehouse, model = Warehouse(spark, args.warehouse), _model(spark, args)
+    warehouse, model = _warehouse(spark, args), _model(spark, args)
     extract.process_pending(
         warehouse, _objects(warehouse, args), model, args.run_time, args.batch_size, args.store_uri, args.method
     )
 
 
+@_command("drain", *_RUN, *_OBJECTS, *_MODEL, *_PACE, "--max-calls", "--batch-size", "--method")
+def _drain(spark: SparkSession, args: Arguments) -> None:
+    """Work off the whole backlog, retrying each note until it succeeds or its calls run out."""
+    warehouse = _warehouse(spark, args)
+    report = backlog.drain(
+        warehouse,
+        _objects(warehouse, args),
+        _model(spark, args, RecordedInTurn),
+        args.max_calls,
+        batch_size=args.batch_size,
+        run_time=args.run_time,
+        store_uri=args.store_uri,
+        extraction_method=args.method,
+    )
+    report.groupBy("outcome", "calls").count().orderBy("outcome", "calls").show(100)
+
+
 @_command("replay", "--warehouse", "--method")
 def _replay(spark: SparkSession, args: Arguments) -> None:
     """Insert the features of stored replies that the feature store lacks."""
-    extract.replay(Warehouse(spark, args.warehouse), args.method)
+    extract.replay(_warehouse(spark, args), args.method)
 
 
 @_command("summarize", "--warehouse", "--incremental")
 def _summarize(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the per-patient summary, or merge new features into the running one."""
     refresh = summaries.catch_up if args.incremental else summaries.rebuild_summary
-    refresh(Warehouse(spark, args.warehouse))
+    refresh(_warehouse(spark, args))
 
 
 @_command("nightly", *_RUN, *_LISTED, *_MODEL, *_CALLS, "--batch-size", "--method")
 def _nightly(spark: SparkSession, args: Arguments) -> None:
     """Catalog, extract and summarize."""
-    warehouse, model = Warehouse(spark, args.warehouse), _model(spark, args)
+    warehouse, model = _warehouse(spark, args), _model(spark, args)
     runs.nightly(
         warehouse, _objects(warehouse, args), model, args.run_time, args.store_uri, args.method, args.batch_size
     )
@@ -238,7 +309,7 @@ def _nightly(spark: SparkSession, args: Arguments) -> None:
 @_command("segment", *_RUN, "--reports", "-k", "--seed")
 def _segment(spark: SparkSession, args: Arguments) -> int:
     """Fit risk segments, write them back, analyse departments and publish."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     result = segment.segment(warehouse, args.reports, args.k, args.seed, args.run_time)
     return _status(result.publications)
 
@@ -246,7 +317,7 @@ def _segment(spark: SparkSession, args: Arguments) -> int:
 @_command("departments", *_RUN, "--reports", "-k", "--seed")
 def _departments(spark: SparkSession, args: Arguments) -> int:
     """Fit segments inside each department and publish the department reports."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     result = segment.analyse_departments(warehouse, args.reports, args.k, args.seed, args.run_time)
     return _status(result.publications)
 
@@ -254,7 +325,7 @@ def _departments(spark: SparkSession, args: Arguments) -> int:
 @_command("refresh", "--warehouse", "-k", "--write-back")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Refit the stored segments on today's records and show who moves."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     labels = segment.refresh(warehouse, args.k)
     segments.migration(labels).orderBy("stored_cluster", "cluster").show(args.k * (args.k + 1))
     if args.write_back:
@@ -264,14 +335,14 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 @_command("publish", *_RUN, "--reports", "-k")
 def _publish(spark: SparkSession, args: Arguments) -> int:
     """Publish the reports on the stored segments, without fitting."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     return _status(segment.publish_stored(warehouse, args.reports, args.k, args.run_time))
 
 
 @_command("run-all", *_RUN, *_CORPUS, *_MODEL, *_CALLS, "--method", "--reports", "-k")
 def _run_all(spark: SparkSession, args: Arguments) -> int:
     """Go from a corpus to published reports."""
-    warehouse, model = Warehouse(spark, args.warehouse), _model(spark, args)
+    warehouse, model = _warehouse(spark, args), _model(spark, args)
     result = runs.from_corpus(
         _corpus(spark, args), warehouse, model, args.reports, args.k, args.seed, args.run_time, args.method
     )
@@ -281,20 +352,20 @@ def _run_all(spark: SparkSession, args: Arguments) -> int:
 @_command("validate", "--warehouse")
 def _validate(spark: SparkSession, args: Arguments) -> int:
     """Check all constraints, and store the findings as four tables."""
-    findings = maintain.validate(Warehouse(spark, args.warehouse))
+    findings = maintain.validate(_warehouse(spark, args))
     return int(any(findings.values()))
 
 
 @_command("fill-defaults", *_RUN)
 def _fill_defaults(spark: SparkSession, args: Arguments) -> None:
     """Fill omitted timestamps and flags."""
-    maintain.fill_defaults(Warehouse(spark, args.warehouse), run_time=args.run_time)
+    maintain.fill_defaults(_warehouse(spark, args), run_time=args.run_time)
 
 
 @_command("delete", "--warehouse", "table", "--where", "--rows-only")
 def _delete(spark: SparkSession, args: Arguments) -> None:
     """Delete rows with their descendants, refusing those that other rows still need."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     table = RELATIONAL[args.table]
     if args.rows_only:
         maintain.delete_where(warehouse, table, F.expr(args.where)).groupBy().sum().show()
@@ -306,57 +377,61 @@ def _delete(spark: SparkSession, args: Arguments) -> None:
 @_command("remove-orphans", "--warehouse")
 def _remove_orphans(spark: SparkSession, args: Arguments) -> None:
     """Remove records without a customer and features without a record."""
-    removed = maintain.delete_orphans(Warehouse(spark, args.warehouse))
+    removed = maintain.delete_orphans(_warehouse(spark, args))
     removed.groupBy("table_name", "reason").count().show()
 
 
-@_command("layout", "--warehouse")
+@_command("layout", "--warehouse", "--buckets")
 def _layout(spark: SparkSession, args: Arguments) -> None:
     """Partition, sort and compact the large tables, and rebuild the summary."""
-    storage.apply_layout(Warehouse(spark, args.warehouse))
+    storage.apply_layout(_warehouse(spark, args), args.buckets)
 
 
 @_command("superseded", "--warehouse")
 def _superseded(spark: SparkSession, args: Arguments) -> None:
     """List the folders of replaced table versions, for a retention policy to remove."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     for name in warehouse.table_names():
         for path in warehouse.superseded(name):
             print(path)
 
 
-@_command("stream-catalog", *_RUN, *_OBJECTS, "--max-files")
+@_command("stream-catalog", *_RUN, *_LISTED, "--max-files")
 def _stream_catalog(spark: SparkSession, args: Arguments) -> None:
     """Catalog the objects that arrived since the last call."""
-    warehouse = Warehouse(spark, args.warehouse)
-    notes.catalog_arrivals(warehouse, _arrivals(spark, args), args.run_time, args.store_uri)
+    warehouse = _warehouse(spark, args)
+    notes.catalog_arrivals(warehouse, _arrivals(warehouse, args), args.run_time, args.store_uri)
 
 
-@_command("stream-notes", *_RUN, *_OBJECTS, *_MODEL, *_CALLS, "--method", "--max-files")
+@_command("stream-notes", *_RUN, *_LISTED, *_MODEL, *_CALLS, "--method", "--max-files")
 def _stream_notes(spark: SparkSession, args: Arguments) -> None:
     """Catalog and extract the objects that arrived since the last call."""
-    warehouse, model = Warehouse(spark, args.warehouse), _model(spark, args)
-    notes.process_arrivals(warehouse, _arrivals(spark, args), model, args.run_time, args.store_uri, args.method)
+    warehouse, model = _warehouse(spark, args), _model(spark, args)
+    arrivals, files = _arrivals(warehouse, args), NoteFolder(spark, args.note_files) if args.note_files else None
+    notes.process_arrivals(warehouse, arrivals, model, args.run_time, args.store_uri, args.method, files)
 
 
 @_command("stream-summary", "--warehouse", "path", "--max-files")
 def _stream_summary(spark: SparkSession, args: Arguments) -> None:
     """Merge the feature files that arrived at a path into the running summary."""
     features = stream_path(spark, args.path, FEATURES, args.max_files)
-    monitors.summarize_arrivals(Warehouse(spark, args.warehouse), features)
+    monitors.summarize_arrivals(_warehouse(spark, args), features)
 
 
 @_command("stream-replies", "--warehouse", "path", "--max-files")
 def _stream_replies(spark: SparkSession, args: Arguments) -> None:
     """Add the reply files that arrived at a path to the daily counts."""
     replies = stream_path(spark, args.path, REPLIES, args.max_files)
-    monitors.count_replies(Warehouse(spark, args.warehouse), replies)
+    monitors.count_replies(_warehouse(spark, args), replies)
 
 
 @_command("sql", "--warehouse", "statement", "--output", "--format")
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run Spark SQL over the tables of a warehouse, or of one run's report folder."""
-    Warehouse(spark, args.warehouse).create_views()
+    warehouse = CatalogWarehouse(spark, args.warehouse, args.database or DATABASE)
+    spark.catalog.setCurrentDatabase(warehouse.database)
+    if warehouse.has(summaries.SUMMARY_DELTAS):
+        summaries.running_summary(warehouse).createOrReplaceTempView(summaries.RUNNING_SUMMARY)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -369,6 +444,10 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(queries[args.name](spark, args.path), args)
 
 
+def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+    return CatalogWarehouse(spark, args.warehouse, args.database) if args.database else Warehouse(spark, args.warehouse)
+
+
 def _corpus(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.file_order:
         return land.read_corpus_in_file_order(spark, args.corpus)
@@ -376,6 +455,8 @@ def _corpus(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _objects(warehouse: Warehouse, args: Arguments) -> catalog.Objects:
+    if args.note_files and getattr(args, "inventory", False):
+        return InventoriedFolder(warehouse.spark, args.note_files, args.prefix, inventory=warehouse)
     if args.note_files:
         return NoteFolder(warehouse.spark, args.note_files, getattr(args, "prefix", NOTE_FOLDER))
     if args.listing:
@@ -383,19 +464,22 @@ def _objects(warehouse: Warehouse, args: Arguments) -> catalog.Objects:
     return warehouse.read(OBJECTS.name)
 
 
-def _arrivals(spark: SparkSession, args: Arguments) -> DataFrame:
+def _arrivals(warehouse: Warehouse, args: Arguments) -> DataFrame:
     if args.note_files:
-        return NoteFolder(spark, args.note_files).stream(args.max_files)
+        files = InventoriedFolder(warehouse.spark, args.note_files, args.prefix, inventory=warehouse)
+        if not args.inventory:
+            files.take_inventory()
+        return files.arrivals(args.max_files)
     if args.listing:
-        return stream_path(spark, args.listing, OBJECTS, args.max_files)
+        return stream_path(warehouse.spark, args.listing, OBJECTS, args.max_files)
     raise SystemExit("Say where objects arrive, with --note-files or --listing.")
 
 
-def _model(spark: SparkSession, args: Arguments) -> Model:
+def _model(spark: SparkSession, args: Arguments, recorded: type[RecordedModel] = RecordedModel) -> Model:
     if sum(map(bool, (args.client, args.recorded, args.recorded_by_text))) != 1:
         raise SystemExit("Choose a model with exactly one of --client, --recorded and --recorded-by-text.")
     if args.recorded:
-        return RecordedModel(read_path(spark, args.recorded, REPLIES))
+        return recorded(read_path(spark, args.recorded, REPLIES))
     if args.recorded_by_text:
         return RecordedByText(read_path(spark, args.recorded_by_text, CORPUS_REPLIES))
     return HostedModel(

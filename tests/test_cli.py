@@ -36,6 +36,17 @@ def test_from_a_corpus_through_note_files_to_reports(run, warehouse, data_dir, t
     assert sorted(pq.read_table(tmp_path / "out")["label"].to_pylist()) == [0, 1]
 
 
+def test_filed_notes_are_streamed_from_their_inventory(spark, run, warehouse, data_dir, tmp_path):
+    corpus = ("--corpus", f"{data_dir}/sf0.001/note_corpus.parquet")
+    assert run("file-notes", *corpus, "--limit", 5, tmp_path / "files") == 0
+    (tmp_path / "files/clinical_notes/late_note_20200115.json").write_text("{}")
+    stream = ["--database", "filed", "stream-catalog", "--warehouse", warehouse.root]
+    stream += ["--note-files", f"{tmp_path}/files"]
+    assert main([*stream, "--inventory"]) == 0 and spark.table("filed.health_data").count() == 5
+    assert run("take-inventory", tmp_path / "files") == 0
+    assert main([*stream, "--inventory"]) == 0 and spark.table("filed.health_data").count() == 6
+
+
 def test_adopting_and_repairing_an_export(run, warehouse, awkward_dir, capsys):
     assert run("init", "--from-export", awkward_dir) == 0
     assert run("validate") == 1
@@ -57,17 +68,20 @@ def test_loading_into_an_empty_warehouse_quarantines_orphans(run, warehouse, awk
     [
         ("extract --recorded {data}/model_replies.parquet --batch-size 5", "note_outcomes"),
         ("ask --client {client} --batch-size 5", "model_replies"),
+        ("drain --recorded {data}/model_replies.parquet --max-calls 1", "given_up_notes"),
+        ("sync", "archived_features"),
+        ("layout --buckets 4", "insured_customer"),
         ("refile", "health_data"),
         ("delete policy_contract --where status='CANCELLED' --rows-only", "contract_benefit"),
         ("replay", "rejected_replies"),
-        ("summarize --incremental", "running_summary"),
+        ("summarize --incremental", "summary_deltas"),
         ("departments --reports {out}", "department_labels"),
         ("refresh --write-back", "health_data"),
         ("layout", "patient_summary"),
         ("delete group_account --where status='CLOSED'", "group_account"),
         ("stream-catalog --listing {data}/note_objects.parquet", "health_data"),
         ("stream-notes --listing {data}/note_objects.parquet --client {client}", "health_features"),
-        ("stream-summary {data}/health_features.parquet", "running_summary"),
+        ("stream-summary {data}/health_features.parquet", "summary_deltas"),
         ("stream-replies {data}/model_replies.parquet", "daily_reply_counts"),
     ],
 )
