@@ -1,22 +1,19 @@
-"""Even blocks of documents, and compact messages between blocks and the tasks that answer them.
+"""Even blocks of documents, for operators that consult a table that grows with the corpus.
 
-Some operators must look up every word or window of a document in a table that grows with the corpus
-and so cannot be broadcast. They deal the documents into blocks once. Each block then sends its
-distinct keys, packed into one row per receiving shard, and is cogrouped with the answers.
+Such a table cannot be broadcast. The documents are dealt into blocks once. Each block then sends its
+distinct keys to the table's shards through `routing`, and is cogrouped with the answers.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from carestrata.llm.routing import by_task
 from carestrata.operators.joins import lookup_join, matching, not_matching
 from carestrata.sources.scratch import materialize
 
@@ -58,8 +55,8 @@ class Blocks:
         self._rows = rows
 
     def grouped(self) -> GroupedData:
-        block = F.col("place").cast("int").alias("block")
-        return self._rows.select(*self._inner_names.values(), block).groupBy("block")
+        rows = self._rows.select(*self._inner_names.values(), F.col("place").alias("block"))
+        return by_task(rows, self.count, "block")
 
     def schema_with(self, added: str) -> StructType:
         """The schema of a task's result: the columns of `in_order`, then those of the DDL `added`."""
@@ -89,51 +86,6 @@ def part_count(spark: SparkSession, total: int, part_size: int) -> int:
     return max(math.ceil(total / part_size), spark.sparkContext.defaultParallelism)
 
 
-def runs(shards: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each distinct value of the sorted `shards`, and where it stands."""
-    edges = [0, *(np.flatnonzero(shards[1:] != shards[:-1]) + 1).tolist(), len(shards)] if len(shards) else []
-    return zip(shards[edges[:-1]].tolist(), map(slice, edges, edges[1:]))
-
-
-def packet_schema(*parts: str) -> str:
-    """The DDL of packets between a block and a shard that hold the binary `parts`."""
-    return ", ".join(["shard INT", "block INT", *(f"{name} BINARY" for name in parts)])
-
-
-def packets_from(block: pa.Table, packets: Sequence[tuple], *parts: str) -> pa.Table:
-    """Rows of `packet_schema(*parts)` from tuples of a shard and its parts."""
-    shards, *values = zip(*packets) if packets else [()] * (1 + len(parts))
-    addresses = {"shard": pa.array(shards, pa.int32()), "block": pa.repeat(block["block"][0], len(packets))}
-    return pa.table(addresses | {name: pa.array(own, pa.binary()) for name, own in zip(parts, values)})
-
-
-def replies_to(packets: pa.Table, part: str, replies: Iterable[bytes]) -> pa.Table:
-    return packets.select(["shard", "block"]).append_column(part, pa.array(list(replies), pa.binary()))
-
-
-def pack(numbers: np.ndarray) -> bytes:
-    """Non-negative integers, compressed one byte plane at a time so that small ones cost little."""
-    if not len(numbers):
-        return b""
-    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)
-    writer = zstandard.ZstdCompressor(level=1).compressobj(size=len(numbers) * width)
-    parts = [bytes([width])]
-    for plane in range(width):
-        parts += [writer.compress(planes[:, plane].tobytes()), writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, writer.flush()])
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    if not packed:
-        return np.zeros(0, np.int64)
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        numbers[:, place] = plane
-    return numbers.view("<i8").ravel()
-
-
 def _spread_heaps(rows: DataFrame, heaps: DataFrame, blocks: int) -> DataFrame:
     """`rows` with all but one of each `lot` in `heaps` moved to a `place` from `blocks` up to twice that."""
     # The serial numbers are stored, so every pass and every retry of a task finds a row in the same block.

@@ -23,19 +23,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from carestrata.llm.blocks import (
-    BLOCK_BYTES,
-    Blocks,
-    in_order,
-    pack,
-    packet_schema,
-    packets_from,
-    replies_to,
-    unpack,
-)
-from carestrata.llm.word_classes import END, MAX_CLASSES, RARE, Lexicon, Vocabulary, cluster_words
-from carestrata.llm.words import Words, flat_bytes, per_text, ranges, slices
+from carestrata.llm.blocks import BLOCK_BYTES
+from carestrata.llm.routing import PACKETS, Route, by_task, receive, unpack
+from carestrata.llm.token_blocks import END_TOKEN, TokenBlocks, spelled
+from carestrata.llm.word_classes import END, MAX_CLASSES, RARE, Lexicon, cluster_words
+from carestrata.llm.words import Words, flat_bytes, per_text, ranges, release_memory, slices
 from carestrata.sources.scratch import materialize
 
 MAX_NGRAMS = 2**22
@@ -58,7 +52,8 @@ def score_corpus(
     is_training: Column,
     classes: int = 32,
     order: int = 3,
-    core_words: int = 1_024,
+    tolerance: float = 0.02,
+    max_sweeps: int = 6,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Learn a model from the rows of `docs` where `is_training` is true, and score all rows.
@@ -67,12 +62,14 @@ def score_corpus(
     `score` (the log10 probability of the text), `perplexity` per token and, as a yardstick,
     `unigram_score`: the log10 probability under add-`UNIGRAM_SMOOTHING` word frequencies.
 
-    A null text is empty, and so is just an end token. Ids play no part: repeated rows are counted and
-    returned each time. Without training rows, every word is unseen and scores are still finite.
+    `word_classes.cluster_words` explains `tolerance`, `max_sweeps` and ties. Texts of any length are scored
+    whole. A null text is empty, and so is just an end token. Ids play no part: repeated rows are counted
+    and returned each time. Other columns are ignored, and an empty table gives no rows. Without training
+    rows, every word is unseen and scores are still finite.
     """
     rows = docs.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("is_training"))
-    lexicon = cluster_words(rows.where("is_training"), classes, core_words, block_bytes=block_bytes)
-    tagged = materialize(tag(rows, lexicon, block_bytes))
+    corpus = TokenBlocks.of(rows, F.col("is_training"), block_bytes=block_bytes)
+    tagged = materialize(_tag_blocks(corpus, cluster_words(corpus, classes, tolerance, max_sweeps)))
     return score(tagged, fit_transitions(tagged.where("is_training"), classes, order))
 
 
@@ -82,13 +79,7 @@ def tag(docs: DataFrame, lexicon: Lexicon, block_bytes: int = BLOCK_BYTES) -> Da
     The lexicon grows with the corpus, so it is not broadcast. Each block of documents asks the
     lexicon's shards about its distinct words, and so even the commonest word is asked for once a block.
     """
-    blocks, shards, totals = Blocks(docs, block_bytes), lexicon.shards, _totals(lexicon)
-    questions = blocks.grouped().applyInArrow(lambda block: _ask(shards, block), packet_schema("words"))
-    looked_up = questions.groupBy("shard").cogroup(lexicon.words.groupBy("shard"))
-    answers = looked_up.applyInArrow(_answer, packet_schema("entries"))
-    answered = blocks.grouped().cogroup(answers.groupBy("block"))
-    tagged = answered.applyInArrow(partial(_tag_block, shards, totals), blocks.schema_with(_TAGS))
-    return blocks.restored(tagged).drop("text").withColumn("train_tokens", F.lit(totals.by_class.sum()))
+    return _tag_blocks(TokenBlocks.of(docs, shards=lexicon.shards, block_bytes=block_bytes), lexicon)
 
 
 def fit_transitions(tagged: DataFrame, classes: int, order: int = 3) -> np.ndarray:
@@ -140,27 +131,30 @@ def _totals(lexicon: Lexicon) -> _Totals:
     return _Totals(by_class, distinct, seen_once)
 
 
-def _ask(shards: int, block: pa.Table) -> pa.Table:
-    vocabulary = Vocabulary.of(Words.split(in_order(block)["text"], lower=True), shards)
-    return packets_from(block, [(shard, words) for shard, _, _, words in vocabulary.by_shard()], "words")
+def _tag_blocks(corpus: TokenBlocks, lexicon: Lexicon) -> DataFrame:
+    totals, row = _totals(lexicon), corpus.stored.schema["rows"].dataType.elementType
+    asked = corpus.to_shards.grouped(corpus.vocabularies()).cogroup(by_task(lexicon.words, lexicon.shards, "shard"))
+    answers = asked.applyInArrow(partial(_answer, corpus.to_blocks), PACKETS)
+    added, schema = StructType.fromDDL(_TAGS).names, StructType.fromDDL(_TAGS).add("row", row)
+    tagged = corpus.answered(answers, ["tokens", "rows"], partial(_tag_block, totals), schema)
+    kept = (F.col("row")[name].alias(name) for name in row.names if name.lower() not in added)
+    return tagged.select(*kept, *added).withColumn("train_tokens", F.lit(totals.by_class.sum()))
 
 
-def _answer(questions: pa.Table, known: pa.Table) -> pa.Table:
+def _answer(route: Route, questions: pa.Table, known: pa.Table) -> pa.Table:
     """For each word asked about, in order, its count and class as one number."""
-    asked = Words.split(questions["words"])
-    places = pc.index_in(asked.array(), Words.split(known["word"]).array()).fill_null(-1).to_numpy()
+    release_memory()
+    spellings, asked = receive(questions, 2)
+    places = pc.index_in(spelled(spellings.values), Words.split(known["word"]).array()).fill_null(-1).to_numpy()
     entries = np.append(known["count"].to_numpy() * MAX_CLASSES + known["word_class"].to_numpy(), RARE)[places]
-    return replies_to(questions, "entries", map(pack, np.split(entries, asked.bounds)[1:-1]))
+    return route.send(questions["task"][0].as_py() if len(questions) else 0, asked.carrying(entries))
 
 
-def _tag_block(shards: int, totals: _Totals, block: pa.Table, answers: pa.Table) -> pa.Table:
-    docs = in_order(block)
-    words = Words.split(docs["text"], lower=True)
-    packets = answers.sort_by("shard")["entries"].to_pylist()
-    entries = np.concatenate([*map(unpack, packets), [totals.by_class[END] * MAX_CLASSES + END]])
+def _tag_block(totals: _Totals, number: int, block: pa.StructScalar, answers: pa.Table) -> pa.Table:
+    entries = np.append(totals.by_class[END] * MAX_CLASSES + END, receive(answers)[0].values)
     counts, classes = np.divmod(entries, MAX_CLASSES)
-    tokens = np.insert(Vocabulary.of(words, shards).numbers, words.bounds[1:], len(entries) - 1)
-    offsets = words.bounds + np.arange(len(words.bounds))
+    tokens = unpack(block["tokens"].as_py())
+    offsets = np.append(0, np.flatnonzero(tokens == END_TOKEN) + 1)
 
     unseen = totals.seen_once + 1
     class_sizes = np.maximum(totals.by_class + unseen * (np.arange(len(totals.by_class)) == RARE), 1)
@@ -176,9 +170,8 @@ def _tag_block(shards: int, totals: _Totals, block: pa.Table, answers: pa.Table)
         )
     }
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(classes.astype(np.uint8)[tokens])]
-    columns = dict(zip(docs.column_names, docs.columns)) | {"text": pa.nulls(len(docs), docs["text"].type)}
-    tags = {"n_tokens": np.diff(offsets), **sums, "classes": pa.Array.from_buffers(pa.binary(), len(docs), buffers)}
-    return pa.table(columns | tags)
+    sequences = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return pa.table({"n_tokens": np.diff(offsets), **sums, "classes": sequences, "row": block["rows"].values})
 
 
 def _ngrams(sequences: pa.Array, classes: int, order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,6 @@ Blocks settle their own repeats first, so even the commonest window is sent once
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,27 +22,17 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from carestrata.llm.blocks import (
-    BLOCK_BYTES,
-    Blocks,
-    in_order,
-    pack,
-    packet_schema,
-    packets_from,
-    part_count,
-    replies_to,
-    runs,
-    unpack,
-)
+from carestrata.llm.blocks import BLOCK_BYTES, Blocks, in_order, part_count
+from carestrata.llm.routing import FAN_OUT, PACKETS, Post, Route, receive
 from carestrata.llm.words import WHITESPACE, Words, covered_spans, release_memory, scramble
 
-_STRIPE_COUNTERS = 2**26
+_STRIPE_COUNTERS = 2**25
 # Counters stop here, since all that matters is whether a window is seen more than once.
 _REPEATED = 2
 _NULL_ID = 2**63 - 1
 
 _IN_WORD = ~np.isin(np.arange(256), list(WHITESPACE))
-_CANDIDATE_PARTS = ("digests", "ids", "firsts", "settled")
+_DIGEST_BYTES = 16
 _ADDED = "n_words BIGINT, n_removed BIGINT, removed_spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
 
 
@@ -55,6 +44,10 @@ class SketchShape:
     stripes: int
     stripe_width: int
 
+    @property
+    def parts(self) -> int:
+        return self.depth * self.stripes
+
     def cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
         return (scramble(hashes, row) % np.uint64(self.stripes * self.stripe_width)).view(np.int64)
 
@@ -65,6 +58,7 @@ def remove_repeated_passages(
     depth: int = 2,
     counters_per_byte: float = 1.5,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """`docs` without each word that lies in a window whose word sequence also starts earlier.
 
@@ -75,31 +69,31 @@ def remove_repeated_passages(
     Every row is returned. A null text stays null, a text shorter than a window stays whole, and one
     that is repeated throughout becomes empty. Null ids come after all others. Rows that share an id
     are put in a repeatable order, so of a repeated row one copy keeps its text.
+    Texts of any length are judged whole, and an empty table gives no rows.
 
-    `depth`, `counters_per_byte` (the width of the sketch) and `block_bytes` affect only the cost.
+    `depth`, `counters_per_byte` (the width of the sketch), `block_bytes` and `fan_out` affect only the cost.
     """
     blocks = Blocks(docs, block_bytes)
-    candidates = candidate_windows(blocks, _shape(docs, blocks, depth, counters_per_byte), window_words)
-    later = candidates.groupBy("shard").applyInArrow(_later_occurrences, packet_schema("firsts"))
-    cut = blocks.grouped().cogroup(later.groupBy("block"))
+    route = Route(blocks.count, fan_out)
+    candidates = candidate_windows(blocks, _shape(docs, blocks, depth, counters_per_byte), window_words, fan_out)
+    later = route.grouped(candidates).applyInArrow(lambda shard: _later_occurrences(route, shard), PACKETS)
+    cut = blocks.grouped().cogroup(route.grouped(later))
     return blocks.restored(cut.applyInArrow(partial(_cut, window_words), blocks.schema_with(_ADDED)))
 
 
-def candidate_windows(blocks: Blocks, shape: SketchShape, window_words: int) -> DataFrame:
+def candidate_windows(blocks: Blocks, shape: SketchShape, window_words: int, fan_out: int = FAN_OUT) -> DataFrame:
     """The windows that the merged sketch estimates to be repeated, which include all that are.
 
-    A row holds those of one block for one shard of digests: their `digests`, their documents' `ids`
-    and their `firsts` words. Those that repeat an earlier one of their own block are only `settled`.
+    They come as packets for as many shards as there are blocks, with four posts: the windows' digests,
+    their documents' ids, their first words, and the first words of those that their own block has settled.
     """
+    to_stripes, to_blocks = Route(shape.parts, fan_out), Route(blocks.count, fan_out)
     sketches = blocks.grouped().applyInArrow(
-        lambda block: _partition_sketch(shape, window_words, block), packet_schema("counters")
-    )
-    verdicts = sketches.groupBy("shard").applyInArrow(
-        lambda stripe: _merge_stripe(shape, stripe), packet_schema("repeated")
+        lambda block: _partition_sketch(shape, window_words, to_stripes, block), PACKETS
     )
-    second_pass = partial(_digest_candidates, shape, window_words, blocks.count)
-    answered = blocks.grouped().cogroup(verdicts.groupBy("block"))
-    return answered.applyInArrow(second_pass, packet_schema(*_CANDIDATE_PARTS))
+    verdicts = to_stripes.grouped(sketches).applyInArrow(lambda own: _merge_stripe(shape, to_blocks, own), PACKETS)
+    answered = blocks.grouped().cogroup(to_blocks.grouped(verdicts))
+    return answered.applyInArrow(partial(_digest_candidates, shape, window_words, to_blocks), PACKETS)
 
 
 def _shape(docs: DataFrame, blocks: Blocks, depth: int, counters_per_byte: float) -> SketchShape:
@@ -108,49 +102,42 @@ def _shape(docs: DataFrame, blocks: Blocks, depth: int, counters_per_byte: float
     return SketchShape(depth, stripes, math.ceil(width / stripes))
 
 
-def _partition_sketch(shape: SketchShape, window_words: int, block: pa.Table) -> pa.Table:
-    """The block's non-zero counters by stripe. Each is its gap to the last, and one bit for its count."""
+def _partition_sketch(shape: SketchShape, window_words: int, route: Route, block: pa.Table) -> pa.Table:
+    """The block's non-zero counters by stripe. Each is its place there, and one bit for its count."""
     release_memory()
     hashes = Words.split(block["text"]).window_hashes(window_words)
-    packets = []
-    for row in range(shape.depth):
-        cells, counts = np.unique(shape.cells(hashes, row), return_counts=True)
-        for stripe, own in runs(cells // shape.stripe_width):
-            gaps = np.diff(cells[own], prepend=stripe * shape.stripe_width)
-            packets.append((row * shape.stripes + stripe, pack(2 * gaps + (counts[own] >= _REPEATED))))
-    return packets_from(block, packets, "counters")
 
+    def counters(row: int) -> Post:
+        cells, counts = np.unique(shape.cells(hashes, row), return_counts=True)
+        stripes = cells // shape.stripe_width
+        gaps = Post.to(row * shape.stripes + stripes, (cells - stripes * shape.stripe_width).astype(np.uint32)).gaps()
+        return gaps.carrying(2 * gaps.values + (counts >= _REPEATED))
 
-def _merge_stripe(shape: SketchShape, sketches: pa.Table) -> pa.Table:
-    """Add up one stripe, and tell each block which of the counters that it sent have reached two."""
+    return route.send(block["block"][0].as_py(), Post(*map(np.concatenate, zip(*map(counters, range(shape.depth))))))
 
-    def counters() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for numbers in map(unpack, sketches["counters"].to_pylist()):
-            yield np.cumsum(numbers >> 1), (numbers & 1).astype(np.uint8) + 1
 
-    merged = np.zeros(shape.stripe_width, np.uint8)
-    for cells, counts in counters():
-        merged[cells] = np.minimum(merged[cells] + counts, _REPEATED)
-    verdicts = (np.packbits(merged[cells] == _REPEATED).tobytes() for cells, _ in counters())
-    return replies_to(sketches, "repeated", verdicts)
+def _merge_stripe(shape: SketchShape, route: Route, sketches: pa.Table) -> pa.Table:
+    """Add up one stripe, and tell each block which of the counters that it sent have reached two."""
+    (sent,) = receive(sketches)
+    cells = sent.carrying(sent.values >> 1).sums()
+    merged, rising = np.zeros(shape.stripe_width, np.uint8), np.sort(cells)
+    merged[cells] = 1 + (sent.values & 1)
+    merged[rising[1:][rising[1:] == rising[:-1]]] = _REPEATED
+    return route.send(sketches["task"][0].as_py(), sent.carrying(merged[cells] == _REPEATED))
 
 
 def _estimated_repeated(shape: SketchShape, hashes: np.ndarray, verdicts: pa.Table) -> np.ndarray:
-    by_stripe = dict(zip(verdicts["shard"].to_pylist(), verdicts["repeated"].to_pylist()))
-    repeated = np.ones(len(hashes), bool)
+    reached, repeated = receive(verdicts)[0].values.astype(bool), np.ones(len(hashes), bool)
     for row in range(shape.depth):
         cells = shape.cells(hashes, row)
         sent, _ = np.unique(cells, return_counts=True)
-        reached = np.zeros(len(sent), bool)
-        for stripe, own in runs(sent // shape.stripe_width):
-            bits = np.frombuffer(by_stripe[row * shape.stripes + stripe], np.uint8)
-            reached[own] = np.unpackbits(bits, count=own.stop - own.start)
-        repeated[repeated] = pc.is_in(cells[repeated], pa.array(sent[reached])).to_numpy(zero_copy_only=False)
+        own, reached = np.split(reached, [len(sent)])
+        repeated[repeated] = pc.is_in(cells[repeated], pa.array(sent[own])).to_numpy(zero_copy_only=False)
     return repeated
 
 
 def _digest_candidates(
-    shape: SketchShape, window_words: int, shards: int, block: pa.Table, verdicts: pa.Table
+    shape: SketchShape, window_words: int, route: Route, block: pa.Table, verdicts: pa.Table
 ) -> pa.Table:
     release_memory()
     docs = in_order(block.select(["block", "doc_id", "text"]))
@@ -162,35 +149,34 @@ def _digest_candidates(
     ids = docs["doc_id"].cast(pa.int64()).fill_null(_NULL_ID).to_numpy()[words.owners_of(firsts)]
 
     release_memory()
-    settled = _is_repeat(digests)
-    shard = np.where(settled, block["block"][0].as_py(), digests[:, 0] % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    packets = []
-    for number, own in runs(shard[order]):
-        known, open_ = order[own][settled[order[own]]], order[own][~settled[order[own]]]
-        parts = map(_pack_rising, (ids[open_], firsts[open_], firsts[known]))
-        packets.append((number, digests[open_].tobytes(), *parts))
-    return packets_from(block, packets, *_CANDIDATE_PARTS)
-
-
-def _later_occurrences(candidates: pa.Table) -> pa.Table:
+    number, settled = block["block"][0].as_py(), _is_repeat(digests)
+    shard = (digests[:, 0] % route.receivers).astype(np.min_scalar_type(route.receivers))
+    order = np.flatnonzero(~settled)[np.argsort(shard[~settled], kind="stable")]
+    open_ = Post.to(shard[order], firsts[order])
+    return route.send(
+        number,
+        open_.carrying(digests[order].ravel().view(np.uint8), _DIGEST_BYTES),
+        open_.carrying(ids[order]).gaps(),
+        open_.gaps(),
+        Post.to(np.full(settled.sum(), number), firsts[settled]).gaps(),
+    )
+
+
+def _later_occurrences(route: Route, candidates: pa.Table) -> pa.Table:
     """Group one shard's windows by digest, and tell each block the first words of those that are not first."""
-    candidates = candidates.sort_by("block")
-    digests = np.frombuffer(b"".join(candidates["digests"].to_pylist()), np.uint64).reshape(-1, 2)
-    ids, firsts, settled = (list(map(_unpack_rising, candidates[name].to_pylist())) for name in _CANDIDATE_PARTS[1:])
-    order = np.argsort(np.concatenate(ids), kind="stable")
+    digests, ids, firsts, settled = receive(candidates, 4)
+    order = np.argsort(ids.sums(), kind="stable")
     later = np.empty(len(order), bool)
-    later[order] = _is_repeat(digests[order])
-    by_block = np.split(later, np.cumsum(list(map(len, firsts))))
-    replies = (np.sort(np.append(own[flags], known)) for own, flags, known in zip(firsts, by_block, settled))
-    return replies_to(candidates, "firsts", map(_pack_rising, replies))
+    later[order] = _is_repeat(digests.values.view(np.uint64).reshape(-1, 2)[order])
+    replies = Post.to(np.repeat(firsts.addresses, firsts.lengths)[later], firsts.sums()[later])
+    return route.send(candidates["task"][0].as_py(), replies.gaps(), settled)
 
 
 def _cut(window_words: int, block: pa.Table, later: pa.Table) -> pa.Table:
     release_memory()
     docs = in_order(block)
     words = Words.split(docs["text"])
-    firsts = np.sort(np.concatenate([np.zeros(0, np.int64), *map(_unpack_rising, later["firsts"].to_pylist())]))
+    firsts = np.sort(np.concatenate([post.sums() for post in receive(later, 2)]))
     spans = covered_spans(words, firsts, firsts + window_words)
     texts, removed = docs["text"].cast(pa.binary()).to_pylist(), np.zeros(len(docs), np.int64)
     for row in np.flatnonzero(spans.value_lengths().to_numpy()).tolist():
@@ -215,11 +201,3 @@ def _is_repeat(digests: np.ndarray) -> np.ndarray:
     whole = pa.Array.from_buffers(pa.binary(16), len(digests), [None, pa.py_buffer(digests.tobytes())])
     # Distinct values are numbered in order of appearance, so a new one exceeds all before it.
     return np.diff(np.maximum.accumulate(whole.dictionary_encode().indices.to_numpy()), prepend=-1) == 0
-
-
-def _pack_rising(numbers: np.ndarray) -> bytes:
-    return pack(np.diff(numbers, prepend=0).view(np.uint64))
-
-
-def _unpack_rising(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed))

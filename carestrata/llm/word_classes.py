@@ -1,20 +1,22 @@
-"""Word classes by exchange clustering (Kneser and Ney, Eurospeech 1993) over a whole corpus.
+"""Word classes by exchange clustering (Kneser and Ney, Eurospeech 1993) over a whole vocabulary.
 
 The aim is that of Brown et al. (Computational Linguistics 1992): the classes under which a class bigram
-model makes the corpus likeliest. All words begin in one class for rare words.
+model makes the corpus likeliest. The vocabulary is sharded, as by Uszkoreit and Brants (ACL 2008), and a
+sweep gives every word one turn. In a turn, which a hashed share of the words take together:
 
-1. The commonest words, a fixed number, are exchanged one by one until none gains by moving. That needs
-   only their bigram counts, which are summed over the whole corpus into a table of fixed size.
-2. Every other word is then offered a move of its own, from the counts of all its neighbours' classes.
-   These moves are made side by side, in the tasks that hold the shards of the vocabulary. Words seen
-   only once stay rare, where they teach the model in which places to expect unseen words.
+1. the shards tell each block of the corpus the classes of its words;
+2. the blocks count the class bigrams, and the classes beside each of those words;
+3. the shards add that up, and move each word to the class in which the likelihood gains most.
+
+The commonest words begin with a class each, and all others in the class `RARE`. A word
+outside `RARE` costs a fixed price in likelihood, so those with too few neighbours to tell stay there and
+teach the model where to expect unseen words. Only the table of class bigrams reaches the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,248 +24,244 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.blocks import BLOCK_BYTES, pack, part_count, runs, text_bytes, unpack
-from carestrata.llm.words import Words, flat_bytes, slices
-from carestrata.sources.scratch import materialize
+from carestrata.llm.blocks import part_count
+from carestrata.llm.routing import GROUPS_PER_PARTITION, MAX_PARTITIONS, PACKETS, Post, Route, pack, receive, unpack
+from carestrata.llm.token_blocks import TokenBlocks, spelled
+from carestrata.llm.words import Words, flat_bytes, offsets_of, release_memory, scramble
+from carestrata.sources.scratch import Iteration, materialize
+from carestrata.sources.session_catalog import materialize_bucketed
 
 END, RARE, FIRST_LEARNED = 0, 1, 2
 MAX_CLASSES = 256
 
-# The gain in log likelihood for which a word leaves the rare class. Less is mostly chance.
-_LEAST_GAIN = 1.0
-_MOVES_AT_ONCE = 2**15
+_MOVES_AT_ONCE = 2**12
+_SHARDS = "task LONG, words BINARY, counts BINARY, draws BINARY, users ARRAY<BINARY>, commonest ARRAY<ARRAY<LONG>>"
+_STATE = f"{PACKETS}, classes BINARY"
+_TALLIES = f"{PACKETS}, pairs ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """`words` has `(shard, word, count, word_class)` for every word of the `texts` it was learned from."""
+    """`words` has `(shard, word, count, word_class)` for every word of the `texts` it was learned from.
+
+    `likelihoods` are the gains per token over a model without classes, in nats, before each sweep and after the last.
+    """
 
     words: DataFrame
     shards: int
     classes: int
     texts: int
+    likelihoods: tuple[float, ...]
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The distinct words of some texts in order of shard, and the number in them of each running word."""
-
-    words: pa.Array
-    shards: np.ndarray
-    numbers: np.ndarray
-
-    @classmethod
-    def of(cls, words: Words, shards: int) -> Vocabulary:
-        encoded = words.array().dictionary_encode()
-        shard = (Words.split(encoded.dictionary).hashes() % np.uint64(shards)).astype(np.min_scalar_type(shards))
-        order = np.argsort(shard, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        return cls(encoded.dictionary.take(order), shard[order], place[encoded.indices.to_numpy()])
-
-    def by_shard(self) -> Iterator[tuple[int, int, int, bytes]]:
-        """Each shard that has words here, the range of their numbers, and those words as one text."""
-        data, offsets = flat_bytes(self.words)
-        for shard, own in runs(self.shards):
-            yield shard, own.start, own.stop, data[offsets[own.start] : offsets[own.stop]].tobytes()
+class _Exchange:
+    """The steps that run in tasks. None depends on how corpus and vocabulary are split among those."""
 
-
-@dataclass(frozen=True)
-class _Core:
-    """The commonest words, each with a closing space, their classes, and how classes attract each other."""
-
-    words: pa.Array
-    classes: np.ndarray
-    affinity: np.ndarray
-
-    def classes_of(self, words: pa.Array) -> np.ndarray:
-        return np.append(self.classes, RARE)[pc.index_in(words, self.words).fill_null(-1).to_numpy()]
+    classes: int
+    turns: int
+    to_shards: Route
+    to_blocks: Route
+
+    def begin(self, founders: list[list[int]], shard: pa.Table) -> pa.Table:
+        """The first state, in which each of `founders`, a word's count and draw, has a class to itself."""
+        counts, draws = (_array(shard, name) for name in ("counts", "draws"))
+        assigned = np.full(len(counts), RARE)
+        for own, (count, draw) in enumerate(founders, FIRST_LEARNED):
+            assigned[(counts == count) & (draws == draw)] = own
+        return self._state(0, shard, assigned)
+
+    def tally(self, number: int, block: pa.StructScalar, packets: pa.Table) -> pa.Table:
+        """The block's class bigrams as `pairs`, and packets with the `_contexts` of the words whose turn it is."""
+        (marks,), width = receive(packets), 2 * self.classes + 1
+        tokens = unpack(block["tokens"].as_py())[: block["training_tokens"].as_py()]
+        tagged = np.append(2 * END, marks.values).astype(np.uint16)[tokens]
+        tags = tagged >> 1
+        pairs = np.bincount(np.roll(tags, 1) * self.classes + tags, minlength=self.classes**2)
+
+        bases = (offsets_of(marks.lengths) + 1) * width
+        numbers = tokens.astype(np.min_scalar_type(max(bases[-1], 2**31)), copy=False)
+        keys, counts = np.unique(self._contexts(numbers, tags, np.flatnonzero(tagged & 1 > 0)), return_counts=True)
+        lengths = np.diff(np.searchsorted(keys, bases.astype(keys.dtype)))
+        keys -= np.repeat(bases[:-1].astype(keys.dtype), lengths)
+        post = Post(marks.addresses[lengths > 0], lengths[lengths > 0], keys)
+        sent = self.to_shards.send(number, post.gaps(), post.carrying(counts.astype(np.uint32)))
+        return pa.concat_tables([sent, pa.table({"pairs": [pairs]})], promote_options="default")
+
+    def move(self, turn: int, pairs: np.ndarray, shard: pa.Table, arrived: pa.Table) -> pa.Table:
+        """The shard's next state, from its last one and the blocks' tallies."""
+        assigned, width = unpack(arrived["classes"].drop_null()[0].as_py()).astype(np.int64), 2 * self.classes + 1
+        keys, counts = receive(arrived.filter(pc.is_valid(arrived["payload"])), 2)
+        users, has_turn = _users(shard), self._has_turn(turn, shard)
+        places, contexts = np.divmod(keys.sums(), width)
+        firsts = offsets_of(users.lengths)[np.searchsorted(users.addresses, keys.addresses)]
+        rows = (np.cumsum(has_turn) - 1)[users.values][np.repeat(firsts, keys.lengths) + places.astype(np.int64)]
+
+        moving = np.flatnonzero(has_turn)
+        lots = (rows // _MOVES_AT_ONCE).astype(np.min_scalar_type(len(moving) // _MOVES_AT_ONCE))
+        cells = rows % _MOVES_AT_ONCE * width + contexts.astype(np.int64)
+        by_lot = np.split(np.argsort(lots, kind="stable"), np.cumsum(np.bincount(lots)))
+        for first, own in zip(range(0, len(moving), _MOVES_AT_ONCE), by_lot):
+            words = moving[first : first + _MOVES_AT_ONCE]
+            tallies = np.bincount(cells[own], counts.values[own], len(words) * width).reshape(-1, width)
+            gains = exchange_gains(pairs, assigned[words], *np.split(tallies, [self.classes, width - 1], axis=1))
+            gains[:, FIRST_LEARNED:] -= class_price(self.classes)
+            gains[np.arange(len(words)), assigned[words]] += 1e-6
+            assigned[words] = RARE + gains[:, RARE:].argmax(axis=1)
+        return self._state(turn + 1, shard, assigned)
+
+    def _contexts(self, tokens: np.ndarray, tags: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """A key for each neighbour of the words at `places`: its class on the left or right, or the word itself."""
+        own, doubled = tokens[places], 2 * self.classes
+        left = np.where(tokens[places - 1] == own, doubled, tags[places - 1])
+        right = own * (doubled + 1) + self.classes + tags[places + 1]
+        return np.concatenate([own * (doubled + 1) + left, right[tokens[places + 1] != own]])
+
+    def _has_turn(self, turn: int, shard: pa.Table) -> np.ndarray:
+        sweep, place = divmod(turn, self.turns)
+        drawn = scramble(_array(shard, "draws").astype(np.uint64), sweep) % np.uint64(self.turns)
+        return (drawn == place) & (_array(shard, "counts") > 0)
+
+    def _state(self, turn: int, shard: pa.Table, assigned: np.ndarray) -> pa.Table:
+        """A row with the shard's `classes`, and packets that tell them to the blocks, marking whose `turn` it is."""
+        number, users = shard["task"][0].as_py(), _users(shard)
+        marks = (2 * assigned + self._has_turn(turn, shard)).astype(np.uint16)
+        sent = self.to_blocks.send(number, users.carrying(marks[users.values]))
+        kept = pa.table({"task": [number], "classes": [pack(assigned.astype(np.uint8))]})
+        return pa.concat_tables([sent, kept], promote_options="default")
 
 
 def cluster_words(
-    docs: DataFrame,
-    classes: int = 32,
-    core_words: int = 1_024,
-    max_sweeps: int = 20,
-    block_bytes: int = BLOCK_BYTES,
+    corpus: TokenBlocks, classes: int = 32, tolerance: float = 0.02, max_sweeps: int = 6, turns: int = 2
 ) -> Lexicon:
-    """Count every word of `docs` and give it one of `classes`, `END` and `RARE` included.
+    """Count every word of the training texts and give it one of `classes`, `END` and `RARE` included.
 
-    Words are split at ASCII white space, with A to Z lower-cased. A null text is empty, repeated rows
-    count each time, and ties in frequency go to the word that sorts first. The driver holds only the
-    square table of `core_words`; the vocabulary itself has no bound.
+    Sweeps end when one gains less than `tolerance` nats a token, or after `max_sweeps`. The words of one
+    turn do not see each other's moves, so a sweep can lose, and is then undone. More `turns` to a sweep
+    are steadier, and cost more passes. A word stays where it is if that ties with the best class, other
+    ties go to the lower class, and ties in frequency go by a hash of the word.
     """
     if not FIRST_LEARNED < classes <= MAX_CLASSES:
         raise ValueError(f"classes must be from {FIRST_LEARNED + 1} to {MAX_CLASSES}")
-    texts = docs.select("text")
-    shards = part_count(docs.sparkSession, text_bytes(texts), 2 * block_bytes)
-
-    def lexicon(core: _Core) -> DataFrame:
-        tallies = texts.mapInArrow(
-            partial(_tally_contexts, core, shards, block_bytes), "shard INT, words BINARY, keys BINARY, counts BINARY"
-        )
-        return tallies.groupBy("shard").applyInArrow(
-            _classifier(core), "shard INT, word STRING, count BIGINT, word_class INT"
-        )
-
-    unclassed = lexicon(_Core(pa.array([], pa.large_binary()), np.zeros(0, int), np.zeros((FIRST_LEARNED,) * 2)))
-    commonest = unclassed.orderBy(F.desc("count"), "word").limit(core_words).toArrow()
-    words = Words.split(commonest["word"]).array()
-    bigrams = _core_bigrams(texts, words)
-    assigned = exchange(bigrams, classes, max_sweeps)
-    core = _Core(words, assigned[FIRST_LEARNED:], _affinity(class_bigrams(bigrams, assigned, classes)))
-    return Lexicon(materialize(lexicon(core)), shards, classes, int(bigrams[END].sum()))
-
-
-def exchange(bigrams: np.ndarray, classes: int, max_sweeps: int) -> np.ndarray:
-    """A class for each row of the square `bigrams`, whose first rows are `END` and `RARE` and stay so.
-
-    Each word in turn is taken out of its class and put where the likelihood gains most.
+    spark, count = corpus.stored.sparkSession, corpus.to_shards.receivers
+    exchange = _Exchange(classes, turns, corpus.to_shards, corpus.to_blocks)
+    numbered = corpus.to_shards.grouped(corpus.vocabularies()).applyInArrow(_number_words, _SHARDS)
+    stored = materialize_bucketed(numbered, "task", min(part_count(spark, count, GROUPS_PER_PARTITION), MAX_PARTITIONS))
+    commonest = stored.select(F.explode("commonest")).orderBy(F.desc("col")).limit(classes - FIRST_LEARNED)
+    shards, founders = stored.drop("words", "commonest").groupBy("task"), [word for (word,) in commonest.collect()]
+
+    states, tallies, results, likelihoods = Iteration(), Iteration(), Iteration(), []
+    state = states.store(shards.applyInArrow(lambda shard: exchange.begin(founders, shard), _STATE))
+    for turn in range(max_sweeps * turns + 1):
+        marks = state.where("classes IS NULL").drop("classes")
+        tallied = tallies.store(corpus.answered(marks, ["tokens", "training_tokens"], exchange.tally, _TALLIES))
+        pairs = _class_bigrams(tallied, classes)
+        if turn % turns == 0:
+            likelihoods.append(mutual_information(pairs))
+            if likelihoods[-1] == max(likelihoods):
+                best = results.store(_assignments(state))
+            if len(likelihoods) > max_sweeps or (turn and likelihoods[-1] - likelihoods[-2] < tolerance):
+                break
+        sent = corpus.to_shards.deliver(tallied.where("task IS NOT NULL").drop("pairs"))
+        arrived = shards.cogroup(sent.unionByName(_assignments(state), allowMissingColumns=True).groupBy("task"))
+        state = states.store(arrived.applyInArrow(lambda shard, own: exchange.move(turn, pairs, shard, own), _STATE))
+
+    entries = stored.select("task", "words", "counts").groupBy("task").cogroup(best.groupBy("task"))
+    words = entries.applyInArrow(_entries, "shard BIGINT, word STRING, count BIGINT, word_class INT")
+    return Lexicon(materialize(words), count, classes, int(pairs[END].sum()), tuple(likelihoods))
+
+
+def class_price(classes: int) -> float:
+    """The log likelihood that a class must gain for a word: what one occurrence's two neighbours could tell."""
+    return 2 * math.log(classes)
+
+
+def mutual_information(pairs: np.ndarray) -> float:
+    """Of neighbouring classes. The log likelihood per token differs from it by a constant."""
+    tokens = max(pairs.sum(), 1)
+    return float((_growth(0, pairs).sum() - 2 * _growth(0, pairs.sum(axis=1)).sum()) / tokens + math.log(tokens))
+
+
+def exchange_gains(
+    pairs: np.ndarray, assigned: np.ndarray, left: np.ndarray, right: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """By word and class, the exact change in log likelihood if that word alone moved there.
+
+    `left` and `right` count the other words beside each by their class, and the column `doubled` the times
+    that it follows itself. A word is taken out of its `assigned` class, and then added to each in turn.
     """
-    assigned = np.arange(len(bigrams))
-    assigned[FIRST_LEARNED:] = FIRST_LEARNED + assigned[: len(bigrams) - FIRST_LEARNED] % (classes - FIRST_LEARNED)
-    pairs = class_bigrams(bigrams, assigned, classes)
-    doubled = bigrams.diagonal()
-    others = bigrams - np.diag(doubled)
-    for _ in range(max_sweeps):
-        before = assigned.copy()
-        for word in range(FIRST_LEARNED, len(bigrams)):
-            left, right = (np.bincount(assigned, side, classes) for side in (others[:, word], others[word]))
-            _add_word(pairs, assigned[word], -left, -right, -doubled[word])
-            gains = _gains(pairs, left, right, doubled[word])
-            best = FIRST_LEARNED + gains[FIRST_LEARNED:].argmax()
-            if gains[best] > gains[assigned[word]] + 1e-6:
-                assigned[word] = best
-            _add_word(pairs, assigned[word], left, right, doubled[word])
-        if np.array_equal(assigned, before):
-            break
-    return assigned
-
-
-def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
-    members = np.eye(classes)[assigned]
-    return members.T @ bigrams @ members
-
-
-def _add_word(pairs: np.ndarray, target: int, left: np.ndarray, right: np.ndarray, doubled: float) -> None:
-    pairs[:, target] += left
-    pairs[target] += right
-    pairs[target, target] += doubled
-
-
-def _gains(pairs: np.ndarray, left: np.ndarray, right: np.ndarray, doubled: float) -> np.ndarray:
-    """The exact change in log likelihood from adding a word to each class."""
-    now, as_first, as_second = _n_log_n(np.stack([pairs, pairs + right, pairs + left[:, None]]))
-    inner = _n_log_n(pairs.diagonal() + left + right + doubled) - (as_first + as_second - now).diagonal()
-    sizes = pairs.sum(axis=1) + left
-    growth = _n_log_n(sizes + right.sum() + doubled) - _n_log_n(sizes)
-    return (as_first - now).sum(axis=1) + (as_second - now).sum(axis=0) + inner - 2 * growth
-
-
-def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
-
-
-def _affinity(pairs: np.ndarray) -> np.ndarray:
-    """What one more bigram of two classes adds to the log likelihood: their smoothed mutual information."""
-    expected = np.outer(pairs.sum(axis=1), pairs.sum(axis=0)) / max(pairs.sum(), 1)
-    return np.log((pairs + 0.5) / (expected + 0.5))
-
-
-def _neighbours(words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The value before and after each word's own, with `END` at the edges of a text."""
-    before, after = np.roll(values, 1), np.roll(values, -1)
-    filled = words.counts > 0
-    before[words.bounds[:-1][filled]] = END
-    after[words.bounds[1:][filled] - 1] = END
-    return before, after
-
-
-def _core_bigrams(texts: DataFrame, core_words: pa.Array) -> np.ndarray:
-    """Bigram counts over `END`, all words outside the core as `RARE`, and then the core words."""
-    size = FIRST_LEARNED + len(core_words)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size * size, np.int64)
-        for part in (part for batch in batches for part in slices(batch["text"])):
-            words = Words.split(part, lower=True)
-            places = pc.index_in(words.array(), core_words).fill_null(RARE - FIRST_LEARNED)
-            symbols = places.to_numpy().astype(np.int64) + FIRST_LEARNED
-            chain = np.insert(symbols, words.bounds, END)
-            np.add.at(counts, chain[:-1] * size + chain[1:], 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts[cells]})
-
-    summed = texts.mapInArrow(count, "cell BIGINT, count BIGINT").groupBy("cell").sum("count").toArrow()
+    words, sizes = np.arange(len(assigned)), pairs.sum(axis=1)
+    inner, counts = left + right + doubled, left.sum(axis=1) + doubled[:, 0]
+    gains, within = -2 * _growths(sizes, counts), np.nonzero(inner)
+    gains[within] += _growth(pairs.diagonal()[within[1]], inner[within])
+    staying = _growth(pairs[assigned, assigned] - inner[words, assigned], inner[words, assigned])
+    staying -= 2 * _growth(sizes[assigned] - counts, counts)
+    for table, near, far in ((pairs, left, right), (pairs.T, right, left)):
+        for other, beside in enumerate(near.T):
+            rows = np.flatnonzero((beside > 0) & (assigned != other))
+            added = _growths(table[other], beside[rows])
+            added[:, other] = 0
+            gains[rows] += added
+            staying[rows] += _growth(table[other, assigned[rows]] - beside[rows], beside[rows])
+        # The row of a word's own class has lost that word's bigrams in the other direction.
+        rows = np.flatnonzero(near[words, assigned])
+        gains[rows] += _growth(table[assigned[rows]] - far[rows], near[rows, assigned[rows], None])
+    gains[words, assigned] = staying
+    return gains - staying[:, None]
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """By how much `n log n` grows, in a form that stays precise for huge counts."""
+    return added * np.log(np.maximum(counts + added, 1)) + counts * np.log1p(added / np.maximum(counts, 1))
+
+
+def _growths(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """`_growth` of all `counts` by each of `added`, which takes few different values."""
+    values = np.unique(added, return_counts=True)[0]
+    return _growth(counts, values[:, None]).take(np.searchsorted(values, added), axis=0)
+
+
+def _assignments(state: DataFrame) -> DataFrame:
+    return state.where("classes IS NOT NULL").select("task", "classes")
+
+
+def _class_bigrams(tallied: DataFrame, classes: int) -> np.ndarray:
+    summed = tallied.select(F.posexplode("pairs")).groupBy("pos").sum("col").toArrow()
     cells, counts = (column.to_numpy() for column in summed.columns)
-    return np.bincount(cells, counts, size * size).astype(float).reshape(size, size)
-
-
-def _tally_contexts(
-    core: _Core, shards: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Per shard, how often each word stands between each two classes. A key numbers such a triple."""
-    classes = len(core.affinity)
-    for part in (part for batch in batches for part in slices(batch["text"], block_bytes)):
-        words = Words.split(part, lower=True)
-        vocabulary = Vocabulary.of(words, shards)
-        own = core.classes_of(vocabulary.words).astype(np.int32)[vocabulary.numbers]
-        before, after = _neighbours(words, own)
-        # Core words have their class, so one count is enough for each.
-        contexts = np.where(own == RARE, before * classes + after, 0)
-        keys, counts = np.unique(vocabulary.numbers * classes**2 + contexts, return_counts=True)
-        rows = []
-        for shard, first, stop, text in vocabulary.by_shard():
-            entries = slice(*np.searchsorted(keys, [first * classes**2, stop * classes**2]))
-            gaps = np.diff(keys[entries], prepend=first * classes**2)
-            rows.append((np.int32(shard), text, pack(gaps), pack(counts[entries])))
-        if rows:
-            yield pa.record_batch([pa.array(column) for column in zip(*rows)], ["shard", "words", "keys", "counts"])
-
-
-def _classifier(core: _Core) -> Callable[..., Iterator[pa.RecordBatch]]:
-    """The task that merges one shard's tallies, as they stream by, and moves each word to its class."""
-    contexts = len(core.affinity) ** 2
-
-    def classify(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, keys, counts = pa.array([], pa.large_binary()), np.zeros(0, np.int64), np.zeros(0)
-        for batch in batches:
-            sent = Words.split(batch["words"])
-            merged = pa.concat_arrays([words, sent.array()]).dictionary_encode()
-            numbers = merged.indices.to_numpy()[len(words) :].astype(np.int64)
-            packets = zip(sent.bounds.tolist(), batch["keys"].to_pylist())
-            local = np.concatenate([first * contexts + np.cumsum(unpack(gaps)) for first, gaps in packets])
-            added = np.concatenate([counts, *map(unpack, batch["counts"].to_pylist())])
-            keys = np.concatenate([keys, numbers[local // contexts] * contexts + local % contexts])
-            keys, entry = np.unique(keys, return_inverse=True)
-            words, counts = merged.dictionary, np.bincount(entry, added)
-        fixed = core.classes_of(words)
-        moved = _best_moves(core.affinity, len(words), keys, counts)
-        yield pa.record_batch(
-            {
-                "shard": pa.repeat(key[0], len(words)),
-                "word": pc.binary_slice(words, 0, -1).cast(pa.binary()).view(pa.string()),
-                "count": np.bincount(keys // contexts, counts).astype(np.int64),
-                "word_class": np.where(fixed == RARE, moved, fixed).astype(np.int32),
-            }
-        )
-
-    return classify
-
-
-def _best_moves(affinity: np.ndarray, words: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each word, the class in which its bigrams are likeliest, given the sorted `keys` of its contexts."""
-    classes = len(affinity)
-    best = np.empty(words, np.int64)
-    for first in range(0, words, _MOVES_AT_ONCE):
-        size = min(_MOVES_AT_ONCE, words - first)
-        entries = slice(*np.searchsorted(keys, [first * classes**2, (first + size) * classes**2]))
-        word, before, after = np.unravel_index(keys[entries] - first * classes**2, (size, classes, classes))
-        left, right = (
-            np.bincount(word * classes + side, counts[entries], size * classes).reshape(size, classes)
-            for side in (before, after)
-        )
-        gains = left @ affinity + right @ affinity.T
-        gains[:, RARE] += np.where(left.sum(axis=1) > 1, _LEAST_GAIN, np.inf)
-        best[first : first + size] = RARE + gains[:, RARE:].round(9).argmax(axis=1)
-    return best
+    return np.bincount(cells, counts, classes**2).astype(float).reshape(classes, classes)
+
+
+def _number_words(packets: pa.Table) -> pa.Table:
+    """A shard's distinct words with their counts, and its `users`: each block's words by their numbers here."""
+    release_memory()
+    spellings, counts = receive(packets, 2)
+    encoded = spelled(spellings.values).dictionary_encode()
+    numbers = encoded.indices.to_numpy()
+    arrays = {
+        "words": flat_bytes(encoded.dictionary)[0],
+        "counts": np.bincount(numbers, counts.values).astype(np.int64),
+        "draws": scramble(Words.split(encoded.dictionary).hashes()).astype(np.uint32),
+    }
+    row = {name: pack(values) for name, values in arrays.items()} | {"users": [*map(pack, counts.carrying(numbers))]}
+    top = np.lexsort((arrays["draws"], arrays["counts"]))[-MAX_CLASSES:]
+    commonest = np.column_stack([arrays["counts"][top], arrays["draws"][top]]).tolist()
+    return pa.Table.from_pylist([{"task": packets["task"][0].as_py(), "commonest": commonest} | row])
+
+
+def _entries(shard: pa.Table, state: pa.Table) -> pa.Table:
+    words, counts = spelled(_array(shard, "words")), _array(shard, "counts")
+    entries = {
+        "shard": pa.repeat(shard["task"][0], len(words)),
+        "word": pc.binary_slice(words, 0, -1).cast(pa.binary()).view(pa.string()),
+        "count": counts,
+        "word_class": _array(state, "classes").astype(np.int32),
+    }
+    return pa.table(entries).filter(counts > 0)
+
+
+def _array(row: pa.Table, name: str) -> np.ndarray:
+    return unpack(row[name][0].as_py())
+
+
+def _users(shard: pa.Table) -> Post:
+    return Post(*map(unpack, shard["users"][0].as_py()))

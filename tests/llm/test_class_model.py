@@ -1,74 +1,106 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from carestrata.llm import class_model, word_classes
-from carestrata.llm.word_classes import END, FIRST_LEARNED, RARE
+from carestrata.llm.token_blocks import TokenBlocks
+from carestrata.llm.word_classes import END, RARE
 from tests.helpers import assert_same_rows, tuples
 from tests.llm import brute_force
-from tests.llm.corpus import documents, odd_rows, words_of
+from tests.llm.corpus import documents, huge_text, odd_rows, words_of
 
 
 def sentences(seed):
     """A made-up language in which a determiner, a noun and a verb always follow each other."""
     rng = random.Random(seed)
-    return " ".join(f"{kind}{int(12 * rng.random() ** 2)}" for _ in range(20) for kind in "dnv")
+    return " ".join(f"{kind}{int(900 * rng.random() ** 4)}" for _ in range(100) for kind in "dnv")
 
 
-TRAINING = [(n, sentences(n)) for n in range(100)] + [(100, None), (101, "Once")]
+TRAINING = [(n, sentences(n)) for n in range(600)] + [(600, None), (601, "Once"), (602, "tied equal tied equal")]
 
 
 @pytest.fixture(scope="module")
 def lexicon(spark):
-    return word_classes.cluster_words(documents(spark, TRAINING), classes=5, core_words=18, block_bytes=2_000)
+    return word_classes.cluster_words(TokenBlocks.of(documents(spark, TRAINING)), classes=8, tolerance=1e-4)
 
 
-def test_exchange_finds_the_parts_of_speech_beyond_the_core_too(lexicon):
+def plain_model(training, word_class):
+    """The log10 probability of a text under class trigrams, from the training texts and their words' classes alone."""
+    counts = Counter(word for text in training for word in words_of(text, True))
+    unseen = 1 + sum(count == 1 for count in counts.values())
+    sizes, sequels = Counter({RARE: unseen}), defaultdict(Counter)
+
+    def trigrams(text):
+        tags = [END, END, *(word_class.get(word, RARE) for word in words_of(text, True)), END]
+        return zip(tags, tags[1:], tags[2:])
+
+    for *history, own in (trigram for text in training for trigram in trigrams(text)):
+        sizes[own] += 1
+        for length in range(3):
+            sequels[tuple(history[length:])][own] += 1
+
+    def transition(history, own):
+        seen = sequels[history]
+        if not history:
+            return (seen[own] + (own in (END, RARE))) / (seen.total() + 2)
+        variety = max(len(seen), 1)
+        return (seen[own] + variety * transition(history[1:], own)) / (seen.total() + variety)
+
+    def emission(word):
+        return (counts[word] or unseen / (len(counts) + 2)) / sizes[word_class.get(word, RARE)]
+
+    def score(text):
+        transitions = (transition(trigram[:2], trigram[2]) for trigram in trigrams(text))
+        return sum(map(math.log10, [*transitions, *map(emission, words_of(text, True))]))
+
+    return score
+
+
+def test_exchange_finds_the_parts_of_speech_of_thousands_of_words(lexicon):
     words = lexicon.words.collect()
     assert {row.word: row["count"] for row in words} == Counter(w for _, t in TRAINING for w in words_of(t, True))
-    kinds = {(row.word[0], row.word_class) for row in words if row.word != "once"}
-    assert sorted(word_class for _, word_class in kinds) == [2, 3, 4]
+    placed = [row for row in words if row["count"] > 4]
+    kinds = {(row.word_class, row.word[0]) for row in placed}
+    assert len(placed) > 2_600 and len(kinds) == len(dict(kinds))
+    assert lexicon.likelihoods[0] < math.log(3) < lexicon.likelihoods[-1]
 
 
-def test_no_single_move_improves_the_likelihood():
-    chain = np.random.default_rng(7).integers(0, 14, 400)
-    bigrams = np.zeros((14, 14))
-    np.add.at(bigrams, (chain, np.roll(chain, -1)), 1)
+def test_classes_do_not_depend_on_blocks_shards_or_relays(spark):
+    docs = documents(spark, TRAINING[:30] + TRAINING[-3:])
+    splits = (TokenBlocks.of(docs.coalesce(1), shards=1), TokenBlocks.of(docs, block_bytes=4_000, fan_out=5))
+    whole, split = (word_classes.cluster_words(corpus, classes=6, max_sweeps=1) for corpus in splits)
+    assert splits[1].to_blocks.hops > 1 and whole.likelihoods == split.likelihoods
+    assert tuples(whole.words.drop("shard")) == tuples(split.words.drop("shard"))
 
-    def likelihood(assigned):
-        pairs = word_classes.class_bigrams(bigrams, assigned, 5)
-        return sum(n * math.log(n) for n in pairs.flat if n) - 2 * sum(n * math.log(n) for n in pairs.sum(1) if n)
 
-    assigned = word_classes.exchange(bigrams, 5, max_sweeps=50)
-    for word in range(FIRST_LEARNED, 14):
-        for other in range(FIRST_LEARNED, 5):
-            assert likelihood(np.where(np.arange(14) == word, other, assigned)) <= likelihood(assigned) + 1e-5
+def test_gains_equal_recounting_the_corpus_after_each_move():
+    rng = np.random.default_rng(7)
+    chain, assigned = rng.integers(0, 14, 400), rng.integers(0, 4, 14)
+    bigrams = np.zeros((14, 14))
+    np.add.at(bigrams, (chain, np.roll(chain, -1)), 1)
 
+    def likelihood(classes):
+        pairs, sizes = Counter(zip(classes[chain], classes[np.roll(chain, -1)])), Counter(classes[chain])
+        return sum(n * math.log(n) for n in pairs.values()) - 2 * sum(n * math.log(n) for n in sizes.values())
 
-def test_scores_follow_the_model_and_prefer_its_grammar(spark, lexicon):
-    transitions = class_model.fit_transitions(class_model.tag(documents(spark, TRAINING), lexicon), 5)
-    assert (10**transitions).sum(axis=-1) == pytest.approx(np.ones((5, 5)))
+    members, others = np.eye(5)[assigned], bigrams - np.diag(bigrams.diagonal())
+    neighbours = (others.T @ members, others @ members, bigrams.diagonal()[:, None])
+    gains = word_classes.exchange_gains(members.T @ bigrams @ members, assigned, *neighbours)
+    moved = [[likelihood(np.where(np.arange(14) == word, to, assigned)) for to in range(5)] for word in range(14)]
+    assert gains == pytest.approx(np.array(moved) - likelihood(assigned), abs=1e-9)
 
-    known = {row.word: (row["count"], row.word_class) for row in lexicon.words.collect()}
-    unseen = 1 + sum(count == 1 for count, _ in known.values())
-    one_unseen = (unseen / (len(known) + 2), RARE)
-    sizes = Counter({RARE: unseen, END: 1})
-    for count, word_class in known.values():
-        sizes[word_class] += count
 
-    def expected(text):
-        total, history = 0.0, (END, END)
-        for count, own in [*(known.get(word, one_unseen) for word in words_of(text, True)), (1, END)]:
-            total += transitions[(*history, own)] + math.log10(count / sizes[own])
-            history = (history[1], own)
-        return total
+def test_scores_equal_a_plain_model_and_prefer_its_grammar(spark, lexicon):
+    transitions = class_model.fit_transitions(class_model.tag(documents(spark, TRAINING), lexicon), 8)
+    assert (10**transitions).sum(axis=-1) == pytest.approx(np.ones((8, 8)))
+    expected = plain_model([text for _, text in TRAINING], dict(tuples(lexicon.words, "word", "word_class")))
 
     fluent = sentences("new")
-    texts = [fluent, " ".join(reversed(fluent.split())), "gibberish " * 60, "D0 unheard v1", "", "n3"]
+    texts = [fluent, " ".join(reversed(fluent.split())), "gibberish " * 300, "D0 unheard v1", "", "n3", "tied equal"]
     tagged = class_model.tag(documents(spark, enumerate(texts), clashing=True), lexicon)
     scores = [score for _, score in tuples(class_model.score(tagged, transitions), "doc_id", "score")]
     assert scores == pytest.approx(list(map(expected, texts)))
@@ -77,8 +109,9 @@ def test_scores_follow_the_model_and_prefer_its_grammar(spark, lexicon):
 
 @pytest.mark.parametrize("below", [1005, -100], ids=["some_training", "no_training"])
 def test_counts_equal_brute_force(spark, below):
-    rows = TRAINING[:5] + odd_rows()
-    scored = class_model.score_corpus(documents(spark, rows, clashing=True), F.col("doc_id") < below).collect()
+    rows = [*TRAINING[:5], *odd_rows(), (9, huge_text())]
+    docs = documents(spark, rows, clashing=True)
+    scored = class_model.score_corpus(docs, F.col("doc_id") < below, max_sweeps=1).collect()
     training = [text for doc_id, text in rows if doc_id is not None and doc_id < below]
     expected = brute_force.unigram_scores([text for _, text in rows], training)
     found = [(row.doc_id, row.n_tokens, row.n_known, row.train_tokens, row.unigram_score) for row in scored]

@@ -1,12 +1,14 @@
 import random
 
+import pyarrow.compute as pc
 import pytest
 
 from carestrata.llm import substring_dedup
 from carestrata.llm.blocks import Blocks
+from carestrata.llm.routing import receive
 from tests.helpers import sort_key, tuples
 from tests.llm import brute_force
-from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.llm.corpus import documents, huge_text, odd_rows, prose, words_of
 
 
 def passage_rows():
@@ -16,11 +18,14 @@ def passage_rows():
         yield doc_id, "\n".join([prose(doc_id, rng.randint(0, 30)), *rng.choices(passages, k=2), prose(-doc_id, 3)])
 
 
-@pytest.mark.parametrize("counters_per_byte", [1.5, 0.0001], ids=["wide_sketch", "saturated_sketch"])
-def test_result_equals_brute_force(spark, counters_per_byte):
-    rows = sorted([*passage_rows(), *odd_rows()], key=lambda row: (row[0] is None, row[0]))
+@pytest.mark.parametrize(
+    "options", [{}, {"counters_per_byte": 0.0001}, {"fan_out": 3}], ids=["wide_sketch", "saturated_sketch", "relayed"]
+)
+def test_result_equals_brute_force(spark, options):
+    huge = (70, f"{huge_text()} {huge_text()[:9_000]}")
+    rows = sorted([*passage_rows(), *odd_rows(), huge], key=lambda row: (row[0] is None, row[0]))
     docs = documents(spark, rows, clashing=True)
-    cut = substring_dedup.remove_repeated_passages(docs, counters_per_byte=counters_per_byte).collect()
+    cut = substring_dedup.remove_repeated_passages(docs, **options).collect()
     expected = [
         (doc_id, len(words_of(text)), len(words_of(text)) - len(kept), kept)
         for (doc_id, text), kept in zip(rows, brute_force.kept_words(text for _, text in rows))
@@ -45,15 +50,16 @@ def test_what_stays_keeps_its_white_space(spark):
 def test_the_sketch_spares_most_unique_windows(spark):
     blocks = Blocks(documents(spark, [(number, prose(number, 119)) for number in range(100)]))
     shape = substring_dedup.SketchShape(depth=2, stripes=4, stripe_width=25_000)
-    packets = substring_dedup.candidate_windows(blocks, shape, 20).collect()
-    assert sum(len(packet.digests) // 16 for packet in packets) < 0.03 * 100 * 100
+    digests, *_ = receive(substring_dedup.candidate_windows(blocks, shape, 20).toArrow(), 4)
+    assert len(digests.values) // 16 < 0.03 * 100 * 100
 
 
 def test_a_passage_in_every_document_is_sent_once_a_block(spark):
     blocks = Blocks(documents(spark, [(number, prose("everywhere", 20)) for number in range(3_000)]))
-    packets = substring_dedup.candidate_windows(blocks, substring_dedup.SketchShape(2, 4, 1_000), 20).collect()
-    assert sum(len(packet.digests) // 16 for packet in packets) == blocks.count
-    assert len({packet.shard for packet in packets if packet.settled}) == blocks.count
+    packets = substring_dedup.candidate_windows(blocks, substring_dedup.SketchShape(2, 4, 1_000), 20).toArrow()
+    shards = [receive(packets.filter(pc.field("task") == shard), 4) for shard in range(blocks.count)]
+    assert sum(len(digests.values) // 16 for digests, *_ in shards) == blocks.count
+    assert all(len(settled.addresses) == 1 for *_, settled in shards)
 
 
 @pytest.mark.parametrize("row", [(7, prose("heap", 30)), (None, None)], ids=["repeated_row", "null_rows"])
