@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.sampling import balanced_sample
+from carestrata.llm.sampling import RAREST_SHARE, balanced_sample
 from carestrata.llm.words import flat_bytes, per_text, ranges
+from carestrata.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -63,7 +64,6 @@ class ByteNetwork:
 def train(
     docs: DataFrame,
     max_documents: int = 8_000,
-    excerpt_bytes: int = 1_024,
     widths: Sequence[int] = (2, 3, 4),
     filters_per_width: int = 16,
     window_bytes: int = 64,
@@ -72,17 +72,14 @@ def train(
 ) -> ByteNetwork:
     """Fit a network to the `text` and `lang` of a bounded sample of `docs`, by Adam.
 
-    The sample is one excerpt, from a hashed place, of each of at most `max_documents` documents,
-    balanced over languages. Rows with a null language or no letter teach nothing; without any other
-    row, the network knows no language.
+    The sample is `max_documents` documents, or all if they are fewer, balanced over languages. They give
+    the windows for about `steps` batches: each at least one, spread over its whole text. Rows with a null
+    language or no letter teach nothing, and repeated rows count each time. Without any other row, as in an
+    empty table, the network knows no language.
     """
-    usable = docs.where(F.col("text").rlike(r"\p{L}"))
-    spare = F.greatest(F.octet_length("text") - excerpt_bytes, F.lit(0))
-    begin = (F.pmod(F.xxhash64("text"), spare + 1) + 1).cast("int")
-    excerpts = usable.select(
-        F.col("lang").cast("string"), F.substring(F.col("text").cast("binary"), begin, excerpt_bytes).alias("excerpt")
-    )
-    sample = balanced_sample(excerpts, "lang", "excerpt", max_documents).toArrow()
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    usable = lettered.selectExpr("string(lang) AS lang", "xxhash64(text) AS key", "text")
+    sample = balanced_sample(materialize(usable.drop("text")), "lang", "key", max_documents).toArrow()
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
 
     random = np.random.default_rng(seed)
@@ -97,7 +94,9 @@ def train(
         bias=np.zeros(len(languages)),
     )
     if len(languages) > 1:
-        _descend(network, in_reach, *flat_bytes(sample["excerpt"]), labels, steps, random)
+        sources, places = _plan_windows(labels, sample["share"].to_numpy(), steps * _BATCH_WINDOWS, random)
+        excerpts = _cut_windows(usable, sample["key"].take(sources), places, window_bytes + max(widths) - 1)
+        _descend(network, in_reach, *flat_bytes(excerpts), labels[sources], random)
     return network
 
 
@@ -105,7 +104,8 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """`docs` with the likeliest language of each whole `text` as `lang_pred`, and its probability as `score`.
 
     A null text, or one without a letter, is `und` with score 0, as is every text if the network knows
-    no language. Ties go to the language that sorts first. No other column affects a prediction.
+    no language. Ties go to the language that sorts first. No other column affects a prediction, so
+    repeated rows get the same one. An empty table gives no rows, and columns of the two names are replaced.
     """
     lettered = F.when(F.col("text").rlike(r"\p{L}") & F.lit(bool(network.languages)), F.col("text"))
     guess = per_text(partial(_predict, network), "lang_pred STRING, score DOUBLE")(lettered)
@@ -130,23 +130,40 @@ def gradients(network: ByteNetwork, windows: np.ndarray, labels: np.ndarray) ->
     return [by_kernel, by_filter.sum(axis=0), pooled.T @ errors, errors.sum(axis=0)]
 
 
+def _plan_windows(
+    labels: np.ndarray, shares: np.ndarray, wanted: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sampled document of each training window, and the window's place in its text, from 0 to 1."""
+    # A language weighs by the root of its share of the corpus, and a stray label by no more than its rows.
+    sampled = np.bincount(labels)[labels] / len(labels)
+    weights = np.sqrt(shares) / np.maximum(sampled, np.sqrt(RAREST_SHARE))
+    counts = np.maximum(np.rint(wanted * weights / weights.sum()), 1).astype(np.int64)
+    sources = np.repeat(np.arange(len(labels)), counts)
+    return sources, (ranges(np.zeros_like(counts), counts) + random.random(len(sources))) / counts[sources]
+
+
+def _cut_windows(docs: DataFrame, keys: pa.Array, places: np.ndarray, size: int) -> pa.Array:
+    """`size` bytes at each place of the text with that key. They are cut by the executors, so no text is collected."""
+    plan = docs.sparkSession.createDataFrame(pa.table({"key": keys, "place": places, "window": np.arange(len(keys))}))
+    begin = F.floor(F.col("place") * (F.greatest(F.octet_length("text") - size, F.lit(0)) + 1)).cast("int") + 1
+    texts = docs.select("key", "text").join(F.broadcast(plan), "key", "left_semi").dropDuplicates(["key"])
+    excerpt = F.substring(F.col("text").cast("binary"), begin, size).alias("excerpt")
+    return texts.join(F.broadcast(plan), "key").select("window", excerpt).toArrow().sort_by("window")["excerpt"]
+
+
 def _descend(
     network: ByteNetwork,
     in_reach: np.ndarray,
     data: np.ndarray,
     offsets: np.ndarray,
     labels: np.ndarray,
-    steps: int,
     random: np.random.Generator,
 ) -> None:
     parameters = [network.kernels, network.filter_bias, network.weights, network.bias]
     means, squares = ([np.zeros(values.shape) for values in parameters] for _ in range(2))
-    # Rare languages are drawn more often, but a stray label on one document must not weigh as a language.
-    chances = np.bincount(labels)[labels] ** -0.5
-    batches = random.choice(len(labels), (steps, _BATCH_WINDOWS), p=chances / chances.sum())
-    for step, batch in enumerate(batches, 1):
-        first, last = offsets[batch], offsets[batch + 1]
-        begins = random.integers(first, np.maximum(first, last - network.window_bytes), endpoint=True)
+    steps = -(-len(labels) // _BATCH_WINDOWS)
+    for step, batch in enumerate(np.array_split(random.permutation(len(labels)), steps), 1):
+        begins, last = offsets[batch], offsets[batch + 1]
         # Some windows are cut short, as those of very short texts are.
         ends = np.minimum(last, begins + random.integers(4, 4 * network.window_bytes + 1, len(batch)))
         slopes = gradients(network, network.windows(data, begins, ends), labels[batch])

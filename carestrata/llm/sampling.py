@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LABELS = 1_024
+from carestrata.operators.joins import lookup_join
+from carestrata.sources.scratch import materialize
+
+# A label is favoured for its rarity only down to this share, so that many stray labels cannot fill a sample.
+RAREST_SHARE = 0.01
 
 
 def balanced_sample(rows: DataFrame, label: str, key: str, limit: int) -> DataFrame:
-    """At most `limit` rows, about equally many for each label; a label with fewer keeps all it has.
+    """`limit` of the labelled rows, or all if they are fewer, about equally many for each label.
 
-    Rows are drawn and ordered by a hash of `key`, so the sample does not depend on partitioning.
-    Rows without a label are not drawn, nor are those beyond the `MAX_LABELS` commonest labels.
+    A label with fewer rows keeps all it has, and the others share the places that it leaves. Each row gets
+    its label's `share` of all rows, or `RAREST_SHARE` if that is more. Rows are drawn and ordered by a hash
+    of `key`, so the sample does not depend on partitioning.
     """
     labelled = rows.where(F.col(label).isNotNull())
-    sizes = labelled.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_LABELS).collect()
-    if not sizes:
-        return labelled.limit(0)
-    rates = {name: min(1.0, limit / len(sizes) / size) for name, size in sizes}
-    rate = F.create_map(*(F.lit(part) for entry in rates.items() for part in entry))[F.col(label)]
-    draw = F.pmod(F.xxhash64(key), F.lit(2**52)) / 2**52 / rate
-    return labelled.where(draw < 1).orderBy(draw, *rows.columns).limit(limit)
+    sizes = materialize(labelled.groupBy(label).count())
+    total = sizes.agg(F.sum("count")).first()[0] or 1
+    shares = sizes.select(label, F.greatest(F.col("count") / total, F.lit(RAREST_SHARE)).alias("share"))
+    draw = F.pmod(F.xxhash64(key), F.lit(2**52)) * F.col("share")
+    # Stored first, so that the tasks' shortlists are merged by an executor and not collected.
+    drawn = materialize(lookup_join(labelled, shares, [label]).orderBy(draw, *rows.columns).limit(limit))
+    return drawn.orderBy(draw, *rows.columns).select(*rows.columns, "share")

@@ -1,3 +1,4 @@
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from carestrata.llm import language_id
 from carestrata.llm.sampling import balanced_sample
 from tests.helpers import tuples
-from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
+from tests.llm.corpus import SYLLABLES, documents, huge_text, odd_rows, prose
 
 
 def labelled(seeds, words=60):
@@ -58,8 +59,48 @@ def test_gradients_match_finite_differences(network):
         assert loss(moved) - loss(start) == pytest.approx((slope * nudge).sum(), rel=1e-3)
 
 
-def test_the_sample_is_bounded_balanced_and_repeatable(spark):
-    rows = spark.range(5_000).selectExpr("id", "IF(id < 20, 'rare', 'common') AS label")
+def test_predictions_equal_a_plain_loop_network(spark, network):
+    def plain(text):
+        data, total = text.encode().lower(), np.zeros(len(network.languages))
+        for begin in range(0, len(data), network.window_bytes):
+            strongest = np.full(len(network.filter_bias), -np.inf)
+            for place in range(begin, begin + network.window_bytes):
+                under = [*data[place : place + len(network.kernels)], *[256] * len(network.kernels)]
+                strongest = np.maximum(strongest, sum(table[byte] for table, byte in zip(network.kernels, under)))
+            odds = np.exp(np.maximum(strongest + network.filter_bias, 0) @ network.weights + network.bias)
+            total += odds / odds.sum() * min(len(data) - begin, network.window_bytes) / len(data)
+        return network.languages[total.argmax()], pytest.approx(total.max(), abs=1e-6)
+
+    texts = ["A", f"{prose(1, 30)} {prose(2, 40, 'de').upper()}", prose(3, 25, "el"), "x" * 64, "x" * 65]
+    found = language_id.identify(documents(spark, enumerate(texts)).coalesce(1), network)
+    assert tuples(found, "doc_id", "lang_pred", "score") == [(n, *plain(text)) for n, text in enumerate(texts)]
+
+
+def test_tied_languages_go_to_the_first_and_huge_texts_are_read(spark, network):
+    undecided = replace(network, weights=0 * network.weights, bias=0 * network.bias)
+    docs = documents(spark, [(1, huge_text())] * 2)
+    assert tuples(language_id.identify(docs, undecided), "lang_pred", "score") == [("de", pytest.approx(1 / 3))] * 2
+    assert tuples(language_id.identify(docs, network), "lang_pred") == [("en",)] * 2
+
+
+def test_training_sees_every_part_of_a_long_text(spark):
+    both = f"{prose(1, 20_000, 'de')} {prose(2, 20_000, 'el')}"
+    trained = language_id.train(documents(spark, [(1, both, "two"), (2, prose(3, 20_000), "one")]), steps=100)
+    found = language_id.identify(documents(spark, labelled([9])), trained)
+    assert tuples(found, "lang", "lang_pred") == [("de", "two"), ("el", "two"), ("en", "one")]
+
+
+def test_many_stray_labels_do_not_crowd_out_the_languages(spark):
+    strays = [(n, text, f"stray{n}{lang}") for n, text, lang in labelled(range(9_000, 9_400), words=12)]
+    trained = language_id.train(documents(spark, labelled(range(9_000), words=12) + strays), steps=200)
+    found = language_id.identify(documents(spark, labelled(range(20_000, 20_100))), trained)
+    assert len(trained.languages) == 1_203 and found.where("lang_pred = lang").count() > 0.99 * 300
+
+
+def test_the_sample_is_full_balanced_and_repeatable(spark):
+    rows = spark.range(5_000).selectExpr("id", "IF(id < 20, 'rare', IF(id < 1000, 'fewer', 'common')) AS label")
     sample = tuples(balanced_sample(rows, "label", "id", 200))
-    assert sum(label == "rare" for _, label in sample) == 20 and 80 < len(sample) <= 200
+    sizes = Counter(label for _, label, _ in sample)
+    assert len(sample) == 200 and sizes["rare"] == 20 and 70 < sizes["fewer"] < 110
     assert tuples(balanced_sample(rows.repartition(3), "label", "id", 200)) == sample
+    assert balanced_sample(rows, "label", "id", 5_000).count() == 5_000
