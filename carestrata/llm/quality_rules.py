@@ -7,7 +7,9 @@ here is built-in Spark functions, and texts are read once and never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm import robust_covariance
@@ -31,8 +33,9 @@ def judge_documents(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     false_alarm_rate: float = 1e-5,
-    min_group_size: int = 30,
+    prior_documents: float = 30,
     support: float = 0.6,
+    measures: Mapping[str, float] = MEASURES,
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `lang`, `source`, its `text_statistics`, and a verdict.
 
@@ -41,29 +44,34 @@ def judge_documents(
     `distance`. The others are kept unless normal data would lie that far out with a probability below
     `false_alarm_rate`.
 
-    A null language or source is a value like any other. Sources with under `min_group_size` documents
-    in a language are too small for a covariance, and share one fit for that language. Ids play no part:
-    repeated rows count each time and get the same verdict. Other columns are ignored.
+    Every language and source gets a fit of its own, of the `measures`. A few documents cannot show a
+    covariance, so each fit leans on that of the whole language as if on further documents: `prior_documents`
+    of them at first, and fewer by a factor of e for each time that it has that many of its own.
+
+    A null language or source is a value like any other, and texts of any length are measured whole. Ids play
+    no part: repeated rows count each time, and documents that tie share their weight in a fit and get the
+    same verdict. Other columns are ignored, and an empty table gives no rows.
     """
     counted = docs.select("doc_id", "lang", "source", F.inline(F.array(text_statistics("text"))))
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     counted = materialize(counted.withColumn("base_failed", (F.col("n_words") < max(min_words, 1)) | too_repetitive))
 
-    grouped = _with_groups(counted.where("NOT base_failed"), min_group_size)
     # On this grid, sums of products are exact, so a fit does not depend on the order of its rows.
-    point = F.array(*(F.expr(f"rint({measure} * 1024) / 1024") for measure in MEASURES))
-    measured = materialize(grouped.withColumn("point", point))
-    fits = robust_covariance.fit(measured.select("group", "point"), list(MEASURES.values()), support)
+    point = F.array(*(F.expr(f"rint({measure} * 1024) / 1024") for measure in measures))
+    keys = {"language": _key("lang"), "group": _key("lang", "source"), "point": point}
+    measured, floors = materialize(counted.where("NOT base_failed").withColumns(keys)), list(measures.values())
+    languages = robust_covariance.fit(measured.selectExpr("language AS group", "point"), floors, support)
+    lent = F.lit(prior_documents) * F.exp(-F.count("*") / max(prior_documents, 1))
+    borrowers = measured.groupBy("language", "group").agg(lent.alias("points"))
+    priors = lookup_join(borrowers, languages.withColumnRenamed("group", "language"), ["language"])
+    fits = robust_covariance.fit(measured.select("group", "point"), floors, support, priors=priors)
     judged = lookup_join(measured, fits, ["group"], "left").select(
-        *counted.columns, F.sqrt(robust_covariance.squared_distance(len(MEASURES))).alias("distance")
+        *counted.columns, F.sqrt(robust_covariance.squared_distance(len(measures))).alias("distance")
     )
-    limit = robust_covariance.chi_squared_quantile(1 - false_alarm_rate, len(MEASURES)) ** 0.5
+    limit = robust_covariance.chi_squared_quantile(1 - false_alarm_rate, len(measures)) ** 0.5
     everything = judged.unionByName(counted.where("base_failed"), allowMissingColumns=True)
     return everything.withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
 
 
-def _with_groups(rows: DataFrame, min_group_size: int) -> DataFrame:
-    keyed = rows.withColumn("group", F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"}))
-    large = materialize(keyed.groupBy("group").count().where(F.col("count") >= min_group_size))
-    own_or_shared = F.when(F.col("count").isNotNull(), F.col("group")).otherwise(F.to_json(F.struct("lang")))
-    return lookup_join(keyed, large, ["group"], "left").withColumn("group", own_or_shared).drop("count")
+def _key(*columns: str) -> Column:
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -23,7 +23,12 @@ _REWEIGHT_SHARE = 0.975
 
 
 def fit(
-    points: DataFrame, floors: Sequence[float], support: float = 0.6, tolerance: float = 0.01, max_steps: int = 30
+    points: DataFrame,
+    floors: Sequence[float],
+    support: float = 0.6,
+    tolerance: float = 0.01,
+    max_steps: int = 30,
+    priors: DataFrame | None = None,
 ) -> DataFrame:
     """One row `(group, fit)` per non-null `group` of `points`, whose `point` is an array of doubles.
 
@@ -34,13 +39,16 @@ def fit(
     Two starts are concentrated on `support` of each group, until no log determinant falls by
     `tolerance`: the classical estimate, and a ball of the floors around the mean. The better one is
     then refitted on all points that it finds regular, and is consistent for normal data.
+
+    `priors` may give a `group` another `fit` to lean on. It counts as `points` further points in every
+    estimate, so it steadies a small group and fades in a large one.
     """
     moments = _Moments(floors)
-    classical = points.groupBy("group").agg(*moments.sums())
-    starts = classical.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
-    fits = materialize(_by_group(moments.fitted(starts, scale="start")))
+    borrowed = None if priors is None else materialize(moments.implied_by(priors))
+    classical = moments.added_up(points.groupBy("group").agg(*moments.sums()), borrowed, ["group"])
+    fits = materialize(_by_group(moments.fitted(_for_both_starts(classical), scale="start")))
     for step in range(max_steps):
-        refitted = _concentrate(points, fits, moments, support)
+        refitted = _concentrate(points, fits, moments, support, borrowed)
         moving = F.bool_or(F.col("before") - F.col("fit.log_det") > tolerance).alias("moving")
         fits, groups = materialize_counting(_by_group(refitted, moving), "moving", [True])
         if step and not groups[True]:
@@ -49,7 +57,7 @@ def fit(
     best = fits.select("group", F.array_min("fits.fit").alias("fit"))
     limit = chi_squared_quantile(_REWEIGHT_SHARE, moments.size)
     regular = lookup_join(points, best, ["group"]).where(squared_distance(moments.size) <= limit)
-    sums = regular.groupBy("group").agg(*moments.sums())
+    sums = moments.added_up(regular.groupBy("group").agg(*moments.sums()), borrowed, ["group"])
     return materialize(moments.fitted(sums, f"{_consistency(_REWEIGHT_SHARE, moments.size)}D").select("group", "fit"))
 
 
@@ -85,8 +93,19 @@ class _Moments:
     def sums(self) -> list[Column]:
         return [F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items()]
 
-    def weighted_totals(self) -> list[Column]:
-        return [F.expr(f"sum(weight * {name}) AS {name}") for name in self.terms]
+    def added_up(self, sums: DataFrame, more: DataFrame | None, keys: Sequence[str], *extra: Column) -> DataFrame:
+        both = sums if more is None else sums.unionByName(more, allowMissingColumns=True)
+        return both.groupBy(*keys).agg(*extra, *(F.sum(name).alias(name) for name in self.terms))
+
+    def implied_by(self, priors: DataFrame) -> DataFrame:
+        """The sums of as many `points` as would give each `fit` as their final one."""
+        means = {"n": "1D"} | {f"s{row}": f"fit.centre[{row}]" for row in range(self.size)}
+        for row, column in self.cells:
+            terms = (f"fit.factor[{_cell(row, at)}] * fit.factor[{_cell(column, at)}]" for at in range(column + 1))
+            spread = f"{' + '.join(terms)} - {self.floors[row] ** 2 * (row == column)}D"
+            product = f"fit.centre[{row}] * fit.centre[{column}]"
+            means[f"s{row}_{column}"] = f"({spread}) / {_consistency(_REWEIGHT_SHARE, self.size)}D + {product}"
+        return priors.selectExpr("group", *(f"points * ({mean}) AS {name}" for name, mean in means.items()))
 
     def fitted(self, sums: DataFrame, scale: str) -> DataFrame:
         """`sums` with the `fit` whose covariance is theirs times the SQL expression `scale`, plus the floors."""
@@ -107,7 +126,9 @@ class _Moments:
         )
 
 
-def _concentrate(points: DataFrame, fits: DataFrame, moments: _Moments, support: float) -> DataFrame:
+def _concentrate(
+    points: DataFrame, fits: DataFrame, moments: _Moments, support: float, borrowed: DataFrame | None
+) -> DataFrame:
     """Each start refitted on its nearest points. The band at the border counts in part, so ties share."""
     tried = lookup_join(points, fits.select("group", "fits"), ["group"]).select("group", "point", F.inline("fits"))
     band = F.floor(F.log1p(squared_distance(moments.size)) * _BANDS_PER_LOG_UNIT)
@@ -119,10 +140,16 @@ def _concentrate(points: DataFrame, fits: DataFrame, moments: _Moments, support:
     wanted = F.greatest(size * support, (size + moments.size + 1) / 2)
     room = (wanted - F.sum("n").over(outwards)) / F.col("n") + 1
     inner = bands.withColumn("weight", F.least(room, F.lit(1.0))).where("weight > 0")
-    sums = inner.groupBy("group", "start").agg(F.max("before").alias("before"), *moments.weighted_totals())
+    weighted = inner.selectExpr("group", "start", "before", *(f"weight * {name} AS {name}" for name in moments.terms))
+    borrowed = None if borrowed is None else _for_both_starts(borrowed)
+    sums = moments.added_up(weighted, borrowed, ["group", "start"], F.max("before").alias("before"))
     return moments.fitted(sums, f"{_consistency(support, moments.size)}D")
 
 
+def _for_both_starts(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
+
+
 def _by_group(fits: DataFrame, *more: Column) -> DataFrame:
     return fits.groupBy("group").agg(F.collect_list(F.struct("start", "fit")).alias("fits"), *more)
 

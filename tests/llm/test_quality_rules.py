@@ -1,11 +1,13 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from carestrata.llm import quality_rules, robust_covariance
 from carestrata.sources.tables import literal_rows
-from tests.helpers import sort_key
+from tests.helpers import sort_key, tuples
 from tests.llm import brute_force
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, huge_text, odd_rows, prose
 
 
 def marked_up(seed):
@@ -22,6 +24,7 @@ def corpus():
         *((n, marked_up(n) if n == 150 else prose(n, lang="de"), "de", f"tiny{n}") for n in range(150, 190)),
         (500, f"{run} {prose(5, 40)} {run} end {run}"),
         (501, f"{run} {prose(6, 38)} {run}"),
+        (502, huge_text()),
         *odd_rows(),
     ]
 
@@ -45,6 +48,48 @@ def test_outliers_are_judged_within_their_group(judged):
     assert rejected & set(range(190)) == {*range(25), 150}
 
 
+def exhaustive_distances(points, floors):
+    """From the 9 of 12 points with the least determinant, tried in all ways, refitted on the points near them."""
+
+    def fitted(chosen, scale):
+        return chosen.mean(axis=0), scale * np.cov(chosen.T, bias=True) + np.diag(np.square(floors))
+
+    def squared(centre, covariance):
+        return np.einsum("ni,ij,nj->n", points - centre, np.linalg.inv(covariance), points - centre)
+
+    # In five dimensions: the consistency factors for 60% and 97.5% of normal data, and the quantile of the latter.
+    subsets = (fitted(np.array(chosen), 1.6996) for chosen in combinations(points, 9))
+    tightest = min(subsets, key=lambda fit: np.linalg.det(fit[1]))
+    return np.sqrt(squared(*fitted(points[squared(*tightest) <= 12.8325], 1.05553)))
+
+
+def test_distances_and_verdicts_equal_an_exhaustive_search(spark):
+    groups = {
+        "clean": [prose(n, 60 + 9 * n) for n in range(12)],
+        "marked up": [marked_up(n) if n < 3 else prose(n, 90 + n) for n in range(12)],
+        "glued": [prose(n, 400).replace("n ", "n").replace("e ", "e") if n < 2 else prose(n, 200) for n in range(12)],
+    }
+    rows = [(n, text, "en", source) for source, texts in groups.items() for n, text in enumerate(texts)]
+    verdicts = quality_rules.judge_documents(documents(spark, rows), prior_documents=0)
+    found = tuples(verdicts, "doc_id", "source", "distance", "kept")
+    for source, texts in groups.items():
+        words, characters, symbols, _, _ = np.array(list(map(brute_force.statistics, texts))).T
+        measures = [np.log(words), np.log(characters / words), np.sqrt(symbols / characters), 0 * words, 0 * words]
+        expected = exhaustive_distances(np.rint(np.transpose(measures) * 1024) / 1024, [0.5, 0.05, 0.03, 0.2, 0.2])
+        own = [row[2:] for row in found if row[1] == source]
+        assert own == [(pytest.approx(d, 1e-4), d**2 < 30.856) for d in expected]
+    assert sum(not kept for *_, kept in found) == 5
+
+
+def test_a_prior_fades_smoothly_as_a_group_grows(spark):
+    sizes = (1, 29, 30, 31, 3_000)
+    rows = [(size, [1.0]) for size in sizes for _ in range(size)]
+    points = literal_rows(spark, rows, "group INT, point ARRAY<DOUBLE>")
+    lent = ("struct(array(0D) AS centre, array(1D) AS factor) AS fit", "30D AS points")
+    fits = robust_covariance.fit(points, [1.0], priors=points.select("group").distinct().selectExpr("*", *lent))
+    assert tuples(fits, "group", fits["fit.centre"][0]) == [(size, pytest.approx(size / (size + 30))) for size in sizes]
+
+
 def test_the_fit_ignores_a_third_of_outliers(spark, large_data):
     random = np.random.default_rng(6)
     covariance = np.array([[4.0, 1.8], [1.8, 1.0]])
