@@ -1,22 +1,21 @@
-"""Finding benchmark passages in documents by Wu-Manber search. The documents are never shuffled."""
+"""Finding benchmark passages in documents by Wu-Manber search. No document is ever copied."""
 
 from __future__ import annotations
 
-import math
-import string
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.words import ASCII_NON_ALPHANUMERIC, Words, covered_spans, flat_bytes, per_text
+from carestrata.llm.words import ASCII_NON_ALPHANUMERIC, Words, covered_spans, offsets_of, per_text, ranges
 from carestrata.llm.wu_manber import Searcher
+from carestrata.operators.joins import matching, not_matching, union_all
+from carestrata.operators.ordering import with_rank
 from carestrata.sources.scratch import materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _FOUND = "n_words BIGINT, spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>, items ARRAY<STRING>"
 
 
@@ -25,7 +24,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 13,
     min_hit_percent: int = 5,
-    pattern_bytes: int = 32 * 2**20,
+    pattern_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """`docs` with what each holds of the `benchmark` items `(item_id, text)`.
 
@@ -37,22 +36,22 @@ def find_contamination(
     - `item_ids`, the distinct items that occur, as sorted strings;
     - `contaminated`, whether some words, and at least `min_hit_percent` of them, are hit.
 
-    Null and blank texts have no words, as documents or as items. Each row is judged alone, whatever its
-    id. An item with a null id hits words but is not listed, and an empty benchmark hits nothing.
+    Null and blank texts have no words, as documents or as items, and texts of any length are searched whole.
+    Each row is judged alone, whatever its id, and an empty table gives no rows. An item with a null id hits
+    words but is not listed, and an empty benchmark hits nothing.
 
-    About `pattern_bytes` of windows are broadcast at a time. A larger benchmark takes several passes.
+    The items' texts are broadcast, at most `pattern_bytes` and one item at a time, and their windows are
+    only offsets into them. A larger benchmark takes several scans, of which just the hits are stored.
     """
-    windows = materialize(benchmark_windows(benchmark, window_words))
-    size = windows.agg(F.sum(F.octet_length(F.concat_ws("", "pattern", "item_id")))).first()[0] or 1
-    passes = math.ceil(size / pattern_bytes)
-    rows = docs.select(F.struct("*").alias("row"))
-    for number in range(passes):
-        share = windows.where(F.pmod(F.xxhash64("pattern", "item_id"), F.lit(passes)) == number)
-        search = _Search(docs.sparkSession.sparkContext.broadcast(share.toArrow()))
-        found = per_text(search, _FOUND)("row.text")
-        if number:
-            rows, found = materialize(rows), _combined(F.col("found"), found)
-        rows = rows.withColumn("found", found)
+    items = benchmark.selectExpr("string(item_id) AS item_id", "text").where("text <> ''").distinct()
+    size = F.octet_length(F.concat_ws("", "item_id", "text"))
+    items = materialize(items.withColumns({"size": size, "digest": F.md5("text")}))
+    if (items.agg(F.sum("size")).first()[0] or 0) <= pattern_bytes:
+        found = per_text(_Search(items, window_words), _FOUND)("text")
+        rows = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    else:
+        placed = with_rank(items, [], ["digest", "item_id"], "start", weight="size")
+        rows = _in_passes(docs, materialize(placed.selectExpr("*", f"start DIV {pattern_bytes} AS pass")), window_words)
     spans = F.sort_array("found.spans")
     n_hit = _covered_words(spans)
     added = {
@@ -75,27 +74,52 @@ def drop_contaminated(
     return marked.where("NOT contaminated").select("doc.*")
 
 
-def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The distinct `(pattern, item_id)`. A pattern has a space at each end, to match only whole words."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    items = benchmark.select(
-        F.col("item_id").cast("string"), F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
-    )
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    phrases = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window_words), " "))
-    windows = items.where(F.size("words") > 0).select("item_id", F.explode(phrases).alias("phrase"))
-    return windows.select(F.concat(F.lit(" "), "phrase", F.lit(" ")).alias("pattern"), "item_id").distinct()
+def _in_passes(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    """Each `row` with what all passes `found`. Hits are kept by a digest of the text, and only rows with some move."""
+    rows, hits = docs.select(F.struct("*").alias("row"), F.md5("text").alias("digest")), []
+    for number in range(items.agg(F.max("pass")).first()[0] + 1):
+        search = _Search(items.where(F.col("pass") == number), window_words)
+        # A one-row generator, so that the filter does not search the text a second time.
+        searched = rows.select("digest", F.explode(F.array(per_text(search, _FOUND)("row.text"))).alias("own"))
+        hits.append(materialize(searched.where("size(own.spans) > 0").dropDuplicates(["digest"])))
+        search.shared.destroy()
+    lists = (F.array_distinct(F.flatten(F.collect_list(f"own.{name}"))).alias(name) for name in ("spans", "items"))
+    merged = F.struct(F.max("own.n_words").alias("n_words"), *lists).alias("found")
+    found = materialize(union_all(hits).groupBy("digest").agg(merged))
+    nothing = per_text(_Search(items.limit(0), window_words), _FOUND)("row.text")
+    clean = not_matching(rows, found.select("digest"), ["digest"]).withColumn("found", nothing)
+    return clean.unionByName(matching(rows, found, ["digest"]))
+
+
+def _search_tables(items: pa.Table, window_words: int) -> tuple[Searcher, np.ndarray, pa.Array]:
+    """The searcher for the distinct windows, their numbers of words, and the ids of the items that have each."""
+    words = Words.split(items["text"], ASCII_NON_ALPHANUMERIC, lower=True)
+    widths = np.minimum(words.counts, window_words)
+    first = ranges(words.bounds[:-1], words.counts - widths + (widths > 0))
+    owners = words.owners_of(first)
+    digests = np.fromiter(map(xxhash.xxh3_128_digest, words.phrases(first, first + widths[owners])), "S16")
+    _, distinct, pattern = np.unique(digests, return_index=True, return_inverse=True)
+
+    named = items["item_id"].is_valid().to_numpy()[owners]
+    patterns, holders = np.divmod(np.unique((pattern * len(items) + owners)[named]), max(len(items), 1))
+    ids = items["item_id"].take(holders).combine_chunks()
+    items_of_pattern = pa.ListArray.from_arrays(offsets_of(np.bincount(patterns, minlength=len(distinct))), ids)
+    first, widths = first[distinct], widths[owners[distinct]]
+    # A pattern has a space at each end, so that it matches only whole words.
+    return Searcher(words.line, words.starts[first] - 1, words.starts[first + widths]), widths, items_of_pattern
 
 
 class _Search:
-    """Searches slices of texts for broadcast windows. A task builds its tables once."""
+    """Searches slices of texts for broadcast items. A worker builds the tables once, and keeps them with those."""
 
-    def __init__(self, windows: Broadcast):
-        self.windows = windows
-        self.built = None
+    def __init__(self, items: DataFrame, window_words: int):
+        self.shared = items.sparkSession.sparkContext.broadcast({"items": items.select("item_id", "text").toArrow()})
+        self.window_words = window_words
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        searcher, widths, items_of_pattern = self.built = self.built or self._build()
+        if "tables" not in (held := self.shared.value):
+            held["tables"] = _search_tables(held["items"], self.window_words)
+        searcher, widths, items_of_pattern = held["tables"]
         words = Words.split(texts, ASCII_NON_ALPHANUMERIC, lower=True)
         offsets, patterns = searcher.find(words.line)
         first = np.searchsorted(words.starts, offsets)
@@ -113,20 +137,6 @@ class _Search:
         ]
         return pa.StructArray.from_arrays(columns, ["n_words", "spans", "items"])
 
-    def _build(self) -> tuple[Searcher, np.ndarray, pa.Array]:
-        windows = self.windows.value.group_by("pattern", use_threads=False).aggregate([("item_id", "distinct")])
-        data, offsets = flat_bytes(windows["pattern"])
-        widths = pc.count_substring(windows["pattern"], " ").to_numpy() - 1
-        return Searcher(data.tobytes(), offsets), widths, windows["item_id_distinct"].combine_chunks()
-
-
-def _combined(earlier: Column, found: Column) -> Column:
-    return F.struct(
-        found["n_words"].alias("n_words"),
-        F.concat(earlier["spans"], found["spans"]).alias("spans"),
-        F.array_union(earlier["items"], found["items"]).alias("items"),
-    )
-
 
 def _covered_words(sorted_spans: Column) -> Column:
     def add(so_far: Column, span: Column) -> Column:

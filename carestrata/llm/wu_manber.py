@@ -23,13 +23,12 @@ class Matches(NamedTuple):
 
 
 class Searcher:
-    """Finds all occurrences of the non-empty patterns `data[offsets[i]:offsets[i + 1]]`."""
+    """Finds all occurrences of the non-empty patterns `data[begins[i]:ends[i]]`, which may overlap."""
 
-    def __init__(self, data: bytes, offsets: np.ndarray):
-        self._data, self._offsets = data, offsets
-        classes = np.digitize(np.diff(offsets), _LENGTH_CLASSES)
-        loads = eight_bytes_at(data)
-        self._tables = [_Tables(loads, offsets, np.flatnonzero(classes == own)) for own in np.unique(classes)]
+    def __init__(self, data: bytes, begins: np.ndarray, ends: np.ndarray):
+        self._data, self._begins, self._ends = data, begins, ends
+        classes, loads = np.digitize(ends - begins, _LENGTH_CLASSES), eight_bytes_at(data)
+        self._tables = [_Tables(loads, begins, ends, np.flatnonzero(classes == own)) for own in np.unique(classes)]
 
     def find(self, text: bytes) -> Matches:
         """Every occurrence in `text`, overlapping ones included, in no particular order."""
@@ -37,7 +36,7 @@ class Searcher:
         none = np.zeros(0, np.int64)
         tests = [Matches(none, none), *(tables.candidates(loads, len(text)) for tables in self._tables)]
         offsets, patterns = map(np.concatenate, zip(*tests))
-        spans = zip(offsets.tolist(), self._offsets[patterns].tolist(), self._offsets[patterns + 1].tolist())
+        spans = zip(offsets.tolist(), self._begins[patterns].tolist(), self._ends[patterns].tolist())
         equal = np.array([text.startswith(self._data[begin:end], at) for at, begin, end in spans], bool)
         return Matches(offsets[equal], patterns[equal])
 
@@ -45,9 +44,9 @@ class Searcher:
 class _Tables:
     """The shift table and the buckets for the first `reach` bytes of some patterns."""
 
-    def __init__(self, loads: np.ndarray, offsets: np.ndarray, patterns: np.ndarray):
-        begins = offsets[patterns]
-        self.reach = min(int(np.diff(offsets)[patterns].min()), _MAX_REACH)
+    def __init__(self, loads: np.ndarray, begins: np.ndarray, ends: np.ndarray, patterns: np.ndarray):
+        begins = begins[patterns]
+        self.reach = min(int((ends[patterns] - begins).min()), _MAX_REACH)
         self.block = min(8, (self.reach + 1) // 2)
         self.last_block = self.reach - self.block
         blocks = len(patterns) * (self.last_block + 1)

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,9 +8,10 @@ from carestrata.llm import decontamination
 from carestrata.llm.words import offsets_of
 from carestrata.llm.wu_manber import Searcher
 from carestrata.sources.tables import literal_rows
+from tests import helpers
 from tests.helpers import tuples
 from tests.llm import brute_force
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, huge_text, odd_rows, prose
 
 # Benchmark items made up for the test.
 QUESTION = prose("question", 40)
@@ -35,12 +37,13 @@ def benchmark(spark, items=ITEMS):
 def test_search_finds_every_occurrence(unit, repeats, cuts):
     text = (unit * repeats).encode()
     patterns = [text[at : at + size] or b"ba" for at, size in cuts[:6]]
-    searcher = Searcher(b"".join(patterns), offsets_of(np.array(list(map(len, patterns)))))
+    offsets = offsets_of(np.array(list(map(len, patterns))))
+    searcher = Searcher(b"".join(patterns), offsets[:-1], offsets[1:])
     expected = [(at, n) for at in range(len(text)) for n, own in enumerate(patterns) if text.startswith(own, at)]
     assert sorted(zip(*searcher.find(text))) == expected
 
 
-@pytest.mark.parametrize("pattern_bytes", [2**20, 1_500], ids=["one_pass", "several_passes"])
+@pytest.mark.parametrize("pattern_bytes", [2**20, 150], ids=["one_pass", "several_passes"])
 def test_result_equals_brute_force(spark, pattern_bytes):
     words = QUESTION.split()
     texts = [
@@ -50,6 +53,7 @@ def test_result_equals_brute_force(spark, pattern_bytes):
         " ".join(words[:10]),
         " ".join(words[10:20]),
         "x" + " ".join(words[:13]),
+        f"{huge_text()} {QUESTION}",
     ]
     rows = [*enumerate(texts), *odd_rows()]
     docs = documents(spark, rows, clashing=True).coalesce(1)
@@ -61,6 +65,20 @@ def test_result_equals_brute_force(spark, pattern_bytes):
         assert row.contaminated == (bool(hit) and 20 * len(hit) >= n_words)
 
 
+def test_a_large_benchmark_stores_no_document_text(spark, tmp_path, large_data):
+    items = [(n, prose(f"item {n}", 30)) for n in range(2_000)]
+    texts = [f"confidential {prose(n, 40)} {items[7 * n][1] * (n % 2)} {items[-n][1] * (n % 3)}" for n in range(200)]
+    with helpers.settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with helpers.settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            docs = documents(spark, enumerate(texts))
+            marked = decontamination.find_contamination(docs, benchmark(spark, items), pattern_bytes=100_000)
+            found = tuples(marked, "doc_id", "n_words", "n_hit", "item_ids")
+    expected = brute_force.contamination(texts, items)
+    assert found == [(n, words, len(hit), ids) for n, (words, hit, ids) in enumerate(expected)]
+    stored = [pq.read_table(path).to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert "spans" in str(stored) and "confidential" not in str(stored)
+
+
 def test_a_twentieth_of_the_words_is_enough_to_go(spark):
     docs = documents(spark, [(1, "one" + " x" * 19), (2, "one" + " x" * 20), (3, None)], clashing=True)
     kept = decontamination.drop_contaminated(docs, benchmark(spark))
