@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.llm import unicode_classes
 from carestrata.llm.bpe_merges import MergeTable, Ranks, merge_pieces, tokens_by_id
 from carestrata.llm.words import flat_bytes, offsets_of, per_text, release_memory, slices
 
@@ -29,14 +31,23 @@ def read_ranks(path: str) -> Ranks:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
+def split_pattern(spark: SparkSession) -> re.Pattern:
+    """`SPLIT_PATTERN` with its classes spelled out, as they are in `unicode_classes.UNICODE_VERSION`."""
+    letter, number, space = (unicode_classes.members(spark, name) for name in ("L", "N", "White_Space"))
+    runs = f" ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|{runs}")
+
+
 def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """`docs` with the `token_ids` of each whole `text`. `ranks` must hold every single byte.
 
     Each match of `SPLIT_PATTERN` is encoded on its own, and special tokens are ordinary text. Null and
-    empty texts have no tokens. Rows are encoded one by one, so ids and repeats play no part.
+    empty texts have no tokens. Rows are encoded one by one, so ids and repeats play no part, and an
+    empty table gives no rows. A column `token_ids` is replaced, and all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(MergeTable.of(ranks)))
-    token_ids = per_text(lambda texts: _encode(MergeTable(**shared.value), texts), "ARRAY<INT>", _BATCH_BYTES)
+    pattern = split_pattern(docs.sparkSession)
+    token_ids = per_text(lambda texts: _encode(MergeTable(**shared.value), pattern, texts), "ARRAY<INT>", _BATCH_BYTES)
     return docs.withColumn("token_ids", token_ids("text"))
 
 
@@ -57,15 +68,20 @@ def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """`encode` and then `decode` in one pass, so that the ids cross between Python and Spark only once.
 
     Returns `doc_id`, `token_ids`, `decoded`, and `packed_ids`: the ids as little-endian unsigned 32-bit
-    integers, the form in which training jobs map them into memory.
+    integers, the form in which training jobs map them into memory. Other columns are dropped.
+
+    Every row comes back, repeated ones and those with a null id too. Texts of any length are encoded whole.
+    A null or empty text has no ids and decodes to no bytes. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(MergeTable.of(ranks)))
+    pattern = split_pattern(docs.sparkSession)
 
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = MergeTable(**shared.value)
         for batch in batches:
             doc_ids = batch["doc_id"]
-            for ids in (ids for texts in slices(batch["text"], _BATCH_BYTES) for ids in _few(_encode(table, texts))):
+            encoded = (_encode(table, pattern, texts) for texts in slices(batch["text"], _BATCH_BYTES))
+            for ids in chain.from_iterable(map(_few, encoded)):
                 packed = pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids], pa.binary())
                 columns = {"token_ids": ids, "decoded": _decode(table.tokens, ids), "packed_ids": packed}
                 yield pa.record_batch({"doc_id": doc_ids[: len(ids)]} | columns)
@@ -92,13 +108,13 @@ def independent_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers), np.searchsorted(edges, offsets)
 
 
-def _encode(table: MergeTable, texts: pa.Array) -> pa.Array:
+def _encode(table: MergeTable, pattern: re.Pattern, texts: pa.Array) -> pa.Array:
     parts, first_runs = zip(*map(independent_runs, slices(texts)))
     runs = _distinct(pa.concat_arrays(parts))
     edges = offsets_of(list(map(len, parts))).tolist()
     del parts
 
-    pieces_of_run = pa.concat_arrays(list(map(_pre_tokens, slices(runs.dictionary, 2**16))))
+    pieces_of_run = pa.concat_arrays([_pre_tokens(pattern, part) for part in slices(runs.dictionary, 2**16)])
     pieces = _distinct(pieces_of_run.flatten())
     ids_of_piece = merge_pieces(table, pieces.dictionary)
     release_memory()
@@ -115,8 +131,8 @@ def _distinct(values: pa.Array) -> pa.DictionaryArray:
     return encoded
 
 
-def _pre_tokens(runs: pa.Array) -> pa.Array:
-    split = regex.compile(SPLIT_PATTERN).findall
+def _pre_tokens(pattern: re.Pattern, runs: pa.Array) -> pa.Array:
+    split = pattern.findall
     return pa.array([split(run.decode(errors="replace")) for run in runs.to_numpy(False)], pa.list_(pa.string()))
 
 

@@ -49,7 +49,9 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def multilingual_ranks(tokenizer_dir: str | None = None) -> byte_bpe.Ranks:
     """The vocabulary `RANK_FILE` in `tokenizer_dir`, by default the folder that `TOKENIZER_DIR` names."""
-    return byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {RANK_FILE}.")
+    return byte_bpe.read_ranks(os.path.join(folder, RANK_FILE))
 
 
 def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from carestrata.llm import byte_bpe, queries
 from carestrata.llm.bpe_merges import MergeTable, RankQueue, merge_pieces
 from carestrata.sources.tables import literal_rows
+from tests.helpers import sort_key, tuples
 from tests.llm.corpus import documents, odd_rows
 
 BYTES = {bytes([code]): code for code in range(256)}
@@ -38,6 +40,33 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks):
         assert (row.token_ids, row.decoded) == (encode(row.text or ""), (row.text or "").encode())
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(spark):
+    # With these merges, the ids show whether a character joins a letter, a digit, a sign or white space before it.
+    joins = [bytes([before, first]) for before in b"a1!\t" for first in range(256)]
+    ranks = BYTES | {pair: 256 + place for place, pair in enumerate(joins)}
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    split, whole = byte_bpe.split_pattern(spark).findall, library(ranks).encode_ordinary
+    for first in range(0, len(characters), 4_096):
+        text = "".join(f"a{own} 1{own} !{own} \t{own}\t" for own in characters[first : first + 4_096])
+        unused = "z" if first else "\uffff"
+        same = library(ranks, f"[^{unused}]+").encode_ordinary(unused.join(split(text))) == whole(text)
+        assert same, f"They differ from {characters[first]!a} on"
+
+
+def test_the_round_trip_returns_every_odd_row(spark, ranks):
+    rows = [*odd_rows(), (1, "a\ua7ce's")]
+    found = byte_bpe.round_trip(documents(spark, rows, clashing=True), ranks)
+    encoded = ((n, library(ranks).encode_ordinary(text or ""), (text or "").encode()) for n, text in rows)
+    expected = [(n, ids, data, np.array(ids, "<u4").tobytes()) for n, ids, data in encoded]
+    assert tuples(found) == sorted(expected, key=sort_key)
+
+
+def test_a_missing_vocabulary_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(RuntimeError, match="Set TOKENIZER_DIR"):
+        queries.multilingual_ranks()
+
+
 def test_a_batch_of_megabytes_of_distinct_words_equals_the_library(spark, ranks):
     rng = random.Random(5)
     texts = ["".join(rng.choices("etaoinshré ", k=size)) for size in (700_000, 0, 9, 700_000, 0, 900_000, 3)]
