@@ -1,31 +1,45 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate and tokenize.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All
-but the last return the columns that they were given, and an empty table passes through every one.
+but the last return the columns that they were given, whatever their names. Every stage reads texts of any
+length whole, and an empty table passes through.
 """
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata import __version__
 from carestrata.llm import decontamination, quality_ranking, queries, simhash, substring_dedup
-from carestrata.sources.scratch import scratch_path
+from carestrata.sources.scratch import scratch_path, temporary_tables
 from carestrata.sources.warehouse import Warehouse
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a ranker trained on `labels` rejects. Only texts count, and a null text is empty."""
+    """Drop what a ranker trained on `labels` rejects.
+
+    Only texts count, and a null text is empty. Repeated rows share their fate, and rows that tie at the cut stay.
+    """
     return quality_ranking.keep_good(docs, queries.training_labels(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each SimHash group. Rows without an id stay."""
+    """Keep one row, with the smallest id, of each SimHash group.
+
+    Repeated rows are one group, and so are all null and blank texts. Rows without an id stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out 20-word passages seen earlier, and update `n_chars`. Every row stays, even if emptied."""
+    """Cut out 20-word passages seen earlier, and update `n_chars`.
+
+    Every row stays, even if emptied, and a null text stays null. Of repeated rows, one keeps its text.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
     cut = substring_dedup.remove_repeated_passages(rows, window_words=20)
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
@@ -36,12 +50,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth or more of their words in `benchmark` passages. Blank ones stay."""
+    """Drop documents with a twentieth or more of their words in `benchmark` passages.
+
+    Each row is judged alone, so repeated rows share their fate. Null and blank texts stay.
+    """
     return decontamination.drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests of them and of their decoding. A null text has no tokens."""
+    """Each row's token ids, with digests of them and of their decoding.
+
+    A null text has no tokens, and repeated rows come back each time. Of the other columns, only `doc_id` is kept.
+    """
     return queries.tokenized(docs, queries.multilingual_ranks())
 
 
@@ -58,10 +78,25 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply `STAGES` to the table `documents`. Each result is written as Parquet and read back.
 
     The results go to scratch space, or to the shared folder `work_dir` if that is given. A second run
-    with the same `work_dir` resumes after the last stage that finished.
+    with the same `work_dir` resumes after the last stage that finished, provided that the input files, the
+    vocabulary and the stages are still the same. Otherwise it starts afresh.
     """
     results = Warehouse(spark, work_dir or scratch_path(spark, "stages"))
+    recipe = _recipe(spark, sf_dir) if work_dir else "once"
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = results.read(name) if results.has(name) else results.replace(name, stage(spark, docs, sf_dir))
+        earlier = results.history(name)
+        if not (earlier and (earlier[-1].tag or "").startswith(f"{recipe}.")):
+            with temporary_tables(spark):
+                results.replace(name, stage(spark, docs, sf_dir), f"{recipe}.{len(earlier)}")
+        docs = results.read(name)
     return docs
+
+
+def _recipe(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of all that the results depend on. Input files count by their path, size and time of change."""
+    parts = [__version__, queries.multilingual_ranks(), *((name, inspect.getsource(stage)) for name, stage in STAGES)]
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS stamp"
+    for table in ("documents", "labels", "benchmark"):
+        parts += queries.read(spark, sf_dir, table).selectExpr(stamp).distinct().agg(F.bit_xor("stamp")).first()
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:20]
