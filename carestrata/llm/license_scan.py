@@ -56,8 +56,7 @@ def scan_licenses(
     """
     vocabulary = template_vocabulary(templates)
     index = LicenseIndex.of(templates, vocabulary, inverse_frequencies(docs, templates, vocabulary))
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    found = per_text(lambda texts: shared.value.search(texts, min_score), _FOUND)("text")
+    found = per_text(partial(index.search, min_score=min_score), _FOUND)("text")
     return docs.withColumns(
         {
             "n_words": found["n_words"],

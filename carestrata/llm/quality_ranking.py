@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.sampling import balanced_sample
 from carestrata.llm.words import Words, flat_bytes, per_text, scramble
-from carestrata.operators.joins import lookup_join
 from carestrata.sources.scratch import materialize
 
 KEEP_FROM = 0.3
+ROUNDS = 8
 
 # Each kind of byte whose share of a text is a feature.
 _BYTE_KINDS = (
@@ -79,9 +79,11 @@ def classify(
     """`(doc_id, strength, score, predicted)` for every row of `docs`; `predicted` is 1 to keep it.
 
     `labels` has `doc_id` and a `quality` of 0 or 1. The ranker is fitted on at most `max_labelled`
-    documents, while the quantile is over all; `choose_cut` explains `reject_share`.
+    documents. The weakest `reject_share` of all documents is then rejected. By default that is the share of
+    quality 0 among all labelled ones, so give it if the labels are no fair sample of `docs`.
 
-    Only the text decides a score, so equal texts tie, and null counts as empty. Labels that are null,
+    Only the whole text decides a score, however long it is, so equal texts and repeated rows tie, and null
+    counts as empty. Other columns are ignored, and an empty table gives no rows. Labels that are null,
     name no document or contradict each other are ignored. Unless both qualities occur, nothing can be
     learned and all documents are kept.
     """
@@ -98,7 +100,7 @@ def keep_good(
     return docs.where(cut.score(ranker.strength("text")) >= KEEP_FROM)
 
 
-def preferences_from_labels(labels: DataFrame, max_labelled: int = 10_000, rounds: int = 8) -> DataFrame:
+def preferences_from_labels(labels: DataFrame, max_labelled: int = 10_000, rounds: int = ROUNDS) -> DataFrame:
     """`(winner, loser)` pairs of ids. In each round, every sampled document meets one of the other quality."""
     sample = balanced_sample(labels.select("doc_id", "quality"), "quality", "doc_id", max_labelled).toArrow()
     ids, is_good = sample["doc_id"].to_numpy().astype(np.int64), sample["quality"].to_numpy() == 1
@@ -136,28 +138,16 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 100_000
     return Ranker(features.mean(axis=0), weights / spread)
 
 
-def choose_cut(strengths: DataFrame, labels: DataFrame, reject_share: float | None = None) -> Cut:
-    """The exact `reject_share` quantile of `(doc_id, strength)`. Documents that tie at the cut stay.
-
-    Without `reject_share`, the quantile is the one that misjudges the fewest `labels`, one per id.
-    Among equally good ones, that with the widest gap between neighbouring strengths is taken.
-    """
-    levels = (
-        lookup_join(strengths, labels, ["doc_id"], "left")
-        .groupBy("strength")
-        .agg(F.count("*").alias("size"), F.expr("count_if(quality = 1) - count_if(quality = 0) AS merit"))
-        .toArrow()
-        .sort_by("strength")
-    )
+def choose_cut(strengths: DataFrame, reject_share: float) -> Cut:
+    """The exact `reject_share` quantile of the column `strength`. Documents that tie at the cut stay."""
+    if not 0 <= reject_share <= 1:
+        raise ValueError("reject_share must be from 0 to 1")
+    levels = strengths.groupBy("strength").count().toArrow().sort_by("strength")
     if not len(levels):
         return Cut(0.0, 0.0)
-    values, sizes, merits = (levels[name].to_numpy() for name in ("strength", "size", "merit"))
-    shares, errors = (np.cumsum(sizes) - sizes) / sizes.sum(), np.cumsum(merits) - merits
-    gaps = np.diff(values, prepend=values[0] - 2)
-    if reject_share is None:
-        first_kept = np.lexsort((-gaps, errors))[0]
-    else:
-        first_kept = np.searchsorted(shares, reject_share, side="right") - 1
+    values, sizes = (column.to_numpy() for column in levels.columns)
+    shares, gaps = (np.cumsum(sizes) - sizes) / sizes.sum(), np.diff(values, prepend=values[0] - 2)
+    first_kept = np.searchsorted(shares, reject_share, side="right") - 1
     return Cut(float(shares[first_kept]), float(values[first_kept] - gaps[first_kept] / 2))
 
 
@@ -191,9 +181,11 @@ def _train(
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .drop("highest")
     )
-    ranker = fit_ranker(docs, preferences_from_labels(agreed, max_labelled))
+    ranker = fit_ranker(docs, preferences_from_labels(agreed, max_labelled), max_pairs=max_labelled * ROUNDS)
     strengths = materialize(docs.select("doc_id", ranker.strength("text").alias("strength")))
-    return ranker, strengths, choose_cut(strengths, agreed, reject_share)
+    if reject_share is None:
+        reject_share = agreed.agg(F.avg(1 - F.col("quality"))).first()[0] or 0.0
+    return ranker, strengths, choose_cut(strengths, reject_share)
 
 
 def _minimise_loss(differences: np.ndarray, ridge: float) -> np.ndarray:

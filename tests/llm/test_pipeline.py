@@ -1,11 +1,16 @@
+import operator
+import shutil
+import zlib
+
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from carestrata.llm import queries
+from carestrata.llm import quality_ranking, queries
 from carestrata.sources.scratch import materialize
-from tests.helpers import tuples
-from tests.llm.corpus import documents, export, odd_rows, prose
+from tests.helpers import sort_key, tuples
+from tests.llm import brute_force
+from tests.llm.corpus import CLASHING, documents, export, huge_text, odd_rows, prose, words_of
 from tests.llm.test_byte_bpe import library
 from tests.stops import stopped_at
 
@@ -20,13 +25,17 @@ PLANTED = {
     63: f"{PASSAGE}\n{prose(63)}",
     64: f"{prose(64)} {QUESTION}",
 }
+ODD = [*(CLEAN | JUNK).items(), *(row for row in odd_rows() if row[1] != prose("same id"))]
+ODD += [(3_000, huge_text()), (3_001, QUESTION), (3_001, QUESTION)]
 
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     path, texts = tmp_path_factory.mktemp("corpus"), CLEAN | JUNK | PLANTED
     export(path, "documents", texts.items(), doc_id=pa.int64(), text=pa.string())
-    export(path, "labels", [(n, int(n in CLEAN)) for n in range(55)], doc_id=pa.int64(), quality=pa.int32())
+    # The labels are a fair sample: 8 of 26 are bad, as 20 of the 65 documents are.
+    good, bad = ([n for n in ids if zlib.crc32(str(n).encode()) % queries.CLASSIFIER_FOLDS] for ids in (CLEAN, JUNK))
+    export(path, "labels", [(n, int(n in CLEAN)) for n in good[:18] + bad[:8]], doc_id=pa.int64(), quality=pa.int32())
     export(path, "benchmark", [(1, QUESTION)], item_id=pa.int64(), text=pa.string())
     return str(path)
 
@@ -42,12 +51,58 @@ def test_a_resumed_run_applies_every_stage_and_leaves_clean_documents_alone(spar
     assert found == CLEAN | {62: PLANTED[62], 63: prose(63)}
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_stages_take_odd_and_empty_input(spark, folder, name, stage):
-    docs = materialize(documents(spark, odd_rows(), clashing=True))
-    result = stage(spark, docs, folder)
-    assert name == "byte_bpe" or result.dtypes == docs.dtypes
-    assert -5 in [row.doc_id for row in result.collect()]
+def test_changed_input_never_resumes_from_old_results(spark, folder, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[3:4])
+    other = shutil.copytree(folder, tmp_path / "other")
+    for ids in ([7], [8, 9]):
+        export(other, "documents", [(n, "text") for n in ids], doc_id=pa.int64(), text=pa.string())
+        assert tuples(corpus_pipeline.run(spark, str(other), warehouse.root), "doc_id") == [*zip(ids)]
+    export(other, "benchmark", [(1, "text")], item_id=pa.int64(), text=pa.string())
+    assert corpus_pipeline.run(spark, str(other), warehouse.root).isEmpty()
+
+
+def good_rows(spark, folder):
+    labels = queries.training_labels(spark, folder)
+    scored = quality_ranking.classify(documents(spark, enumerate(text for _, text in ODD)), labels)
+    strengths = [strength for _, strength in tuples(scored, "doc_id", "strength")]
+    cut = sorted(strengths)[len(ODD) * labels.where("quality = 0").count() // labels.count()]
+    return [row for row, strength in zip(ODD, strengths) if strength >= cut]
+
+
+def first_rows(spark, folder):
+    prints = {text: brute_force.fingerprint(text) for _, text in ODD}
+    linked = brute_force.components(prints.values(), lambda a, b: (a ^ b).bit_count() <= 4)
+    named = [(n, text) for n, text in ODD if n is not None]
+    firsts = {min(row for row in named if prints[row[1]] in linked[prints[text]]) for _, text in named}
+    return [*firsts, *(row for row in ODD if row[0] is None)]
+
+
+def cut_rows(spark, folder):
+    rows = sorted(ODD, key=lambda row: (row[0] is None, row[0]))
+    kept = brute_force.kept_words(text for _, text in rows)
+    return [(n, text if words == words_of(text) else " ".join(words)) for (n, text), words in zip(rows, kept)]
+
+
+def clean_rows(spark, folder):
+    return [row for row in ODD if row[1] != QUESTION]
+
+
+def token_rows(spark, folder):
+    encode = library(queries.multilingual_ranks()).encode_ordinary
+    return [(n, encode(text or "")) for n, text in ODD]
+
+
+@pytest.mark.parametrize("place", range(5), ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_stages_give_the_stated_rows_for_odd_and_empty_input(spark, folder, place):
+    name, stage = corpus_pipeline.STAGES[place]
+    plain = [good_rows, first_rows, cut_rows, clean_rows, token_rows][place]
+    docs = materialize(documents(spark, ODD, clashing=True))
+    result = materialize(stage(spark, docs, folder))
+    found = tuples(result, "doc_id", "token_ids" if name == "byte_bpe" else "text")
+    expected = sorted(plain(spark, folder), key=sort_key)
+    assert [n for n, _ in found] == [n for n, _ in expected] and all(map(operator.eq, found, expected))
+    if name != "byte_bpe":
+        assert result.dtypes == docs.dtypes and set(tuples(result, *CLASHING)) == {("mine",) * len(CLASHING)}
     assert stage(spark, docs.limit(0), folder).collect() == []
 
 

@@ -1,13 +1,16 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from carestrata.llm import quality_ranking
 from carestrata.sources.tables import literal_rows
 from tests.helpers import tuples
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, huge_text, odd_rows, prose
 
 # Deliberately spoiled text, made up for the test.
 SPOILERS = (lambda text: text.replace(" ", "$$ "), str.upper, lambda text: f"{text[:5]} " * 100)
 ROWS = [(n, SPOILERS[n % 3](prose(n)) if n % 4 == 0 else prose(n)) for n in range(200)]
+KNOWN = [(n, int(n % 4 > 0)) for n in range(100)]
 
 
 def labels(spark, rows):
@@ -15,19 +18,40 @@ def labels(spark, rows):
 
 
 def test_unlabelled_documents_are_sorted_out(spark):
-    known = [(n, int(n % 4 > 0)) for n in range(100)] + [(1, 1), (2, 0), (3, None), (None, 1), (9999, 0)]
-    docs = documents(spark, ROWS + odd_rows(), clashing=True)
+    scored = quality_ranking.classify(documents(spark, ROWS), labels(spark, KNOWN))
+    assert tuples(scored, "doc_id", "predicted") == [(n, int(n % 4 > 0)) for n in range(200)]
+
+
+def test_the_labels_share_is_cut_from_the_sorted_corpus_odd_rows_included(spark):
+    known = [*KNOWN, (1, 1), (2, 0), (3, None), (None, 1), (9999, 0)]
+    junk = [(n, SPOILERS[0](prose(n))) for n in range(300, 500)]
+    docs = documents(spark, [*ROWS, *junk, *odd_rows(), (7_000, huge_text())], clashing=True)
     scored = quality_ranking.classify(docs, labels(spark, known)).collect()
     assert len(scored) == docs.count()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
+    quantile = sorted(row.strength for row in scored)[len(scored) * 25 // 99]
+    assert all(row.predicted == (row.strength >= quantile) for row in scored)
     by_id = {row.doc_id: row for row in scored}
-    assert [by_id[n].predicted for n in range(200)] == [int(n % 4 > 0) for n in range(200)]
     assert by_id[1000].score == by_id[1001].score and by_id[-5].score == by_id[2**62].score
 
     kept = quality_ranking.keep_good(docs, labels(spark, known))
     assert kept.columns == docs.columns and kept.count() == sum(row.predicted for row in scored)
 
 
+def test_the_fit_equals_plain_gradient_descent_on_the_pairs(spark):
+    pairs = [(n, 4 * (n % 9)) for n in range(1, 36) if n % 4] + [(4, 1), (0, 4)]
+    docs, preferences = documents(spark, ROWS[:36]), literal_rows(spark, pairs, "winner BIGINT, loser BIGINT")
+    ranker = quality_ranking.fit_ranker(docs, preferences, ridge=0.1)
+
+    features = quality_ranking.text_features(pa.array([text for _, text in ROWS[:36]]))
+    scaled = (features - features.mean(axis=0)) / np.maximum(features.std(axis=0), 0.02)
+    weights, gaps = np.zeros(scaled.shape[1]), [scaled[winner] - scaled[loser] for winner, loser in pairs]
+    for _ in range(3_000):
+        weights += 0.05 * (sum(gap / (1 + np.exp(gap @ weights)) for gap in gaps) / len(gaps) - 0.1 * weights)
+    found = [strength for _, strength in tuples(docs, "doc_id", ranker.strength("text"))]
+    assert found == pytest.approx(scaled @ weights, abs=1e-3)
+
+
 def test_a_ranking_is_learned_from_preferences_alone(spark):
     docs = documents(spark, [(n, prose(n, 300).replace(" ", "# ", 30 * n)) for n in range(10)])
     pairs = [(0, 2), (2, 4), (4, 6), (6, 8), (0, 8), (2, 6), (77, 0), (None, 1)]
@@ -40,7 +64,7 @@ def test_a_ranking_is_learned_from_preferences_alone(spark):
 def test_the_cut_is_an_exact_quantile_and_ties_stay(spark, share, rejected):
     values = [-3.0, -1.0, 0.0, 0.0, 0.0, 0.0, 1.0, 2.0, 3.0, 4.0]
     strengths = literal_rows(spark, enumerate(values), "doc_id BIGINT, strength DOUBLE")
-    cut = quality_ranking.choose_cut(strengths, labels(spark, []), share)
+    cut = quality_ranking.choose_cut(strengths, share)
     assert sum(value < cut.strength for value in values) == rejected == 10 * cut.quantile
 
 
