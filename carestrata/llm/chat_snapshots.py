@@ -44,7 +44,8 @@ def format_conversations(
 
     Only the order of turn numbers matters. Null numbers come last, and different turns under one
     number are ordered by a hash of their content. Repeated rows count once. A null role is `unknown`,
-    a null text is empty, and a row with a null `conv_id` belongs to no conversation.
+    a null text is empty, and a row with a null `conv_id` belongs to no conversation. Texts of any length
+    are compared and rendered whole. Other columns are ignored, and an empty table gives no rows.
     """
     cleaned = turns.where("conv_id IS NOT NULL").select(
         "conv_id",

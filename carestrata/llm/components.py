@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import lookup_join
-from carestrata.sources.scratch import materialize
+from carestrata.sources.scratch import Iteration
 
 EDGES = "node BIGINT, root BIGINT"
 
@@ -24,11 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges it sees to stars, and then every star's centre is replaced by its smallest neighbour.
     Edges are dealt by their outer end, so the centre of a huge star never gathers them in one task.
     """
+    contracted, pending = Iteration(), Iteration()
     while True:
         local = edges.repartition("node").sortWithinPartitions("node")
-        stars = materialize(local.mapInArrow(_contract, EDGES))
+        stars = contracted.store(local.mapInArrow(_contract, EDGES))
         ends = stars.select(F.explode(F.array("node", "root")).alias("end"), "root")
-        unsettled = materialize(
+        unsettled = pending.store(
             ends.groupBy("end")
             .agg(F.min("root").alias("smallest"), F.max("root").alias("largest"))
             .where("smallest < largest")

@@ -47,7 +47,8 @@ def near_duplicate_groups(
     Documents link if their fingerprints differ in at most `max_distance` bits. `component_id` is the
     smallest id reachable through links, and `group_size` counts the rows there. Null and blank texts
     link like any other. Repeated rows are copies of each other. A row with a null id links too but
-    never names a group, so a group of only such rows has a null `component_id`.
+    never names a group, so a group of only such rows has a null `component_id`. Texts of any length are
+    fingerprinted whole. Other columns are ignored, and an empty table gives no rows.
 
     `bucket_limit` bounds the fingerprints compared with each other at once; it never affects results.
     """

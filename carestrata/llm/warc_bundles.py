@@ -72,7 +72,8 @@ def write_archive(
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads of at least
     `min_revisit_bytes`, the largest `page_id` is a `response` and the others `revisit` it. A null id is
     smallest, and a null URL is written as `about:blank`. Repeated rows give repeated records under one
-    record id. Other columns are ignored, and no pages give an empty index.
+    record id. A page of any length is one record within one frame. Other columns are ignored, and no pages
+    give an empty index.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     records = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))

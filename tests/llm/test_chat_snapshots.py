@@ -31,7 +31,7 @@ def test_maximal_conversations_equal_brute_force(spark, size):
 
 
 def test_odd_turns(spark):
-    long = "word " * 100_000
+    long = "word " * 600_000
     rows = [
         *[(1, 0, "user", "Hi")] * 2,
         (1, None, None, None),

@@ -5,13 +5,14 @@ import struct
 import zlib
 from statistics import mean
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from carestrata.llm import queries
 from tests.helpers import assert_same_rows, tuples
 from tests.llm import brute_force
-from tests.llm.corpus import table, words_of
+from tests.llm.corpus import export, table, words_of
 from tests.llm.test_byte_bpe import library
 
 ALL = [
@@ -48,10 +49,32 @@ def is_held_out(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds == 0
 
 
-def test_warc_round_trip(spark, folder):
-    payloads = [(row["page_id"], (row["html"] or "").encode()) for row in table(folder, "pages")]
-    found = tuples(queries.warc_round_trip(spark, folder), "page_id", "payload_bytes", "payload_digest")
-    assert found == sorted((n, len(data), hashlib.sha1(data).hexdigest()) for n, data in payloads)
+def test_warc_round_trip_with_repeated_pages(spark, folder, tmp_path):
+    given = [(row["page_id"], row["url"], row["html"]) for row in table(folder, "pages")]
+    pages = given + [(n + shift, url, html) for n, url, html in given[::3] for shift in (-10_000, 10_000)]
+    export(tmp_path, "pages", pages, page_id=pa.int64(), url=pa.string(), html=pa.string())
+    payloads = sorted((n, (html or "").encode()) for n, _, html in pages)
+    last, expected = {data: n for n, data in payloads}, []
+    for n, data in payloads:
+        record = ("revisit", last[data]) if len(data) >= 1_000 and n != last[data] else ("response", None)
+        expected.append((n, len(data), hashlib.sha1(data).hexdigest(), *record))
+    assert tuples(queries.warc_round_trip(spark, str(tmp_path)).drop("record_id")) == expected
+
+
+def test_chat_transcripts(spark, folder):
+    expected = {}
+    for row in sorted(table(folder, "conversations"), key=lambda row: (row["conv_id"], row["turn"])):
+        line = f"<|im_start|>{row['role']}\n{row['text']}<|im_end|>\n"
+        expected[row["conv_id"]] = expected.get(row["conv_id"], "") + line
+    assert tuples(queries.chat_transcripts(spark, folder), "conv_id", "text") == list(expected.items())
+
+
+def test_quality_outliers(spark, folder, texts):
+    rows = tuples(queries.quality_outliers(spark, folder))
+    assert [row[:6] for row in rows] == [(n, *brute_force.statistics(text)) for n, text in texts.items()]
+    for _, words, *_, repeated, base_failed, kept, distance in rows:
+        assert base_failed == (words < 20 or 100 * repeated > 30 * words)
+        assert kept == (not base_failed and distance**2 < 30.856)
 
 
 def test_class_model_beats_word_frequencies_on_held_out_texts(spark, folder, texts):

@@ -8,7 +8,7 @@ from carestrata.llm.components import EDGES, connected_components
 from carestrata.sources.tables import literal_rows
 from tests.helpers import sort_key, tuples
 from tests.llm import brute_force
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, huge_text, odd_rows, prose
 
 
 def expected_groups(rows):
@@ -27,7 +27,7 @@ def drifting_copies(count):
 
 
 def test_groups_equal_brute_force(spark):
-    rows = [*drifting_copies(40), *odd_rows()]
+    rows = [*drifting_copies(40), *odd_rows(), (50, huge_text())]
     expected = sorted(expected_groups(rows), key=sort_key)
     assert tuples(simhash.near_duplicate_groups(documents(spark, rows, clashing=True))) == expected
     assert len({print_ for _, print_, component, _ in expected if component == 0}) > 3

@@ -11,14 +11,14 @@ from carestrata.llm import warc_bundles
 from carestrata.llm.seekable_zstd import FrameReader, FrameWriter
 from carestrata.sources.tables import literal_rows
 from tests.helpers import sort_key, tuples
-from tests.llm.corpus import odd_texts, prose, with_clashing
+from tests.llm.corpus import huge_text, odd_texts, prose, with_clashing
 
 # Pages made up for the test; the last tries to forge headers and a record.
 PAGES = [
     *((n, f"https://example.org/{n}", "é" * 500) for n in (1, 7, 3, 3, None)),
     *((n, None, "x" * 999) for n in (10, 11)),
     *[(12, "https://example.org/twice", "y" * 1_000)] * 2,
-    *((100 + n, "https://example.org/ü b", text) for n, text in enumerate(odd_texts())),
+    *((100 + n, "https://example.org/ü b", text) for n, text in enumerate([*odd_texts(), huge_text()])),
     (20, "https://example.org/\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\n\r\n"),
 ]
 
