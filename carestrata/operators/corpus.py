@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,9 +65,10 @@ def note_documents(notes: DataFrame, written_at: datetime) -> DataFrame:
 
     Bodies are ASCII and have just those spaces, so a note has the same bytes and size as from `json.dumps`.
     """
-    values = (ascii_string(F.col(name).cast("string")) for name in ("customer_id", "note_date", "note"))
-    labels = map(F.lit, ('{"customer_id": ', ', "note_date": ', ', "text": '))
-    return notes.withColumn("body", F.concat(*chain.from_iterable(zip(labels, values)), F.lit("}"))).select(
+    # Ids and dates hold nothing that needs escaping.
+    named = ("customer_id", F.col("note_date").cast("string"))
+    head = F.format_string('{"customer_id": "%s", "note_date": "%s", "text": ', *named)
+    return notes.withColumn("body", F.concat(head, ascii_string(F.col("note")), F.lit("}"))).select(
         "object_name",
         F.octet_length("body").cast("bigint").alias("size_bytes"),
         timestamp(written_at).alias("updated_at"),
