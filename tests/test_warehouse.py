@@ -113,7 +113,7 @@ def test_every_format_reads_back_what_was_written(spark, awkward_dir, tmp_path,
 
 def test_scratch_space_is_in_the_checkpoint_folder_and_a_cluster_must_name_one(spark):
     assert scratch.scratch_path(spark, "step").startswith(spark.conf.get(scratch.CHECKPOINT_SETTING))
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "step")
 
