@@ -74,12 +74,12 @@ def train(
 
     The sample is `max_documents` documents, or all if they are fewer, balanced over languages. They give
     the windows for about `steps` batches: each at least one, spread over its whole text. Rows with a null
-    language or no letter teach nothing, and repeated rows count each time. Without any other row, as in an
+    language or no letter teach nothing, and copies of a text count once. Without any other row, as in an
     empty table, the network knows no language.
     """
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     usable = lettered.selectExpr("string(lang) AS lang", "xxhash64(text) AS key", "text")
-    sample = balanced_sample(materialize(usable.drop("text")), "lang", "key", max_documents).toArrow()
+    sample = balanced_sample(materialize(usable.drop("text").distinct()), "lang", "key", max_documents).toArrow()
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
 
     random = np.random.default_rng(seed)

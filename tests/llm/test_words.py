@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carestrata.llm.blocks import pack, unpack
+from carestrata.llm.routing import pack, unpack
 from carestrata.llm.words import Words, slices
 from tests.llm.corpus import words_of
 
