@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carestrata.operators import notes, replies
 from carestrata.operators.inference import RecordedInTurn, RecordedModel
