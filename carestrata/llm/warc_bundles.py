@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from carestrata.llm.seekable_zstd import FrameReader, FrameWriter
-from carestrata.operators.joins import lookup_join
+from carestrata.operators.joins import lookup_join, not_matching
 from carestrata.sources import filesystem
 from carestrata.sources.scratch import materialize
 
@@ -75,28 +75,33 @@ def write_archive(
     record id. A page of any length is one record within one frame. Other columns are ignored, and no pages
     give an empty index.
     """
+    planned = plan_records(pages, min_revisit_bytes)
+    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    write = partial(_write_partition, _bundle_folder(pages.sparkSession, folder), date, frame_bytes, bundle_bytes)
+    planned.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(filesystem.join(folder, "index"))
+    return read_index(pages.sparkSession, folder)
+
+
+def plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """One row per record of `write_archive`. A revisit has an empty `payload`, and its response as `original`.
+
+    Revisits are worked out from digests alone. The responses are the other pages, and those that are
+    certainly no revisit go from the scan straight to their bundle.
+    """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     records = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
-    records = records.withColumn("digest", F.sha1("payload")).withColumn("record_id", _record_id())
+    records = records.withColumns({"digest": F.sha1("payload"), "size": F.length("payload")})
+    records = records.withColumn("record_id", _record_id())
+    headers = materialize(records.where(F.col("size") >= min_revisit_bytes).drop("payload"))
     originals = materialize(
-        records.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
+        headers.groupBy("digest")
         .agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )
-    is_revisit = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
-    planned = lookup_join(records, originals, ["digest"], "left").withColumns(
-        {
-            "size": F.length("payload"),
-            "payload": F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
-            "original": F.when(is_revisit, F.col("original")),
-        }
-    )
-    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_partition, _bundle_folder(pages.sparkSession, folder), date, frame_bytes, bundle_bytes)
-    planned.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(filesystem.join(folder, "index"))
-    return read_index(pages.sparkSession, folder)
+    revisits = materialize(lookup_join(headers, originals, ["digest"]).where("original.record_id <> record_id"))
+    responses = not_matching(records, revisits.select("record_id").distinct(), ["record_id"])
+    return responses.unionByName(revisits.withColumn("payload", F.lit(b"")), allowMissingColumns=True)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
