@@ -7,27 +7,30 @@ opening billions of small files costs more than reading them. `note_inventory` s
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain, islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from carestrata.functions.names import NOTE_FOLDER
 from carestrata.sources import filesystem
-from carestrata.sources.scratch import materialize_counting
+from carestrata.sources.scratch import materialize, materialize_counting
 from carestrata.sources.tables import literal_rows
 
 _ENTRIES = pa.schema(
     {"object_name": pa.string(), "size_bytes": pa.int64(), "updated_at": pa.timestamp("us"), "is_folder": pa.bool_()}
 )
 _BODIES_PER_BATCH = 256
+_ENTRIES_PER_BATCH = 10_000
 _FOLDERS_PER_DESCENT = 64
 
 
@@ -42,8 +45,9 @@ class NoteFolder:
     def listing(self) -> DataFrame:
         """`object_name`, `size_bytes` and `updated_at` of every file under the prefix. No file is opened.
 
-        A task descends a little way into each of its folders. What remains is dealt out again. File
-        systems hand out one folder's entries only as a whole, so each folder is listed by one task.
+        A task descends a little way into each of its folders. What remains is dealt out again. On a mounted
+        file system, a folder's names stream through that task in bounded memory, and all tasks share the
+        lookups of their sizes and times. An object store hands out one folder's entries only as a whole.
         """
         start = self.prefix[: self.prefix.rfind("/") + 1]
         folders, files = literal_rows(self.spark, [(start,)], "object_name STRING"), None
@@ -51,11 +55,13 @@ class NoteFolder:
         while True:
             entries = folders.mapInArrow(partial(_list, self._uri, self.prefix), schema)
             entries, counts = materialize_counting(entries, "is_folder", [True])
-            found = entries.where("NOT is_folder").drop("is_folder")
+            found = entries.where("NOT is_folder")
             files = found if files is None else files.unionByName(found)
             if not counts[True]:
-                return files
+                break
             folders = self._dealt(entries.where("is_folder"))
+        looked_up = self._dealt(files.where("size_bytes IS NULL")).mapInArrow(partial(_describe, self._uri), schema)
+        return files.where("size_bytes IS NOT NULL").unionByName(materialize(looked_up)).drop("is_folder")
 
     def open(self, names: DataFrame) -> DataFrame:
         """`object_name` and `body` of just the files that `names` lists under `object_name`, once each.
@@ -104,7 +110,7 @@ def _list(uri: str, prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
     def entries(top: str) -> Iterator[tuple]:
         folders = [top]
         for folder in islice(folders, _FOLDERS_PER_DESCENT):
-            for info in system.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True)):
+            for info in _children(system, f"{root}/{folder}"):
                 if not (name := folder + info.base_name).startswith(prefix):
                     continue
                 if info.type == FileType.Directory:
@@ -114,7 +120,28 @@ def _list(uri: str, prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield from ((folder, None, None, True) for folder in folders[_FOLDERS_PER_DESCENT:])
 
     tops = (top for batch in batches for top in batch["object_name"].to_pylist())
-    for rows in batched(chain.from_iterable(map(entries, tops)), 10_000):
+    return _entry_batches(chain.from_iterable(map(entries, tops)))
+
+
+def _children(system: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """The entries of `folder`. Those of a mounted one come one at a time, and without a size or a time."""
+    if not isinstance(system, LocalFileSystem):
+        yield from system.get_file_info(FileSelector(folder, allow_not_found=True))
+        return
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        yield from (FileInfo(entry.path, FileType.Directory if entry.is_dir() else FileType.File) for entry in entries)
+
+
+def _describe(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of the named files. A broken link has none, and nor has a file that is gone by now."""
+    system, root = FileSystem.from_uri(uri)
+    names = (name for batch in batches for name in batch["object_name"].to_pylist())
+    found = ((name, system.get_file_info(f"{root}/{name}")) for name in names)
+    return _entry_batches((name, info.size, info.mtime, False) for name, info in found if info.is_file)
+
+
+def _entry_batches(entries: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    for rows in batched(entries, _ENTRIES_PER_BATCH):
         yield pa.record_batch(list(map(list, zip(*rows))), _ENTRIES)
 
 

@@ -81,6 +81,19 @@ def test_a_wide_and_deep_tree_is_listed_whole(spark, tmp_path):
     assert NoteFolder(spark, str(tmp_path), "absent/").listing().isEmpty()
 
 
+def test_many_tasks_look_up_the_files_of_one_flat_folder(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    sizes = {f"in/{n}.json": n % 7 for n in range(800)}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("x" * size)
+    (tmp_path / "in" / "broken.json").symlink_to(tmp_path / "absent")
+    listed = NoteFolder(spark, str(tmp_path), "in/").listing()
+    (tmp_path / "in" / "0.json").write_text("written after the listing")
+    assert tuples(listed.where("updated_at IS NOT NULL"), *SIZES) == sorted(sizes.items())
+    by_task = listed.selectExpr("input_file_name() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in by_task) < 200
+
+
 def test_an_object_name_cannot_leave_its_root(spark, tmp_path):
     objects = frame(spark, OBJECTS, [{"object_name": "../outside.json", "body": "{}"}])
     with pytest.raises(PythonException, match="may not leave"):
