@@ -400,14 +400,15 @@ def _superseded(spark: SparkSession, args: Arguments) -> None:
 def _stream_catalog(spark: SparkSession, args: Arguments) -> None:
     """Catalog the objects that arrived since the last call."""
     warehouse = _warehouse(spark, args)
-    notes.catalog_arrivals(warehouse, _arrivals(warehouse, args), args.run_time, args.store_uri)
+    arrivals, files = _arrivals(warehouse, args)
+    notes.catalog_arrivals(warehouse, arrivals, args.run_time, args.store_uri, files)
 
 
 @_command("stream-notes", *_RUN, *_LISTED, *_MODEL, *_CALLS, "--method", "--max-files")
 def _stream_notes(spark: SparkSession, args: Arguments) -> None:
     """Catalog and extract the objects that arrived since the last call."""
     warehouse, model = _warehouse(spark, args), _model(spark, args)
-    arrivals, files = _arrivals(warehouse, args), NoteFolder(spark, args.note_files) if args.note_files else None
+    arrivals, files = _arrivals(warehouse, args)
     notes.process_arrivals(warehouse, arrivals, model, args.run_time, args.store_uri, args.method, files)
 
 
@@ -464,14 +465,14 @@ def _objects(warehouse: Warehouse, args: Arguments) -> catalog.Objects:
     return warehouse.read(OBJECTS.name)
 
 
-def _arrivals(warehouse: Warehouse, args: Arguments) -> DataFrame:
+def _arrivals(warehouse: Warehouse, args: Arguments) -> tuple[DataFrame, InventoriedFolder | None]:
     if args.note_files:
         files = InventoriedFolder(warehouse.spark, args.note_files, args.prefix, inventory=warehouse)
         if not args.inventory:
             files.take_inventory()
-        return files.arrivals(args.max_files)
+        return files.arrivals(args.max_files), files
     if args.listing:
-        return stream_path(warehouse.spark, args.listing, OBJECTS, args.max_files)
+        return stream_path(warehouse.spark, args.listing, OBJECTS, args.max_files), None
     raise SystemExit("Say where objects arrive, with --note-files or --listing.")
 
 

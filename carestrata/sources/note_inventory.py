@@ -1,6 +1,6 @@
 """A folder of note files together with a table that names them.
 
-One task has to list a flat folder, and it holds all the names at once. An inventory is an ordinary table:
+The names of a flat folder can be read only by one task, in turn. An inventory is an ordinary table:
 any number of tasks scan it, a prefix skips most of its files, and what is added to it can be streamed.
 """
 
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from carestrata.schema import INVENTORY, OBJECTS
 from carestrata.sources import filesystem
 from carestrata.sources.note_files import NoteFolder
-from carestrata.sources.scratch import materialize_counting
+from carestrata.sources.scratch import materialize, materialize_counting
 from carestrata.sources.tables import conform, stream_options
-from carestrata.sources.warehouse import Warehouse
+from carestrata.sources.warehouse import APPENDS_PATTERN, Warehouse
 
 
 @dataclass(frozen=True)
@@ -59,13 +59,19 @@ class InventoriedFolder(NoteFolder):
     def arrivals(self, max_files: int | None = None) -> DataFrame:
         """`listing` as a stream, with at most `max_files` files of the inventory to a batch.
 
-        It carries names only, and whoever needs a body has the executors `open` it. When a file has been
-        replaced or removed, the inventory is written anew, and all names arrive once more.
+        It carries names only, and whoever needs a body has the executors `open` it. A file arrives once, as it
+        was when it entered the inventory. `still_listed` tells what has become of it since.
         """
-        writes = filesystem.join(filesystem.glob_escape(self.inventory.root), INVENTORY.name, "*")
+        writes = filesystem.join(filesystem.glob_escape(self.inventory.root), INVENTORY.name, APPENDS_PATTERN)
         entries = self.spark.readStream.schema(INVENTORY.ddl).options(**stream_options(max_files)).parquet(writes)
         return entries.where(self._under_prefix).drop("body_md5")
 
+    def still_listed(self, arrived: DataFrame) -> DataFrame:
+        """A batch of `arrivals` as the inventory has it now: without removed files, and with the latest sizes."""
+        if all(write.kind == "append" for write in self.inventory.history(INVENTORY.name)):
+            return arrived
+        return materialize(self.listing().join(arrived.select("object_name"), "object_name", "left_semi"))
+
     @property
     def _under_prefix(self) -> Column:
         return F.col("object_name").startswith(self.prefix)
@@ -74,12 +80,17 @@ class InventoriedFolder(NoteFolder):
         return self.inventory.read_or_empty(INVENTORY).select("object_name", F.struct("*").alias("entry"))
 
     def _enter(self, changes: DataFrame) -> int:
-        """Apply `changes` in one write. A row that `replaces` an entry and has no size removes it."""
+        """Apply `changes`. A row that `replaces` an entry and has no size removes it.
+
+        New names get an append of their own, which is all that `arrivals` reads. After a stop between the
+        two writes, the next run finds them missing and enters them.
+        """
         changes, counts = materialize_counting(changes, "replaces", [True, False])
-        entries, store = conform(changes.where("size_bytes IS NOT NULL"), INVENTORY), self.inventory.append
+        present = changes.where("size_bytes IS NOT NULL")
+        replaced, added = (conform(present.where(kind), INVENTORY) for kind in ("replaces", "NOT replaces"))
         if counts[True]:
             others = self.inventory.read(INVENTORY.name).join(changes, "object_name", "left_anti")
-            entries, store = entries.unionByName(others), self.inventory.replace
-        if any(counts.values()) or not self.inventory.has(INVENTORY.name):
-            store(INVENTORY.name, entries.sortWithinPartitions("object_name"))
+            self.inventory.replace(INVENTORY.name, replaced.unionByName(others).sortWithinPartitions("object_name"))
+        if counts[False] or not self.inventory.has(INVENTORY.name):
+            self.inventory.append(INVENTORY.name, added.sortWithinPartitions("object_name"))
         return sum(counts.values())

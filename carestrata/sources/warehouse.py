@@ -29,6 +29,9 @@ from carestrata.sources.tables import conform, empty_table, read_path, table_pat
 
 Save = Callable[[DataFrameWriter, str], None]
 
+# Matches the folders of a table's appends, so that a stream can follow them.
+APPENDS_PATTERN = "????????-append-*"
+
 _LINKS_FILE = "_links.json"
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",

@@ -16,6 +16,7 @@ from carestrata.plans.catalog import catalog
 from carestrata.plans.extract import extract
 from carestrata.schema import FEATURES
 from carestrata.sources.note_files import NoteFolder
+from carestrata.sources.note_inventory import InventoriedFolder
 from carestrata.sources.warehouse import Warehouse
 from carestrata.streaming.runner import drain
 
@@ -25,11 +26,15 @@ def catalog_arrivals(
     objects: DataFrame,
     run_time: datetime | None = None,
     store_uri: str = STORE_URI,
+    files: NoteFolder | None = None,
 ) -> None:
-    """Catalog a stream of objects. The catalog itself is the state, so no copy is ever too late."""
+    """Catalog a stream of objects. The catalog itself is the state, so no copy is ever too late.
+
+    Given the `files` whose inventory is streamed, each is taken as it stands there now, as a batch job would.
+    """
 
     def handle(arrived: DataFrame, batch: str) -> None:
-        catalog(warehouse, arrived, run_time, store_uri)
+        catalog(warehouse, _current(arrived, files), run_time, store_uri)
 
     drain(objects.select("object_name", "size_bytes"), warehouse, "catalog", handle)
 
@@ -48,11 +53,12 @@ def process_arrivals(
     A batch's records are written under its label. When the batch is replayed after a stop, the
     catalog hands back those same records, and their extraction resumes under their own run time.
 
-    Given `files`, the stream needs no bodies: the executors open those of the new records there.
+    Given `files`, the stream needs no bodies: the executors open those of the new records there. If they
+    have an inventory, each is taken as it stands there now.
     """
 
     def handle(arrived: DataFrame, batch: str) -> None:
-        inserted = catalog(warehouse, arrived, run_time, store_uri, batch).records
+        inserted = catalog(warehouse, _current(arrived, files), run_time, store_uri, batch).records
         if first := inserted.select("ingestion_timestamp").first():
             done = known_keys(warehouse.read_or_empty(FEATURES), inserted, ["health_data_id"])
             notes = measured(pending(inserted, done))
@@ -60,3 +66,7 @@ def process_arrivals(
             extract(warehouse, notes, bodies, model, first.ingestion_timestamp, store_uri, extraction_method)
 
     drain(objects, warehouse, "notes", handle)
+
+
+def _current(arrived: DataFrame, files: NoteFolder | None) -> DataFrame:
+    return files.still_listed(arrived) if isinstance(files, InventoriedFolder) else arrived

@@ -17,7 +17,7 @@ from carestrata.sources.note_inventory import InventoriedFolder
 from carestrata.sources.tables import read_table, table_path
 from carestrata.sources.warehouse import Warehouse
 from carestrata.streaming import monitors, notes
-from carestrata.streaming.runner import stream_path
+from carestrata.streaming.runner import drain, stream_path
 from tests.helpers import assert_matches_sql, tuples
 from tests.stops import EchoModel, stopped_at
 
@@ -126,6 +126,26 @@ def test_a_stream_of_names_takes_in_the_same_files_as_the_batch_job(spark, wareh
         assert tuples(warehouse.read(table.name)) == tuples(at_once.read(table.name))
 
 
+def test_a_late_stream_sees_each_name_once_and_takes_the_files_as_they_are_now(spark, warehouse, tmp_path):
+    folder = tmp_path / "store" / "clinical_notes"
+    folder.mkdir(parents=True)
+    paths = {name: folder / f"{name}_note_20200115.json" for name in ("gone", "grown", "kept", "new")}
+    files = InventoriedFolder(spark, str(folder.parent), inventory=warehouse)
+    for name in ("gone", "grown", "kept"):
+        paths[name].write_text("x" * 1024)
+    files.take_inventory()
+    paths["gone"].unlink()
+    for name in ("grown", "new"):
+        paths[name].write_text("x" * 2048)
+    files.take_inventory()
+
+    seen = []
+    drain(files.arrivals(), warehouse, "names", lambda batch, _: seen.extend(tuples(batch, "object_name")))
+    assert sorted(seen) == [(f"clinical_notes/{path.name}",) for path in paths.values()]
+    notes.catalog_arrivals(warehouse, files.arrivals(), AS_OF, files=files)
+    assert tuples(warehouse.read(RECORDS.name), "customer_id", "file_size_kb") == [("grown", 2), ("kept", 1), ("new", 2)]
+
+
 def test_batches_leave_no_scratch_tables_behind(spark, store, arrivals):
     before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
     for stream in arrivals(OBJECTS):
