@@ -18,6 +18,7 @@ from carestrata.operators.kmeans import KMeans
 from carestrata.operators.matrix import SEGMENTS
 from carestrata.operators.replies import SYMPTOM_TYPE
 from carestrata.operators.scaling import RECORD_SPACE, record_vectors, standardize
+from carestrata.operators.stability import RESAMPLES, cluster_stability
 from carestrata.sources.scratch import materialize
 
 SEED = 42
@@ -66,6 +67,20 @@ def segment_departments(cases: DataFrame, k: int = SEGMENTS, seed: int = SEED) -
     return _segment(model, department_vectors(cases, k), "health_data_id")
 
 
+def record_stability(cases: DataFrame, k: int = SEGMENTS, seed: int = SEED, resamples: int = RESAMPLES) -> DataFrame:
+    """The `cluster_stability` of `segment_records`. Every resample keeps the scaling of all cases."""
+    labels = segment_records(cases, k, seed).labels
+    return cluster_stability(KMeans(_COORDINATES, k=k, seed=seed), labels, "health_data_id", resamples)
+
+
+def department_stability(
+    cases: DataFrame, k: int = SEGMENTS, seed: int = SEED, resamples: int = RESAMPLES
+) -> DataFrame:
+    """The `cluster_stability` of `segment_departments`, with all departments' resamples in shared passes."""
+    labels = segment_departments(cases, k, seed).labels
+    return cluster_stability(KMeans(_COORDINATES, _BY_DEPARTMENT, k, seed), labels, "health_data_id", resamples)
+
+
 def patient_profiles(records: DataFrame, features: DataFrame) -> DataFrame:
     """Per customer, over their complete cases: greatest age, mean risk and symptoms per record."""
     is_symptom = F.col("feature_type") == SYMPTOM_TYPE

@@ -12,6 +12,7 @@ from carestrata.operators.inference import Model, RecordedByText
 from carestrata.operators.matrix import SEGMENTS
 from carestrata.operators.scaling import record_vectors
 from carestrata.operators.segments import SEED
+from carestrata.operators.stability import RESAMPLES
 from carestrata.plans import runs, segment
 from carestrata.queries import AS_OF
 from carestrata.schema import CORPUS, CORPUS_REPLIES, FEATURES, RECORDS
@@ -110,6 +111,20 @@ def cluster_separation(spark: SparkSession, folder: str) -> DataFrame:
     return segments.separation(materialize(labelled.withColumnRenamed("stored_cluster", "cluster")))
 
 
+def segment_stability(
+    spark: SparkSession, folder: str, k: int = SEGMENTS, seed: int = SEED, resamples: int = RESAMPLES
+) -> DataFrame:
+    """How well each overall segment is found again when the records are resampled and fitted anew."""
+    return segments.record_stability(_cases(spark, folder), k, seed, resamples)
+
+
+def department_stability(
+    spark: SparkSession, folder: str, k: int = SEGMENTS, seed: int = SEED, resamples: int = RESAMPLES
+) -> DataFrame:
+    """How well each department's segments are found again in resamples, to see which can be relied on."""
+    return segments.department_stability(_cases(spark, folder, "department"), k, seed, resamples)
+
+
 def _cases(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
     records, features = read_tables(spark, folder, RECORDS, FEATURES)
     return materialize(segments.clustering_cases(records, features, *extra))
