@@ -166,9 +166,12 @@ def gather_replies(
 
 
 def waves(notes: DataFrame, size: int) -> Iterator[DataFrame]:
-    """`notes` in parts of at most `size`, given that no `file` holds more. A part reads only its own files."""
+    """`notes` in parts of at most `size`, given that no `file` holds more. A part reads only its own files.
+
+    The list of files grows with the backlog, so it is fetched a partition at a time, as the parts are used.
+    """
     files, rows = [], 0
-    for file, count in notes.groupBy("file").count().orderBy("file").collect():
+    for file, count in notes.groupBy("file").count().orderBy("file").toLocalIterator():
         if rows + count > size:
             yield notes.where(F.col("file").isin(files))
             files, rows = [], 0
