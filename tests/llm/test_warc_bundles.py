@@ -42,7 +42,8 @@ def test_pages_that_repeat_nothing_stay_in_the_task_that_read_them(spark, tmp_pa
     rows = [(n, None, f"{n if n >= 20 else 0} {prose(n if n >= 20 else 0)}") for n in range(400)]
     pages(spark, rows).coalesce(1).write.parquet(str(tmp_path / "pages"))
     planned = warc_bundles.plan_records(spark.read.parquet(str(tmp_path / "pages")), min_revisit_bytes=1)
-    placed = planned.selectExpr("original.page_id AS refers_to", "length(payload) > 0", "spark_partition_id()").collect()
+    facts = ["original.page_id AS refers_to", "length(payload) > 0", "spark_partition_id()"]
+    placed = planned.selectExpr(*facts).collect()
     assert [tuple(row) for row in placed if row.refers_to is None] == [(None, True, 0)] * 381
     assert [row[:2] for row in placed if row.refers_to is not None] == [(19, False)] * 19
 
