@@ -143,7 +143,8 @@ def test_a_late_stream_sees_each_name_once_and_takes_the_files_as_they_are_now(s
     drain(files.arrivals(), warehouse, "names", lambda batch, _: seen.extend(tuples(batch, "object_name")))
     assert sorted(seen) == [(f"clinical_notes/{path.name}",) for path in paths.values()]
     notes.catalog_arrivals(warehouse, files.arrivals(), AS_OF, files=files)
-    assert tuples(warehouse.read(RECORDS.name), "customer_id", "file_size_kb") == [("grown", 2), ("kept", 1), ("new", 2)]
+    catalogued = tuples(warehouse.read(RECORDS.name), "customer_id", "file_size_kb")
+    assert catalogued == [("grown", 2), ("kept", 1), ("new", 2)]
 
 
 def test_batches_leave_no_scratch_tables_behind(spark, store, arrivals):
