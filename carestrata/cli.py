@@ -33,6 +33,7 @@ from carestrata.plans import (
     extract,
     land,
     maintain,
+    placement,
     refile,
     runs,
     segment,
@@ -101,6 +102,7 @@ _OPTIONS = {
     "--from-export": {"help": "folder of <table>.parquet files to start from, read in place"},
     "--incremental": {"action": "store_true", "help": "read only newly appended features"},
     "--write-back": {"action": "store_true", "help": "put the new labels into the catalog"},
+    "--by-department": {"action": "store_true", "help": "use each department's own segments"},
     "--where": {"required": True, "help": "SQL condition that selects the rows"},
     "--rows-only": {"action": "store_true", "help": "keep other rows that share a selected row's key"},
     "--false-id": {"default": OLD_STYLE_CUSTOMER, "help": "the customer whose notes are misfiled"},
@@ -332,6 +334,18 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         segment.write_back(warehouse, labels)
 
 
+@_command("place", "--warehouse", "--by-department", "--write-back")
+def _place(spark: SparkSession, args: Arguments) -> None:
+    """Place the records that arrived since the last fit in its segments, and show whether a refit is due."""
+    if args.by_department and args.write_back:
+        raise SystemExit("The catalog holds only the overall segments, so --write-back excludes --by-department.")
+    warehouse = _warehouse(spark, args)
+    placed = placement.place_new(warehouse, placement.BY_DEPARTMENT if args.by_department else placement.OVERALL)
+    placed.drift.orderBy(F.desc("placed")).show()
+    if args.write_back:
+        segment.write_back(warehouse, placed.placements)
+
+
 @_command("publish", *_RUN, "--reports", "-k")
 def _publish(spark: SparkSession, args: Arguments) -> int:
     """Publish the reports on the stored segments, without fitting."""

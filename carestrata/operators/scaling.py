@@ -37,6 +37,13 @@ def standardize(
     A constant column scores 0. That is decided by its extremes, because floating-point noise can
     leave a constant with a tiny deviation. A column whose moments overflow also scores 0.
     """
+    return with_scores(rows, fit_scales(rows, space, groups, min_rows), space, groups)
+
+
+def fit_scales(
+    rows: DataFrame, space: Mapping[str, str], groups: Sequence[str] = (), min_rows: int = 1
+) -> DataFrame:
+    """For each group of at least `min_rows`, the `mean` and `spread` behind each z-score of `space`."""
     moments = rows.groupBy(*groups).agg(
         F.count("*").alias("_rows"),
         *(
@@ -47,8 +54,12 @@ def standardize(
             for score, source in space.items()
         ),
     )
-    large_enough = moments.where(f"_rows >= {min_rows}").drop("_rows")
-    return with_group_summary(rows, large_enough, groups).withColumns(
+    return moments.where(f"_rows >= {min_rows}").drop("_rows")
+
+
+def with_scores(rows: DataFrame, scales: DataFrame, space: Mapping[str, str], groups: Sequence[str] = ()) -> DataFrame:
+    """Add the z-scores of `space` by `scales`, dropping the groups that have none. A null value scores 0."""
+    return with_group_summary(rows, scales, groups).withColumns(
         {
             score: F.expr(f"coalesce(nanvl(try_divide({source} - {score}.mean, {score}.spread), 0D), 0D)")
             for score, source in space.items()

@@ -131,7 +131,8 @@ def _by_department(
     def fit() -> DataFrame:
         fitted = segments.segment_departments(cases, k, seed)
         columns = ("health_data_id", "department", "age", "risk_score")
-        return _store(warehouse, "department", fitted, *columns)
+        for_placing = ("gender_encoded", "disease_category")
+        return _store(warehouse, "department", fitted, *columns, *for_placing).drop(*for_placing)
 
     skipped = matrix.department_sizes(cases, k).where("NOT eligible").drop("eligible")
     labels, _ = concurrently(

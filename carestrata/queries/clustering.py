@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carestrata.operators import segments
+from carestrata.operators import matrix, segments
 from carestrata.operators.inference import Model, RecordedByText
 from carestrata.operators.matrix import SEGMENTS
 from carestrata.operators.scaling import record_vectors
-from carestrata.operators.segments import SEED
+from carestrata.operators.segment_model import SegmentModel
+from carestrata.operators.segments import SEED, Segmentation
 from carestrata.operators.stability import RESAMPLES
 from carestrata.plans import runs, segment
 from carestrata.queries import AS_OF
@@ -20,6 +23,8 @@ from carestrata.sources.scratch import materialize
 from carestrata.sources.tables import read_table, read_tables
 from carestrata.sources.warehouse import Warehouse
 
+BACKTEST_FROM = date(2023, 1, 1)
+
 
 def risk_segmentation(
     spark: SparkSession,
@@ -125,6 +130,41 @@ def department_stability(
     return segments.department_stability(_cases(spark, folder, "department"), k, seed, resamples)
 
 
+def place_unlabelled_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each complete record without a stored segment the nearest one, scaled as the labelled records are."""
+    cases = _cases(spark, folder).withColumnRenamed("stored_cluster", "cluster")
+    placed = SegmentModel.of(cases.where("cluster IS NOT NULL")).place(cases.where("cluster IS NULL").drop("cluster"))
+    return placed.select("health_data_id", "cluster", "distance", "new_category")
+
+
+def segment_drift(
+    spark: SparkSession, folder: str, since: date = BACKTEST_FROM, k: int = SEGMENTS, seed: int = SEED
+) -> DataFrame:
+    """Would segments fitted on the day `since` still suit the records collected from then on?"""
+    return _backtest(spark, folder, since, [], partial(segments.segment_records, k=k, seed=seed))
+
+
+def department_drift(
+    spark: SparkSession, folder: str, since: date = BACKTEST_FROM, k: int = SEGMENTS, seed: int = SEED
+) -> DataFrame:
+    """`segment_drift` for each department's own segments, to find those that need a refit."""
+    return _backtest(spark, folder, since, ["department"], partial(segments.segment_departments, k=k, seed=seed))
+
+
+def _backtest(
+    spark: SparkSession, folder: str, since: date, groups: Sequence[str], fit: Callable[[DataFrame], Segmentation]
+) -> DataFrame:
+    """The drift of the records from `since` on, against a fit to all others, undated ones included."""
+    records, features = read_tables(spark, folder, RECORDS, FEATURES)
+    keep = ("disease_category", "collection_date")
+    cases = matrix.complete_cases(records, features, "gender_encoded", *groups, keep=keep)
+    cases = materialize(cases.dropna(subset=["health_data_id", *groups]))
+    is_recent = (F.col("collection_date") >= since).eqNullSafe(True)
+    labels = fit(cases.where(~is_recent)).labels
+    model = SegmentModel.of(materialize(labels.select(*cases.columns, "cluster")), groups)
+    return model.drift(model.place(cases.where(is_recent)))
+
+
 def _cases(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
     records, features = read_tables(spark, folder, RECORDS, FEATURES)
     return materialize(segments.clustering_cases(records, features, *extra))

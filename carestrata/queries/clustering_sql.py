@@ -26,6 +26,26 @@ SELECT health_data_id, v.cluster AS stored_cluster, c.cluster,
 FROM vectors v, centres c
 QUALIFY row_number() OVER (PARTITION BY health_data_id ORDER BY distance, c.cluster) = 1"""
 
+PLACE_UNLABELLED_RECORDS = f"""WITH {MATRIX},
+codes AS (
+    SELECT disease_category, row_number() OVER (ORDER BY disease_category) - 1 AS code
+    FROM (SELECT DISTINCT disease_category FROM cases WHERE cluster IS NOT NULL)),
+coordinates AS (
+    SELECT health_data_id, cluster, code IS NULL AS new_category, unnest([1, 2, 3, 4]) AS axis,
+        unnest([risk_score, age, gender_encoded, code]) AS value
+    FROM cases LEFT JOIN codes USING (disease_category)),
+scales AS (
+    SELECT axis, avg(value) AS mean, if(min(value) < max(value), stddev_pop(value), NULL) AS spread
+    FROM coordinates WHERE cluster IS NOT NULL GROUP BY axis),
+scores AS (SELECT *, coalesce((value - mean) / spread, 0) AS z FROM coordinates JOIN scales USING (axis)),
+centres AS (SELECT cluster, axis, avg(z) AS centre FROM scores WHERE cluster IS NOT NULL GROUP BY 1, 2),
+gaps AS (
+    SELECT health_data_id, new_category, c.cluster, sqrt(sum(pow(z - centre, 2))) AS distance
+    FROM scores s JOIN centres c USING (axis) WHERE s.cluster IS NULL GROUP BY 1, 2, 3),
+nearest AS (FROM gaps QUALIFY row_number() OVER (PARTITION BY health_data_id ORDER BY distance, cluster) = 1)
+SELECT health_data_id, n.cluster, distance, new_category
+FROM cases c LEFT JOIN nearest n USING (health_data_id) WHERE c.cluster IS NULL"""
+
 # Compares every two records, as the definition of the silhouette does.
 CLUSTER_SEPARATION = f"""WITH {scaled()},
 points AS (FROM vectors WHERE cluster IS NOT NULL),
