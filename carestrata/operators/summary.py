@@ -32,12 +32,21 @@ def summarize(
     return add_up(owned, F.count("*").alias("record_count"), F.count_if(is_pending).alias("pending_count"))
 
 
-def batch_totals(records: DataFrame, new_features: DataFrame, risk_types: Sequence[str] = RISK_TYPES) -> DataFrame:
-    """What `new_features` add to the totals of their customers. No other customer has a row."""
-    owners = records.select("health_data_id", "customer_id")
+def intake(records: DataFrame, new_features: DataFrame, waiting: DataFrame | None = None) -> DataFrame:
+    """Per record, the totals of `new_features`, with its `customer_id` if it is `catalogued`.
+
+    `waiting` has the rows of an earlier intake that were not catalogued then. They are added in.
+    """
+    key = "health_data_id"
+    totals, wanted = _record_totals(new_features.dropna(subset=[key]), RISK_TYPES), new_features.select(key)
+    if waiting is not None:
+        merged = ((F.max if name == "last_update" else F.sum)(name).alias(name) for name in TOTALS)
+        totals = totals.unionByName(waiting.select(totals.columns)).groupBy(key).agg(*merged)
+        wanted = wanted.unionByName(waiting.select(key))
+    owners = records.selectExpr(key, "customer_id", "true AS catalogued")
     if not is_small(owners):
-        owners = narrowed_to(owners, new_features, ["health_data_id"])
-    return add_up(_record_totals(new_features, risk_types).join(owners, "health_data_id"))
+        owners = narrowed_to(owners, wanted, [key])
+    return totals.join(owners, key, "left").fillna({"catalogued": False})
 
 
 def add_up(parts: DataFrame, *extra: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from carestrata.operators.records import clinical_notes
 from carestrata.plans.catalog import Objects
 from carestrata.plans.extract import bodies_of
 from carestrata.plans.storage import rewrite
-from carestrata.plans.summaries import rebuild_summary
+from carestrata.plans.summaries import rebuild_summaries
 from carestrata.schema import CUSTOMERS, RECORDS
 from carestrata.sources.scratch import materialize
 from carestrata.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ def refile(
         moved = matching(records.drop("customer_id"), moves, _RECORD)
         staying = not_matching(records, moves.select(_RECORD), _RECORD)
         records = rewrite(warehouse, RECORDS.name, staying.unionByName(moved))
-    symptoms = rebuild_summary(warehouse).select("customer_id", "symptom_count")
+    symptoms = rebuild_summaries(warehouse).select("customer_id", "symptom_count")
 
     filed = matching(records.select(*_RECORD, "customer_id"), lumped.select(_RECORD), _RECORD)
     customers = symptoms.join(added.selectExpr("customer_id", "true AS added"), "customer_id", "left")

@@ -3,10 +3,15 @@
 The running summary is a log of totals. A batch of features appends one row for each of its own customers,
 so its cost does not depend on how many others there are. `running_summary` adds up each customer's rows,
 and `compact` now and then replaces the log by that sum.
+
+Features can arrive before their record does. So a batch is first stored as totals per record, the intake.
+Those without a record wait there, one row each, and join the first batch that finds them in the catalog.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +22,13 @@ from carestrata.sources.warehouse import Warehouse
 PATIENT_SUMMARY = "patient_summary"
 # Kept apart from the rebuilt table: merging a batch that a rebuild has seen would count it twice.
 SUMMARY_DELTAS = "summary_deltas"
+SUMMARY_INTAKE = "summary_intake"
 RUNNING_SUMMARY = "running_summary"
 
 MAX_DELTAS = 64
 
+_POSITION = re.compile(r"features\.(\d+)(\.records\.\d+)?")
+
 
 def rebuild_summary(warehouse: Warehouse) -> DataFrame:
     """Replace `patient_summary` with a summary of all stored features, and return it."""
@@ -29,6 +37,13 @@ def rebuild_summary(warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(PATIENT_SUMMARY, totals.sortWithinPartitions("customer_id"), searched_by=["customer_id"])
 
 
+def rebuild_summaries(warehouse: Warehouse) -> DataFrame:
+    """`rebuild_summary` after records changed hands or lost features. One that `catch_up` feeds restarts too."""
+    if _caught_up_to(warehouse):
+        _restart(warehouse)
+    return rebuild_summary(warehouse)
+
+
 def running_summary(warehouse: Warehouse) -> DataFrame:
     """One row per customer, where `new_features` counts their rows in the latest batch.
 
@@ -41,32 +56,36 @@ def running_summary(warehouse: Warehouse) -> DataFrame:
 def catch_up(warehouse: Warehouse) -> DataFrame:
     """Bring the running summary up to date with the feature store, reading only what was appended.
 
-    Each delta is tagged with the last feature write that it includes. The summary starts afresh if the
-    store has been rewritten since, because rows may then have been changed or deleted.
+    Each delta is tagged with the last writes of features and records that it includes. The summary starts
+    afresh if the features have been rewritten since, because rows may then have been changed or deleted.
     """
-    features, writes = warehouse.read(FEATURES.name), warehouse.history(FEATURES.name)
-    tags = {f"features.{write.number}": write.number for write in writes}
-    latest = max(tags, key=tags.get)
-    earlier = [write.tag for write in warehouse.history(SUMMARY_DELTAS) if not _is_compaction(write.tag)]
-    seen = tags.get(earlier[-1]) if earlier else None
-    if seen is None or any(write.kind == "full" and write.number > seen for write in writes):
-        return start_running_summary(warehouse, features, latest)
+    _settle(warehouse)
+    seen, position = _caught_up_to(warehouse), _position(warehouse)
+    if not seen or warehouse.current(FEATURES.name)[0].number > int(seen[1]):
+        return _restart(warehouse)
+    if seen[0] == position:
+        return running_summary(warehouse)
     compact(warehouse, MAX_DELTAS)
-    return merge_into_summary(warehouse, warehouse.read_appended(FEATURES, after=seen), latest)
+    return merge_into_summary(warehouse, warehouse.read_appended(FEATURES, after=int(seen[1])), position)
 
 
 def start_running_summary(warehouse: Warehouse, features: DataFrame, batch: str | None = None) -> DataFrame:
     """Begin the running summary from `features`, with a row for every customer in the catalog."""
-    totals = summary.summarize(warehouse.read(RECORDS.name), features)
-    warehouse.replace(SUMMARY_DELTAS, _as_delta(warehouse, totals, "feature_count"), batch, ["customer_id"])
+    if not (batch and warehouse.has(SUMMARY_DELTAS, batch)):
+        records = warehouse.read(RECORDS.name)
+        owned = warehouse.replace(SUMMARY_INTAKE, summary.intake(records, features)).where("catalogued")
+        totals = summary.add_up(owned.unionByName(records.select("customer_id"), allowMissingColumns=True))
+        warehouse.replace(SUMMARY_DELTAS, _as_delta(warehouse, totals, "feature_count"), batch, ["customer_id"])
     return running_summary(warehouse)
 
 
 def merge_into_summary(warehouse: Warehouse, new_features: DataFrame, batch: str) -> DataFrame:
-    """Add `new_features` to the running summary, unless `batch` was added before. No stored total is read."""
+    """Add `new_features` to the running summary, unless `batch` was added before. No customer's total is read."""
+    _settle(warehouse)
     if not warehouse.has(SUMMARY_DELTAS, batch):
-        totals = summary.batch_totals(warehouse.read(RECORDS.name), new_features)
-        warehouse.append(SUMMARY_DELTAS, _as_delta(warehouse, totals, "feature_count"), batch, ["customer_id"])
+        waiting = warehouse.read(SUMMARY_INTAKE).where("NOT catalogued") if warehouse.has(SUMMARY_INTAKE) else None
+        warehouse.replace(SUMMARY_INTAKE, summary.intake(warehouse.read(RECORDS.name), new_features, waiting), batch)
+        _settle(warehouse)
     return running_summary(warehouse)
 
 
@@ -80,8 +99,27 @@ def compact(warehouse: Warehouse, from_deltas: int = 1) -> bool:
     return True
 
 
-def _is_compaction(tag: str | None) -> bool:
-    return (tag or "").startswith("compacted.")
+def _settle(warehouse: Warehouse) -> None:
+    """Append the delta of the latest batch in the intake, if it has none yet."""
+    writes = warehouse.history(SUMMARY_INTAKE)
+    if writes and (batch := writes[-1].tag) and not warehouse.has(SUMMARY_DELTAS, batch):
+        totals = summary.add_up(warehouse.read(SUMMARY_INTAKE).where("catalogued"))
+        warehouse.append(SUMMARY_DELTAS, _as_delta(warehouse, totals, "feature_count"), batch, ["customer_id"])
+
+
+def _restart(warehouse: Warehouse) -> DataFrame:
+    return start_running_summary(warehouse, warehouse.read(FEATURES.name), f"{_position(warehouse)}.start")
+
+
+def _position(warehouse: Warehouse) -> str:
+    features, records = (warehouse.current(table.name)[-1].number for table in (FEATURES, RECORDS))
+    return f"features.{features}.records.{records}"
+
+
+def _caught_up_to(warehouse: Warehouse) -> re.Match | None:
+    """The `_position` of the latest delta, if that came from the feature store."""
+    tags = (write.tag or "" for write in reversed(warehouse.history(SUMMARY_DELTAS)))
+    return _POSITION.match(next((tag for tag in tags if not tag.startswith("compacted.")), ""))
 
 
 def _as_delta(warehouse: Warehouse, totals: DataFrame, new_features: str) -> DataFrame:

@@ -13,7 +13,7 @@ from carestrata.operators import changes
 from carestrata.operators.joins import lookup_join, matching, narrowed_to, not_matching
 from carestrata.plans.catalog import Objects
 from carestrata.plans.storage import create_missing_tables, insert_absent, rewrite
-from carestrata.plans.summaries import PATIENT_SUMMARY, rebuild_summary
+from carestrata.plans.summaries import PATIENT_SUMMARY, rebuild_summaries
 from carestrata.schema import ARCHIVED_FEATURES, ARCHIVED_RECORDS, FEATURES, RECORDS
 from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.scratch import materialize
@@ -44,7 +44,7 @@ def sync(
         rewrite(warehouse, FEATURES.name, not_matching(features, found.select(_RECORD), _RECORD))
         others = not_matching(records, found.select(_RECORD), _RECORD)
         rewrite(warehouse, RECORDS.name, others.unionByName(changes.after_reset(old)))
-    rebuild_summary(warehouse)
+    rebuild_summaries(warehouse)
     return report(warehouse, run_time)
 
 

@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestrata.operators import summary
-from carestrata.plans import summaries
-from carestrata.plans.summaries import SUMMARY_DELTAS
-from carestrata.schema import FEATURES, RECORDS
+from carestrata.plans import refile, summaries, sync
+from carestrata.plans.summaries import SUMMARY_DELTAS, SUMMARY_INTAKE
+from carestrata.schema import CUSTOMERS, FEATURES, OBJECTS, RECORDS
+from carestrata.sources.tables import read_table
 from carestrata.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, frame, tuples
+from tests.stops import stopped_at
 
 COLUMNS = ("customer_id", *summary.TOTALS, "avg_risk_score")
 
@@ -20,8 +22,15 @@ def store(spark, awkward_dir):
 
 def add_risk(store, customer):
     record = store.read(RECORDS.name).where(F.col("customer_id").eqNullSafe(customer)).first().health_data_id
-    row = {"health_data_id": record, "feature_type": "risk", "feature_value": "0.5"}
-    store.append(FEATURES.name, frame(store.spark, FEATURES, [row] * 3))
+    store.append(FEATURES.name, risks(store.spark, record))
+
+
+def risks(spark, record):
+    return frame(spark, FEATURES, [{"health_data_id": record, "feature_type": "risk", "feature_value": "0.5"}] * 3)
+
+
+def add_record(store, record, customer):
+    store.append(RECORDS.name, frame(store.spark, RECORDS, [{"health_data_id": record, "customer_id": customer}]))
 
 
 def assert_equals_a_rebuild(store):
@@ -56,3 +65,36 @@ def test_a_long_log_is_compacted_without_changing_the_summary(store, monkeypatch
 def test_a_lookup_reaches_the_files(store):
     own = summaries.catch_up(store).where("customer_id = 'CUST'")
     assert "EqualTo(customer_id,CUST)" in own._jdf.queryExecution().executedPlan().toString()
+
+
+def test_features_that_come_before_their_record_are_counted_once_despite_a_stop(spark, store, either_route):
+    for _ in range(2):
+        store.append(FEATURES.name, risks(spark, "early"))
+        summaries.catch_up(store)
+    assert tuples(store.read(SUMMARY_INTAKE).where("health_data_id = 'early'"), "feature_count") == [(6,)]
+    add_record(store, "early", "newcomer")
+    with stopped_at(SUMMARY_DELTAS):
+        summaries.catch_up(store)
+    store.append(FEATURES.name, risks(spark, "early"))
+    own = summaries.catch_up(Warehouse(spark, store.root)).where("customer_id = 'newcomer'")
+    assert tuples(own, "feature_count", "new_features") == [(9, 3)]
+    assert_equals_a_rebuild(store)
+
+
+def test_a_replayed_batch_releases_nothing_twice(spark, warehouse):
+    add_record(warehouse, "known", "first")
+    summaries.merge_into_summary(warehouse, risks(spark, "early"), "stream.0")
+    add_record(warehouse, "early", None)
+    for batch in ("stream.1", "stream.1", "stream.2"):
+        merged = summaries.merge_into_summary(warehouse, risks(spark, "known"), batch)
+    assert tuples(merged, "customer_id", "feature_count") == [(None, 3), ("first", 6)]
+
+
+@pytest.mark.parametrize("job", [refile.refile, sync.sync])
+def test_the_running_summary_follows_moved_and_removed_notes(spark, data_dir, job):
+    folder = f"{data_dir}/sf0.01"
+    store = Warehouse.working_copy(spark, folder, CUSTOMERS, RECORDS, FEATURES)
+    before = tuples(summaries.catch_up(store), "customer_id", "feature_count")
+    job(store, read_table(spark, folder, OBJECTS))
+    assert tuples(summaries.running_summary(store), "customer_id", "feature_count") != before
+    assert_equals_a_rebuild(store)
