@@ -57,7 +57,7 @@ from carestrata.queries import (
 from carestrata.schema import CORPUS_REPLIES, DECLARED, FEATURES, OBJECTS, RELATIONAL, REPLIES
 from carestrata.session import build_session
 from carestrata.sources.note_files import NoteFolder
-from carestrata.sources.note_inventory import InventoriedFolder
+from carestrata.sources.note_inventory import DAMAGES, InventoriedFolder
 from carestrata.sources.session_catalog import DATABASE, CatalogWarehouse
 from carestrata.sources.tables import FORMATS, exported_tables, read_path, write_path
 from carestrata.sources.warehouse import MissingTable, Warehouse
@@ -82,6 +82,7 @@ _OPTIONS = {
     "--note-files": {"help": "folder with one file per note, instead of the warehouse's objects"},
     "--inventory": {"action": "store_true", "help": "take the note files from their inventory, without listing"},
     "--prefix": {"default": NOTE_FOLDER, "help": "list only the note files whose names start so"},
+    "--restore": {"action": "store_true", "help": "write damaged files again from the warehouse's objects"},
     "--listing": {"help": "Parquet table of note objects, instead of the warehouse's"},
     "--store-uri": {"default": STORE_URI, "help": "precedes object names in catalog paths and ids"},
     "--dry-run": {"action": "store_true", "help": "count outcomes and change nothing"},
@@ -223,6 +224,18 @@ def _take_inventory(spark: SparkSession, args: Arguments) -> None:
     print(f"Changed {files.take_inventory()} entries")
 
 
+@_command("verify-notes", "--warehouse", "--prefix", "--restore", "path")
+def _verify_notes(spark: SparkSession, args: Arguments) -> int:
+    """Compare every note file with its size and digest in the inventory."""
+    warehouse = _warehouse(spark, args)
+    files = InventoriedFolder(spark, args.path, args.prefix, inventory=warehouse)
+    report, is_damaged = files.verify(), F.col("state").isin(*DAMAGES)
+    if args.restore:
+        report, is_damaged = files.restore(report, warehouse.read(OBJECTS.name)), is_damaged & ~F.col("restored")
+    report.groupBy("state").agg(F.count("*").alias("files"), F.count_if(is_damaged).alias("still_damaged")).show()
+    return int(not report.where(is_damaged).isEmpty())
+
+
 @_command("catalog", *_RUN, *_LISTED, "--dry-run")
 def _catalog(spark: SparkSession, args: Arguments) -> None:
     """Insert a health record for every new note object."""

@@ -69,8 +69,7 @@ class NoteFolder:
         A name without a file, or one that leads out of the root, has no row. The body of a file that
         cannot be read, or is not UTF-8, is null.
         """
-        raw = self._dealt(names).mapInArrow(partial(_read, self._uri), "object_name STRING, content BINARY")
-        return raw.selectExpr("object_name", "try_validate_utf8(CAST(content AS STRING)) AS body")
+        return self._contents(names).selectExpr("object_name", "try_validate_utf8(CAST(content AS STRING)) AS body")
 
     def write(self, objects: DataFrame) -> int:
         """Write each non-null body under its `object_name`, and return how many files that makes.
@@ -79,6 +78,9 @@ class NoteFolder:
         """
         return self._written(objects.selectExpr("object_name", "body", "false AS replaces").dropna()).count()
 
+    def _contents(self, names: DataFrame) -> DataFrame:
+        return self._dealt(names).mapInArrow(partial(_read, self._uri), "object_name STRING, content BINARY")
+
     def _written(self, objects: DataFrame) -> DataFrame:
         """Rows that write their `body` when computed. Each comes back, without it, once its file is whole.
 

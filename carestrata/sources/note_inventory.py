@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.operators.joins import matching
 from carestrata.schema import INVENTORY, OBJECTS
 from carestrata.sources import filesystem
 from carestrata.sources.note_files import NoteFolder
@@ -18,6 +19,15 @@ from carestrata.sources.scratch import materialize, materialize_counting
 from carestrata.sources.tables import conform, stream_options
 from carestrata.sources.warehouse import APPENDS_PATTERN, Warehouse
 
+DAMAGES = ("missing", "unreadable", "resized", "altered")
+
+_STATE = """CASE WHEN found IS NULL THEN 'missing'
+    WHEN found.size_bytes IS NULL THEN 'unreadable'
+    WHEN found.size_bytes <> size_bytes THEN 'resized'
+    WHEN found.body_md5 <> body_md5 THEN 'altered'
+    WHEN body_md5 IS NULL THEN 'unverified'
+    ELSE 'intact' END"""
+
 
 @dataclass(frozen=True)
 class InventoriedFolder(NoteFolder):
@@ -56,6 +66,30 @@ class InventoriedFolder(NoteFolder):
         same = "entry.size_bytes <=> size_bytes AND (entry.body_md5 IS NOT NULL OR entry.updated_at <=> updated_at)"
         return self._enter(found.where(f"NOT ({same})").withColumn("replaces", F.isnotnull("entry")).drop("entry"))
 
+    def verify(self) -> DataFrame:
+        """The inventory under the prefix, with the `state` of each file: `intact`, or one of the `DAMAGES`.
+
+        All tasks open the files, and pass on only sizes and digests. That finds a file `altered` within its
+        size, which no listing shows. One that another system wrote has no digest, and is at best `unverified`.
+        """
+        entries = self.inventory.read(INVENTORY.name).where(self._under_prefix)
+        figures = "struct(octet_length(content) AS size_bytes, md5(content) AS body_md5) AS found"
+        found = self._contents(entries).selectExpr("object_name", figures)
+        return materialize(entries.join(found, "object_name", "left").withColumn("state", F.expr(_STATE)).drop("found"))
+
+    def restore(self, verified: DataFrame, objects: DataFrame) -> DataFrame:
+        """Write again each file that `verify` found damaged, and add to its row whether it was `restored`.
+
+        Only a body of `objects` with the inventory's digest is taken. So the inventory stays as it is, and
+        no job or stream mistakes a restored note for a new or rewritten one.
+        """
+        keys = ["object_name", "body_md5"]
+        damaged = materialize(verified.where(F.col("state").isin(*DAMAGES)).select(keys))
+        copies = matching(objects.selectExpr("object_name", "body", "md5(body) AS body_md5"), damaged, keys)
+        written = materialize(self._written(copies.selectExpr("object_name", "body", "true AS replaces")))
+        restored = written.selectExpr("object_name", "true AS restored")
+        return verified.join(restored, "object_name", "left").fillna({"restored": False})
+
     def arrivals(self, max_files: int | None = None) -> DataFrame:
         """`listing` as a stream, with at most `max_files` files of the inventory to a batch.
 

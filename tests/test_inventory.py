@@ -3,15 +3,19 @@
 import json
 import os
 import sys
+import tracemalloc
 from unittest.mock import patch
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
+from carestrata import cli
 from carestrata.functions.ascii_json import ascii_string
 from carestrata.plans import runs
 from carestrata.queries import AS_OF, ingest
 from carestrata.schema import CORPUS, CUSTOMERS, INVENTORY, OBJECTS, RECORDS, SOURCES
+from carestrata.sources import note_files
 from carestrata.sources.note_files import NoteFolder
 from carestrata.sources.note_inventory import InventoriedFolder
 from carestrata.sources.tables import literal_rows, read_table
@@ -103,3 +107,61 @@ def test_taking_inventory_finds_what_others_did_under_the_prefix(spark, files, t
 def test_a_missing_inventory_is_not_taken_for_an_empty_folder(files):
     with pytest.raises(MissingTable):
         files.listing()
+
+
+def test_damaged_files_are_found_and_restored_only_from_true_copies(spark, files, tmp_path, either_route):
+    folder = tmp_path / "my notes 100%" / "in"
+    bodies = {f"in/{name}": f"né {name}" for name in ("kept", "gone", "cut", "flipped", "outdated", "blocked")}
+    files.write(objects(spark, bodies | {"in/empty": "", "out/other": "1"}))
+    (folder / "foreign").write_text("theirs")
+    files.take_inventory()
+    for name in ("gone", "blocked"):
+        (folder / name).unlink()
+    (folder / "blocked").mkdir()
+    (folder / "cut").write_text("")
+    (folder / "flipped").write_bytes(b"n\xff\xff flipped")
+    (folder / "outdated").write_text("x")
+    writes = files.inventory.history(INVENTORY.name)
+
+    report = files.restore(files.verify(), objects(spark, bodies | {"in/outdated": "another", "in/blocked": None}))
+    assert tuples(report, "object_name", "state", "restored") == [
+        ("in/blocked", "unreadable", False),
+        ("in/cut", "resized", True),
+        ("in/empty", "intact", False),
+        ("in/flipped", "altered", True),
+        ("in/foreign", "unverified", False),
+        ("in/gone", "missing", True),
+        ("in/kept", "intact", False),
+        ("in/outdated", "resized", False),
+    ]
+    whole = {name: f"né {name}".encode() for name in ("kept", "gone", "cut", "flipped")}
+    assert contents(folder) == whole | {"empty": b"", "foreign": b"theirs", "outdated": b"x"}
+    assert files.inventory.history(INVENTORY.name) == writes
+
+
+def test_the_command_fails_while_a_file_is_damaged(spark, files, warehouse, tmp_path):
+    files.write(warehouse.append(OBJECTS.name, objects(spark, {"in/a": "1"})))
+    (tmp_path / "my notes 100%" / "in" / "a").write_text("2")
+    command = ["verify-notes", "--warehouse", warehouse.root, "--prefix", "in/", files.root]
+    assert [cli.main(command + extra) for extra in ([], ["--restore"], [])] == [1, 0, 0]
+
+
+def test_a_store_that_is_not_mounted_gives_sizes_with_its_names(tmp_path):
+    (tmp_path / "in" / "below").mkdir(parents=True)
+    (tmp_path / "in" / "_a").write_text("123")
+    store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    found = [(info.base_name, info.is_file, info.size) for info in note_files._children(store, "in/")]
+    assert sorted(found) == [("_a", True, 3), ("below", False, None)]
+    assert not list(note_files._children(store, "absent/"))
+
+
+def test_the_names_of_a_mounted_folder_are_never_held_together(tmp_path):
+    for number in range(5_000):
+        (tmp_path / f"{number:040}.json").touch()
+    tracemalloc.start()
+    try:
+        count = sum(1 for _ in note_files._children(LocalFileSystem(), str(tmp_path)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert count == 5_000 and peak < 10 * count
