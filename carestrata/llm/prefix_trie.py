@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.llm.list_ranking import BLOCK_ITEMS, running_totals
-from carestrata.operators.joins import lookup_join
+from carestrata.operators.joins import lookup_join, matching
 from carestrata.operators.ordering import over_preceding, with_previous, with_rank
 from carestrata.sources.scratch import materialize
 
@@ -41,10 +41,13 @@ class Trie:
     - `n_children`, and `n_leaves`, the childless nodes of its subtree, itself included.
     - `saved_tokens` is the size of the subtree's turns in all conversations but the first that has each.
     - `enter` and `exit` are its places in the tour, from 1. They enclose those of its descendants.
+
+    `members` has the `node` of each `conv_id` at each `depth`, with the `size` and `content` digest of that turn.
     """
 
     nodes: DataFrame
     endings: DataFrame
+    members: DataFrame
 
 
 def build_trie(
@@ -64,15 +67,8 @@ def build_trie(
     `conv_id` belongs to no conversation, and other columns are ignored. Without any conversation there
     is no node, not even a root. `turns_per_task` and `block_items` affect only the cost.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    digested = materialize(
-        turns.where("conv_id IS NOT NULL").select(
-            F.col("conv_id").cast("long"),
-            "turn",
-            F.unhex(F.md5(F.concat_ws(":", F.octet_length(role), role, text))).alias("content"),
-            F.zeroifnull(F.octet_length(text) if size is None else size).cast("long").alias("size"),
-        )
-    )
+    measure = F.zeroifnull(F.octet_length("text") if size is None else size).cast("long").alias("size")
+    digested = materialize(_digested(turns, "turn", measure).drop("role", "text"))
     lengths = materialize(_lengths(digested, conversations))
     paths = materialize(_paths(digested, lengths, turns_per_task))
     nodes = materialize(
@@ -83,7 +79,37 @@ def build_trie(
     linked = materialize(_with_relatives(nodes))
     totals = running_totals(_arcs(linked), _TOUR_WEIGHTS, ["conv_id", "depth"], block_items)
     described = linked.select("node", "parent", "depth", "conv_id", "parent_conv_id", "n_convs", "n_children")
-    return Trie(described.join(_subtree_sums(totals), "node"), paths.where("is_end").select("conv_id", "node"))
+    endings, members = paths.where("is_end").select("conv_id", "node"), paths.drop("is_end", "parent")
+    return Trie(described.join(_subtree_sums(totals), "node"), endings, members)
+
+
+def repeated_beginnings(trie: Trie) -> DataFrame:
+    """Per conversation, its `n_turns` and how many of the first ones a smaller id begins with too.
+
+    Training can mask the loss on those `repeated_turns`, and a cache can serve them. `source_conv_id` is the
+    smallest id that has them all, or null if there are none. The `saved_tokens` add up to those of the root.
+    """
+    shared = trie.nodes.where("n_convs > 1 AND depth > 0").selectExpr("node", "conv_id AS first_id")
+    turns = lookup_join(trie.members.drop("content"), materialize(shared), ["node"], "left")
+    repeated = "FILTER (WHERE first_id < conv_id)"
+    # Members only leave along a path, so the deepest repeated node has the largest first id.
+    return turns.groupBy("conv_id").agg(
+        F.max("depth").alias("n_turns"),
+        F.expr(f"count(*) {repeated} AS repeated_turns"),
+        F.expr(f"max(first_id) {repeated} AS source_conv_id"),
+        F.expr(f"coalesce(sum(size) {repeated}, 0) AS saved_tokens"),
+    )
+
+
+def with_last_turns(nodes: DataFrame, trie: Trie, turns: DataFrame) -> DataFrame:
+    """Some or all `nodes` of the `trie` of `turns`, with the `role` and `text` of their last turn; null at the root.
+
+    Each text is taken from the node's smallest member, so a prompt that most conversations share moves once.
+    """
+    place, keys = ["conv_id", "depth"], ["conv_id", "content"]
+    wanted = materialize(nodes.join(trie.members.select(*place, "content"), place))
+    texts = matching(_digested(turns), wanted.select(keys).distinct(), keys).dropDuplicates(keys)
+    return lookup_join(wanted, texts, keys, "left", carries_text=True).select(*nodes.columns, "role", "text")
 
 
 def with_ending_digests(trie: Trie) -> DataFrame:
@@ -98,6 +124,13 @@ def with_ending_digests(trie: Trie) -> DataFrame:
     return trie.nodes.join(digests, "node", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
+def _digested(turns: DataFrame, *extra: Column | str) -> DataFrame:
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    content = F.unhex(F.md5(F.concat_ws(":", F.octet_length(role), role, text))).alias("content")
+    own = turns.where("conv_id IS NOT NULL")
+    return own.select(F.col("conv_id").cast("long"), role.alias("role"), text.alias("text"), content, *extra)
+
+
 def _lengths(digested: DataFrame, conversations: DataFrame | None) -> DataFrame:
     counted = digested.selectExpr("conv_id", "1L AS turns")
     if conversations is not None:
@@ -114,7 +147,7 @@ def _paths(digested: DataFrame, lengths: DataFrame, turns_per_task: int) -> Data
         walked = _walk_whole(lookup_join(digested, long, ["conv_id"], "left_anti"))
         walked = walked.unionByName(_walk_in_slices(lookup_join(digested, long, ["conv_id"])))
     roots = lengths.selectExpr("conv_id", "0L AS depth", "0 AS node", "0L AS size", "turns = 0 AS is_end")
-    steps = walked.select(*roots.columns, (F.col("node") - _step()).alias("parent"))
+    steps = walked.select(*roots.columns, "content", (F.col("node") - _step()).alias("parent"))
     return steps.unionByName(roots, allowMissingColumns=True)
 
 

@@ -81,6 +81,30 @@ def test_savings_take_the_callers_measure(spark):
     assert trie.endings.count() == 4 and trie.endings.select("node").distinct().count() == 1
 
 
+def test_texts_and_repeated_beginnings_equal_comparing_all_conversations(spark, either_route):
+    conversations = branching(60) | {10**6 + n: [("system", "é" * 500_000), ("user", str(n % 2))] for n in range(3)}
+    turns, ids = frames(spark, conversations)
+    turns = with_clashing(turns.replace("", None, ["role", "text"]))
+    trie = prefix_trie.build_trie(turns, ids)
+
+    expected = []
+    for own, said in conversations.items():
+        shared = [
+            (-depth, other)
+            for other, theirs in conversations.items()
+            for depth in range(1, len(said) + 1)
+            if other < own and theirs[:depth] == said[:depth]
+        ]
+        depth, source = min(shared, default=(0, None))
+        expected.append((own, len(said), -depth, source, sum(len(text.encode()) for _, text in said[:-depth])))
+    assert tuples(prefix_trie.repeated_beginnings(trie)) == sorted(expected, key=sort_key)
+    assert sum(row[-1] for row in expected) == trie.nodes.where("depth = 0").first().saved_tokens
+
+    texts = tuples(prefix_trie.with_last_turns(trie.nodes, trie, turns), "conv_id", "depth", "role", "text")
+    places = [row[:2] for row in plain_trie(conversations)]
+    assert texts == [(own, depth, *[(None, None), *conversations[own]][depth]) for own, depth in places]
+
+
 def test_no_conversations_give_no_nodes(spark):
     assert queries.shared_beginnings(literal_rows(spark, [], TURNS)).collect() == []
 
