@@ -61,15 +61,33 @@ def audit_filters(
     return audit_orders(count_masks(docs, labels, rules, part, trie_bytes), [*rules, COPY_FILTER])
 
 
-def count_masks(
-    docs: DataFrame, labels: DataFrame, rules: Mapping[str, Column], part: str, trie_bytes: int = TRIE_BYTES
+def failures(
+    docs: DataFrame, rules: Mapping[str, Column], part: str = "source", trie_bytes: int = TRIE_BYTES
 ) -> DataFrame:
-    """`documents`, `good` and `toxic` per `part` and `mask`, whose bits are the `rules` and then copying."""
+    """The documents behind `audit_filters`, on the same terms: each row's `doc_id`, `part` and what it fails.
+
+    The bits of `mask` are the `rules` and then copying, and `failed` spells them as the filters' letters.
+    `first_id` is the smallest id that has the row's text.
+    """
     bits = (rule.eqNullSafe(True).cast("int") * 2**place for place, rule in enumerate(rules.values()))
     own_part = F.coalesce(F.col(part).cast("string"), F.lit(""))
     judged = docs.select("doc_id", "text", own_part.alias("part"), sum(bits, F.lit(0)).alias("mask"))
-    flagged = with_first_ids(judged, trie_bytes)
-    masks = flagged.selectExpr("doc_id", "part", f"mask + shiftleft(int(is_copy), {len(rules)}) AS mask")
+    mask = f"mask + shiftleft(int(is_copy), {len(rules)}) AS mask"
+    masks = with_first_ids(judged, trie_bytes).selectExpr("doc_id", "part", mask, "first_id")
+    letters = (F.when(F.bit_get("mask", F.lit(place)) == 1, name) for place, name in enumerate([*rules, COPY_FILTER]))
+    return masks.withColumn("failed", F.concat_ws("", *letters))
+
+
+def removed_by(order: str) -> Column:
+    """The filter that removes a row of `failures` if they run in `order`, or null for a row that is kept."""
+    return F.coalesce(*(F.when(F.col("failed").contains(name), name) for name in order), F.lit(None).cast("string"))
+
+
+def count_masks(
+    docs: DataFrame, labels: DataFrame, rules: Mapping[str, Column], part: str, trie_bytes: int = TRIE_BYTES
+) -> DataFrame:
+    """`documents`, `good` and `toxic` per `part` and `mask` of the `failures`."""
+    masks = failures(docs, rules, part, trie_bytes).select("doc_id", "part", "mask")
     marks = labels.where("quality = 1 OR toxic = 1").groupBy("doc_id")
     marks = materialize(marks.agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic")))
     return (

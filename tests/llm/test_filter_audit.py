@@ -87,6 +87,20 @@ def test_own_rules_equal_applying_each_order_in_turn(spark):
     assert tuples(report, "filter_order", "step", "kept", "removed") == sorted(expected)
 
 
+def test_each_document_names_its_failures_and_the_filter_that_removes_it(spark):
+    clean = " ".join(f"w{n}" for n in range(60))
+    rows = [(1, clean), (2, clean), (3, "SALE $"), (4, "SALE $"), (4, "SALE $"), (5, None), (None, "")]
+    judged = filter_audit.failures(documents(spark, rows, clashing=True), filter_audit.standard_rules())
+    assert tuples(judged, "doc_id", "first_id", "failed", *map(filter_audit.removed_by, ["ABCDE", "EDC", ""])) == [
+        (None, 5, "AE", "A", "E", None),
+        (1, 1, "", None, None, None),
+        (2, 1, "E", "E", "E", None),
+        (3, 3, "ACD", "A", "D", None),
+        *[(4, 3, "ACDE", "A", "E", None)] * 2,
+        (5, 5, "A", "A", None, None),
+    ]
+
+
 def test_filters_need_letters_of_their_own(spark):
     with pytest.raises(ValueError, match="letter"):
         filter_audit.audit_orders(spark.range(0), ["E", "E"])
