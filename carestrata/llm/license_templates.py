@@ -29,6 +29,12 @@ def _notice(label: str, text: str, *key_phrases: str) -> Template:
     return Template(f"{label} notice", label, text, key_phrases, slack=12)
 
 
+def _further_id(label: str, operator: str) -> Template:
+    """An identifier after the first in an SPDX expression, as in `MIT AND GPL-3.0-only`."""
+    phrases = ("spdx-license-identifier", f"{operator} {label}")
+    return Template(f"spdx {operator} {label}", label, " ".join(phrases), phrases, slack=12)
+
+
 # The four commonest families, by the words that name them in any version.
 FAMILY_MENTIONS = (
     mention("gpl", "gnu general public license"),
@@ -138,10 +144,13 @@ _NOTICES = (
     ),
 )
 
+_MENTIONS = (*FAMILY_MENTIONS, *(mention(label, phrase) for label, phrases in _NAMES.items() for phrase in phrases))
+
 TEMPLATES = (
-    *FAMILY_MENTIONS,
-    *(mention(label, phrase) for label, phrases in _NAMES.items() for phrase in phrases),
+    *_MENTIONS,
+    *(mention(own.label, own.text.replace(" license", " licence")) for own in _MENTIONS if " license" in own.text),
     *(mention(label, f"spdx-license-identifier: {label}") for label in _SPDX_IDS),
+    *(_further_id(label, operator) for label in _SPDX_IDS for operator in ("and", "or")),
     *(
         _notice(label, _GNU_NOTICE.format(title, version), title, f"version {version}", "you can redistribute it")
         for label, (title, version) in _GNU_LICENCES.items()

@@ -74,8 +74,21 @@ def test_notices_are_found_through_comment_marks_and_filled_in_names(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(n,) for n in range(10) if n not in (2, 5)]
 
 
+def test_every_licence_of_an_expression_is_found_and_so_is_british_spelling(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["apache-2.0", "mit"],
+        "# SPDX-License-Identifier: (LGPL-2.1-or-later OR ISC) AND GPL-3.0-only": ["gpl-3.0", "isc", "lgpl-2.1"],
+        "/* SPDX-License-Identifier: MIT */ #include <zlib.h>": ["mit"],
+        "She studied at Caltech or MIT.": [],
+        "Under the MIT Licence, or the GNU General Public Licence version 2.": ["gpl", "gpl-2.0", "mit"],
+    }
+    scanned = license_scan.scan_licenses(documents(spark, enumerate(texts)))
+    assert [labels for _, labels in tuples(scanned, "doc_id", "licenses")] == [*texts.values()]
+
+
 def test_family_mentions_match_sql_on_given_and_odd_documents(spark, data_dir, tmp_path):
     texts = ["MIT", "License", "cc cc by by cc-BY", "émit license mit licensed", f"{huge_text()} Apache\nLicense"]
+    texts.append("The MIT Licence")
     rows = [*enumerate(texts), *odd_rows(), *[(7, "gnu_general public LICENSE; MIT license")] * 2]
     export(tmp_path, "documents", rows, doc_id=pa.int64(), text=pa.string())
     for folder in (f"{data_dir}/sf0.01", str(tmp_path)):
