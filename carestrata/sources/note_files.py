@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from carestrata.functions.names import NOTE_FOLDER
 from carestrata.sources import filesystem
+from carestrata.sources.file_writer import FileWriter
 from carestrata.sources.scratch import materialize, materialize_counting
 from carestrata.sources.tables import literal_rows
 
@@ -79,15 +80,20 @@ class NoteFolder:
         return self._written(objects.selectExpr("object_name", "body", "false AS replaces").dropna()).count()
 
     def _contents(self, names: DataFrame) -> DataFrame:
-        return self._dealt(names).mapInArrow(partial(_read, self._uri), "object_name STRING, content BINARY")
+        """The named files, read in the shares and the order in which they were written, as a disk keeps them."""
+        ordered = self._dealt(names).sortWithinPartitions("object_name")
+        return ordered.mapInArrow(partial(_read, self._uri), "object_name STRING, content BINARY")
 
-    def _written(self, objects: DataFrame) -> DataFrame:
+    def _written(self, objects: DataFrame, damaged: bool = False) -> DataFrame:
         """Rows that write their `body` when computed. Each comes back, without it, once its file is whole.
 
         A body that `replaces` a file takes its place in one step, so a stop leaves the old or the new one.
+        That waits for the disk. `damaged` files have no whole version to keep, so where possible they are
+        written over instead, and a stop leaves them whole or still damaged.
         """
-        files = objects.repartition(self._tasks, "object_name").dropDuplicates(["object_name"])
-        return files.mapInArrow(partial(_write, self._uri), files.drop("body").schema)
+        dealt = objects.withColumn("_share", F.xxhash64("object_name")).repartition(self._tasks, "_share")
+        files = dealt.dropDuplicates(["object_name", "_share"]).drop("_share").sortWithinPartitions("object_name")
+        return files.mapInArrow(partial(_write, self._uri, damaged=damaged), files.drop("body").schema)
 
     @property
     def _uri(self) -> str:
@@ -166,21 +172,22 @@ def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"object_name": names, "content": pa.array(bodies, pa.binary())})
 
 
-def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(uri: str, batches: Iterator[pa.RecordBatch], damaged: bool = False) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(uri)
-    folders = set()
+    writer, folders = FileWriter(system), set()
     for batch in batches:
         for name, body, replaces in zip(*batch.select(["object_name", "body", "replaces"]).to_pydict().values()):
             if not _stays_inside(name):
                 raise ValueError(f"An object name may not leave its root: {name!r}")
-            path = f"{root}/{name}"
+            path, content = f"{root}/{name}", body.encode()
+            if damaged and writer.repair(path, content):
+                continue
             folder = path.rpartition("/")[0]
             if folder not in folders:
                 system.create_dir(folder)
                 folders.add(folder)
             draft = f"{folder}/.{uuid.uuid4().hex}.draft" if replaces else path
-            with system.open_output_stream(draft, compression=None) as stream:
-                stream.write(body.encode())
+            writer.write(draft, content)
             if replaces:
                 system.move(draft, path)
         yield batch.drop_columns("body")

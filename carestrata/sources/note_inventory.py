@@ -83,10 +83,10 @@ class InventoriedFolder(NoteFolder):
         Only a body of `objects` with the inventory's digest is taken. So the inventory stays as it is, and
         no job or stream mistakes a restored note for a new or rewritten one.
         """
-        keys = ["object_name", "body_md5"]
-        damaged = materialize(verified.where(F.col("state").isin(*DAMAGES)).select(keys))
-        copies = matching(objects.selectExpr("object_name", "body", "md5(body) AS body_md5"), damaged, keys)
-        written = materialize(self._written(copies.selectExpr("object_name", "body", "true AS replaces")))
+        damaged = materialize(verified.where(F.col("state").isin(*DAMAGES)).select("object_name", "body_md5"))
+        # Narrowing a large table by name alone spares the digests of its intact notes.
+        copies = matching(objects.select("object_name", "body"), damaged, ["object_name"]).where("md5(body) = body_md5")
+        written = materialize(self._written(copies.selectExpr("object_name", "body", "true AS replaces"), damaged=True))
         restored = written.selectExpr("object_name", "true AS restored")
         return verified.join(restored, "object_name", "left").fillna({"restored": False})
 
