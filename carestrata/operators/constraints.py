@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.values import timestamp
 from carestrata.operators.joins import lookup_join, narrowed_to, union_all
-from carestrata.operators.sizing import measured
+from carestrata.operators.sizing import is_small, measured
 from carestrata.schema import RELATIONAL, RUN_TIME, Field, Table
-from carestrata.sources.scratch import materialize_counting
+from carestrata.sources.scratch import materialize, materialize_counting
 from carestrata.sources.tables import literal_rows
 
 Tables = Mapping[str, DataFrame]
@@ -161,10 +161,10 @@ def screen_load(load: DataFrame, table: Table, tables: Tables) -> DataFrame:
     if table.name in tables:
         stored = narrowed_to(tables[table.name], rows, [table.key]).select(given)
         versions = versions.unionByName(stored.subtract(versions))
-    flagged = _with_flags(rows, table, versions, {"missing": tables})
+    flagged = _with_flags(rows, _offenders(versions, table, {"missing": tables}))
     tests = [
         _any(_is_missing(field) for field in table.fields if field.required and not field.default),
-        "_contested",
+        "_key_rows > 1",
         _any(_too_long(field) for field in table.fields if field.max_length),
         *(_out_of_bounds(field) for field in table.fields if field.bounds),
         _any(f"_missing_{link.name}" for link in table.foreign_keys),
@@ -177,34 +177,71 @@ def screen_export(export: DataFrame, table: Table, given: Tables, accepted: Tabl
 
     An export is a whole stored table, so even columns with a default are required. A reference to one
     of the `given` parent rows that is not among the `accepted` ones gives `parent_rejected`.
+
+    A row that breaks no rule and is alone under its key has no copies, so only the other rows are
+    compared and stored. Filtering the result for refused or repeated rows reads just those.
     """
-    rows = measured(export.groupBy(*table.columns).agg(F.count("*").alias("copies")))
+    offenders = _offenders(export, table, {"missing": given, "rejected": accepted})
+    flagged = _with_flags(export.select(table.columns), offenders)
+    if not all(map(is_small, offenders.values())):
+        # These flags take a shuffle, which the two uses below should share.
+        flagged = materialize(flagged)
     tests = {
         "missing_value": _any(_is_missing(field) for field in table.fields if field.required),
-        "duplicate_key": "_contested",
+        "duplicate_key": "_key_rows > copies",
         "too_long": _any(_too_long(field) for field in table.fields if field.max_length),
         "bad_number": _any(_out_of_bounds(field) for field in table.fields if field.bounds),
         "missing_parent": _any(f"_missing_{link.name}" for link in table.foreign_keys),
         "parent_rejected": _any(f"_rejected_{link.name}" for link in table.foreign_keys),
     }
-    return _with_outcome(_with_flags(rows, table, rows, {"missing": given, "rejected": accepted}), table, tests)
+    rows, suspect = flagged.selectExpr("*", "1L AS copies"), F.expr(f"({_any(tests.values())}) IS TRUE")
+    sound = rows.where(~suspect).selectExpr(*table.columns, "copies", "'loaded' AS outcome")
+    suspects = rows.where(suspect).groupBy(*flagged.columns).agg(F.count("*").alias("copies"))
+    return sound.unionByName(materialize(_with_outcome(suspects, table, tests)))
+
+
+def _offenders(rows: DataFrame, table: Table, parents: Mapping[str, Tables]) -> dict[str, DataFrame]:
+    """By column: the repeated keys with their `_key_rows`, and the references that a set of `parents` lacks.
+
+    `rows` are scanned once for all these columns, and one aggregate brings each value's uses together
+    with its parent rows. There is no join, so hot values do no harm.
+    """
+    columns = [table.key, *(link.name for link in table.foreign_keys)]
+    cells = _stack(f"{place}, string(`{name}`), -1" for place, name in enumerate(columns))
+    sightings = [rows.selectExpr(cells)] + [
+        tables[link.parent].select(F.lit(place), RELATIONAL[link.parent].key, F.lit(source))
+        for place, link in enumerate(table.foreign_keys, 1)
+        for source, tables in enumerate(parents.values())
+    ]
+    found, counts = materialize_counting(
+        union_all(part.toDF("place", "value", "source") for part in sightings)
+        .where("value IS NOT NULL")
+        .groupBy("place", "value")
+        .agg(
+            F.expr("count_if(source = -1) AS uses"),
+            *(F.expr(f"bool_and(source <> {source}) AS {flag}") for source, flag in enumerate(parents)),
+        )
+        .where(f"IF(place = 0, uses > 1, uses > 0 AND ({_any(parents)}))"),
+        "place",
+        range(len(columns)),
+    )
+
+    def of_column(place: int, name: str) -> DataFrame:
+        flags = [f"{flag} AS _{flag}_{name}" for flag in parents] if place else ["uses AS _key_rows"]
+        values = found.where(f"place = {place}").selectExpr(f"value AS `{name}`", *flags)
+        return measured(values if counts[place] else values.limit(0))
+
+    return {name: of_column(place, name) for place, name in enumerate(columns)}
 
 
-def _with_flags(rows: DataFrame, table: Table, versions: DataFrame, parents: Mapping[str, Tables]) -> DataFrame:
-    """Flag keys with several `versions` as `_contested`, and references that a set of `parents` lacks.
+def _with_flags(rows: DataFrame, offenders: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the flags of each column's `offenders`, which are null for its other values.
 
     Only offending values are joined back: they are few, however hot the good ones are.
     """
-    contested = versions.groupBy(table.key).count().where("count > 1").selectExpr(table.key, "true AS _contested")
-    flagged = lookup_join(rows, measured(contested), [table.key], "left")
-    for link in table.foreign_keys:
-        values, flags = rows.select(link.name).distinct(), [f"_{flag}_{link.name}" for flag in parents]
-        for flag, tables in zip(flags, parents.values()):
-            keys = tables[link.parent].select(F.col(RELATIONAL[link.parent].key).alias(link.name)).distinct()
-            values = values.join(keys.withColumn(flag, F.lit(False)), link.name, "left")
-        offending = values.fillna(True, flags).where(_any(flags))
-        flagged = lookup_join(flagged, measured(offending), [link.name], "left")
-    return flagged
+    for name, values in offenders.items():
+        rows = lookup_join(rows, values, [name], "left")
+    return rows
 
 
 def _with_outcome(flagged: DataFrame, table: Table, tests: Mapping[str, str]) -> DataFrame:

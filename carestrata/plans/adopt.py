@@ -16,7 +16,6 @@ from carestrata.plans.maintain import quarantine_name
 from carestrata.schema import RELATIONAL, Table
 from carestrata.session import concurrently
 from carestrata.sources import filesystem
-from carestrata.sources.scratch import materialize
 from carestrata.sources.tables import empty_table, exported_tables, read_table
 from carestrata.sources.warehouse import MissingTable, Warehouse
 
@@ -46,7 +45,7 @@ def adopt(warehouse: Warehouse, folder: str) -> DataFrame:
     def load(table: Table) -> None:
         exported = {parent.name: given(parent) for parent in _parents(table)}
         accepted = {parent.name: warehouse.read_or_empty(parent) for parent in _parents(table)}
-        screened = materialize(screen_export(given(table), table, exported, accepted))
+        screened = screen_export(given(table), table, exported, accepted)
         loaded = screened.where("outcome = 'loaded'")
         refused = screened.where("outcome <> 'loaded'").withColumnRenamed("outcome", "reason")
         warehouse.replace(quarantine_name(table), refused, tag)
