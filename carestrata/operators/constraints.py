Read each parent key once per reference (load_validated_store)

Symptom: load_validated_store read 11,849,097 rows to load an export of 2,463,749.
Evidence: For every foreign key, the parent's keys were scanned and shuffled twice, from the export and from the loaded table, only to tell a missing parent from a rejected one.
Fix: A reference is looked up in the loaded parent and its quarantine, which together hold every exported key, so a parent's export is not read again for its children.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1268 -> 715 s, shuffle 2.83 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 1.42 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 4280 -> 2004 s, shuffle 17.12 -> 4.64 GB, spill 7.96 -> 0.00 GB, read 27.39 -> 8.48 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 835 -> 503 MB; with hot keys, at 1 GB of input CPU 1178 -> 726 s, shuffle 2.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 1.43 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -176,12 +176,13 @@ def screen_export(export: DataFrame, table: Table, given: Tables, accepted: Tabl
     """`screen_load` for a table that is exported together with its parents.
 
     An export is a whole stored table, so even columns with a default are required. A reference to one
-    of the `given` parent rows that is not among the `accepted` ones gives `parent_rejected`.
+    of the `given` parent rows that is not among the `accepted` ones gives `parent_rejected`. Accepted rows
+    count as given, so `given` need hold only the others.
 
     A row that breaks no rule and is alone under its key has no copies, so only the other rows are
     compared and stored. Filtering the result for refused or repeated rows reads just those.
     """
-    offenders = _offenders(export, table, {"missing": given, "rejected": accepted})
+    offenders = _offenders(export, table, {"rejected": accepted, "missing": given})
     flagged = _with_flags(export.select(table.columns), offenders)
     if not all(map(is_small, offenders.values())):
         # These flags take a shuffle, which the two uses below should share.
@@ -201,8 +202,9 @@ def screen_export(export: DataFrame, table: Table, given: Tables, accepted: Tabl
 
 
 def _offenders(rows: DataFrame, table: Table, parents: Mapping[str, Tables]) -> dict[str, DataFrame]:
-    """By column: the repeated keys with their `_key_rows`, and the references that a set of `parents` lacks.
+    """By column: the repeated keys with their `_key_rows`, and the references that the first `parents` lack.
 
+    Such a reference has a flag for each set of `parents`, which tells whether that set lacks it.
     `rows` are scanned once for all these columns, and one aggregate brings each value's uses together
     with its parent rows. There is no join, so hot values do no harm.
     """
@@ -221,7 +223,7 @@ def _offenders(rows: DataFrame, table: Table, parents: Mapping[str, Tables]) ->
             F.expr("count_if(source = -1) AS uses"),
             *(F.expr(f"bool_and(source <> {source}) AS {flag}") for source, flag in enumerate(parents)),
         )
-        .where(f"IF(place = 0, uses > 1, uses > 0 AND ({_any(parents)}))"),
+        .where(f"IF(place = 0, uses > 1, uses > 0 AND {next(iter(parents))})"),
         "place",
         range(len(columns)),
     )

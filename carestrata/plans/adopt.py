@@ -43,9 +43,15 @@ def adopt(warehouse: Warehouse, folder: str) -> DataFrame:
         return read_table(spark, folder, table) if table in tables else empty_table(spark, table)
 
     def load(table: Table) -> None:
-        exported = {parent.name: given(parent) for parent in _parents(table)}
-        accepted = {parent.name: warehouse.read_or_empty(parent) for parent in _parents(table)}
-        screened = screen_export(given(table), table, exported, accepted)
+        # Each exported parent row is by now either loaded or quarantined, so its export is not read again.
+        quarantined, accepted = {}, {}
+        for parent in _parents(table):
+            if parent in tables:
+                quarantined[parent.name] = warehouse.read(quarantine_name(parent))
+                accepted[parent.name] = warehouse.read_or_empty(parent)
+            else:
+                quarantined[parent.name] = accepted[parent.name] = given(parent)
+        screened = screen_export(given(table), table, quarantined, accepted)
         loaded = screened.where("outcome = 'loaded'")
         refused = screened.where("outcome <> 'loaded'").withColumnRenamed("outcome", "reason")
         warehouse.replace(quarantine_name(table), refused, tag)

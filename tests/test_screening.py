@@ -1,6 +1,7 @@
 """Screening an export against its constraints. All rows are made up."""
 
 import math
+from unittest.mock import patch
 
 from carestrata.operators import constraints
 from carestrata.plans import adopt
@@ -31,6 +32,31 @@ def test_sound_rows_are_read_in_place_and_never_shuffled(spark, tmp_path):
     ]
 
 
+def test_a_parents_export_is_not_read_again_for_its_children(warehouse, tmp_path):
+    export_rows(tmp_path, CUSTOMERS, [("c", "first", "last"), ("nameless",), (None, "first", "last")])
+    export_rows(tmp_path, BENEFICIARIES, [(f"b{own}", None, own) for own in ("c", "nameless", "ghost", None)])
+    with patch.object(constraints, "materialize_counting", wraps=constraints.materialize_counting) as stored:
+        report = adopt.adopt(warehouse, str(tmp_path))
+
+    read = [path for call in stored.call_args_list for path in call.args[0].inputFiles()]
+    assert sum(path.endswith(f"{CUSTOMERS.name}.parquet") for path in read) == 1
+    assert tuples(report.where(f"table_name = '{BENEFICIARIES.name}'"), "outcome", "input_rows") == [
+        ("loaded", 2),
+        ("missing_parent", 1),
+        ("parent_rejected", 1),
+    ]
+
+
+def test_a_stored_parent_that_was_not_exported_is_missing(spark, warehouse, tmp_path):
+    warehouse.replace(ASSOCIATES.name, frame(spark, ASSOCIATES, [{ASSOCIATES.key: "a"}]))
+    export_rows(tmp_path, CUSTOMERS, [])
+    export_rows(tmp_path, BENEFICIARIES, [("b1", "a"), ("b2", None, "c"), ("b3",)])
+    assert tuples(adopt.adopt(warehouse, str(tmp_path)), "outcome", "input_rows") == [
+        ("loaded", 1),
+        ("missing_parent", 2),
+    ]
+
+
 def test_null_keys_copies_and_rival_rows_are_each_stored_once(warehouse, tmp_path, either_route):
     export_rows(tmp_path, ASSOCIATES, [("a",), ("a",), ("rival", "x"), ("rival", "y"), (None,), ("",)])
     export_rows(tmp_path, CUSTOMERS, [("c", "first", "last"), ("nameless",)])
