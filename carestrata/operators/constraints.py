Join only suspect rows to large offender lists (load_validated_store)

Symptom: Once a column had too many repeated keys or broken references to broadcast, load_validated_store read and shuffled far more for the same table.
Evidence: The whole table was sampled for hot keys, shuffled by that column and copied to scratch space, and the copy was then read twice, only to flag a few rows.
Fix: A Bloom filter of bounded size picks the rows that may offend during the scan, and only those are stored and joined. Sound rows go straight from the export to the store.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1268 -> 715 s, shuffle 2.83 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 1.42 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 4280 -> 2004 s, shuffle 17.12 -> 4.64 GB, spill 7.96 -> 0.00 GB, read 27.39 -> 8.48 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 835 -> 503 MB; with hot keys, at 1 GB of input CPU 1178 -> 726 s, shuffle 2.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 1.43 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.values import timestamp
-from carestrata.operators.joins import lookup_join, narrowed_to, union_all
+from carestrata.operators.joins import lookup_join, narrowed_to, union_all, with_possible_match
 from carestrata.operators.sizing import is_small, measured
 from carestrata.schema import RELATIONAL, RUN_TIME, Field, Table
 from carestrata.sources.scratch import materialize, materialize_counting
@@ -180,13 +180,17 @@ def screen_export(export: DataFrame, table: Table, given: Tables, accepted: Tabl
     count as given, so `given` need hold only the others.
 
     A row that breaks no rule and is alone under its key has no copies, so only the other rows are
-    compared and stored. Filtering the result for refused or repeated rows reads just those.
+    compared and stored. Filtering the result for refused or repeated rows reads just those. Where a column
+    has too many offending values to broadcast, a Bloom filter picks the rows that are joined to them.
     """
     offenders = _offenders(export, table, {"rejected": accepted, "missing": given})
-    flagged = _with_flags(export.select(table.columns), offenders)
-    if not all(map(is_small, offenders.values())):
-        # These flags take a shuffle, which the two uses below should share.
-        flagged = materialize(flagged)
+    few = {name: values for name, values in offenders.items() if is_small(values)}
+    many = {name: values for name, values in offenders.items() if name not in few}
+    flagged = _with_flags(export.select(table.columns), few)
+    signs = {table.key: "_key_rows > 1"} | {link.name: f"_rejected_{link.name}" for link in table.foreign_keys}
+    for name, values in many.items():
+        signs[name] = f"_maybe_{name}"
+        flagged = with_possible_match(flagged, values, [name], signs[name])
     tests = {
         "missing_value": _any(_is_missing(field) for field in table.fields if field.required),
         "duplicate_key": "_key_rows > copies",
@@ -195,9 +199,12 @@ def screen_export(export: DataFrame, table: Table, given: Tables, accepted: Tabl
         "missing_parent": _any(f"_missing_{link.name}" for link in table.foreign_keys),
         "parent_rejected": _any(f"_rejected_{link.name}" for link in table.foreign_keys),
     }
-    rows, suspect = flagged.selectExpr("*", "1L AS copies"), F.expr(f"({_any(tests.values())}) IS TRUE")
-    sound = rows.where(~suspect).selectExpr(*table.columns, "copies", "'loaded' AS outcome")
-    suspects = rows.where(suspect).groupBy(*flagged.columns).agg(F.count("*").alias("copies"))
+    faults = [tests["missing_value"], tests["too_long"], tests["bad_number"], *signs.values()]
+    suspect = F.expr(f"({_any(faults)}) IS TRUE")
+    sound = flagged.where(~suspect).selectExpr(*table.columns, "1L AS copies", "'loaded' AS outcome")
+    suspects = flagged.where(suspect).groupBy(*flagged.columns).agg(F.count("*").alias("copies"))
+    if many:
+        suspects = _with_flags(materialize(suspects), many)
     return sound.unionByName(materialize(_with_outcome(suspects, table, tests)))
 
 

@@ -82,6 +82,15 @@ def not_matching(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFr
     return cleared.unionByName(lookup_join(suspects, few, keys, "left_anti"))
 
 
+def with_possible_match(rows: DataFrame, few: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add `name`, which is false only for rows whose keys are certainly not in `few`. No row is shuffled."""
+    if not _worth_filtering(rows, few, keys):
+        return rows.withColumn(name, F.lit(True))
+    # Equal keys have equal hashes only within one type.
+    wanted = few.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    return _with_bloom_test(rows, wanted, keys).select(*rows.columns, F.col("_maybe").alias(name))
+
+
 def known_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `keys` of `stored`, or of a large table at least those that `wanted` has too."""
     known = stored.select(*keys)

@@ -32,6 +32,25 @@ def test_sound_rows_are_read_in_place_and_never_shuffled(spark, tmp_path):
     ]
 
 
+def test_sound_rows_are_not_copied_when_offenders_are_too_many_to_broadcast(spark, tmp_path, large_data):
+    sound = [(f"b{n}", "a", "c") for n in range(5000)]
+    odd = [sound[0], ("b1", None, "c"), ("lost", "ghost", "c"), (None,), (None,)]
+    export_rows(tmp_path, BENEFICIARIES, [*sound, ("unlinked",), *odd])
+    parents = {t.name: frame(spark, t, [{t.key: key}]) for t, key in ((ASSOCIATES, "a"), (CUSTOMERS, "c"))}
+    shares = read_table(spark, str(tmp_path), BENEFICIARIES)
+    with patch.object(constraints, "materialize", wraps=constraints.materialize) as stored:
+        screened = constraints.screen_export(shares, BENEFICIARIES, parents, parents)
+
+    assert {call.args[0].count() for call in stored.call_args_list} == {5}
+    assert tuples(screened.groupBy("outcome", "copies").count()) == [
+        ("duplicate_key", 1, 2),
+        ("loaded", 1, 4999),
+        ("loaded", 2, 1),
+        ("missing_parent", 1, 1),
+        ("missing_value", 2, 1),
+    ]
+
+
 def test_a_parents_export_is_not_read_again_for_its_children(warehouse, tmp_path):
     export_rows(tmp_path, CUSTOMERS, [("c", "first", "last"), ("nameless",), (None, "first", "last")])
     export_rows(tmp_path, BENEFICIARIES, [(f"b{own}", None, own) for own in ("c", "nameless", "ghost", None)])
